@@ -1,6 +1,6 @@
 """Default values of the parameters that several jobs share."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 # The business time that jobs run for. It is a parameter, never the clock, so that a rerun
 # gives the same result.
@@ -10,6 +10,9 @@ AS_OF = datetime(2026, 1, 1)
 SPLIT_QUANTILE = 0.7
 
 # Month-by-month monitors compare with the applicants who applied before this day.
-MONITORING_START = datetime(2024, 1, 1)
+MONITORING_START = date(2024, 1, 1)
+
+# The experiment that training runs are logged under.
+EXPERIMENT = "credit-risk"
 
 SEED = 42

@@ -20,12 +20,18 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def double_literal(value: float) -> str:
+    """SQL text for exactly this double. A plain `0.5` would be read as a decimal."""
+    return f"double('{value!r}')"
+
+
 def sigmoid(logit: Column) -> Column:
     return 1 / (1 + F.exp(-logit))
 
 
 def differs(value: Column, expected: Column, tolerance: float) -> Column:
     """Whether two numbers are further apart than `tolerance`, relative once `expected` passes 1."""
+    expected = expected.cast("double")
     return F.abs(value - expected) > tolerance * F.greatest(F.lit(1.0), F.abs(expected))
 
 

@@ -20,9 +20,9 @@ def ascii_lower(text: Column) -> Column:
 
 
 def parse_field(text: Column, data_type: T.DataType) -> Column:
-    """`text` as a value of `data_type`, or null if it is spelt wrongly or out of range."""
+    """`text` as a value of `data_type`, or null if it is empty, spelt wrongly or out of range."""
     if isinstance(data_type, T.StringType):
-        return text
+        return F.when(text != "", text)
     value = text.try_cast(data_type)
     if isinstance(data_type, T.DoubleType):
         return F.when(_spelt(text, DECIMAL_NUMBER) & (F.abs(value) < float("inf")), value)

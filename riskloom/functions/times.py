@@ -27,6 +27,11 @@ def month_start(column: str) -> Column:
     return F.trunc(F.col(column).cast("date"), "month")
 
 
+def month_label(column: str) -> Column:
+    """The month as text, such as 2026-01."""
+    return F.date_format(F.col(column).cast("date"), "yyyy-MM")
+
+
 def days_between(earlier: Column, later: Column) -> Column:
     """Elapsed time in days of 24 hours, fractions kept."""
     return (later - earlier).cast("decimal(20,6)").cast("double") / SECONDS_PER_DAY

@@ -1 +1,8 @@
 """Fitting, scoring, logging and staging of the default-risk models."""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive this package's code with their closure, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

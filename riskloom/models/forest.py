@@ -1,48 +1,24 @@
-"""A boosted-tree model as flat arrays, and the array work that tasks do with one.
-
-Spark decides which rows a task gets and combines what tasks return (see `boosting` and
-`scoring`). Feature matrices have one row per feature and one column per applicant.
-"""
+"""A stored tree model as flat arrays, which a task walks for a whole batch of rows at once."""
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with their closure, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Split thresholds are the edges of this many quantile bins per feature.
-BINS = 32
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# The L2 penalty on leaf values.
-LEAF_PENALTY = 1.0
+from riskloom.schemas import FEATURES, LEAF
 
 # Walking this many (tree, row) pairs at a time keeps the working arrays in the CPU's cache.
-PAIRS_PER_WALK = 16_384
+PAIRS_PER_WALK = 8_192
 
 
-@dataclass(frozen=True)
-class TreeSettings:
-    max_depth: int = 4
-    learning_rate: float = 0.05
-    n_estimators: int = 200
-    subsample: float = 0.8
-    colsample_bytree: float = 1.0
-    min_child_weight: int = 3
-
-
-@dataclass(frozen=True)
-class Forest:
+class Forest(NamedTuple):
     """Trees whose leaf values add up to the log-odds of a default.
 
     A row goes from a node to `left` if its `feature` is below `threshold`, else to `left + 1`.
-    A leaf's threshold is NaN and its `left` is itself, so rows that reach it stay there. The
-    nodes of a tree lie together, starting at its entry of `roots`.
+    A leaf's threshold is NaN and its `left` is itself, so rows that reach it stay there.
     """
 
     roots: np.ndarray
@@ -53,151 +29,41 @@ class Forest:
     depth: int
 
     @classmethod
-    def of(cls, forests: Sequence[Forest]) -> Forest:
-        """All trees of `forests`, taking one from each in turn."""
-        starts = np.cumsum([0, *(len(forest.left) for forest in forests)])
-        turn = np.concatenate([np.arange(len(forest.roots)) for forest in forests])
-        roots = np.concatenate([forest.roots + at for forest, at in zip(forests, starts)])
+    def from_nodes(cls, nodes: pa.Table) -> Forest:
+        """From rows of `tree_no`, `node_no`, `feature` and `node_value`; n's children are 2n, 2n+1."""
+        nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
+        feature = pc.index_in(nodes["feature"], pa.array([*FEATURES, LEAF]))
+        if feature.null_count:
+            raise ValueError("the model splits on a feature that the store doesn't have")
+        is_leaf = feature.to_numpy() == len(FEATURES)
+        tree_no, node_no, value = (nodes[c].to_numpy() for c in ("tree_no", "node_no", "node_value"))
+        place = {node: at for at, node in enumerate(zip(tree_no.tolist(), node_no.tolist()))}
+        inner = [node for node, leaf in zip(place, is_leaf) if not leaf]
+        if any((tree, 2 * n + side) not in place for tree, n in inner for side in (0, 1)):
+            raise ValueError("the model has a split that lacks one of its branches")
+        left = np.arange(len(value))
+        left[~is_leaf] = [place[tree, 2 * n] for tree, n in inner]
         return cls(
-            roots[np.argsort(turn, kind="stable")],
-            np.concatenate([forest.feature for forest in forests]),
-            np.concatenate([forest.threshold for forest in forests]),
-            np.concatenate([forest.left + np.int32(at) for forest, at in zip(forests, starts)]),
-            np.concatenate([forest.value for forest in forests]),
-            max(forest.depth for forest in forests),
+            roots=np.flatnonzero(node_no == 1),
+            feature=np.where(is_leaf, 0, feature.to_numpy()).astype(np.intp),
+            threshold=np.where(is_leaf, np.nan, value),
+            left=left,
+            value=value,
+            depth=int(node_no.max(initial=2)).bit_length() - 1,
         )
 
-    def with_values(self, value: np.ndarray) -> Forest:
-        return replace(self, value=value)
+    def margin(self, features: np.ndarray) -> np.ndarray:
+        """The log-odds of each column of `features`, which has one line per feature.
 
-    def walk(self, features: np.ndarray) -> Iterator[np.ndarray]:
-        """The leaves that rows reach, as (tree, row) arrays for a few trees at a time."""
+        Trees are added one by one, so a row's result never depends on the others in its batch.
+        """
         n_rows = features.shape[1]
-        flat, rows = features.ravel(), np.arange(n_rows)
-        start, left = self.feature.astype(np.intp) * n_rows, self.left.astype(np.intp)
-        stride = max(1, PAIRS_PER_WALK // max(n_rows, 1))
+        flat, row, start = features.ravel(), np.arange(n_rows), self.feature * n_rows
+        total, stride = np.zeros(n_rows), max(1, PAIRS_PER_WALK // max(n_rows, 1))
         for first in range(0, len(self.roots), stride):
             node = self.roots[first : first + stride, None]
-            for _ in range(max(self.depth, 1)):
-                goes_right = flat.take(start.take(node) + rows) >= self.threshold.take(node)
-                node = left.take(node) + goes_right
-            yield node
-
-    def margin(self, features: np.ndarray) -> np.ndarray:
-        """Each row's log-odds. Trees are added one by one, so its neighbours never matter."""
-        total = np.zeros(features.shape[1])
-        for leaves in self.walk(features):
-            for values in self.value.take(leaves):
+            for _ in range(self.depth):
+                node = self.left[node] + (flat[start[node] + row] >= self.threshold[node])
+            for values in self.value[node]:
                 total += values
         return total
-
-    def leaf_sums(
-        self, features: np.ndarray, label: np.ndarray, weight: np.ndarray, rate: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Boost through the trees as they are; return each leaf's gradient and curvature sums."""
-        sums = np.zeros(len(self.left), complex)
-        margin = np.zeros(len(label), np.float32)
-        for leaves in self.walk(features):
-            for leaf in leaves:
-                np.add.at(sums, leaf, _derivatives(margin, label, weight))
-                margin += _newton_step(sums.take(leaf), rate)
-        return sums.real, sums.imag
-
-
-def grow(
-    features: np.ndarray,
-    label: np.ndarray,
-    weight: np.ndarray,
-    settings: TreeSettings,
-    seed: Sequence[int],
-) -> Forest:
-    """Boost trees with logistic loss on the given rows."""
-    random = np.random.default_rng(seed)
-    n_features, n_rows = features.shape
-    edges = np.quantile(features, np.arange(1, BINS) / BINS, axis=1, method="higher").T
-    bins = np.stack([edge.searchsorted(row, "right") for edge, row in zip(edges, features)], 1)
-    n_columns = max(1, round(settings.colsample_bytree * n_features))
-    margin, trees = np.zeros(n_rows, np.float32), []
-    for _ in range(settings.n_estimators):
-        columns = random.permutation(n_features)[:n_columns]
-        drawn = random.random(n_rows, np.float32) < settings.subsample
-        derivatives = _derivatives(margin, label, weight * drawn)
-        column, cut, left, sums, leaf = _grow_tree(bins[:, columns], derivatives, settings)
-        feature = columns[column]
-        threshold = np.where(cut < BINS - 1, edges[feature, np.minimum(cut, BINS - 2)], np.nan)
-        value = _newton_step(sums, settings.learning_rate)
-        margin += value.take(leaf)
-        root = np.zeros(1, np.int32)
-        trees.append(Forest(root, feature.astype(np.int8), threshold, left, value, settings.max_depth))
-    return Forest.of(trees)
-
-
-def _derivatives(margin: np.ndarray, label: np.ndarray, weight: np.ndarray) -> np.ndarray:
-    """The loss's gradient and curvature per row, as one complex number so that one sum adds both."""
-    probability = 0.5 + 0.5 * np.tanh(0.5 * margin)
-    pair = np.empty(len(margin), complex)
-    pair.real = weight * (probability - label)
-    pair.imag = weight * probability * (1 - probability)
-    return pair
-
-
-def _newton_step(sums: np.ndarray, rate: float) -> np.ndarray:
-    return -rate * sums.real / (sums.imag + LEAF_PENALTY)
-
-
-def _grow_tree(bins: np.ndarray, derivatives: np.ndarray, settings: TreeSettings):
-    """One tree, level by level. A node sends bins above its `cut` right; a leaf's cut is the last.
-
-    Returns each node's column, cut, left child and derivative sums, and each row's leaf.
-    """
-    n_rows, n_columns = bins.shape
-    capacity = 2 ** (settings.max_depth + 1)
-    column, cut = np.zeros(capacity, np.intp), np.full(capacity, BINS - 1)
-    left, sums = np.arange(capacity, dtype=np.int32), np.zeros(capacity, complex)
-    cells = bins + np.arange(n_columns) * BINS
-    flat, row_start = bins.ravel(), np.arange(n_rows) * n_columns
-
-    def summed_up_to_bin(rows: np.ndarray, slot: np.ndarray, n_slots: int) -> np.ndarray:
-        histogram = np.zeros(n_slots * n_columns * BINS, complex)
-        targets = cells.take(rows, 0) + (slot * (n_columns * BINS))[:, None]
-        np.add.at(histogram, targets.ravel(), derivatives.take(rows).repeat(n_columns))
-        return histogram.reshape(n_slots, n_columns, BINS).cumsum(2).reshape(n_slots, -1)
-
-    node, n_nodes, level = np.zeros(n_rows, np.intp), 1, np.zeros(1, np.intp)
-    drawn = np.flatnonzero(derivatives.imag)
-    lower = summed_up_to_bin(drawn, node.take(drawn), 1)
-    sums[0] = lower[0, -1]
-    for depth in range(1, settings.max_depth + 1):
-        best, worthwhile = _best_splits(lower, settings.min_child_weight)
-        parents, best, lower = level[worthwhile], best[worthwhile], lower[worthwhile]
-        if not len(parents):
-            break
-        lefts = np.arange(n_nodes, n_nodes + 2 * len(parents), 2)
-        n_nodes += 2 * len(parents)
-        column[parents], cut[parents] = np.divmod(best, BINS)
-        left[parents] = lefts
-        sums[lefts] = lower[np.arange(len(parents)), best]
-        sums[lefts + 1] = sums[parents] - sums[lefts]
-        node = left.take(node) + (flat.take(row_start + column.take(node)) > cut.take(node))
-        if depth < settings.max_depth:
-            # Only the lighter child's rows are counted; the other child is its parent less these.
-            right_is_lighter = sums.imag[lefts + 1] < sums.imag[lefts]
-            lighter = lefts + right_is_lighter
-            slot = np.full(n_nodes, -1)
-            slot[lighter] = np.arange(len(parents))
-            slot = slot.take(node.take(drawn))
-            counted = np.flatnonzero(slot >= 0)
-            part = summed_up_to_bin(drawn.take(counted), slot.take(counted), len(parents))
-            level = np.concatenate([lighter, lefts + ~right_is_lighter])
-            lower = np.concatenate([part, lower - part])
-    return column[:n_nodes], cut[:n_nodes], left[:n_nodes].copy(), sums[:n_nodes], node
-
-
-def _best_splits(lower: np.ndarray, min_child_weight: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the (column, bin) cell that splits best, and whether it beats not splitting."""
-    g, h = lower.real.astype(np.float32), lower.imag.astype(np.float32)
-    rest_g, rest_h = g[:, -1:] - g, h[:, -1:] - h
-    gain = g * g / (h + LEAF_PENALTY) + rest_g * rest_g / (rest_h + LEAF_PENALTY)
-    unsplit = gain[:, -1].copy()
-    gain *= np.minimum(h, rest_h) >= max(min_child_weight, 1e-3)
-    return gain.argmax(1), gain.max(1) > unsplit + 1e-6

@@ -1,0 +1,152 @@
+"""The array work that one task of `boosting` does on its shard of the training rows.
+
+A tree is an array of splits, in which node n has the children 2n and 2n + 1. A split is the
+number `feature * BINS + cut`, and sends the rows in bins above the cut to the right.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from riskloom.models.settings import TreeSettings
+
+BINS = 32
+
+# No bin lies above this cut, so all rows go on to the left.
+NO_SPLIT = BINS - 1
+
+# The L2 penalty on leaf values.
+LEAF_PENALTY = 1.0
+
+# The greatest learning rate with which one tree may stand in for several of other shards.
+LONGEST_STEP = 0.4
+
+# Trees are walked in blocks whose bit masks take about this much memory.
+WALK_BYTES = 1 << 18
+
+
+class Shard(NamedTuple):
+    """Binned features (one line per feature, one column per row), labels and row weights."""
+
+    bins: np.ndarray
+    label: np.ndarray
+    weight: np.ndarray
+
+    def grow(self, trees: range, settings: TreeSettings, seed: Sequence[int]) -> np.ndarray:
+        """The splits of the numbered `trees`. Longer steps bridge the trees between them."""
+        random = np.random.default_rng(seed)
+        n_features, n_rows = self.bins.shape
+        n_columns = max(1, round(settings.colsample_bytree * n_features))
+        stride = max(1, int(LONGEST_STEP / settings.learning_rate))
+        margin, grown, reached = np.zeros(n_rows, np.float32), [], 0
+        while len(grown) < len(trees):
+            columns = random.permutation(n_features)[:n_columns]
+            drawn = np.flatnonzero(random.random(n_rows, np.float32) < settings.subsample)
+            splits, sums, leaf = self._grow_tree(self._derivatives(margin), drawn, columns, settings)
+            if reached in trees:
+                grown.append(splits)
+            steps = min(stride, trees.start + len(grown) * trees.step - reached)
+            margin += _pick(leaf_values(sums, steps * settings.learning_rate), leaf)
+            reached += steps
+        return np.array(grown, np.int16)
+
+    def leaf_sums(self, splits: np.ndarray, rate: float) -> np.ndarray:
+        """Boost through trees with given `splits`, and sum the derivatives in each of their leaves."""
+        sums, margin = np.zeros(splits.shape, complex), np.zeros(len(self.label), np.float32)
+        for tree, leaf in zip(sums, self._leaves(splits)):
+            np.add.at(tree, leaf, self._derivatives(margin))
+            margin += _pick(leaf_values(tree, rate), leaf)
+        return sums.astype(np.complex64)
+
+    def margin(self, splits: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Each row's log-odds under finished trees."""
+        total = np.zeros(len(self.label))
+        for tree, leaf in zip(values.astype(float), self._leaves(splits)):
+            total += _pick(tree, leaf)
+        return total
+
+    def _derivatives(self, margin: np.ndarray) -> np.ndarray:
+        """The log loss's gradient and curvature per row, as a complex number: one sum adds both."""
+        probability = 0.5 + 0.5 * np.tanh(0.5 * margin)
+        pair = np.empty(len(margin), complex)
+        pair.real = self.weight * (probability - self.label)
+        pair.imag = self.weight * probability * (1 - probability)
+        return pair
+
+    def _leaves(self, splits: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf of each row. Sets of rows are bit masks, eight to a byte."""
+        n_rows, n_leaves = len(self.label), splits.shape[1]
+        cuts = np.arange(BINS, dtype=np.uint8)[:, None]
+        above = np.concatenate([np.packbits(line > cuts, axis=1) for line in self.bins])
+        block = max(1, WALK_BYTES // (n_leaves * above.shape[1] + 1))
+        for first in range(0, len(splits), block):
+            trees = splits[first : first + block]
+            in_node = np.full((len(trees), 1, above.shape[1]), 255, np.uint8)
+            leaf = np.zeros((len(trees), n_rows), np.min_scalar_type(n_leaves - 1))
+            while (width := in_node.shape[1]) < n_leaves:
+                right = in_node & above[trees[:, width : 2 * width]]
+                leaf += leaf + np.unpackbits(np.bitwise_or.reduce(right, 1), axis=1, count=n_rows)
+                in_node = np.stack([in_node ^ right, right], 2).reshape(len(trees), 2 * width, -1)
+            yield from (line.astype(np.intp) for line in leaf)
+
+    def _grow_tree(
+        self, derivatives: np.ndarray, drawn: np.ndarray, columns: np.ndarray, settings: TreeSettings
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One tree from the `drawn` rows: its splits, its nodes' sums and every row's last node."""
+        n_rows, n_leaves = len(self.label), 2**settings.max_depth
+        cells = self.bins[columns] + (BINS * np.arange(len(columns), dtype=np.int16))[:, None]
+
+        def summed_up_to_bin(rows: np.ndarray, slot: np.ndarray | int, n_slots: int) -> np.ndarray:
+            histogram = np.zeros((n_slots, len(columns), BINS), complex)
+            targets = _pick(cells, rows, axis=1) + np.intp(histogram[0].size) * slot
+            np.add.at(histogram.ravel(), targets.ravel(), np.tile(derivatives[rows], len(columns)))
+            return histogram.cumsum(2).reshape(n_slots, -1)
+
+        splits, sums = np.full(n_leaves, NO_SPLIT), np.zeros(2 * n_leaves, complex)
+        node, row, level = np.ones(n_rows, np.intp), np.arange(n_rows), np.ones(1, np.intp)
+        lower = summed_up_to_bin(drawn, 0, 1)
+        sums[1] = lower[0, -1]
+        for depth in range(1, settings.max_depth + 1):
+            best, worthwhile = _best_splits(lower, settings.min_child_weight)
+            parents, best, lower = level[worthwhile], best[worthwhile], lower[worthwhile]
+            splits[parents] = columns[best // BINS] * BINS + best % BINS
+            sums[2**depth : 2 ** (depth + 1) : 2] = sums[2 ** (depth - 1) : 2**depth]
+            sums[2 * parents] = lower[np.arange(len(parents)), best]
+            sums[2 * parents + 1] = sums[parents] - sums[2 * parents]
+            feature, cut = np.divmod(splits, BINS)
+            own_bin = _pick(self.bins, _pick(feature * n_rows, node) + row)
+            node += node + (own_bin > _pick(cut.astype(np.uint8), node))
+            if depth < settings.max_depth and len(parents):
+                # Only the lighter child's rows are counted; the other is its parent less these.
+                lighter = 2 * parents + (sums.imag[2 * parents + 1] < sums.imag[2 * parents])
+                slots = np.full(n_leaves, -1)
+                slots[lighter] = np.arange(len(parents))
+                slot = _pick(slots, _pick(node, drawn))
+                counted = np.flatnonzero(slot >= 0)
+                part = summed_up_to_bin(drawn[counted], slot[counted], len(parents))
+                parents, lower = np.append(lighter, lighter ^ 1), np.vstack([part, lower - part])
+            level = parents
+        return splits, sums, node
+
+
+def leaf_values(sums: np.ndarray, rate: float) -> np.ndarray:
+    """The shrunken Newton step for leaves with these derivative sums."""
+    return (-rate * sums.real / (sums.imag + LEAF_PENALTY)).astype(np.float32)
+
+
+def _best_splits(lower: np.ndarray, min_child_weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the (column, bin) cell that splits best, and whether it beats not splitting."""
+    g, h = lower.real.astype(np.float32), lower.imag.astype(np.float32)
+    rest_g, rest_h = g[:, -1:] - g, h[:, -1:] - h
+    gain = g * g / (h + LEAF_PENALTY) + rest_g * rest_g / (rest_h + LEAF_PENALTY)
+    unsplit = gain[:, -1].copy()
+    gain *= np.minimum(h, rest_h) >= max(min_child_weight, 0.1)
+    return gain.argmax(1), gain.max(1) > unsplit + 1e-6
+
+
+def _pick(values: np.ndarray, index: np.ndarray, axis: int | None = None) -> np.ndarray:
+    """`take` for indexes known to be in range; without the check it is three times as fast."""
+    return values.take(index, axis, mode="clip")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -50,6 +50,16 @@ def with_latest_features(applicants: DataFrame, histories: Histories, as_of: dat
     )
 
 
+def with_features(applicants: DataFrame, histories: Histories, as_of: datetime) -> DataFrame:
+    """Like `with_latest_features`, less the applicants that have no application snapshot yet."""
+    return with_latest_features(applicants, histories, as_of).where(has_features())
+
+
+def has_features() -> Column:
+    """Whether retrieval found an application snapshot, without which nobody is scored."""
+    return F.col(APPLICATION.time_column).isNotNull()
+
+
 def feature_set(
     histories: Histories, as_of: datetime, applicants: DataFrame | None = None
 ) -> DataFrame:
@@ -96,9 +106,9 @@ def with_features_at(probes: DataFrame, time: Column, histories: Histories) -> D
     )
 
 
-def model_inputs() -> list[Column]:
-    """The 15 features the way models and drift checks take them: doubles, with 0 for missing."""
-    return [F.expr(f"coalesce(double({name}), 0D) AS {name}") for name in FEATURES]
+def model_inputs(features: Sequence[str] = FEATURES) -> list[Column]:
+    """Features the way models and drift checks take them: doubles, with 0 for missing."""
+    return [F.expr(f"coalesce(double({name}), 0D) AS {name}") for name in features]
 
 
 def _latest_of(group: FeatureGroup, histories: Histories, as_of: datetime) -> DataFrame:

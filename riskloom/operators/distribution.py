@@ -53,6 +53,11 @@ class Sample:
         """The rank, from 1, that the rows with this value share."""
         return self.below + (self.at + 1) / 2
 
+    @property
+    def offset(self) -> Column:
+        """How far this value lies from the sample's mean."""
+        return F.col(VALUE) - ratio(f"{self.name}_sum", self.total)
+
     def size(self) -> Column:
         return F.sum(self.at)
 
@@ -70,7 +75,7 @@ class Sample:
 
     def deviation(self, lost_degrees: int = 0) -> Column:
         """The population standard deviation, or with one lost degree that of a sample."""
-        offset = F.col(VALUE) - ratio(f"{self.name}_sum", self.total)
+        offset = self.offset
         squares = F.when(self.distinct_values() > 1, F.sum(self.at * offset * offset))
         degrees = F.when(self.size() > lost_degrees, self.size() - lost_degrees)
         return F.sqrt(or_zero(squares) / degrees)
@@ -89,6 +94,9 @@ class Sample:
         return F.min(F.struct((-self.at).alias("rarity"), VALUE))[VALUE]
 
 
+ALL = Sample("n_rows")
+
+
 def distribution(
     rows: DataFrame,
     by: Sequence[str],
@@ -122,6 +130,11 @@ def distribution(
     return chunked.withColumns({**running, PREVIOUS_VALUE: previous}).drop(CHUNK)
 
 
+def value_distribution(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The `distribution` with a single sample, `ALL`."""
+    return distribution(rows, by, {ALL: F.lit(True)})
+
+
 def sketched_distribution(
     rows: DataFrame, by: Sequence[str], samples: dict[Sample, Column], error: float
 ) -> DataFrame:

@@ -10,10 +10,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.defaults import AS_OF
 from riskloom.functions.arithmetic import or_zero, ratio
 from riskloom.functions.times import midnight, month_start, timestamp
 from riskloom.operators.skew import lookup
@@ -71,6 +73,7 @@ class HistoryFeatures:
 
     def monthly(self, records: DataFrame) -> DataFrame:
         """A snapshot after each month with new records, of all records known until then."""
+        require_columns(records, [self.known_at], self.group.source)
         month_over = midnight(F.add_months(month_start(self.known_at), 1)).alias("month_over")
         totals = self.add_up(records.where(F.col(self.known_at).isNotNull()), month_over)
         # After adding up, an applicant has at most one row per month, however heavy they are.
@@ -140,3 +143,9 @@ def all_snapshots(
         BUREAU: BUREAU_FEATURES.compute(raw(BUREAU.source), as_of),
         PREVIOUS: PREVIOUS_FEATURES.compute(raw(PREVIOUS.source), as_of),
     }
+
+
+def fresh_features(raw: Callable[[str], DataFrame]) -> DataFrame:
+    """The 15 features of every application from all raw rows; null where a source has none."""
+    groups = (snapshots.drop(SNAPSHOT_TIME) for snapshots in all_snapshots(raw, AS_OF).values())
+    return reduce(lambda features, group: features.join(group, APPLICANT, "left"), groups)

@@ -12,8 +12,12 @@ from riskloom.schemas import FEATURES, STRING, struct_of
 from riskloom.sources.literals import local_frame
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    return [column.alias(name) for name, column in columns.items()]
+def named(columns: Mapping[str, Column | str]) -> list[Column]:
+    """Columns or SQL expressions, each under its name."""
+    return [
+        F.expr(f"{column} AS {name}") if isinstance(column, str) else column.alias(name)
+        for name, column in columns.items()
+    ]
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -24,7 +28,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def aggregate_rows(
     rows: DataFrame,
     label: str,
-    figures: Mapping[str, Mapping[str, Column]],
+    figures: Mapping[str, Mapping[str, Column | str]],
     by: Sequence[str] = (),
 ) -> DataFrame:
     """One row of aggregates for each entry of `figures`, named in column `label`, in one pass.

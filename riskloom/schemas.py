@@ -125,6 +125,9 @@ GROUPS = (APPLICATION, BUREAU, PREVIOUS)
 # The models' inputs, in order.
 FEATURES = [name for group in GROUPS for name in group.columns]
 
+# What the nodes of stored trees that don't split have in place of a feature.
+LEAF = "leaf"
+
 # The columns of the raw tables that are delivered as CSV.
 CSV_SCHEMAS = {
     "application_train": struct_of(
@@ -169,8 +172,19 @@ SCHEMAS = {
     "bureau": _raw_table("bureau", reported_at=TIMESTAMP, received_at=TIMESTAMP),
     "previous_application": _raw_table("previous_application", decided_at=TIMESTAMP),
     "csv_lines": struct_of(file_name=STRING, line_no=BIGINT, source_table=STRING, line_text=STRING),
+    "quarantine": struct_of(
+        file_name=STRING, line_no=BIGINT, source_table=STRING, line_text=STRING, reason=STRING
+    ),
     "entities": struct_of(sk_id_curr=BIGINT, target=SMALLINT, application_date=DATE),
     **{group.table: group.schema for group in GROUPS},
+    "bureau_daily": struct_of(
+        sk_id_curr=BIGINT,
+        feature_timestamp=TIMESTAMP,
+        n_records=BIGINT,
+        n_active=BIGINT,
+        max_days_overdue=DOUBLE,
+        sum_debt=DOUBLE,
+    ),
     "score_requests": struct_of(
         request_id=BIGINT, sk_id_curr=BIGINT, as_of=TIMESTAMP, stage=STRING
     ),

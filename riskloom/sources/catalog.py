@@ -5,63 +5,57 @@ from __future__ import annotations
 import logging
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from riskloom.schemas import GROUPS, SCHEMAS, FeatureGroup, conform
+from riskloom.functions.times import month_label
+from riskloom.schemas import GROUPS, RAW_TABLES, SCHEMAS, SNAPSHOT_TIME, FeatureGroup, conform
 from riskloom.session import shared_folder
 from riskloom.sources import csv_files
 from riskloom.sources.files import Files
-from riskloom.sources.table import Table
+from riskloom.sources.table import Table, newest_version_file
 
 log = logging.getLogger(__name__)
 
+# One folder, or several that are searched in order.
+Folders = str | list[str]
+
+# Snapshot histories are laid out by month, so that a change touches only the months it is about.
+MONTHLY_TABLES = {*(group.table for group in GROUPS), "bureau_daily"}
+
 
 class Catalog:
-    """The tables in one folder.
+    """The tables in some folders.
 
     A table `name` is the first that exists of: a `Table` in `name/`, Parquet data in
     `name.parquet`, or CSV with a header in `name.csv`. What one job writes to its workspace
     can therefore be the next job's data.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, str(root).rstrip("/")
-        self.files = Files(spark, self.root)
-
-    @classmethod
-    def workspace(cls, spark: SparkSession, path: str | None) -> Catalog:
-        """The workspace at `path`, or a new one in the cluster's shared folder."""
-        if path is None:
-            path = f"{shared_folder(spark).rstrip('/')}/riskloom-{uuid.uuid4().hex}"
-            log.info("writing to the new workspace %s", path)
-        return cls(spark, path)
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
+    def __init__(self, spark: SparkSession, folders: Folders):
+        listed = folders if isinstance(folders, list) else [folders]
+        self.spark, self.folders = spark, [str(folder).rstrip("/") for folder in listed]
+        self.files = Files(spark)
 
     def has(self, name: str) -> bool:
-        return self._is_table(name) or any(
-            self.files.exists(self.path(name + suffix)) for suffix in (".parquet", ".csv")
-        )
+        return self._find(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """A table; of a declared one, the declared columns that it has, in their declared types."""
-        if self._is_table(name):
-            rows = self.table(name).read()
-        elif self.files.exists(self.path(f"{name}.parquet")):
-            rows = self.spark.read.parquet(self.path(f"{name}.parquet"))
-        elif self.files.exists(self.path(f"{name}.csv")):
-            rows = csv_files.read_csv(self.spark, self.path(f"{name}.csv"), SCHEMAS[name])
+        """A table, in its declared types if it has any."""
+        path = self._locate(name)
+        if path.endswith(".csv"):
+            return _declared_columns(csv_files.read_csv(self.spark, path, SCHEMAS[name]), name)
+        if not path.endswith(".parquet"):
+            rows = Table(self.spark, path).read()
+        elif name in RAW_TABLES or name not in SCHEMAS:
+            # Raw tables come from outside. Imposing a schema would hide a missing column as nulls.
+            rows = self.spark.read.parquet(path)
         else:
-            raise FileNotFoundError(f"{self.root} holds no table named {name}")
-        if name not in SCHEMAS:
-            return rows
-        present = {column.lower() for column in rows.columns}
-        return conform(rows, T.StructType([f for f in SCHEMAS[name] if f.name in present]), name)
+            rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return _declared_columns(rows, name) if name in RAW_TABLES else rows
 
     def entities(self) -> DataFrame:
-        """The store's entity table or, until one is built, the applications that it is built from."""
+        """The store's entity table or, until one is built, the applications that it comes from."""
         name = "entities" if self.has("entities") else "application_train"
         return conform(self.read(name), SCHEMAS["entities"], name)
 
@@ -73,33 +67,72 @@ class Catalog:
         """The lines of delivered CSV files, from a `csv_lines` table or else from the files."""
         if self.has("csv_lines"):
             return self.read("csv_lines")
-        return csv_files.read_lines(self.spark, self.root)
+        return csv_files.read_lines(self.spark, self.folders[-1])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The Parquet files of a table as they arrive, with the table's declared schema."""
+        """The files that arrive in `name.parquet`, with the table's declared schema."""
+        folder, _, file = self._locate(name).rpartition("/")
+        if not file.endswith(".parquet"):
+            raise ValueError(f"{folder}/{file} can't be streamed; {name}.parquet could")
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # As a glob pattern, the path may be a single file as well as a folder.
-        return reader.parquet(self.path(f"{{{name}}}.parquet"))
+        return reader.parquet(f"{folder}/{{{file}}}")
+
+    def _locate(self, name: str) -> str:
+        path = self._find(name)
+        if path is None:
+            raise FileNotFoundError(f"there is no table named {name} in {', '.join(self.folders)}")
+        return path
+
+    def _find(self, name: str) -> str | None:
+        for folder in self.folders:
+            if newest_version_file(self.files, f"{folder}/{name}"):
+                return f"{folder}/{name}"
+            for suffix in (".parquet", ".csv"):
+                if self.files.exists(f"{folder}/{name}{suffix}"):
+                    return f"{folder}/{name}{suffix}"
+        return None
+
 
-    def table(
-        self, name: str, schema: T.StructType | None = None, part: Column | None = None
-    ) -> Table:
-        return Table(self.spark, self.path(name), schema, part)
+class Workspace(Catalog):
+    """The folder that a job writes to, laid over the data folders that it only reads.
+
+    Tables in the workspace hide those of the same name in the data. Without a `path`, the
+    workspace is a new folder in the cluster's shared one.
+    """
+
+    def __init__(self, spark: SparkSession, data: Folders, path: str | None):
+        if path is None:
+            path = f"{shared_folder(spark).rstrip('/')}/riskloom-{uuid.uuid4().hex}"
+            log.info("writing to the new workspace %s", path)
+        self.origin = Catalog(spark, data)
+        super().__init__(spark, [path, *self.origin.folders])
+
+    def path(self, name: str) -> str:
+        return f"{self.folders[0]}/{name}"
+
+    def table(self, name: str, schema: T.StructType | None = None) -> Table:
+        """The workspace's own table `name`, with its declared schema unless another is given."""
+        part = month_label(SNAPSHOT_TIME) if name in MONTHLY_TABLES else None
+        return Table(self.spark, self.path(name), schema or SCHEMAS.get(name), part)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a result table and return its rows as they were written."""
+        """Replace a table and return its rows as they were written."""
         table = self.table(name)
-        table.replace(rows)
+        table.replace(table.grouped_by_part(rows))
         return table.read()
 
-    def continued(self, name: str, origin: Catalog) -> Table:
-        """A declared table here that starts as a copy of the one in `origin`, if that has one."""
-        table = self.table(name, SCHEMAS[name])
-        if not table.exists() and origin.has(name):
-            table.replace(origin.read(name))
+    def continued(self, name: str) -> Table:
+        """The workspace's own table `name`, which starts as a copy of the data's if there is one."""
+        table = self.table(name)
+        if not table.exists() and self.origin.has(name):
+            table.replace(table.grouped_by_part(self.origin.read(name)))
         return table
 
-    def _is_table(self, name: str) -> bool:
-        return self.files.last_name(self.path(f"{name}/_versions/*.json")) is not None
+
+def _declared_columns(rows: DataFrame, name: str) -> DataFrame:
+    """Those of the table's declared columns that `rows` has; each job checks for its own."""
+    present = {column.lower() for column in rows.columns}
+    return conform(rows, T.StructType([f for f in SCHEMAS[name] if f.name in present]), name)

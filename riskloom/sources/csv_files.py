@@ -55,26 +55,25 @@ def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataF
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """One row per line of the files `<table>.csv` and `<table>/*.csv` of the raw tables."""
-    files = Files(spark, root)
+    files = Files(spark)
     patterns = [f"{root}/{table}{tail}" for table in RAW_TABLES for tail in (".csv", "/*.csv")]
     found = [pattern for pattern in patterns if files.last_name(pattern)]
     if not found:
         raise FileNotFoundError(f"{root} holds no CSV files of {', '.join(RAW_TABLES)}")
-    return number_lines(located(spark.read.text(found), files.qualified(root)))
+    return number_lines(_located(spark.read.text(found), files.qualified(root)))
 
 
-def located(text: DataFrame, root: str) -> DataFrame:
-    """Lines from the text source, each with its file's name below `root` and its split's offset."""
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    return text.select(
-        F.substring(path, len(root) + 2, F.length(path)).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("value").alias("line_text"),
-    )
+def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None) -> DataFrame:
+    """The lines of the files that arrive in `<table>/*.csv`; `number_lines` completes a batch."""
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    text = reader.text(f"{root}/{{{','.join(RAW_TABLES)}}}/*.csv")
+    return _located(text, Files(spark).qualified(root))
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give `located` lines their numbers, without bringing any file's lines into one task.
+    """Give the lines of a text source their numbers, without bringing any file's lines into one task.
 
     A task reads its split in order, so a line's number is its place in the split plus the
     lines in the file's earlier splits.
@@ -95,5 +94,15 @@ def number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _located(text: DataFrame, root: str) -> DataFrame:
+    """Lines from the text source, each with its file's name below `root` and its split's offset."""
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return text.select(
+        F.substring(path, len(root) + 2, F.length(path)).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def _strict_reader(spark: SparkSession, schema: T.StructType):
     return spark.read.schema(schema).options(**DIALECT, mode="FAILFAST", enforceSchema="false")

@@ -10,17 +10,18 @@ from pyspark.sql import SparkSession
 class Files:
     """Lists folders and reads or publishes small text files. It never deletes anything."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    def __init__(self, spark: SparkSession):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
-        return self._system.exists(self._path(path))
+        system, location = self._resolve(path)
+        return system.exists(location)
 
     def qualified(self, path: str) -> str:
         """`path` with its scheme, the way Spark reports the files that it reads."""
-        return self._system.makeQualified(self._path(path)).toString()
+        system, location = self._resolve(path)
+        return system.makeQualified(location).toString()
 
     def names(self, pattern: str) -> list[str]:
         """Names of the files and folders that match a glob pattern, in order."""
@@ -31,7 +32,8 @@ class Files:
         return matches[len(matches) - 1].getPath().getName() if len(matches) else None
 
     def read_text(self, path: str) -> str:
-        stream = self._system.open(self._path(path))
+        system, location = self._resolve(path)
+        stream = system.open(location)
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -39,15 +41,21 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a file that readers see whole or not at all. It must not exist yet."""
-        draft, final = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
-        stream = self._system.create(draft, False)
+        system, final = self._resolve(path)
+        draft = final.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = system.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._system.exists(final) or not self._system.rename(draft, final):
+        if system.exists(final) or not system.rename(draft, final):
             raise FileExistsError(f"another writer has already published {path}")
 
+    def _resolve(self, path: str):
+        location = self._path_class(path)
+        return location.getFileSystem(self._settings), location
+
     def _matches(self, pattern: str):
-        found = self._system.globStatus(self._path(pattern))
+        system, location = self._resolve(pattern)
+        found = system.globStatus(location)
         return [] if found is None else found

@@ -10,6 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskloom.schemas import APPLICANT, BIGINT, conform, struct_of
+
+# A handful of ids, or a DataFrame with any number of them in `sk_id_curr`.
+Applicants = list[int] | DataFrame
+
 
 def local_frame(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema: T.StructType
@@ -19,3 +24,10 @@ def local_frame(
     Passing them as Arrow gives a relation of known size and starts no Python worker.
     """
     return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(schema)), schema)
+
+
+def id_frame(spark: SparkSession, applicants: Applicants) -> DataFrame:
+    schema = struct_of(**{APPLICANT: BIGINT})
+    if isinstance(applicants, DataFrame):
+        return conform(applicants, schema, "the list of applicants")
+    return local_frame(spark, [{APPLICANT: applicant} for applicant in applicants], schema)

@@ -48,6 +48,19 @@ class Version:
     def includes(self, step: Step | None) -> bool:
         return step is not None and self.steps.get(step.writer, -1) >= step.number
 
+    def folders_of(self, parts: Collection[str] | None) -> list[str]:
+        """The folders that can hold rows of `parts`; without `parts`, all of them."""
+        return [
+            folder
+            for folder, part in self.folders.items()
+            if parts is None or part is None or part in parts
+        ]
+
+
+def newest_version_file(files: Files, table_path: str) -> str | None:
+    name = files.last_name(f"{table_path}/_versions/*.json")
+    return name and f"{table_path}/_versions/{name}"
+
 
 class Table:
     """A table at `path`.
@@ -64,22 +77,20 @@ class Table:
         part: Column | None = None,
     ):
         self.spark, self.path, self.schema, self.part = spark, path, schema, part
-        self._files = Files(spark, path)
+        self._files = Files(spark)
 
     def version(self) -> Version:
-        name = self._files.last_name(f"{self.path}/_versions/*.json")
-        if name is None:
-            return Version()
-        return Version(**json.loads(self._files.read_text(f"{self.path}/_versions/{name}")))
+        file = newest_version_file(self._files, self.path)
+        return Version(**json.loads(self._files.read_text(file))) if file else Version()
 
     def exists(self) -> bool:
-        return self.version().number > 0
+        return newest_version_file(self._files, self.path) is not None
 
     def includes(self, step: Step) -> bool:
         return self.version().includes(step)
 
-    def read(self, parts: Callable[[str], bool] | None = None) -> DataFrame:
-        """The current rows; with `parts`, only those in the parts that it accepts.
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows; with `parts`, only the folders that can hold these are opened.
 
         A table that was never written is empty if it has a declared schema.
         """
@@ -87,41 +98,52 @@ class Table:
         schema = T.StructType.fromJson(version.schema) if version.schema else self.schema
         if schema is None:
             raise FileNotFoundError(f"there is no table at {self.path}")
-        folders = [
-            f"{self.path}/{folder}"
-            for folder, part in version.folders.items()
-            if parts is None or part is None or parts(part)
-        ]
+        folders = [f"{self.path}/{folder}" for folder in version.folders_of(parts)]
         if not folders:
             return local_frame(self.spark, [], schema)
         key = version.upsert_key
         if not key or len(folders) == 1:
             return self.spark.read.schema(schema).parquet(*folders)
         stamped = T.StructType([*schema, T.StructField(WRITTEN_IN, T.LongType())])
-        newest = [F.max_by(name, WRITTEN_IN).alias(name) for name in schema.names if name not in key]
-        rows = self.spark.read.schema(stamped).parquet(*folders)
-        return rows.groupBy(*key).agg(*newest).select(*schema.names)
+        values = [name for name in schema.names if name not in key]
+        return (
+            self.spark.read.schema(stamped)
+            .parquet(*folders)
+            .groupBy(*key)
+            .agg(*(F.max_by(name, WRITTEN_IN).alias(name) for name in values))
+            .select(*schema.names)
+        )
 
     def replace(self, rows: DataFrame, step: Step | None = None) -> None:
         """Make `rows` the whole table, unless `step` has already been applied."""
-        self._change(rows, step, keep=lambda part: False)
+        before = self.version()
+        self._change(before, rows, before.folders, step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
         """Add `rows`, unless `step` has already been applied."""
-        self._change(rows, step, keep=lambda part: True)
+        self._change(self.version(), rows, [], step)
 
-    def replace_parts(self, rows: DataFrame, parts: Collection[str]) -> None:
-        """Swap the named parts for `rows`. The folders of all other parts stay as they are."""
-        self._change(rows, None, keep=lambda part: part not in parts)
+    def rewrite(
+        self,
+        parts: Collection[str],
+        change: Callable[[DataFrame], DataFrame],
+        step: Step | None = None,
+    ) -> None:
+        """Swap the rows in the folders of `parts` for `change` of them; other folders stay."""
+        before = self.version()
+        self._change(before, change(self.read(parts)), before.folders_of(parts), step)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> None:
         """Let `rows`, one per `key`, supersede the stored rows with the same key.
 
         Only the changed rows are written, so the cost follows the batch and not the table.
         """
-        if len(self.version().folders) >= MAX_UNMERGED_UPSERTS:
-            self._change(self.read(), None, keep=lambda part: False, upsert_key=key)
-        self._change(rows, step, keep=lambda part: True, upsert_key=key)
+        before = self.version()
+        unstamped = before.folders and not before.upsert_key
+        if unstamped or len(before.folders) >= MAX_UNMERGED_UPSERTS:
+            self._change(before, self.read(), before.folders, None, key)
+            before = self.version()
+        self._change(before, rows, [], step, key)
 
     def replace_files(self, write: Callable[[str], None]) -> str:
         """Publish a folder that `write` fills in some other format, and return its path."""
@@ -136,14 +158,26 @@ class Table:
         names = self._files.names(f"{self.path}/data-*")
         return [f"{self.path}/{name}" for name in names if name not in used]
 
+    def parts_of(self, rows: DataFrame) -> list[str] | None:
+        """The parts that `rows` belong in, or None if the table isn't divided."""
+        if self.part is None:
+            return None
+        return [part for (part,) in rows.select(self.part).distinct().collect()]
+
+    def grouped_by_part(self, rows: DataFrame) -> DataFrame:
+        """`rows` of many parts, shuffled so that a small part gets one file, a large one many."""
+        if self.part is None:
+            return rows
+        return rows.withColumn(PART, self.part).hint("rebalance", PART).drop(PART)
+
     def _change(
         self,
+        before: Version,
         rows: DataFrame,
+        superseded: Collection[str],
         step: Step | None,
-        keep: Callable[[str | None], bool],
         upsert_key: Sequence[str] = (),
     ) -> None:
-        before = self.version()
         if before.includes(step):
             return
         if self.schema is not None:
@@ -151,7 +185,7 @@ class Table:
         schema = self.schema or rows.schema
         if upsert_key:
             rows = rows.withColumn(WRITTEN_IN, F.lit(before.number + 1).cast("bigint"))
-        kept = {folder: part for folder, part in before.folders.items() if keep(part)}
+        kept = {name: part for name, part in before.folders.items() if name not in superseded}
         self._publish(
             replace(
                 before,
@@ -168,8 +202,7 @@ class Table:
         if self.part is None:
             rows.write.parquet(path)
             return {folder: None}
-        # Rebalancing gives small parts one file each and spreads a large part over many tasks.
-        rows.withColumn(PART, self.part).hint("rebalance", PART).write.parquet(path, partitionBy=PART)
+        rows.withColumn(PART, self.part).write.parquet(path, partitionBy=PART)
         names = self._files.names(f"{path}/{PART}=*")
         return {f"{folder}/{name}": name.removeprefix(f"{PART}=") for name in names}
 
