@@ -14,6 +14,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from riskloom.functions.times import utc_now
 from riskloom.models.settings import TreeSettings
 from riskloom.plans import (
     audits,
@@ -54,13 +55,18 @@ JOB_MODULES = (
     live_monitoring,
 )
 
+
+def moment(text: str) -> datetime:
+    return utc_now() if text == "now" else datetime.fromisoformat(text)
+
+
 # How an option is read, by its parameter's annotation. All others are given as JSON.
 OPTION_TYPES = {
     "str": {"type": str},
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat},
-    "datetime": {"type": datetime.fromisoformat},
+    "datetime": {"type": moment, "metavar": "TIME|now"},
     "Sequence[date]": {"type": date.fromisoformat, "nargs": "+"},
     "Applicants": {"type": int, "nargs": "+"},
     "Folders": {"nargs": "+", "metavar": "FOLDER"},
@@ -86,7 +92,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
         description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        summary = description.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             required = parameter.default is parameter.empty
             kind = parameter.annotation.removesuffix(" | None")

@@ -24,6 +24,19 @@ MAX_ITERATIONS = 1000
 TOLERANCE = 1e-8
 
 
+class Baseline(NamedTuple):
+    """A fitted baseline, with a coefficient for each of the scaler's features."""
+
+    scaler: Scaler
+    coefficients: list[float]
+    intercept: float
+
+    def score(self) -> Column:
+        """The probability of a default, as plain arithmetic on the feature columns."""
+        terms = (column * weight for column, weight in zip(self.scaler.scaled(), self.coefficients))
+        return sigmoid(sum(terms, F.lit(self.intercept)))
+
+
 class Trial(NamedTuple):
     """A baseline to fit to the rows that meet `train` and to test on those that meet `test`."""
 
@@ -41,12 +54,11 @@ class Outcome(NamedTuple):
     roc_auc: float | None
 
 
-def baseline_score(labelled: DataFrame, features: Sequence[str] = FEATURES) -> Column:
-    """Fit the baseline to `labelled`, and return its probability of a default for any row.
+def fit_baseline(labelled: DataFrame, features: Sequence[str] = FEATURES) -> Baseline | None:
+    """The baseline for `labelled`, or None if these rows lack a class.
 
     The fit minimises half the summed squares of the standardised features' coefficients plus
-    the summed log loss, with both classes weighing the same. The result is plain arithmetic on
-    the feature columns, and null if `labelled` lacks a class.
+    the summed log loss, with both classes weighing the same.
     """
     class_sizes, scaler = concurrently(
         labelled.sparkSession,
@@ -56,11 +68,11 @@ def baseline_score(labelled: DataFrame, features: Sequence[str] = FEATURES) -> C
         ],
     )
     if set(class_sizes) != {0, 1}:
-        return F.lit(None).cast("double")
-    n_rows, scaled = sum(class_sizes.values()), scaler.scaled()
+        return None
+    n_rows = sum(class_sizes.values())
     own_class = F.when(F.col("target") == 1, class_sizes[1]).otherwise(class_sizes[0])
     examples = labelled.select(
-        array_to_vector(F.array(*scaled)).alias("features"),
+        array_to_vector(F.array(*scaler.scaled())).alias("features"),
         F.col("target").alias("label"),
         (n_rows / 2 / own_class).alias("weight"),
     )
@@ -72,8 +84,13 @@ def baseline_score(labelled: DataFrame, features: Sequence[str] = FEATURES) -> C
         maxIter=MAX_ITERATIONS,
         tol=TOLERANCE,
     ).fit(examples)
-    terms = (column * weight for column, weight in zip(scaled, model.coefficients.toArray().tolist()))
-    return sigmoid(sum(terms, F.lit(model.intercept)))
+    return Baseline(scaler, model.coefficients.toArray().tolist(), model.intercept)
+
+
+def baseline_score(labelled: DataFrame, features: Sequence[str] = FEATURES) -> Column:
+    """Fit the baseline to `labelled` and return its score, which is null if they lack a class."""
+    model = fit_baseline(labelled, features)
+    return model.score() if model else F.lit(None).cast("double")
 
 
 def try_baselines(labelled: DataFrame, trials: Sequence[Trial]) -> list[Outcome]:

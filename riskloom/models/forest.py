@@ -30,13 +30,14 @@ class Forest(NamedTuple):
 
     @classmethod
     def from_nodes(cls, nodes: pa.Table) -> Forest:
-        """From rows of `tree_no`, `node_no`, `feature` and `node_value`; n's children are 2n, 2n+1."""
+        """From a model's rows in `model_trees`, where node n has the children 2n and 2n + 1."""
         nodes = nodes.sort_by([("tree_no", "ascending"), ("node_no", "ascending")])
         feature = pc.index_in(nodes["feature"], pa.array([*FEATURES, LEAF]))
         if feature.null_count:
             raise ValueError("the model splits on a feature that the store doesn't have")
         is_leaf = feature.to_numpy() == len(FEATURES)
-        tree_no, node_no, value = (nodes[c].to_numpy() for c in ("tree_no", "node_no", "node_value"))
+        tree_no, node_no = nodes["tree_no"].to_numpy(), nodes["node_no"].to_numpy()
+        value = nodes["node_value"].to_numpy()
         place = {node: at for at, node in enumerate(zip(tree_no.tolist(), node_no.tolist()))}
         inner = [node for node, leaf in zip(place, is_leaf) if not leaf]
         if any((tree, 2 * n + side) not in place for tree, n in inner for side in (0, 1)):

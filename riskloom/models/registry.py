@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_now
 from riskloom.models.scoring import NoModelError, StoredModels
+from riskloom.operators.reports import stack
 from riskloom.sources.catalog import Catalog, Workspace
 from riskloom.sources.literals import local_frame
 from riskloom.sources.table import Step, Table
@@ -38,7 +39,9 @@ def version_states(events: DataFrame) -> DataFrame:
     return events.groupBy("model_version").agg(*last)
 
 
-def serving_versions(tables: Catalog, stages: Sequence[str] = SERVED_STAGES) -> dict[str, ModelVersion]:
+def serving_versions(
+    tables: Catalog, stages: Sequence[str] = SERVED_STAGES
+) -> dict[str, ModelVersion]:
     """The version that serves each of `stages` now. Stages without one are left out."""
     if not tables.has("stage_events"):
         return {}
@@ -57,17 +60,10 @@ def serving_periods(events: DataFrame, model: Sequence[str] = ("model_version",)
     `served_to` is exclusive, and null for a period that still lasts. Events with equal times
     take effect together. The log holds a few events per version, however much data there is.
     """
-    by_version = Window.partitionBy("model_version").orderBy("changed_at", "event_id")
-    states = events.select(
-        "model_version",
-        "changed_at",
-        F.max(F.struct("event_id", "stage", "run_id")).over(by_version).alias("last"),
-        F.lead("changed_at").over(by_version).alias("until"),
-    ).where("until IS NULL OR until > changed_at")
-    stay = "struct(model_version, last.run_id, changed_at)"
-    changes = states.selectExpr(
-        "last.stage", f"stack(2, changed_at, {stay}, NULL, until, NULL, {stay}) AS (at, came, went)"
-    ).where("at IS NOT NULL")
+    stays, stay = _stays(events), F.struct("model_version", "run_id", "since")
+    arrivals = stays.select("stage", F.col("since").alias("at"), stay.alias("came"))
+    departures = stays.select("stage", F.col("until").alias("at"), stay.alias("went"))
+    changes = stack([arrivals, departures]).where("at IS NOT NULL")
 
     by_stage = Window.partitionBy("stage").orderBy("at")
     present = F.array_except(*(F.collect_list(name).over(by_stage) for name in ("came", "went")))
@@ -78,7 +74,8 @@ def serving_periods(events: DataFrame, model: Sequence[str] = ("model_version",)
         .where("takes_over")
         .withColumn("served_to", F.lead("at").over(by_stage))
         .where("highest IS NOT NULL")
-        .selectExpr("stage", "at AS served_from", "served_to", *(f"highest.{name}" for name in model))
+        .withColumnRenamed("at", "served_from")
+        .select("stage", "served_from", "served_to", *(f"highest.{name}" for name in model))
     )
 
 
@@ -130,8 +127,24 @@ def move(workspace: Workspace, version: int, stage: str, step: Step | None = Non
     _append(events, last_event, ModelVersion(version, run_id), [stage], step)
 
 
+def _stays(events: DataFrame) -> DataFrame:
+    """Each version's stage and run `since` one of its events `until` the next, if there is one."""
+    by_version = Window.partitionBy("model_version").orderBy("changed_at", "event_id")
+    # Event ids give the order of events, and they need not follow the times.
+    last_so_far = F.max(F.struct("event_id", "stage", "run_id")).over(by_version)
+    return (
+        events.withColumns({"last": last_so_far, "until": F.lead("changed_at").over(by_version)})
+        .where("until IS NULL OR until > changed_at")
+        .selectExpr("model_version", "last.stage", "last.run_id", "changed_at AS since", "until")
+    )
+
+
 def _append(
-    events: Table, last_event: int, version: ModelVersion, stages: list[str], step: Step | None = None
+    events: Table,
+    last_event: int,
+    version: ModelVersion,
+    stages: list[str],
+    step: Step | None = None,
 ) -> None:
     if stages[-1] not in STAGES:
         raise ValueError(f"{stages[-1]!r} is none of the stages {', '.join(STAGES)}")

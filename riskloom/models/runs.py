@@ -97,11 +97,31 @@ def logged_metrics(tables: Catalog, run_id: str) -> Metrics | None:
     """The metrics of a run, or None if it isn't in the log."""
     if not tables.has("training_runs"):
         return None
-    found = tables.read("training_runs").where(F.col("run_id") == run_id).select("metrics.*").first()
-    return found and Metrics(**found.asDict())
+    run = tables.read("training_runs").where(F.col("run_id") == run_id)
+    found = run.select("metrics.*").first()
+    return None if found is None else Metrics(**found.asDict())
 
 
-def _tuned_trees(rows: DataFrame, candidates: Sequence[TreeSettings]) -> tuple[TreeSettings, pa.Table]:
+def finished_runs(tables: Catalog, experiment: str) -> DataFrame:
+    finished = (F.col("experiment") == experiment) & (F.col("run_status") == FINISHED)
+    return tables.read("training_runs").where(finished)
+
+
+def latest_run_with_model(tables: Catalog, experiment: str = EXPERIMENT) -> str | None:
+    """The finished run that started last among those with stored trees; None if there is none."""
+    latest = (
+        finished_runs(tables, experiment)
+        .join(tables.read("model_trees").select("run_id").distinct(), "run_id")
+        .orderBy(F.desc("start_time"), "run_id")
+        .select("run_id")
+        .first()
+    )
+    return None if latest is None else latest.run_id
+
+
+def _tuned_trees(
+    rows: DataFrame, candidates: Sequence[TreeSettings]
+) -> tuple[TreeSettings, pa.Table]:
     trainer = TreeTrainer(rows)
     best = best_candidate(cross_validate(trainer, candidates)) if len(candidates) > 1 else 0
     return candidates[best], trainer.fit(candidates[best])

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.arithmetic import sigmoid
 from riskloom.models.forest import Forest
 from riskloom.operators.as_of import Histories, has_features, model_inputs, with_features_at
-from riskloom.schemas import APPLICANT
-from riskloom.session import checkpoint
+from riskloom.schemas import APPLICANT, SCHEMAS
+from riskloom.session import checkpoint, int_setting
 
 # The most tree nodes that are broadcast at once, at 32 bytes each.
 NODES_SETTING = "spark.riskloom.broadcastNodes"
@@ -40,15 +40,16 @@ class StoredModels:
         lacking = [run_id for run_id in self.run_ids if run_id not in sizes]
         if lacking:
             raise NoModelError(f"no model is stored for run {', '.join(lacking)}")
-        limit = int(model_trees.sparkSession.conf.get(NODES_SETTING, str(BROADCAST_NODES)))
+        limit = int_setting(model_trees.sparkSession, NODES_SETTING, BROADCAST_NODES)
         self.n_slices = max(1, math.ceil(sum(sizes.values()) / limit))
         self._first_slice = self._slice_margin(0)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add `margin` and `score` by the model of each row's `run_id`; nulls where that is null."""
+        """Add `margin` and `score` by the model of each row's `run_id`; nulls if it has none."""
         rows = rows.withColumn("margin", self._first_slice)
         for number in range(1, self.n_slices):
-            rows = checkpoint(rows).withColumn("margin", F.col("margin") + self._slice_margin(number))
+            margin = F.col("margin") + self._slice_margin(number)
+            rows = checkpoint(rows).withColumn("margin", margin)
         return rows.withColumn("score", sigmoid(F.col("margin")))
 
     def _slice_margin(self, number: int) -> Column:
@@ -71,7 +72,7 @@ def answer_requests(requests: DataFrame, histories: Histories, models: StoredMod
         .otherwise("no_features")
     )
     scored = models.score(features.withColumn("run_id", F.when(has_features(), F.col("run_id"))))
-    return scored.select("request_id", APPLICANT, "model_version", outcome.alias("outcome"), "score")
+    return scored.withColumn("outcome", outcome).select(*SCHEMAS["request_scores"].names)
 
 
 def tree_score(spark: SparkSession, nodes: pa.Table) -> Column:

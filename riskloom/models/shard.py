@@ -2,6 +2,9 @@
 
 A tree is an array of splits, in which node n has the children 2n and 2n + 1. A split is the
 number `feature * BINS + cut`, and sends the rows in bins above the cut to the right.
+
+The loss's gradient and curvature are always summed over the same rows. They travel as the real
+and the imaginary part of one complex number, so that one pass adds up both.
 """
 
 from __future__ import annotations
@@ -21,6 +24,10 @@ NO_SPLIT = BINS - 1
 # The L2 penalty on leaf values.
 LEAF_PENALTY = 1.0
 
+# Smaller gains and lighter children than these can't be told from floating-point noise.
+LEAST_GAIN = 1e-6
+LEAST_CHILD_WEIGHT = 0.1
+
 # The greatest learning rate with which one tree may stand in for several of other shards.
 LONGEST_STEP = 0.4
 
@@ -38,46 +45,77 @@ class Shard(NamedTuple):
     def grow(self, trees: range, settings: TreeSettings, seed: Sequence[int]) -> np.ndarray:
         """The splits of the numbered `trees`. Longer steps bridge the trees between them."""
         random = np.random.default_rng(seed)
-        n_features, n_rows = self.bins.shape
-        n_columns = max(1, round(settings.colsample_bytree * n_features))
-        stride = max(1, int(LONGEST_STEP / settings.learning_rate))
-        margin, grown, reached = np.zeros(n_rows, np.float32), [], 0
+        longest_stride = max(1, int(LONGEST_STEP / settings.learning_rate))
+        margin, grown, tree_no = np.zeros(len(self.label), np.float32), [], 0
         while len(grown) < len(trees):
-            columns = random.permutation(n_features)[:n_columns]
-            drawn = np.flatnonzero(random.random(n_rows, np.float32) < settings.subsample)
-            splits, sums, leaf = self._grow_tree(self._derivatives(margin), drawn, columns, settings)
-            if reached in trees:
+            sample = _Subsample.draw(self.bins, self._derivatives(margin), settings, random)
+            splits, leaf = self._grow_tree(sample, settings)
+            if tree_no in trees:
                 grown.append(splits)
-            steps = min(stride, trees.start + len(grown) * trees.step - reached)
-            margin += _pick(leaf_values(sums, steps * settings.learning_rate), leaf)
-            reached += steps
+            next_own_tree = trees.start + len(grown) * trees.step
+            stride = min(longest_stride, next_own_tree - tree_no)
+            sums = _sum_by(_pick(leaf, sample.rows), sample.derivatives, len(splits))
+            margin += _pick(leaf_values(sums, stride * settings.learning_rate), leaf)
+            tree_no += stride
         return np.array(grown, np.int16)
 
     def leaf_sums(self, splits: np.ndarray, rate: float) -> np.ndarray:
-        """Boost through trees with given `splits`, and sum the derivatives in each of their leaves."""
-        sums, margin = np.zeros(splits.shape, complex), np.zeros(len(self.label), np.float32)
-        for tree, leaf in zip(sums, self._leaves(splits)):
-            np.add.at(tree, leaf, self._derivatives(margin))
-            margin += _pick(leaf_values(tree, rate), leaf)
-        return sums.astype(np.complex64)
+        """Boost through trees with given `splits`, and sum the derivatives in each leaf."""
+        sums, margin = np.zeros(splits.shape, np.complex64), np.zeros(len(self.label), np.float32)
+        for tree_sums, leaf in zip(sums, self._leaves(splits)):
+            tree_sums[:] = _sum_by(leaf, self._derivatives(margin), len(tree_sums))
+            margin += _pick(leaf_values(tree_sums, rate), leaf)
+        return sums
 
     def margin(self, splits: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Each row's log-odds under finished trees."""
         total = np.zeros(len(self.label))
-        for tree, leaf in zip(values.astype(float), self._leaves(splits)):
-            total += _pick(tree, leaf)
+        for tree_values, leaf in zip(values.astype(float), self._leaves(splits)):
+            total += _pick(tree_values, leaf)
         return total
 
     def _derivatives(self, margin: np.ndarray) -> np.ndarray:
-        """The log loss's gradient and curvature per row, as a complex number: one sum adds both."""
+        """The weighted log loss's gradient and curvature in each row."""
         probability = 0.5 + 0.5 * np.tanh(0.5 * margin)
         pair = np.empty(len(margin), complex)
         pair.real = self.weight * (probability - self.label)
         pair.imag = self.weight * probability * (1 - probability)
         return pair
 
+    def _grow_tree(
+        self, sample: _Subsample, settings: TreeSettings
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """One tree's splits, chosen level by level from `sample`, and the leaf of every row."""
+        n_leaves = 2**settings.max_depth
+        splits, node = np.full(n_leaves, NO_SPLIT), np.ones(len(self.label), np.intp)
+        level, histograms = np.array([1]), sample.root_histogram()
+        for depth in range(1, settings.max_depth + 1):
+            best, worthwhile = _best_splits(histograms, settings.min_child_weight)
+            parents, best, histograms = level[worthwhile], best[worthwhile], histograms[worthwhile]
+            splits[parents] = sample.columns[best // BINS] * BINS + best % BINS
+            node = self._descend(node, splits)
+            if depth == settings.max_depth or not len(parents):
+                break
+            # Only the lighter child's rows are counted; the other is its parent less these.
+            left_weight = histograms.imag[np.arange(len(parents)), best]
+            lighter = 2 * parents + (left_weight > histograms.imag[:, -1] / 2)
+            counted = sample.histograms(node, lighter, n_leaves)
+            level = np.concatenate([lighter, lighter ^ 1])
+            histograms = np.concatenate([counted, histograms - counted])
+        return splits, (node << (settings.max_depth - depth)) - n_leaves
+
+    def _descend(self, node: np.ndarray, splits: np.ndarray) -> np.ndarray:
+        """Each row's node one level further down."""
+        n_rows, (feature, cut) = len(node), np.divmod(splits, BINS)
+        own_bin = _pick(self.bins, _pick(feature * n_rows, node) + np.arange(n_rows))
+        return 2 * node + (own_bin > _pick(cut.astype(np.uint8), node))
+
     def _leaves(self, splits: np.ndarray) -> Iterator[np.ndarray]:
-        """For each tree, the leaf of each row. Sets of rows are bit masks, eight to a byte."""
+        """For each finished tree, the leaf of each row.
+
+        The rows in a node, and those above a cut, are bit masks. One AND of the two gives the
+        rows that go right, which is several times as fast as `_descend`.
+        """
         n_rows, n_leaves = len(self.label), splits.shape[1]
         cuts = np.arange(BINS, dtype=np.uint8)[:, None]
         above = np.concatenate([np.packbits(line > cuts, axis=1) for line in self.bins])
@@ -88,48 +126,55 @@ class Shard(NamedTuple):
             leaf = np.zeros((len(trees), n_rows), np.min_scalar_type(n_leaves - 1))
             while (width := in_node.shape[1]) < n_leaves:
                 right = in_node & above[trees[:, width : 2 * width]]
-                leaf += leaf + np.unpackbits(np.bitwise_or.reduce(right, 1), axis=1, count=n_rows)
+                went_right = np.unpackbits(np.bitwise_or.reduce(right, 1), axis=1, count=n_rows)
+                leaf = 2 * leaf + went_right
                 in_node = np.stack([in_node ^ right, right], 2).reshape(len(trees), 2 * width, -1)
             yield from (line.astype(np.intp) for line in leaf)
 
-    def _grow_tree(
-        self, derivatives: np.ndarray, drawn: np.ndarray, columns: np.ndarray, settings: TreeSettings
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One tree from the `drawn` rows: its splits, its nodes' sums and every row's last node."""
-        n_rows, n_leaves = len(self.label), 2**settings.max_depth
-        cells = self.bins[columns] + (BINS * np.arange(len(columns), dtype=np.int16))[:, None]
-
-        def summed_up_to_bin(rows: np.ndarray, slot: np.ndarray | int, n_slots: int) -> np.ndarray:
-            histogram = np.zeros((n_slots, len(columns), BINS), complex)
-            targets = _pick(cells, rows, axis=1) + np.intp(histogram[0].size) * slot
-            np.add.at(histogram.ravel(), targets.ravel(), np.tile(derivatives[rows], len(columns)))
-            return histogram.cumsum(2).reshape(n_slots, -1)
-
-        splits, sums = np.full(n_leaves, NO_SPLIT), np.zeros(2 * n_leaves, complex)
-        node, row, level = np.ones(n_rows, np.intp), np.arange(n_rows), np.ones(1, np.intp)
-        lower = summed_up_to_bin(drawn, 0, 1)
-        sums[1] = lower[0, -1]
-        for depth in range(1, settings.max_depth + 1):
-            best, worthwhile = _best_splits(lower, settings.min_child_weight)
-            parents, best, lower = level[worthwhile], best[worthwhile], lower[worthwhile]
-            splits[parents] = columns[best // BINS] * BINS + best % BINS
-            sums[2**depth : 2 ** (depth + 1) : 2] = sums[2 ** (depth - 1) : 2**depth]
-            sums[2 * parents] = lower[np.arange(len(parents)), best]
-            sums[2 * parents + 1] = sums[parents] - sums[2 * parents]
-            feature, cut = np.divmod(splits, BINS)
-            own_bin = _pick(self.bins, _pick(feature * n_rows, node) + row)
-            node += node + (own_bin > _pick(cut.astype(np.uint8), node))
-            if depth < settings.max_depth and len(parents):
-                # Only the lighter child's rows are counted; the other is its parent less these.
-                lighter = 2 * parents + (sums.imag[2 * parents + 1] < sums.imag[2 * parents])
-                slots = np.full(n_leaves, -1)
-                slots[lighter] = np.arange(len(parents))
-                slot = _pick(slots, _pick(node, drawn))
-                counted = np.flatnonzero(slot >= 0)
-                part = summed_up_to_bin(drawn[counted], slot[counted], len(parents))
-                parents, lower = np.append(lighter, lighter ^ 1), np.vstack([part, lower - part])
-            level = parents
-        return splits, sums, node
+
+class _Subsample(NamedTuple):
+    """The `rows` and feature `columns` that one tree's splits are chosen from.
+
+    A node's histogram has a cell per column and bin, with the derivatives summed up to that bin.
+    `cells` says which cell each row falls into, for each column.
+    """
+
+    rows: np.ndarray
+    columns: np.ndarray
+    cells: np.ndarray
+    derivatives: np.ndarray
+
+    @classmethod
+    def draw(
+        cls,
+        bins: np.ndarray,
+        derivatives: np.ndarray,
+        settings: TreeSettings,
+        random: np.random.Generator,
+    ) -> _Subsample:
+        n_features, n_rows = bins.shape
+        n_columns = max(1, round(settings.colsample_bytree * n_features))
+        columns = random.permutation(n_features)[:n_columns]
+        rows = np.flatnonzero(random.random(n_rows, np.float32) < settings.subsample)
+        cells = bins[columns] + BINS * np.arange(n_columns, dtype=np.int16)[:, None]
+        return cls(rows, columns, cells, _pick(derivatives, rows))
+
+    def root_histogram(self) -> np.ndarray:
+        return self._add_up(_pick(self.cells, self.rows, axis=1), self.derivatives, 1)
+
+    def histograms(self, node: np.ndarray, wanted: np.ndarray, n_nodes: int) -> np.ndarray:
+        """One line for each of the `wanted` nodes, given the `node` of each row of the shard."""
+        first_cells = np.full(n_nodes, -1)
+        first_cells[wanted] = np.arange(len(wanted)) * len(self.columns) * BINS
+        first_cell = _pick(first_cells, _pick(node, self.rows))
+        inside = np.flatnonzero(first_cell >= 0)
+        cells = _pick(self.cells, self.rows[inside], axis=1) + first_cell[inside]
+        return self._add_up(cells, self.derivatives[inside], len(wanted))
+
+    def _add_up(self, cells: np.ndarray, derivatives: np.ndarray, n_nodes: int) -> np.ndarray:
+        n_columns = len(self.columns)
+        sums = _sum_by(cells.ravel(), np.tile(derivatives, n_columns), n_nodes * n_columns * BINS)
+        return sums.reshape(-1, BINS).cumsum(1).reshape(n_nodes, -1)
 
 
 def leaf_values(sums: np.ndarray, rate: float) -> np.ndarray:
@@ -137,14 +182,20 @@ def leaf_values(sums: np.ndarray, rate: float) -> np.ndarray:
     return (-rate * sums.real / (sums.imag + LEAF_PENALTY)).astype(np.float32)
 
 
-def _best_splits(lower: np.ndarray, min_child_weight: float) -> tuple[np.ndarray, np.ndarray]:
-    """Per node, the (column, bin) cell that splits best, and whether it beats not splitting."""
-    g, h = lower.real.astype(np.float32), lower.imag.astype(np.float32)
-    rest_g, rest_h = g[:, -1:] - g, h[:, -1:] - h
-    gain = g * g / (h + LEAF_PENALTY) + rest_g * rest_g / (rest_h + LEAF_PENALTY)
+def _best_splits(histograms: np.ndarray, min_child_weight: float) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the cell that splits best, and whether that beats not splitting."""
+    left_g, left_h = histograms.real.astype(np.float32), histograms.imag.astype(np.float32)
+    right_g, right_h = left_g[:, -1:] - left_g, left_h[:, -1:] - left_h
+    gain = left_g**2 / (left_h + LEAF_PENALTY) + right_g**2 / (right_h + LEAF_PENALTY)
     unsplit = gain[:, -1].copy()
-    gain *= np.minimum(h, rest_h) >= max(min_child_weight, 0.1)
-    return gain.argmax(1), gain.max(1) > unsplit + 1e-6
+    gain *= np.minimum(left_h, right_h) >= max(min_child_weight, LEAST_CHILD_WEIGHT)
+    return gain.argmax(1), gain.max(1) > unsplit + LEAST_GAIN
+
+
+def _sum_by(group: np.ndarray, derivatives: np.ndarray, n_groups: int) -> np.ndarray:
+    sums = np.zeros(n_groups, complex)
+    np.add.at(sums, group, derivatives)
+    return sums
 
 
 def _pick(values: np.ndarray, index: np.ndarray, axis: int | None = None) -> np.ndarray:

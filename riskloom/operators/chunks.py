@@ -35,7 +35,10 @@ def cut_heavy(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     if heavy is None:
         return rows.withColumn(CHUNK, F.lit(UNCUT))
     light = rows.where(~heavy).withColumn(CHUNK, F.lit(UNCUT))
-    return light.unionByName(cut_all(rows.where(heavy), keys, order))
+    # The filter keeps every row. Spark 4.1 fails to optimize a self-join of a union that has a
+    # checkpoint as its direct child, because the checkpoint's constraints go stale.
+    cut = cut_all(rows.where(heavy), keys, order).where(F.col(CHUNK) != UNCUT)
+    return light.unionByName(cut)
 
 
 def within_chunk(keys: Sequence[str], order: Sequence[str | Column]) -> WindowSpec:

@@ -1,80 +1,77 @@
-"""Pearson and Spearman correlations of all features with each other, in one pass per group."""
+"""Pearson and Spearman correlations of all features with each other.
+
+Both are the cosine between two features' offsets from their means: offsets of the values for
+Pearson, of the ranks for Spearman. Ranks come from the exact distribution, so a value that most
+applicants share is ranked once, and is joined back to them as a heavy key.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.functions.arithmetic import ratio
 from riskloom.operators.distribution import ALL, VALUE, value_distribution
+from riskloom.operators.reports import named
 from riskloom.operators.skew import lookup
 from riskloom.schemas import APPLICANT
 from riskloom.session import checkpoint
 
-# Each coefficient is the cosine between two features' offsets from their mean, in these terms.
-OFFSETS = {"pearson": "value_offset", "spearman": "rank_offset"}
+METHODS = ("pearson", "spearman")
 
 
 def correlations(applicants: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
     """Both coefficients per group and pair of non-null features; null if either is constant."""
     offsets = _offsets(checkpoint(applicants.select(APPLICANT, by, *features)), by, features)
-    numbers = range(len(features))
-
-    # Row `a` of the two matrices of summed products. An applicant adds to all of its cells at once.
-    def products(offset: str) -> str:
-        return ", ".join(f"sum(own_{offset} * {offset}_{b})" for b in numbers)
-
-    entries = ", ".join(f"{a}, value_offset_{a}, rank_offset_{a}" for a in numbers)
-    matrix = (
-        offsets.selectExpr(
-            "*", f"stack({len(features)}, {entries}) AS (a, own_value_offset, own_rank_offset)"
-        )
-        .groupBy(by, "a")
-        .agg(
-            F.count("*").alias("n_rows"),
-            *(F.expr(f"array({products(offset)}) AS {name}") for name, offset in OFFSETS.items()),
-        )
-    )
-    diagonal = F.expr("struct(a AS b, pearson[a] AS pearson_b, spearman[a] AS spearman_b)")
     names = F.lit(list(features))
-    cosines = {
-        name: F.expr(f"try_divide({name}[b], sqrt({name}[a]) * sqrt({name}_b))") for name in OFFSETS
-    }
     return (
-        matrix.withColumn("diagonal", F.collect_list(diagonal).over(Window.partitionBy(by)))
-        .select("*", F.inline("diagonal"))
+        _summed_products(offsets, by, len(features))
+        .withColumns({method: _cosine(method, by) for method in METHODS})
         .where("a < b")
-        .select(
-            by,
-            names[F.col("a")].alias("feature_a"),
-            names[F.col("b")].alias("feature_b"),
-            "n_rows",
-            *(
-                F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(cosine).alias(name)
-                for name, cosine in cosines.items()
-            ),
-        )
+        .withColumns({"feature_a": names[F.col("a")], "feature_b": names[F.col("b")]})
+        .select(by, "feature_a", "feature_b", "n_rows", *METHODS)
     )
 
 
 def _offsets(applicants: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
-    """Per applicant, how far each feature's value and rank lie from their means in the group."""
-    values = applicants.select(APPLICANT, by, F.posexplode(F.array(*features)).alias("number", VALUE))
-    key = [by, "number", VALUE]
+    """Per applicant, both methods' offset of each feature, as `<method>_<feature's number>`."""
+    numbered = F.posexplode(F.array(*features)).alias("number", VALUE)
+    values, key = applicants.select(APPLICANT, by, numbered), [by, "number", VALUE]
     per_value = value_distribution(values, [by, "number"]).select(
         *key,
-        F.when(ALL.at < ALL.total, ALL.offset).otherwise(0.0).alias("value_offset"),
-        (ALL.mean_rank - (ALL.total + 1) / 2).alias("rank_offset"),
+        # A constant can miss its own mean in the last digit.
+        F.when(ALL.at < ALL.total, ALL.offset).otherwise(0.0).alias("pearson"),
+        (ALL.mean_rank - (ALL.total + 1) / 2).alias("spearman"),
     )
+    side_by_side = {
+        f"{method}_{number}": f"max({method}) FILTER (WHERE number = {number})"
+        for method in METHODS
+        for number in range(len(features))
+    }
+    return lookup(values, per_value, key).groupBy(by, APPLICANT).agg(*named(side_by_side))
+
+
+def _summed_products(offsets: DataFrame, by: str, n_features: int) -> DataFrame:
+    """Per group and features `a` and `b`, each method's summed product of their offsets."""
+    numbers = range(n_features)
+    entries = ", ".join(f"{a}, pearson_{a}, spearman_{a}" for a in numbers)
+    with_each_b = {
+        method: f"array({', '.join(f'sum({method}_a * {method}_{b})' for b in numbers)})"
+        for method in METHODS
+    }
     return (
-        lookup(values, per_value, key)
-        .groupBy(by, APPLICANT)
-        .agg(
-            *(
-                F.expr(f"max(if(number = {number}, {offset}, NULL)) AS {offset}_{number}")
-                for offset in OFFSETS.values()
-                for number in range(len(features))
-            )
-        )
+        offsets.selectExpr("*", f"stack({n_features}, {entries}) AS (a, pearson_a, spearman_a)")
+        .groupBy(by, "a")
+        .agg(F.count("*").alias("n_rows"), *named(with_each_b))
+        .select(by, "n_rows", "a", F.posexplode(F.arrays_zip(*METHODS)).alias("b", "sums"))
+        .select(by, "n_rows", "a", "b", "sums.*")
     )
+
+
+def _cosine(product: str, by: str) -> Column:
+    with_itself = F.max(F.when(F.col("a") == F.col("b"), F.col(product)))
+    length_a, length_b = (F.sqrt(with_itself.over(Window.partitionBy(by, side))) for side in "ab")
+    cosine = ratio(product, length_a * length_b)
+    return F.when(F.abs(cosine) > 1, F.signum(cosine)).otherwise(cosine)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import reduce
 from operator import or_
 
@@ -11,7 +12,7 @@ from pyspark.sql import types as T
 
 from riskloom.functions.arithmetic import holds
 from riskloom.functions.csv_fields import ascii_lower, parse_field
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.operators.skew import lookup_small
 from riskloom.schemas import APPLICANT, BIGINT, CSV_SCHEMAS, SCHEMAS, STRING, struct_of
 
 # The CSV columns of all sources together, with their types.
@@ -20,49 +21,43 @@ COLUMN_TYPES = {field.name: field.dataType for schema in CSV_SCHEMAS.values() fo
 # The columns that must not be empty in the sources that have them.
 MANDATORY = (APPLICANT, "target")
 
+FILE = ["file_name", "source_table"]
+
+# The verdicts on lines that aren't rejected. Headers and empty lines are not data.
+SOUND, NOT_DATA = "sound", "not_data"
+
 
 def check_lines(lines: DataFrame, source: str | None = None) -> DataFrame:
-    """Every line with its typed values and the `reason`, if any, why it can't be loaded.
+    """Every line, or every line of one `source`, with its typed values and a `verdict`.
 
-    Each line is judged by itself, next to its file's header, so a file of any size is spread
-    over many tasks. `is_data` is false for headers and empty lines.
+    Each line is checked by itself against its file's header, so a file of any size is spread
+    over many tasks. Only rejected lines keep their text.
     """
     types = COLUMN_TYPES
     if source:
         lines = lines.where(F.col("source_table") == source)
         types = {field.name: field.dataType for field in CSV_SCHEMAS[source]}
-    fields = F.col("fields")
-    texts = {f"{name}_text": F.try_element_at(fields, f"{name}_position") for name in types}
+    texts = {f"{name}_text": F.get("fields", f"{name}_position") for name in types}
     values = {name: parse_field(F.col(f"{name}_text"), kind) for name, kind in types.items()}
-    missing = [F.col(f"{name}_text") == "" for name in MANDATORY if name in types]
-    unfit = [F.expr(f"{name}_text != '' AND {name} IS NULL") for name in types]
-    reason = (
-        F.when(~F.col("header_valid"), "bad_header")
-        .when(F.size(fields) != F.col("n_fields"), "field_count")
-        .when(reduce(or_, missing), "missing_value")
-        .when(reduce(or_, unfit), "bad_value")
-    )
+    # Spark doesn't push a filter through a generator. Without this one, a filter on the verdict
+    # would be rewritten to split and parse the line again for every column.
+    verdict = F.explode(F.array(_verdict(types)))
     return (
-        lines.join(broadcast_if_small(_layouts(lines, list(types))), "file_name", "left")
+        lookup_small(lines, _layouts(lines, types), FILE, "left")
         .withColumn("fields", F.split("line_text", ","))
         .withColumns(texts)
         .withColumns({**values, "header_valid": holds(F.col("header_valid"))})
-        .select(
-            *SCHEMAS["csv_lines"].names,
-            "header_valid",
-            F.expr("line_no > 1 AND line_text != '' AS is_data"),
-            reason.alias("reason"),
-            *types,
-        )
+        .select(*SCHEMAS["csv_lines"].names, "header_valid", verdict.alias("verdict"), *types)
+        .withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
     )
 
 
 def is_sound() -> Column:
-    return F.col("is_data") & F.col("reason").isNull()
+    return F.col("verdict") == SOUND
 
 
 def is_rejected() -> Column:
-    return F.col("is_data") & F.col("reason").isNotNull()
+    return ~F.col("verdict").isin(SOUND, NOT_DATA)
 
 
 def sound_lines(checked: DataFrame, source: str) -> DataFrame:
@@ -77,11 +72,29 @@ def typed_schema(source: str) -> T.StructType:
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:
-    return checked.where(is_rejected()).select(*SCHEMAS["quarantine"].names)
+    """The data lines that can't be loaded, each with its `reason`."""
+    rejected = checked.where(is_rejected()).withColumnRenamed("verdict", "reason")
+    return rejected.select(*SCHEMAS["quarantine"].names)
+
 
+def _verdict(columns: Collection[str]) -> Column:
+    missing = [F.col(f"{name}_text") == "" for name in MANDATORY if name in columns]
+    unfit = [F.expr(f"{name}_text != '' AND {name} IS NULL") for name in columns]
+    return (
+        F.when((F.col("line_no") <= 1) | (F.col("line_text") == ""), NOT_DATA)
+        .when(~F.col("header_valid"), "bad_header")
+        .when(F.size("fields") != F.col("n_fields"), "field_count")
+        .when(reduce(or_, missing), "missing_value")
+        .when(reduce(or_, unfit), "bad_value")
+        .otherwise(SOUND)
+    )
 
-def _layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
-    """Per file with a first line: whether it is a valid header, and each column's place in it."""
+
+def _layouts(lines: DataFrame, columns: Collection[str]) -> DataFrame:
+    """Per file with a first line: whether it is a valid header, and each column's place in it.
+
+    Places count from 0, and are null for columns that the file's source doesn't have.
+    """
     expected = F.coalesce(
         *(
             F.when(F.col("source_table") == source, F.lit(schema.names))
@@ -89,17 +102,18 @@ def _layouts(lines: DataFrame, columns: list[str]) -> DataFrame:
         )
     )
     headers = lines.where(F.col("line_no") == 1).select(
-        "file_name",
+        *FILE,
         F.split(ascii_lower(F.col("line_text")), ",").alias("names"),
         expected.alias("expected"),
     )
+    each_named_once = "forall(expected, wanted -> size(filter(names, name -> name = wanted)) = 1)"
     return headers.selectExpr(
-        "file_name",
+        *FILE,
         "size(names) AS n_fields",
-        "forall(expected, wanted -> size(filter(names, name -> name = wanted)) = 1) AS header_valid",
+        f"{each_named_once} AS header_valid",
         *(
-            f"if(array_contains(expected, '{name}'), nullif(array_position(names, '{name}'), 0),"
-            f" NULL)::int AS {name}_position"
+            f"if(array_contains(expected, '{name}'), int(array_position(names, '{name}')) - 1,"
+            f" NULL) AS {name}_position"
             for name in columns
         ),
     )

@@ -7,6 +7,7 @@ fit into one task. Every statistic is then an ordinary aggregate over the result
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,7 +24,11 @@ PREVIOUS_VALUE = "previous_value"
 
 @dataclass(frozen=True)
 class Sample:
-    """One of the samples in a distribution. Properties are row figures, methods aggregates."""
+    """One of the samples in a distribution, such as the early period or the defaults.
+
+    Its properties are columns of one row of the distribution. Its methods are aggregates over a
+    group of such rows: `rows.groupBy("feature").agg(early.mean(), late.quantile(0.5))`.
+    """
 
     name: str
 
@@ -34,6 +39,7 @@ class Sample:
 
     @property
     def up_to(self) -> Column:
+        """How many have this value or a lower one."""
         return F.col(f"{self.name}_up_to")
 
     @property
@@ -42,6 +48,7 @@ class Sample:
 
     @property
     def total(self) -> Column:
+        """How many there are in the whole group."""
         return F.col(f"{self.name}_total")
 
     @property
@@ -91,7 +98,7 @@ class Sample:
 
     def mode(self) -> Column:
         """The most frequent value, the smallest on a tie."""
-        return F.min(F.struct((-self.at).alias("rarity"), VALUE))[VALUE]
+        return F.min(F.when(self.at == F.col(f"{self.name}_most"), F.col(VALUE)))
 
 
 ALL = Sample("n_rows")
@@ -115,8 +122,11 @@ def distribution(
         .agg(*(F.count_if(test).alias(name) for name, test in conditions.items()))
     )
     earlier = {f"{sample.name}_up_to": (F.sum, sample.at) for sample in samples}
-    overall = {f"{sample.name}_total": (F.sum, sample.at) for sample in samples}
-    overall |= {f"{sample.name}_sum": (F.sum, sample.at * F.col(VALUE)) for sample in samples}
+    overall = {}
+    for sample in samples:
+        overall[f"{sample.name}_total"] = (F.sum, sample.at)
+        overall[f"{sample.name}_sum"] = (F.sum, sample.at * F.col(VALUE))
+        overall[f"{sample.name}_most"] = (F.max, sample.at)
     chunked = carry(
         cut_all(counts, by, [VALUE]),
         by,
@@ -144,20 +154,17 @@ def sketched_distribution(
     within `error` of the true one: half of that from the spacing and half from the sketch's
     deterministic rank guarantee. `<sample>_rows` holds the sample's exact size.
     """
-    points = round(1 / error)
+    if not 0 < error < 1:
+        raise ValueError(f"a sketch's error must lie between 0 and 1, not {error}")
+    points = math.ceil(1 / error)
     shares = F.expr(f"array({', '.join(f'{(i + 0.5) / points}D' for i in range(points))})")
-    sketches = (
-        rows.where(F.col(VALUE).isNotNull())
-        .groupBy(*by)
-        .agg(
-            *(F.count_if(test).alias(f"{sample.name}_rows") for sample, test in samples.items()),
-            *(
-                F.percentile_approx(F.when(test, F.col(VALUE)), shares, 2 * points).alias(sample.name)
-                for sample, test in samples.items()
-            ),
-        )
-    )
-    group = [*by, *(f"{sample.name}_rows" for sample in samples)]
+    sizes = {f"{sample.name}_rows": F.count_if(test) for sample, test in samples.items()}
+    quantiles = {
+        sample.name: F.percentile_approx(F.when(test, F.col(VALUE)), shares, 2 * points)
+        for sample, test in samples.items()
+    }
+    sketches = rows.where(F.col(VALUE).isNotNull()).groupBy(*by).agg(*named(sizes | quantiles))
+    group = [*by, *sizes]
     counts = (
         sketches.unpivot(group, [sample.name for sample in samples], "sample", "quantiles")
         .select(*group, "sample", F.explode("quantiles").alias(VALUE))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import statistics
 from riskloom.functions.arithmetic import holds, or_zero, ratio
+from riskloom.operators.as_of import model_inputs
 from riskloom.operators.distribution import (
     VALUE,
     Sample,
@@ -95,11 +96,8 @@ def drift_table(summary: DataFrame) -> DataFrame:
         "late.mean_value AS mean_late",
         "distance",
     )
-    verdicts = for_every_feature(features, "n_early", "n_late").withColumn(
-        "drifted", holds(F.col("distance") >= DRIFT_DISTANCE)
-    )
-    share = F.count_if("drifted") / len(FEATURES)
-    return with_overall(verdicts, drift_share=share, dataset_drift=share >= DATASET_DRIFT_SHARE)
+    drifted = F.col("distance") >= DRIFT_DISTANCE
+    return _with_verdicts(for_every_feature(features, "n_early", "n_late"), drifted)
 
 
 def quality_table(summary: DataFrame) -> DataFrame:
@@ -108,6 +106,33 @@ def quality_table(summary: DataFrame) -> DataFrame:
     return profiles.where("profile.n_rows > 0").select(PERIOD, "feature", "profile.*")
 
 
+def completeness(applicants: DataFrame) -> DataFrame:
+    """Per period with applicants: missing values, repeated rows and constant features.
+
+    Rows repeat each other if they are equal as model inputs. Equal rows are counted before the
+    shuffle, so any number of them cost one row per task.
+    """
+    n_missing = " + ".join(f"int({name} IS NULL)" for name in FEATURES)
+    distinct_rows = (
+        applicants.select(PERIOD, F.expr(f"{n_missing} AS n_missing"), *model_inputs())
+        .groupBy(PERIOD, *FEATURES)
+        .agg(
+            F.count("*").alias("copies"),
+            F.count_if(F.col("n_missing") > 0).alias("incomplete"),
+            F.sum("n_missing").alias("missing"),
+        )
+    )
+    figures = {
+        "n_rows": "sum(copies)",
+        "n_repeated_rows": "sum(copies - 1)",
+        "n_incomplete_rows": "sum(incomplete)",
+        "n_missing_values": "sum(missing)",
+        "missing_share": f"sum(missing) / (sum(copies) * {len(FEATURES)})",
+        "n_constant_features": " + ".join(f"int(min({name}) = max({name}))" for name in FEATURES),
+    }
+    return distinct_rows.groupBy(PERIOD).agg(*named(figures))
+
+
 def ks_tests(applicants: DataFrame) -> DataFrame:
     """The exact two-sample Kolmogorov-Smirnov test of each feature."""
     distances = (
@@ -207,7 +232,7 @@ def tests_by_kind(applicants: DataFrame) -> DataFrame:
     n_distinct = F.col("n_distinct")
     small, numeric = F.col("n_early") <= SMALL_SAMPLE, n_distinct > FEW_VALUES
     # With two values, the chi-square test is the two-sided z-test of two proportions.
-    category_p_value = statistics.chi_square_p_value(F.col("chi_square"), n_distinct - 1, FEW_VALUES)
+    chi_square_p = statistics.chi_square_p_value(F.col("chi_square"), n_distinct - 1, FEW_VALUES)
     test = (
         F.when(small & numeric, "kolmogorov_smirnov")
         .when(small, F.when(n_distinct > 2, "chi_square").otherwise("z_test"))
@@ -215,13 +240,13 @@ def tests_by_kind(applicants: DataFrame) -> DataFrame:
     )
     score = (
         F.when(small & numeric, _ks_p_value())
-        .when(small, category_p_value)
+        .when(small, chi_square_p)
         .otherwise(F.when(numeric, F.col("distance")).otherwise(F.col("js_distance")))
     )
     drifted = F.when(small, F.expr("drift_score < threshold")).otherwise(
         F.expr("drift_score >= threshold")
     )
-    verdicts = for_every_feature(figures, "n_early", "n_late", "n_distinct").select(
+    tests = for_every_feature(figures, "n_early", "n_late", "n_distinct").select(
         "feature",
         "n_early",
         "n_late",
@@ -232,12 +257,7 @@ def tests_by_kind(applicants: DataFrame) -> DataFrame:
         score.alias("drift_score"),
         F.when(small, SIGNIFICANCE).otherwise(DRIFT_DISTANCE).alias("threshold"),
     )
-    share = F.count_if("drifted") / len(FEATURES)
-    return with_overall(
-        verdicts.withColumn("drifted", holds(drifted)),
-        drift_share=share,
-        dataset_drift=share >= DATASET_DRIFT_SHARE,
-    )
+    return _with_verdicts(tests, drifted)
 
 
 def score_shift(scored: DataFrame, by: str) -> DataFrame:
@@ -283,6 +303,16 @@ def category_shift(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     return report.withColumn("drifted", holds(F.col("js_distance") >= DRIFT_DISTANCE))
 
 
+def _with_verdicts(features: DataFrame, drifted: Column) -> DataFrame:
+    """Add whether each feature has `drifted`, the share that have, and whether the data has."""
+    share = F.count_if("drifted") / len(FEATURES)
+    return with_overall(
+        features.withColumn("drifted", holds(drifted)),
+        drift_share=share,
+        dataset_drift=share >= DATASET_DRIFT_SHARE,
+    )
+
+
 def _sizes() -> list[Column]:
     return [early.size().alias("n_early"), late.size().alias("n_late")]
 

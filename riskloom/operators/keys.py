@@ -16,8 +16,19 @@ class KeyViolationError(ValueError):
 
 def key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of `key` that hold a null or occur more than once, each with its `n_rows`."""
-    broken = " OR ".join(["n_rows > 1", *(f"{name} IS NULL" for name in key)])
-    return rows.groupBy(*key).agg(F.count("*").alias("n_rows")).where(broken)
+    return _rows_per_key(rows, key).where(f"n_rows > 1 OR {_holds_null(key)}")
+
+
+def key_summary(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row that tells how often `key` holds a null or is repeated, and whether it never is."""
+    null = _holds_null(key)
+    return _rows_per_key(rows, key).selectExpr(
+        "coalesce(sum(n_rows), 0) AS n_rows",
+        f"count_if(NOT {null}) AS n_keys",
+        f"coalesce(sum(n_rows) FILTER (WHERE {null}), 0) AS n_null_key_rows",
+        f"count_if(n_rows > 1 AND NOT {null}) AS n_repeated_keys",
+        f"count_if(n_rows > 1 OR {null}) = 0 AS key_holds",
+    )
 
 
 def require_unique_key(rows: DataFrame, key: Sequence[str], what: str) -> None:
@@ -25,3 +36,11 @@ def require_unique_key(rows: DataFrame, key: Sequence[str], what: str) -> None:
     if examples:
         listed = "; ".join(str(row.asDict()) for row in examples)
         raise KeyViolationError(f"{what} has null or repeated keys, such as {listed}")
+
+
+def _rows_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*key).agg(F.count("*").alias("n_rows"))
+
+
+def _holds_null(key: Sequence[str]) -> str:
+    return f"({' OR '.join(f'{name} IS NULL' for name in key)})"

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.defaults import SEED
-from riskloom.session import checkpoint, shuffle_partitions
+from riskloom.session import checkpoint, int_setting, shuffle_partitions
 
 # A key with more rows than this is split among tasks.
 HEAVY_KEY_SETTING = "spark.riskloom.heavyKeyRows"
@@ -33,7 +33,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     Key sizes are estimated from a thin random draw of the key columns. The estimate only
     decides how work is spread over tasks; results are the same whichever keys it picks.
     """
-    limit = int(rows.sparkSession.conf.get(HEAVY_KEY_SETTING, str(HEAVY_KEY_ROWS)))
+    limit = int_setting(rows.sparkSession, HEAVY_KEY_SETTING, HEAVY_KEY_ROWS)
     fraction = min(1.0, SIGHTINGS / limit)
     fingerprint = F.xxhash64(*keys)
     heaviest = (
@@ -67,11 +67,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return salted.join(copies, [*keys, SALT], how).drop(SALT)
 
 
+def lookup_small(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """`lookup` in a table that is expected to be small.
+
+    If a count confirms that, the table is broadcast and `rows` aren't shuffled at all.
+    """
+    stored = checkpoint(table)
+    if _fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), list(keys), how)
+    return lookup(rows, stored, keys, how)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """`table`, computed once and marked for broadcast if a count shows it to be small.
 
     A larger one is left to a shuffle join, whose oversized partitions Spark splits by itself.
     """
-    limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(BROADCAST_ROWS)))
     stored = checkpoint(table)
-    return F.broadcast(stored) if stored.count() <= limit else stored
+    return F.broadcast(stored) if _fits_broadcast(stored) else stored
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    return table.count() <= int_setting(table.sparkSession, BROADCAST_SETTING, BROADCAST_ROWS)

@@ -13,6 +13,7 @@ from riskloom.functions.times import days_between, midnight, timestamp
 from riskloom.operators.as_of import has_features, with_features_at, with_latest_features
 from riskloom.operators.distribution import ALL, VALUE, value_distribution
 from riskloom.operators.features import PREVIOUS_FEATURES, fresh_features, income_ratios
+from riskloom.operators.keys import key_summary
 from riskloom.operators.reports import aggregate_rows, for_every, stack
 from riskloom.schemas import (
     APPLICANT,
@@ -48,7 +49,7 @@ def feature_catalog(spark: SparkSession, data: Folders, *, as_of: datetime = AS_
     tables = Catalog(spark, data)
     histories = tables.histories()
     stored = stack(
-        aggregate_rows(rows, "feature", {name: {"n_stored": f"count({name})"} for name in group.columns})
+        aggregate_rows(rows, "feature", {f: {"n_stored": f"count({f})"} for f in group.columns})
         for group, rows in histories.items()
     )
     served = aggregate_rows(
@@ -91,8 +92,22 @@ def feature_freshness(
     )
 
 
+def store_key_audit(spark: SparkSession, data: Folders) -> DataFrame:
+    """Check that the key of each store table is filled and unique.
+
+    Retrieval relies on that, and Parquet can't enforce it on tables that other tools wrote.
+    """
+    tables = Catalog(spark, data)
+    summaries = {"entities": key_summary(tables.entities(), [APPLICANT])}
+    for group, history in tables.histories().items():
+        summaries[group.table] = key_summary(history, SNAPSHOT_KEY)
+    return stack(
+        summary.select(F.lit(name).alias("table_name"), "*") for name, summary in summaries.items()
+    )
+
+
 def store_consistency_audit(spark: SparkSession, data: Folders) -> DataFrame:
-    """List the stored snapshots that contradict their features' definitions, once per broken rule."""
+    """List the snapshots that contradict their features' definitions, once per broken rule."""
     histories = Catalog(spark, data).histories()
     findings = []
     for group, rules in _consistency_rules().items():
@@ -162,11 +177,12 @@ def leakage_audit(spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF
     ).withColumnsRenamed({name: f"safe_{name}" for name in retrieved})
 
     def figures(feature: str, time: str) -> dict[str, str]:
+        changed = f"{feature} IS DISTINCT FROM safe_{feature}"
         return {
             "n_applicants": f"count({time})",
             "n_after_application": f"count_if({time} > applied)",
             "n_no_safe_snapshot": f"count({time}) - count(safe_{time})",
-            "n_value_changed": f"count_if(safe_{time} < {time} AND NOT {feature} <=> safe_{feature})",
+            "n_value_changed": f"count_if(safe_{time} < {time} AND {changed})",
         }
 
     return aggregate_rows(

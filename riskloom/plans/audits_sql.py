@@ -21,7 +21,8 @@ FEATURE_CATALOG = f"WITH {_CURRENT} " + " UNION ALL ".join(
 
 FEATURE_FRESHNESS = " UNION ALL ".join(
     f"""
-    SELECT '{group.table}' AS feature_table, count(age) AS n_with, count(*) - count(age) AS n_without,
+    SELECT '{group.table}' AS feature_table,
+        count(age) AS n_with, count(*) - count(age) AS n_without,
         count(*) FILTER (age > 90) AS n_stale, avg(age) AS mean_age_days,
         median(age) AS median_age_days, max(age) AS max_age_days
     FROM (
@@ -31,6 +32,25 @@ FEATURE_FRESHNESS = " UNION ALL ".join(
 )
 
 
+def _key_summary(name: str, table: str, key: list[str]) -> str:
+    filled = " AND ".join(f"{column} IS NOT NULL" for column in key)
+    keys = f"SELECT 1 FROM {table} WHERE {filled} GROUP BY {', '.join(key)}"
+    return f"""
+    SELECT '{name}' AS table_name, count(*) AS n_rows, (SELECT count(*) FROM ({keys})) AS n_keys,
+        count(*) FILTER (NOT ({filled})) AS n_null_key_rows,
+        (SELECT count(*) FROM ({keys} HAVING count(*) > 1)) AS n_repeated_keys,
+        count(*) = (SELECT count(*) FROM ({keys})) AS key_holds
+    FROM {table}"""
+
+
+STORE_KEY_AUDIT = " UNION ALL ".join(
+    [
+        _key_summary("entities", "application_train", ["sk_id_curr"]),
+        *(_key_summary(g.table, g.table, ["sk_id_curr", "feature_timestamp"]) for g in GROUPS),
+    ]
+)
+
+
 def _wrong_ratio(stored: str, numerator: str, denominator: str) -> str:
     expected = f"({numerator} / nullif({denominator}, 0))"
     return f"""({stored} IS NULL) <> ({expected} IS NULL)
@@ -39,7 +59,9 @@ def _wrong_ratio(stored: str, numerator: str, denominator: str) -> str:
 
 _RULES = {
     "features_application": {
-        "credit_income_ratio": _wrong_ratio("credit_income_ratio", "amt_credit", "amt_income_total"),
+        "credit_income_ratio": _wrong_ratio(
+            "credit_income_ratio", "amt_credit", "amt_income_total"
+        ),
         "annuity_income_ratio": _wrong_ratio(
             "annuity_income_ratio", "amt_annuity", "amt_income_total"
         ),

@@ -1,4 +1,4 @@
-"""Jobs that judge scores and features by the outcomes that became known later."""
+"""Jobs that measure scores and features against the outcomes that became known later."""
 
 from __future__ import annotations
 
@@ -22,17 +22,18 @@ from riskloom.sources.catalog import Catalog, Folders
 
 def roc_auc_by_scorer(spark: SparkSession, data: Folders) -> DataFrame:
     """Compute each scorer's exact ROC AUC, with tied scores counting half."""
-    return ranking.ranking_metrics(_judged_scores(spark, data), ["scorer"]).drop("average_precision")
+    metrics = ranking.ranking_metrics(_served_scores(spark, data), ["scorer"])
+    return metrics.drop("average_precision")
 
 
 def approximate_roc_auc(spark: SparkSession, data: Folders, *, error: float = 0.005) -> DataFrame:
     """Estimate each scorer's ROC AUC to within `error`, from sketches instead of a full ranking."""
-    return ranking.approximate_auc(_judged_scores(spark, data), ["scorer"], error)
+    return ranking.approximate_auc(_served_scores(spark, data), ["scorer"], error)
 
 
 def average_precision_by_scorer(spark: SparkSession, data: Folders) -> DataFrame:
     """Compute each scorer's exact average precision, beside the default rate that it must beat."""
-    return ranking.ranking_metrics(_judged_scores(spark, data), ["scorer"]).selectExpr(
+    return ranking.ranking_metrics(_served_scores(spark, data), ["scorer"]).selectExpr(
         "scorer",
         "n_positive + n_negative AS n_rows",
         "n_positive / (n_positive + n_negative) AS positive_rate",
@@ -42,12 +43,12 @@ def average_precision_by_scorer(spark: SparkSession, data: Folders) -> DataFrame
 
 def roc_and_precision_curves(spark: SparkSession, data: Folders) -> DataFrame:
     """Trace each scorer's ROC and precision-recall curves through every cutoff it could use."""
-    return ranking.curves(_judged_scores(spark, data), ["scorer"])
+    return ranking.curves(_served_scores(spark, data), ["scorer"])
 
 
 def score_decile_report(spark: SparkSession, data: Folders) -> DataFrame:
     """Compare predicted and observed default rates by risk decile, the riskiest being 1."""
-    return ranking.deciles(_judged_scores(spark, data), ["scorer"])
+    return ranking.deciles(_served_scores(spark, data), ["scorer"])
 
 
 def monthly_scorer_performance(spark: SparkSession, data: Folders) -> DataFrame:
@@ -55,8 +56,11 @@ def monthly_scorer_performance(spark: SparkSession, data: Folders) -> DataFrame:
 
     Volume and mean also cover the scores whose outcome isn't known.
     """
-    scores = _judged_scores(spark, data, "left").select(
-        "scorer", month_start("scored_at").alias("month_start"), "target", F.col("score").alias(VALUE)
+    scores = _served_scores(spark, data, "left").select(
+        "scorer",
+        month_start("scored_at").alias("month_start"),
+        "target",
+        F.col("score").alias(VALUE),
     )
     by, n_labelled = ["scorer", "month_start"], POSITIVE.size() + NEGATIVE.size()
     return (
@@ -93,7 +97,7 @@ def feature_auc_screen(spark: SparkSession, data: Folders, *, as_of: datetime =
     return for_every_feature(figures, "n_positive", "n_negative")
 
 
-def _judged_scores(spark: SparkSession, data: Folders, how: str = "inner") -> DataFrame:
+def _served_scores(spark: SparkSession, data: Folders, how: str = "inner") -> DataFrame:
     """Every served score with its applicant's outcome. Rescorings and repeats each count."""
     tables = Catalog(spark, data)
     scores = tables.read("served_scores").where(F.col("score").isNotNull())

@@ -33,7 +33,7 @@ def explore_raw_tables(spark: SparkSession, data: Folders) -> DataFrame:
         ],
     )
     for row in sorted(balance):
-        log.info("target %d: %d applicants, a share of %.4f", row.target, row.n_applicants, row.share)
+        log.info("target %d: %d applicants, share %.4f", row.target, row.n_applicants, row.share)
     for row in sorted(months):
         log.info("month ending %s: %d applications", row.month_end, row.n_applications)
     tables = Catalog(spark, data)
@@ -109,6 +109,14 @@ def key_coverage_report(spark: SparkSession, data: Folders) -> DataFrame:
     return aggregate_rows(rows_per_id, "table_name", {name: _coverage(name) for name in joined})
 
 
+def run_sql(
+    spark: SparkSession, data: Folders, *, statement: str, parameters: dict | None = None
+) -> DataFrame:
+    """Run a Spark SQL statement on the tables. `parameters` fill its markers, such as `:id`."""
+    Catalog(spark, data).create_views()
+    return spark.sql(statement, parameters)
+
+
 def _missing_values(name: str, rows: DataFrame) -> DataFrame:
     def figures(field: T.StructField) -> dict[str, str]:
         value = f"nullif({field.name}, '')" if field.dataType == STRING else field.name

@@ -34,9 +34,8 @@ def labelled_inputs_when_applying(tables: Catalog) -> DataFrame:
     return (
         with_features_at(labelled, cutoff, tables.histories())
         .where(F.when(newest > cutoff, F.raise_error(leak)).otherwise(has_features()))
-        .select(
-            APPLICANT, "target", "application_date", newest.alias("newest_snapshot"), *model_inputs()
-        )
+        .withColumn("newest_snapshot", newest)
+        .select(APPLICANT, "target", "application_date", "newest_snapshot", *model_inputs())
     )
 
 

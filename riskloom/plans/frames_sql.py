@@ -31,7 +31,9 @@ def feature_values(rows: str, kept: str, features: list[str] = FEATURES) -> str:
     stored = ", ".join(f"{name}::DOUBLE" for name in features)
     return f"""(
         SELECT *, coalesce(stored, 0) AS x
-        FROM (SELECT {kept}, unnest({features}) AS feature, unnest([{stored}]) AS stored FROM {rows}))"""
+        FROM (
+            SELECT {kept}, unnest({features}) AS feature, unnest([{stored}]) AS stored
+            FROM {rows}))"""
 
 
 def roc_auc(rows: str, by: str, score: str) -> str:
@@ -80,8 +82,15 @@ PERIODS = f"""(
 
 PERIOD_FEATURES = f"(SELECT * FROM {PERIODS} JOIN {CURRENT_FEATURES} USING (sk_id_curr))"
 
+LATEST_RUN_WITH_MODEL = """(
+    SELECT run_id FROM training_runs SEMI JOIN model_trees USING (run_id)
+    WHERE run_status = 'FINISHED' AND experiment = 'credit-risk'
+    ORDER BY start_time DESC, run_id LIMIT 1)"""
+
 SERVING_VERSIONS = """(
     SELECT stage, model_version, run_id
-    FROM (SELECT * FROM stage_events QUALIFY event_id = max(event_id) OVER (PARTITION BY model_version))
+    FROM (
+        SELECT * FROM stage_events
+        QUALIFY event_id = max(event_id) OVER (PARTITION BY model_version))
     WHERE stage IN ('Staging', 'Production')
     QUALIFY model_version = max(model_version) OVER (PARTITION BY stage))"""

@@ -70,7 +70,7 @@ def compare_runs_by_setting(
     """Compare an experiment's finished runs by each value of each tree setting."""
     kept = ["run_id", "start_time", "val_auc"]
     settings = (
-        _finished_runs(Catalog(spark, data), experiment)
+        runs.finished_runs(Catalog(spark, data), experiment)
         .select("run_id", "start_time", "metrics.val_auc", "params.*")
         .unpivot(kept, TREE_SETTINGS.names, "setting", "setting_value")
         .dropna(subset=["val_auc", "setting_value"])
@@ -99,7 +99,7 @@ def register_and_stage_model(
     registered is left as it is, so the job can be repeated safely.
     """
     tables = Workspace(spark, data, workspace)
-    run_id = run_id or _latest_run_with_model(tables)
+    run_id = run_id or runs.latest_run_with_model(tables)
     if run_id is not None:
         registry.register(tables, run_id, STAGING)
     return _registry_state(tables)
@@ -114,6 +114,31 @@ def move_model_version(
     return _registry_state(tables)
 
 
+def stage_swap_sets(
+    spark: SparkSession,
+    data: Folders,
+    *,
+    as_of: datetime = AS_OF,
+    split_quantile: float = SPLIT_QUANTILE,
+) -> DataFrame:
+    """Show whose decision a promotion would change, and how these applicants turned out.
+
+    Late applicants are counted by whether the Production and the Staging model flag them as
+    defaults. Those whom only the better model flags default more often than the other way around.
+    """
+    tables = Catalog(spark, data)
+    flags = {"production_flags": PRODUCTION, "staging_flags": STAGING}
+    applicants = period_features(tables, as_of, split_quantile).where(is_late())
+    for flag, stage in flags.items():
+        scored = registry.StageModel(tables, stage).score(applicants)
+        applicants = scored.withColumn(flag, F.col("margin") > 0)
+    return applicants.groupBy(*flags).agg(
+        F.count("*").alias("n_applicants"),
+        F.count_if(is_labelled()).alias("n_labelled"),
+        F.avg(F.when(is_labelled(), F.col("target"))).alias("positive_rate"),
+    )
+
+
 def promote_to_production(
     spark: SparkSession,
     data: Folders,
@@ -127,7 +152,7 @@ def promote_to_production(
 
     The verdict and its figures go to `promotion_decisions` under the name `decision`, by default
     that of `as_of`, before the registry is changed. A retry carries out the recorded verdict; it
-    doesn't go on to judge whichever version is next in Staging.
+    doesn't go on to assess whichever version is next in Staging.
     """
     tables, decision = Workspace(spark, data, workspace), decision or as_of.isoformat()
     record, step = tables.table("promotion_decisions", PROMOTION_DECISIONS), Step(decision)
@@ -176,22 +201,6 @@ def retrain_on_drift(
     return local_frame(spark, [result], RETRAINING_RESULT)
 
 
-def _finished_runs(tables: Catalog, experiment: str) -> DataFrame:
-    finished = (F.col("experiment") == experiment) & (F.col("run_status") == runs.FINISHED)
-    return tables.read("training_runs").where(finished)
-
-
-def _latest_run_with_model(tables: Catalog) -> str | None:
-    latest = (
-        _finished_runs(tables, EXPERIMENT)
-        .join(tables.read("model_trees").where("node_no = 1"), "run_id", "left_semi")
-        .orderBy(F.desc("start_time"), "run_id")
-        .select("run_id")
-        .first()
-    )
-    return latest and latest.run_id
-
-
 def _registry_state(tables: Workspace) -> DataFrame:
     """Every version with its stage; `is_new` marks those that the data's own log lacks."""
     events, origin = tables.continued("stage_events").read(), tables.origin

@@ -1,12 +1,18 @@
 """The results of the run log's and the registry's jobs, in DuckDB SQL."""
 
-from riskloom.plans.frames_sql import PERIOD_FEATURES, SERVING_VERSIONS, roc_auc, tree_scores
+from riskloom.plans.frames_sql import (
+    LATEST_RUN_WITH_MODEL,
+    PERIOD_FEATURES,
+    SERVING_VERSIONS,
+    roc_auc,
+    tree_scores,
+)
 from riskloom.schemas import TREE_SETTINGS
 
 LATEST_RUN_VS_BASELINE = """
 SELECT experiment, run_id, run_status, start_time, coalesce(metrics.val_auc, 0) AS val_auc,
-    coalesce(metrics.val_auc_pr, 0) AS val_auc_pr, coalesce(metrics.baseline_auc, 0) AS baseline_auc,
-    val_auc - baseline_auc AS auc_gain
+    coalesce(metrics.val_auc_pr, 0) AS val_auc_pr,
+    coalesce(metrics.baseline_auc, 0) AS baseline_auc, val_auc - baseline_auc AS auc_gain
 FROM training_runs
 QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY start_time DESC, run_id) = 1
 """
@@ -40,11 +46,8 @@ SELECT stage, served_from,
 FROM changes QUALIFY model_version IS NOT NULL
 """
 
-REGISTER_AND_STAGE_MODEL = """
-WITH candidate AS (
-    SELECT run_id FROM training_runs SEMI JOIN model_trees USING (run_id)
-    WHERE run_status = 'FINISHED' AND experiment = 'credit-risk'
-    ORDER BY start_time DESC, run_id LIMIT 1),
+REGISTER_AND_STAGE_MODEL = f"""
+WITH candidate AS {LATEST_RUN_WITH_MODEL},
 versions AS (
     SELECT model_version, arg_max(run_id, event_id) AS run_id, arg_max(stage, event_id) AS stage,
         false AS is_new
@@ -68,3 +71,18 @@ SELECT stage, model_version, coalesce(n_positive + n_negative, 0) AS n_applicant
     if(roc_auc = max(roc_auc) OVER (), 'Production', stage) AS stage_after
 FROM {SERVING_VERSIONS} LEFT JOIN {roc_auc("scores", "stage", "score")} USING (stage)
 """
+
+STAGE_SWAP_SETS = f"""
+WITH contenders AS (
+    SELECT *, stage || sk_id_curr AS entry
+    FROM {PERIOD_FEATURES} JOIN {SERVING_VERSIONS} ON period = 'late'),
+flags AS (
+    SELECT sk_id_curr, target,
+        bool_or(stage = 'Production' AND margin > 0) AS production_flags,
+        bool_or(stage = 'Staging' AND margin > 0) AS staging_flags
+    FROM contenders JOIN {tree_scores("contenders", "entry")} USING (entry) GROUP BY ALL)
+SELECT production_flags, staging_flags, count(*) AS n_applicants,
+    count(*) FILTER (target IN (0, 1)) AS n_labelled,
+    avg(target) FILTER (target IN (0, 1)) AS positive_rate
+FROM flags GROUP BY ALL
+"""

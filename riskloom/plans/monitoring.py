@@ -10,7 +10,6 @@ import logging
 import re
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,7 +43,7 @@ def early_late_feature_frames(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Split the dated applicants into the early and the late period, each with their model inputs."""
+    """Split the dated applicants into the early and the late period, with their model inputs."""
     features = period_features(Catalog(spark, data), as_of, split_quantile)
     applicants = checkpoint(
         features.select(APPLICANT, "application_date", PERIOD, "split_day", *model_inputs())
@@ -93,6 +92,17 @@ def data_quality_profile(
     return drift.quality_table(drift.feature_summary(applicants))
 
 
+def dataset_quality_summary(
+    spark: SparkSession,
+    data: Folders,
+    *,
+    as_of: datetime = AS_OF,
+    split_quantile: float = SPLIT_QUANTILE,
+) -> DataFrame:
+    """Sum up each period as a whole: missing values, repeated rows and constant features."""
+    return drift.completeness(period_features(Catalog(spark, data), as_of, split_quantile))
+
+
 def feature_correlations(
     spark: SparkSession,
     data: Folders,
@@ -101,7 +111,8 @@ def feature_correlations(
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
     """Correlate every two features in each period, to spot redundancy and changed relations."""
-    return correlations(period_inputs(Catalog(spark, data), as_of, split_quantile), PERIOD, FEATURES)
+    applicants = period_inputs(Catalog(spark, data), as_of, split_quantile)
+    return correlations(applicants, PERIOD, FEATURES)
 
 
 def drift_ks_test(
@@ -123,7 +134,7 @@ def approximate_drift_ks(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Estimate every feature's Kolmogorov-Smirnov distance to within `error`, for frequent checks."""
+    """Estimate every feature's Kolmogorov-Smirnov distance to within `error`, from sketches."""
     return drift.approximate_ks(period_features(Catalog(spark, data), as_of, split_quantile), error)
 
 
@@ -150,7 +161,7 @@ def drift_psi_bins(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Break each feature's population stability index down by bin, to show where applicants moved."""
+    """Break each feature's population stability index down by bin, to show what moved."""
     applicants = period_features(Catalog(spark, data), as_of, split_quantile)
     return drift.stability_bins(applicants).drop("ks")
 
@@ -185,7 +196,8 @@ def monthly_feature_drift(
         )
     )
     bins = stability.fit_bins(applicants.where("NOT monitored"), FEATURES)
-    return stability.bin_counts(applicants.where("monitored"), "month_start", FEATURES, bins).select(
+    counts = stability.bin_counts(applicants.where("monitored"), "month_start", FEATURES, bins)
+    return counts.select(
         "feature",
         "month_start",
         F.col("n_rows").alias("n_applicants"),
@@ -197,14 +209,17 @@ def monthly_feature_drift(
 def status_mix_drift(
     spark: SparkSession, data: Folders, *, split_quantile: float = SPLIT_QUANTILE
 ) -> DataFrame:
-    """Test whether late applicants' bureau and contract statuses are mixed differently."""
+    """Test whether late applicants' loan and application statuses are mixed differently."""
     tables = Catalog(spark, data)
     records = stack(
-        tables.read(source).selectExpr(APPLICANT, f"'{status}' AS column_name", f"{status} AS category")
+        tables.read(source).selectExpr(
+            APPLICANT, f"'{status}' AS column_name", f"{status} AS category"
+        )
         for source, status in STATUS_COLUMNS.items()
     )
     periods = with_period(tables.entities(), split_quantile).select(APPLICANT, PERIOD)
-    return drift.category_shift(lookup(records, periods, [APPLICANT]), list(STATUS_COLUMNS.values()))
+    dated = lookup(records, periods, [APPLICANT])
+    return drift.category_shift(dated, list(STATUS_COLUMNS.values()))
 
 
 def model_score_drift(
@@ -223,11 +238,16 @@ def model_score_drift(
 
 def write_report(tables: Workspace, version: str, applicants: DataFrame) -> DataFrame:
     """Store a report on `applicants`, and return its drift table as it was written."""
-    names = [_report_table(version, part) for part in ("drift", "quality")]
+    drift_name, quality_name = _report_table(version, "drift"), _report_table(version, "quality")
     summary = checkpoint(drift.feature_summary(applicants))
-    parts = (drift.drift_table(summary), drift.quality_table(summary))
-    written, _ = concurrently(tables.spark, [partial(tables.save, *part) for part in zip(names, parts)])
-    log.info("stored the drift report %s", tables.path(names[0]))
+    written, _ = concurrently(
+        tables.spark,
+        [
+            lambda: tables.save(drift_name, drift.drift_table(summary)),
+            lambda: tables.save(quality_name, drift.quality_table(summary)),
+        ],
+    )
+    log.info("stored the drift report %s", tables.path(drift_name))
     return written
 
 

@@ -27,7 +27,8 @@ def _distances(cells: str) -> str:
             FROM {cells}
             WINDOW whole AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY x))
         SELECT feature,
-            count(*) FILTER (period = 'early') AS n_early, count(*) FILTER (period = 'late') AS n_late,
+            count(*) FILTER (period = 'early') AS n_early,
+            count(*) FILTER (period = 'late') AS n_late,
             avg(x) FILTER (period = 'early') AS mean_early,
             avg(x) FILTER (period = 'late') AS mean_late,
             max(gap) / nullif(n_early * n_late, 0) AS ks,
@@ -85,7 +86,8 @@ FROM {FEATURE_NAMES} LEFT JOIN {_distances(_CELLS)} USING (feature)
 DRIFT_KS_TEST = f"""
 SELECT feature, coalesce(n_early, 0) AS n_early, coalesce(n_late, 0) AS n_late, ks,
     CASE WHEN scaled < 0.2 THEN 1 WHEN scaled > 18 THEN 0
-        ELSE 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * scaled * scaled) FOR k IN range(1, 101)])
+        ELSE 2 * list_sum(
+            [pow(-1, k - 1) * exp(-2 * k * k * scaled * scaled) FOR k IN range(1, 101)])
     END AS p_value,
     coalesce(p_value < 0.05, false) AS drifted
 FROM {FEATURE_NAMES} LEFT JOIN (
@@ -103,6 +105,19 @@ FROM (SELECT *, count(*) OVER (PARTITION BY period, feature, x) AS copies FROM {
 GROUP BY period, feature
 """
 
+DATASET_QUALITY_SUMMARY = f"""
+WITH cells AS {_CELLS},
+applicants AS (
+    SELECT period, list(x ORDER BY feature) AS inputs, count(*) - count(stored) AS n_missing
+    FROM cells GROUP BY period, sk_id_curr),
+constants AS (SELECT period FROM cells GROUP BY period, feature HAVING count(DISTINCT x) = 1)
+SELECT period, count(*) AS n_rows, count(*) - count(DISTINCT inputs) AS n_repeated_rows,
+    count(*) FILTER (n_missing > 0) AS n_incomplete_rows,
+    sum(n_missing)::BIGINT AS n_missing_values, avg(n_missing / len(inputs)) AS missing_share,
+    (SELECT count(*)::INT FROM constants c WHERE c.period = a.period) AS n_constant_features
+FROM applicants a GROUP BY period
+"""
+
 FEATURE_CORRELATIONS = f"""
 WITH ranked AS (
     SELECT *, list_position({FEATURES}, feature) AS feature_no,

@@ -68,5 +68,5 @@ def training_set(spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF)
 
 
 def training_set_at_application_date(spark: SparkSession, data: Folders) -> DataFrame:
-    """Load a leakage-free training set: each applicant with the features stored when they applied."""
+    """Load a leakage-free training set: applicants with the features stored when they applied."""
     return frames.labelled_inputs_when_applying(Catalog(spark, data))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from riskloom.defaults import AS_OF, SPLIT_QUANTILE
 from riskloom.models.registry import STAGING, StageModel, serving_periods
-from riskloom.models.scoring import StoredModels, answer_requests
+from riskloom.models.runs import latest_run_with_model
+from riskloom.models.scoring import NoModelError, StoredModels, answer_requests
 from riskloom.operators.as_of import feature_set
 from riskloom.operators.periods import is_late
 from riskloom.operators.skew import broadcast_if_small
@@ -32,7 +33,11 @@ def score_batch(
     stage: str = STAGING,
     as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Score applicants, by default all of them, with a stage's model and features as of one time."""
+    """Score applicants, by default all, with a stage's model and their features as of one time.
+
+    Applicants without an application snapshot are left out. If the stage has no model, the job
+    stops with a `NoModelError`.
+    """
     tables = Catalog(spark, data)
     model = StageModel(tables, stage)
     batch = tables.entities() if applicants is None else id_frame(spark, applicants)
@@ -41,6 +46,24 @@ def score_batch(
     )
 
 
+def score_with_logged_run(
+    spark: SparkSession, data: Folders, *, run_id: str | None = None, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Score all applicants with a run's model, to try it out before it is registered.
+
+    By default the run is the latest finished one that has a model.
+    """
+    tables = Catalog(spark, data)
+    run_id = run_id or latest_run_with_model(tables)
+    if run_id is None:
+        raise NoModelError("no finished run has a stored model")
+    model = StoredModels(tables.read("model_trees"), [run_id])
+    features = feature_set(tables.histories(), as_of, tables.entities())
+    return model.score(features.withColumn("run_id", F.lit(run_id))).selectExpr(
+        APPLICANT, "run_id", "score", "int(margin > 0) AS predicted_class"
+    )
+
+
 def score_new_batch(
     spark: SparkSession,
     data: Folders,
@@ -60,12 +83,14 @@ def score_new_batch(
     applicants = checkpoint(period_features(tables, as_of, split_quantile))
 
     def score() -> DataFrame:
-        scored = model.score(applicants.where(is_late()))
-        scores = tables.save("latest_batch_scores", scored.select(APPLICANT, "model_version", "score"))
+        batch = model.score(applicants.where(is_late())).select(APPLICANT, "model_version", "score")
+        scores = tables.save("latest_batch_scores", batch)
         n_scored, mean_score = scores.agg(F.count("*"), F.avg("score")).first()
         log.info("scored a batch of %d applicants, with a mean score of %s", n_scored, mean_score)
-        return scores.withColumns(
-            {"n_scored": F.lit(n_scored).cast("bigint"), "mean_score": F.lit(mean_score).cast("double")}
+        return scores.select(
+            "*",
+            F.lit(n_scored).cast("bigint").alias("n_scored"),
+            F.lit(mean_score).cast("double").alias("mean_score"),
         )
 
     def count_drifted() -> int:

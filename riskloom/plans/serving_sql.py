@@ -3,6 +3,7 @@
 from riskloom.plans import monitoring_sql
 from riskloom.plans.frames_sql import (
     CURRENT_FEATURES,
+    LATEST_RUN_WITH_MODEL,
     SERVING_VERSIONS,
     tree_scores,
     with_features_at,
@@ -10,6 +11,7 @@ from riskloom.plans.frames_sql import (
 
 
 def answers(routed_requests: str) -> str:
+    """The answer to each request, given its `model_version` and `run_id`."""
     return f"""
     WITH requests AS {with_features_at(routed_requests, "as_of")},
     ready AS (SELECT * FROM requests WHERE application_ts IS NOT NULL)
@@ -28,6 +30,14 @@ SELECT sk_id_curr, model_version, score, (margin > 0)::INT AS predicted_class
 FROM applicants JOIN {tree_scores("applicants", "sk_id_curr")} USING (sk_id_curr)
 """
 
+SCORE_WITH_LOGGED_RUN = f"""
+WITH applicants AS (
+    SELECT *, {LATEST_RUN_WITH_MODEL} AS run_id
+    FROM {CURRENT_FEATURES} SEMI JOIN application_train USING (sk_id_curr))
+SELECT sk_id_curr, run_id, score, (margin > 0)::INT AS predicted_class
+FROM applicants JOIN {tree_scores("applicants", "sk_id_curr")} USING (sk_id_curr)
+"""
+
 SCORE_NEW_BATCH = f"""
 SELECT sk_id_curr, model_version, score, count(*) OVER () AS n_scored,
     avg(score) OVER () AS mean_score,

@@ -61,7 +61,8 @@ def build_feature_store(
     contents["entities"] = conform(applications, SCHEMAS["entities"], APPLICATION.source)
     # The history features are aggregates by non-null id, so only this key can be broken.
     require_unique_key(applications, [APPLICANT], APPLICATION.source)
-    concurrently(spark, [partial(tables.table(name).replace, rows) for name, rows in contents.items()])
+    writes = [partial(tables.table(name).replace, rows) for name, rows in contents.items()]
+    concurrently(spark, writes)
 
     retrieved = with_latest_features(tables.entities(), tables.histories(), as_of)
     _check_retrieval(retrieved, as_of)
@@ -74,12 +75,14 @@ def append_feature_snapshot(
 ) -> DataFrame:
     """Add a fresh snapshot of the previous-loan features to their history, and return the table.
 
-    A snapshot whose key is already stored is refused, and the stored one stays.
+    A snapshot whose key is already stored is refused, and the stored one stays. What this run
+    refused is kept in `features_previous_loans_refused`.
     """
     tables = Workspace(spark, data, workspace)
     snapshots = PREVIOUS_FEATURES.compute(tables.read(PREVIOUS.source), as_of)
     table = tables.continued(PREVIOUS.table)
-    n_refused = history.append_snapshots(table, snapshots).count()
+    refused = history.append_snapshots(table, snapshots)
+    n_refused = tables.save(f"{PREVIOUS.table}_refused", refused).count()
     level = logging.WARNING if n_refused else logging.INFO
     log.log(level, "%s: %d snapshots refused, as their keys are stored", PREVIOUS.table, n_refused)
     return table.read()
@@ -97,6 +100,17 @@ def backfill_bureau_snapshots(
     return tables.save(BUREAU.table, BUREAU_FEATURES.monthly(tables.read(BUREAU.source)))
 
 
+def backfill_previous_loan_snapshots(
+    spark: SparkSession, data: Folders, workspace: str | None = None
+) -> DataFrame:
+    """Rebuild the previous-loan features' history, with a snapshot after each month with decisions.
+
+    An application counts from when it was decided, so undecided ones count nowhere.
+    """
+    tables = Workspace(spark, data, workspace)
+    return tables.save(PREVIOUS.table, PREVIOUS_FEATURES.monthly(tables.read(PREVIOUS.source)))
+
+
 def refresh_changed_applicants(
     spark: SparkSession, data: Folders, workspace: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:

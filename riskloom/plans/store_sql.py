@@ -1,7 +1,7 @@
 """The results of the store's jobs, in DuckDB SQL."""
 
 from riskloom.plans import features_sql
-from riskloom.plans.features_sql import BUREAU_AGGREGATES, FRESH_FEATURES
+from riskloom.plans.features_sql import BUREAU_AGGREGATES, FRESH_FEATURES, PREVIOUS_AGGREGATES
 from riskloom.plans.frames_sql import ENTITIES, NOW, latest
 from riskloom.schemas import APPLICATION
 
@@ -16,21 +16,30 @@ SELECT * FROM ({features_sql.PREVIOUS_LOAN_FEATURES})
 ANTI JOIN features_previous_loans USING (sk_id_curr, feature_timestamp)
 """
 
-BACKFILL_BUREAU_SNAPSHOTS = f"""
-SELECT sk_id_curr, feature_timestamp, {BUREAU_AGGREGATES}
-FROM (
-    SELECT DISTINCT sk_id_curr,
-        (date_trunc('month', received_at) + INTERVAL 1 MONTH)::TIMESTAMP AS feature_timestamp
-    FROM bureau)
-JOIN bureau USING (sk_id_curr)
-WHERE received_at < feature_timestamp GROUP BY sk_id_curr, feature_timestamp
-"""
+
+def _monthly_snapshots(table: str, known_at: str, aggregates: str) -> str:
+    return f"""
+    SELECT sk_id_curr, feature_timestamp, {aggregates}
+    FROM (
+        SELECT DISTINCT sk_id_curr,
+            (date_trunc('month', {known_at}) + INTERVAL 1 MONTH)::TIMESTAMP AS feature_timestamp
+        FROM {table})
+    JOIN {table} USING (sk_id_curr)
+    WHERE {known_at} < feature_timestamp GROUP BY sk_id_curr, feature_timestamp"""
+
+
+BACKFILL_BUREAU_SNAPSHOTS = _monthly_snapshots("bureau", "received_at", BUREAU_AGGREGATES)
+
+BACKFILL_PREVIOUS_LOAN_SNAPSHOTS = _monthly_snapshots(
+    "previous_application", "decided_at", PREVIOUS_AGGREGATES
+)
 
 REFRESH_CHANGED_APPLICANTS = f"""
 WITH stored AS {latest("features_bureau_history")},
 fresh AS (
     SELECT sk_id_curr, {NOW} AS feature_timestamp, {BUREAU_AGGREGATES}
-    FROM bureau LEFT JOIN (SELECT sk_id_curr, feature_timestamp AS built FROM stored) USING (sk_id_curr)
+    FROM bureau
+    LEFT JOIN (SELECT sk_id_curr, feature_timestamp AS built FROM stored) USING (sk_id_curr)
     WHERE sk_id_curr IS NOT NULL AND received_at <= {NOW}
     GROUP BY sk_id_curr HAVING bool_or(built IS NULL OR received_at > built))
 SELECT *, true AS refreshed FROM fresh
@@ -39,7 +48,8 @@ SELECT *, false FROM stored ANTI JOIN fresh USING (sk_id_curr)
 """
 
 REPLACE_SNAPSHOT_DATE = f"""
-SELECT sk_id_curr, feature_timestamp, feature_timestamp::DATE AS snapshot_date, {_APPLICATION_COLUMNS}
+SELECT sk_id_curr, feature_timestamp, feature_timestamp::DATE AS snapshot_date,
+    {_APPLICATION_COLUMNS}
 FROM (
     SELECT * FROM features_application WHERE feature_timestamp::DATE <> {NOW}::DATE
     UNION ALL {features_sql.APPLICATION_FEATURES})

@@ -6,7 +6,8 @@ from riskloom.schemas import FEATURES
 _EARLY = "FILTER (period = 'early') OVER ()"
 _SCALED = ", ".join(
     f"""({name} - avg({name}) {_EARLY})
-        / if(min({name}) {_EARLY} = max({name}) {_EARLY}, 1, stddev_pop({name}) {_EARLY}) AS {name}"""
+        / if(min({name}) {_EARLY} = max({name}) {_EARLY}, 1, stddev_pop({name}) {_EARLY})
+        AS {name}"""
     for name in FEATURES
 )
 

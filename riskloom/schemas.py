@@ -188,6 +188,9 @@ SCHEMAS = {
     "score_requests": struct_of(
         request_id=BIGINT, sk_id_curr=BIGINT, as_of=TIMESTAMP, stage=STRING
     ),
+    "request_scores": struct_of(
+        request_id=BIGINT, sk_id_curr=BIGINT, model_version=BIGINT, outcome=STRING, score=DOUBLE
+    ),
     "served_scores": struct_of(sk_id_curr=BIGINT, scorer=STRING, scored_at=TIMESTAMP, score=DOUBLE),
     "training_runs": struct_of(
         run_id=STRING,

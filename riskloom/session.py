@@ -66,6 +66,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def int_setting(spark: SparkSession, name: str, default: int) -> int:
+    return int(spark.conf.get(name, str(default)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -63,6 +63,11 @@ class Catalog:
         """All snapshots of each feature group."""
         return {group: self.read(group.table) for group in GROUPS}
 
+    def create_views(self) -> None:
+        """Make each declared table that exists a temporary view of the same name, for Spark SQL."""
+        for name in filter(self.has, SCHEMAS):
+            self.read(name).createOrReplaceTempView(name)
+
     def delivered_lines(self) -> DataFrame:
         """The lines of delivered CSV files, from a `csv_lines` table or else from the files."""
         if self.has("csv_lines"):
@@ -125,7 +130,7 @@ class Workspace(Catalog):
         return table.read()
 
     def continued(self, name: str) -> Table:
-        """The workspace's own table `name`, which starts as a copy of the data's if there is one."""
+        """The workspace's own table `name`, which starts as a copy of the data's, if any."""
         table = self.table(name)
         if not table.exists() and self.origin.has(name):
             table.replace(table.grouped_by_part(self.origin.read(name)))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.skew import broadcast_if_small
+from riskloom.operators.skew import lookup_small
 from riskloom.schemas import RAW_TABLES, SCHEMAS
 from riskloom.session import checkpoint
 from riskloom.sources.files import Files
@@ -73,7 +73,7 @@ def stream_lines(spark: SparkSession, root: str, files_per_batch: int | None) ->
 
 
 def number_lines(lines: DataFrame) -> DataFrame:
-    """Give the lines of a text source their numbers, without bringing any file's lines into one task.
+    """Number the lines of a text source, without bringing any file's lines into one task.
 
     A task reads its split in order, so a line's number is its place in the split plus the
     lines in the file's earlier splits.
@@ -87,7 +87,7 @@ def number_lines(lines: DataFrame) -> DataFrame:
         .select(*split, (through_split - F.col("last_place")).alias("shift"))
     )
     return (
-        placed.join(broadcast_if_small(shifts), split)
+        lookup_small(placed, shifts, split)
         .withColumn("line_no", F.col("place") + F.col("shift"))
         .withColumn("source_table", F.regexp_extract("file_name", r"^\w+", 0))
         .select(*SCHEMAS["csv_lines"].names)
@@ -104,5 +104,5 @@ def _located(text: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _strict_reader(spark: SparkSession, schema: T.StructType):
+def _strict_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     return spark.read.schema(schema).options(**DIALECT, mode="FAILFAST", enforceSchema="false")

@@ -109,7 +109,8 @@ def stream_scores_with_outcomes(
 
 def _application_inputs(applications: DataFrame) -> DataFrame:
     month = month_start("application_date").alias("month_start")
-    return applications.withColumns(income_ratios()).select(month, *model_inputs(APPLICATION.columns))
+    features = applications.withColumns(income_ratios())
+    return features.select(month, *model_inputs(APPLICATION.columns))
 
 
 def _fixed_bins(tables: Workspace, applications: DataFrame) -> dict[str, Bins]:

@@ -35,7 +35,9 @@ def drain(
         query.stop()
 
 
-def keep_current(aggregate: DataFrame, tables: Workspace, name: str, key: Sequence[str]) -> DataFrame:
+def keep_current(
+    aggregate: DataFrame, tables: Workspace, name: str, key: Sequence[str]
+) -> DataFrame:
     """Upsert a streaming aggregate's changed rows into table `name`, and return that table.
 
     A repeated batch is simply written again: it holds the same rows, and Spark needs it to be

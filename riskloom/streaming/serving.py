@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from riskloom.models.registry import serving_versions
 from riskloom.models.scoring import StoredModels, answer_requests
-from riskloom.schemas import BIGINT, DOUBLE, STRING, struct_of
+from riskloom.schemas import BIGINT, STRING, struct_of
 from riskloom.sources.catalog import Folders, Workspace
 from riskloom.sources.literals import local_frame
 from riskloom.sources.table import Step, Table
 from riskloom.streaming.runner import drain
 
-ANSWERS = struct_of(
-    request_id=BIGINT, sk_id_curr=BIGINT, model_version=BIGINT, outcome=STRING, score=DOUBLE
-)
 ROUTES = struct_of(stage=STRING, model_version=BIGINT, run_id=STRING)
 
 
@@ -32,7 +29,7 @@ def stream_score_requests(
     the job started. Retries are recognised from the table itself, however late they come.
     """
     tables = Workspace(spark, data, workspace)
-    answers, versions = tables.table("request_scores", ANSWERS), serving_versions(tables)
+    answers, versions = tables.table("request_scores"), serving_versions(tables)
     models = StoredModels(tables.read("model_trees"), [v.run_id for v in versions.values()])
     served = [dict(zip(ROUTES.names, (stage, *version))) for stage, version in versions.items()]
     one_row_per_stage = F.broadcast(local_frame(spark, served, ROUTES))

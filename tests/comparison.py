@@ -10,6 +10,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from riskloom.schemas import SCHEMAS
 
@@ -32,6 +33,16 @@ def run_sql(statement: str, folder: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def assert_matches_sql(result: DataFrame, job: Callable, folder: str | Path) -> None:
+    assert_same_table(result.toArrow(), run_sql(statement_of(job), folder))
+
+
+def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or only `columns` of them, as tuples in ascending order with nulls first."""
+    rows = map(tuple, result.select(*columns or result.columns).collect())
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order of rows; doubles may differ by 1e-9."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
