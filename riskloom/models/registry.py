@@ -39,14 +39,22 @@ def version_states(events: DataFrame) -> DataFrame:
     return events.groupBy("model_version").agg(*last)
 
 
+def last_version(tables: Catalog) -> int | None:
+    return tables.read_or_empty("stage_events").agg(F.max("model_version")).first()[0]
+
+
+def last_move(tables: Catalog, stage: str) -> int | None:
+    """The id of the last event that moved a version to `stage`."""
+    moves = tables.read_or_empty("stage_events").where(F.col("stage") == stage)
+    return moves.agg(F.max("event_id")).first()[0]
+
+
 def serving_versions(
     tables: Catalog, stages: Sequence[str] = SERVED_STAGES
 ) -> dict[str, ModelVersion]:
     """The version that serves each of `stages` now. Stages without one are left out."""
-    if not tables.has("stage_events"):
-        return {}
     highest = (
-        version_states(tables.read("stage_events"))
+        version_states(tables.read_or_empty("stage_events"))
         .where(F.col("stage").isin(*stages))
         .groupBy("stage")
         .agg(F.max("model_version"), F.max_by("run_id", "model_version"))
@@ -103,16 +111,16 @@ def register(workspace: Workspace, run_id: str, stage: str = UNSTAGED) -> int:
     Returns the version. A run that the log already names keeps its version and its stage.
     """
     is_run = F.col("run_id") == run_id
-    if not workspace.has("model_trees") or workspace.read("model_trees").where(is_run).isEmpty():
+    if workspace.read_or_empty("model_trees").where(is_run).isEmpty():
         raise NoModelError(f"run {run_id} can't be registered: it has no stored model")
     events = workspace.continued("stage_events")
     own_version = F.max(F.when(is_run, F.col("model_version")))
-    last_event, last_version, known = (
+    last_event, highest, known = (
         events.read().agg(F.max("event_id"), F.max("model_version"), own_version).first()
     )
     if known is not None:
         return known
-    version = ModelVersion((last_version or 0) + 1, run_id)
+    version = ModelVersion((highest or 0) + 1, run_id)
     _append(events, last_event or 0, version, list(dict.fromkeys([UNSTAGED, stage])))
     return version.number
 

@@ -95,9 +95,7 @@ def train(
 
 def logged_metrics(tables: Catalog, run_id: str) -> Metrics | None:
     """The metrics of a run, or None if it isn't in the log."""
-    if not tables.has("training_runs"):
-        return None
-    run = tables.read("training_runs").where(F.col("run_id") == run_id)
+    run = tables.read_or_empty("training_runs").where(F.col("run_id") == run_id)
     found = run.select("metrics.*").first()
     return None if found is None else Metrics(**found.asDict())
 

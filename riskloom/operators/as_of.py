@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import timestamp
 from riskloom.operators.chunks import carry, cut_heavy, within_chunk
+from riskloom.operators.skew import narrowing
 from riskloom.schemas import APPLICANT, APPLICATION, FEATURES, SNAPSHOT_TIME, FeatureGroup
+from riskloom.sources.literals import Applicants, id_frame
 
 Histories = Mapping[FeatureGroup, DataFrame]
 
@@ -26,19 +28,21 @@ def newest(time: str, columns: list[str]) -> list[Column]:
 
 
 def latest_snapshots(
-    history: DataFrame, as_of: datetime, applicants: DataFrame | None = None
+    history: DataFrame, as_of: datetime, applicants: Applicants | None = None
 ) -> DataFrame:
     """Each applicant's newest row of `history` at or before `as_of`, taken whole.
 
     `applicants` restricts the result to the ids that it lists, however often.
     """
+    if applicants is not None:
+        latest = latest_snapshots(history.transform(_narrowing(applicants)), as_of)
+        return latest.join(id_frame(history.sparkSession, applicants).distinct(), APPLICANT)
     features = [name for name in history.columns if name not in (APPLICANT, SNAPSHOT_TIME)]
-    latest = (
+    return (
         history.where(F.col(SNAPSHOT_TIME) <= timestamp(as_of))
         .groupBy(APPLICANT)
         .agg(*newest(SNAPSHOT_TIME, features))
     )
-    return latest if applicants is None else _only_listed(latest, applicants)
 
 
 def with_latest_features(applicants: DataFrame, histories: Histories, as_of: datetime) -> DataFrame:
@@ -60,16 +64,21 @@ def has_features() -> Column:
     return F.col(APPLICATION.time_column).isNotNull()
 
 
-def feature_set(
-    histories: Histories, as_of: datetime, applicants: DataFrame | None = None
-) -> DataFrame:
-    """All 15 features as of one time, for applicants that have an application snapshot by then.
+def feature_set(histories: Histories, as_of: datetime, applicants: Applicants) -> DataFrame:
+    """All 15 features as of one time, for listed applicants with an application snapshot by then.
 
     `feature_timestamp` is that snapshot's time. Other groups are null where they have none.
     """
-    present = latest_snapshots(histories[APPLICATION], as_of, applicants)
-    others = {group: rows for group, rows in histories.items() if group != APPLICATION}
-    return with_latest_features(present, others, as_of).select(APPLICANT, SNAPSHOT_TIME, *FEATURES)
+    listed = id_frame(histories[APPLICATION].sparkSession, applicants).distinct()
+    return with_features(listed, narrowed(histories, applicants), as_of).select(
+        APPLICANT, F.col(APPLICATION.time_column).alias(SNAPSHOT_TIME), *FEATURES
+    )
+
+
+def narrowed(histories: Histories, applicants: Applicants) -> Histories:
+    """`histories` for use with only these applicants: if they are few, little else is read."""
+    narrow = _narrowing(applicants)
+    return {group: narrow(history) for group, history in histories.items()}
 
 
 def with_features_at(probes: DataFrame, time: Column, histories: Histories) -> DataFrame:
@@ -116,7 +125,8 @@ def _latest_of(group: FeatureGroup, histories: Histories, as_of: datetime) -> Da
     return latest.withColumnRenamed(SNAPSHOT_TIME, group.time_column)
 
 
-def _only_listed(rows: DataFrame, applicants: DataFrame) -> DataFrame:
-    # An inner join, because the optimizer would move a semi join below the aggregation, where
-    # a heavy applicant's snapshots are still many rows.
-    return rows.join(applicants.select(APPLICANT).distinct(), APPLICANT)
+def _narrowing(applicants: Applicants) -> Callable[[DataFrame], DataFrame]:
+    if isinstance(applicants, DataFrame):
+        return narrowing(id_frame(applicants.sparkSession, applicants), APPLICANT)
+    # A list of ids becomes a filter, by which the Parquet reader skips row groups.
+    return lambda history: history.where(F.col(APPLICANT).isin(applicants))

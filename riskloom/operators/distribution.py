@@ -165,8 +165,10 @@ def sketched_distribution(
     }
     sketches = rows.where(F.col(VALUE).isNotNull()).groupBy(*by).agg(*named(sizes | quantiles))
     group = [*by, *sizes]
+    entries = ", ".join(f"'{name}', {name}" for name in quantiles)
+    # Unlike `unpivot`, `stack` keeps the partitioning, so nothing below is shuffled again.
     counts = (
-        sketches.unpivot(group, [sample.name for sample in samples], "sample", "quantiles")
+        sketches.selectExpr(*group, f"stack({len(samples)}, {entries}) AS (sample, quantiles)")
         .select(*group, "sample", F.explode("quantiles").alias(VALUE))
         .groupBy(*group, VALUE)
         .agg(*(F.count_if(F.col("sample") == s.name).alias(s.name) for s in samples))

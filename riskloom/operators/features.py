@@ -23,6 +23,7 @@ from riskloom.schemas import (
     APPLICANT,
     APPLICATION,
     BUREAU,
+    GROUPS,
     PREVIOUS,
     SNAPSHOT_TIME,
     FeatureGroup,
@@ -36,7 +37,11 @@ ACTIVE, APPROVED, REFUSED = "Active", "Approved", "Refused"
 
 @dataclass(frozen=True)
 class HistoryFeatures:
-    """How a feature group follows from any number of raw records per applicant."""
+    """How a feature group follows from any number of raw records per applicant.
+
+    `totals` are aggregates of the `inputs`, and `formulas` turn them into the remaining features.
+    `known_at` names the time from which the lender has a record.
+    """
 
     group: FeatureGroup
     inputs: tuple[str, ...]
@@ -134,15 +139,18 @@ def application_snapshots(applications: DataFrame, as_of: datetime) -> DataFrame
     return conform(rows, APPLICATION.schema, APPLICATION.table)
 
 
+def snapshots_of(group: FeatureGroup, raw_rows: DataFrame, as_of: datetime) -> DataFrame:
+    """A fresh snapshot of any group, stamped `as_of`, from all rows of its raw table."""
+    if group == APPLICATION:
+        return application_snapshots(raw_rows, as_of)
+    return {BUREAU: BUREAU_FEATURES, PREVIOUS: PREVIOUS_FEATURES}[group].compute(raw_rows, as_of)
+
+
 def all_snapshots(
     raw: Callable[[str], DataFrame], as_of: datetime
 ) -> dict[FeatureGroup, DataFrame]:
     """A fresh snapshot of every group, from the raw tables that `raw` gives by name."""
-    return {
-        APPLICATION: application_snapshots(raw(APPLICATION.source), as_of),
-        BUREAU: BUREAU_FEATURES.compute(raw(BUREAU.source), as_of),
-        PREVIOUS: PREVIOUS_FEATURES.compute(raw(PREVIOUS.source), as_of),
-    }
+    return {group: snapshots_of(group, raw(group.source), as_of) for group in GROUPS}
 
 
 def fresh_features(raw: Callable[[str], DataFrame]) -> DataFrame:

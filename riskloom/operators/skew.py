@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from riskloom.defaults import SEED
 from riskloom.session import checkpoint, int_setting, shuffle_partitions
 
-# A key with more rows than this is split among tasks.
+# A key with no more rows than this is never split among tasks.
 HEAVY_KEY_SETTING = "spark.riskloom.heavyKeyRows"
 HEAVY_KEY_ROWS = 100_000
 
-# Any key that misses a list of this length holds less than a ten-thousandth of the rows.
-MAX_HEAVY_KEYS = 10_000
-
 # How many of its rows a key at the limit is expected to show while keys are being sized.
 SIGHTINGS = 100
 
@@ -30,22 +27,27 @@ SALT = "_salt"
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that picks the rows of heavy keys, or None if there are no such keys.
 
-    Key sizes are estimated from a thin random draw of the key columns. The estimate only
-    decides how work is spread over tasks; results are the same whichever keys it picks.
+    A key is heavy if it passes the row limit and alone makes up more than half of a task's fair
+    share, so there are fewer such keys than twice the tasks. Sizes are estimated from a thin
+    random draw of the key columns. The estimate only decides how work is spread over tasks;
+    results are the same whichever keys it picks.
     """
     limit = int_setting(rows.sparkSession, HEAVY_KEY_SETTING, HEAVY_KEY_ROWS)
     fraction = min(1.0, SIGHTINGS / limit)
     fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        rows.select(*keys)
+    half_shares = 2 * shuffle_partitions(rows.sparkSession)
+    sizes = dict(
+        rows.select(fingerprint.alias("fingerprint"))
         .sample(fraction, SEED)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .rollup("fingerprint")
         .count()
         .where(F.col("count") > limit * fraction)
         .orderBy(F.desc("count"))
-        .take(MAX_HEAVY_KEYS)
+        .take(1 + half_shares)
     )
-    return fingerprint.isin([row.fingerprint for row in heaviest]) if heaviest else None
+    n_drawn = sizes.pop(None, 0)
+    heavy = [key for key, size in sizes.items() if size * half_shares > n_drawn]
+    return fingerprint.isin(heavy) if heavy else None
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -80,6 +82,17 @@ def lookup_small(
     return lookup(rows, stored, keys, how)
 
 
+def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that thins out a large table, ahead of a join with the `wanted` rows on `key`.
+
+    If a count shows these to be few, their keys are broadcast, and rows with other keys never
+    reach a shuffle. Otherwise the table stays whole; the join's result is the same either way.
+    """
+    if not _fits_broadcast(wanted):
+        return lambda table: table
+    return lambda table: table.join(F.broadcast(wanted.select(key)), key, "left_semi")
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """`table`, computed once and marked for broadcast if a count shows it to be small.
 

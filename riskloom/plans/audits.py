@@ -45,7 +45,11 @@ DISTINCT_SKETCH_BITS = 15
 
 
 def feature_catalog(spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Publish the dictionary of the 15 features, with how many applicants have a value for each."""
+    """Publish the dictionary of the 15 features, with how many applicants have a value for each.
+
+    `n_stored` counts values in all snapshots. `coverage` is the share of applicants whose snapshot
+    at `as_of` has one; the models get 0 for all others.
+    """
     tables = Catalog(spark, data)
     histories = tables.histories()
     stored = stack(
@@ -69,7 +73,11 @@ def feature_catalog(spark: SparkSession, data: Folders, *, as_of: datetime = AS_
 def feature_freshness(
     spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF, stale_days: int = 90
 ) -> DataFrame:
-    """Show, per feature table, how old the snapshots are that retrieval serves at `as_of`."""
+    """Show, per feature table, how old the snapshots are that retrieval serves at `as_of`.
+
+    A table whose builds have stopped still serves its old values, and only their age gives it away.
+    Ages are in days, and a snapshot is stale when it is older than `stale_days`.
+    """
     tables = Catalog(spark, data)
     applicants, names = tables.entities(), [group.table for group in GROUPS]
     ages = with_latest_features(applicants, tables.histories(), as_of).select(
@@ -107,7 +115,11 @@ def store_key_audit(spark: SparkSession, data: Folders) -> DataFrame:
 
 
 def store_consistency_audit(spark: SparkSession, data: Folders) -> DataFrame:
-    """List the snapshots that contradict their features' definitions, once per broken rule."""
+    """List the snapshots that contradict their features' definitions, once per broken rule.
+
+    A stored ratio must follow from the same row's amounts or counts, and parts must not exceed
+    their total. A finding points to a faulty build or to a change by hand.
+    """
     histories = Catalog(spark, data).histories()
     findings = []
     for group, rules in _consistency_rules().items():
@@ -119,7 +131,11 @@ def store_consistency_audit(spark: SparkSession, data: Folders) -> DataFrame:
 
 
 def store_vs_raw_skew(spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Measure, per feature, how far the served values are from those of a fresh build."""
+    """Measure, per feature, how far the served values are from those of a fresh build.
+
+    Large gaps mean that the raw data was revised since the store was built. Applicants are counted
+    by which of the two values they have, and those with both by whether these differ.
+    """
     tables = Catalog(spark, data)
     fresh = fresh_features(tables.read).withColumnsRenamed({f: f"fresh_{f}" for f in FEATURES})
 

@@ -21,18 +21,30 @@ from riskloom.sources.catalog import Catalog, Folders
 
 
 def roc_auc_by_scorer(spark: SparkSession, data: Folders) -> DataFrame:
-    """Compute each scorer's exact ROC AUC, with tied scores counting half."""
+    """Compute each scorer's exact ROC AUC, with tied scores counting half.
+
+    That is the chance that a default was scored higher than a repaid loan, over all served scores
+    with a known outcome. It is null unless both occur.
+    """
     metrics = ranking.ranking_metrics(_served_scores(spark, data), ["scorer"])
     return metrics.drop("average_precision")
 
 
 def approximate_roc_auc(spark: SparkSession, data: Folders, *, error: float = 0.005) -> DataFrame:
-    """Estimate each scorer's ROC AUC to within `error`, from sketches instead of a full ranking."""
+    """Estimate each scorer's ROC AUC to within `error`, from sketches instead of a full ranking.
+
+    The bound holds for any distribution of scores, and the class sizes are exact. Use it for score
+    logs that are too large to sort.
+    """
     return ranking.approximate_auc(_served_scores(spark, data), ["scorer"], error)
 
 
 def average_precision_by_scorer(spark: SparkSession, data: Folders) -> DataFrame:
-    """Compute each scorer's exact average precision, beside the default rate that it must beat."""
+    """Compute each scorer's exact average precision, beside the default rate that it must beat.
+
+    This is the step-wise area under the precision-recall curve, with tied scores entering together.
+    It says more than the ROC AUC about the few riskiest applicants.
+    """
     return ranking.ranking_metrics(_served_scores(spark, data), ["scorer"]).selectExpr(
         "scorer",
         "n_positive + n_negative AS n_rows",
@@ -42,12 +54,20 @@ def average_precision_by_scorer(spark: SparkSession, data: Folders) -> DataFrame
 
 
 def roc_and_precision_curves(spark: SparkSession, data: Folders) -> DataFrame:
-    """Trace each scorer's ROC and precision-recall curves through every cutoff it could use."""
+    """Trace each scorer's ROC and precision-recall curves through every cutoff it could use.
+
+    There is one row per scorer and distinct score, for choosing a cutoff. A score is flagged if it
+    is at least the cutoff, and a rate is null if its class is absent.
+    """
     return ranking.curves(_served_scores(spark, data), ["scorer"])
 
 
 def score_decile_report(spark: SparkSession, data: Folders) -> DataFrame:
-    """Compare predicted and observed default rates by risk decile, the riskiest being 1."""
+    """Compare predicted and observed default rates by risk decile, the riskiest being 1.
+
+    `captured_share` is the share of all defaults in this and the riskier deciles. Equal scores
+    share a decile, so a scorer with many ties may lack some.
+    """
     return ranking.deciles(_served_scores(spark, data), ["scorer"])
 
 

@@ -42,7 +42,11 @@ def explore_raw_tables(spark: SparkSession, data: Folders) -> DataFrame:
 
 
 def class_balance(spark: SparkSession, data: Folders) -> DataFrame:
-    """Show the target's distribution, and the row weights that the two models derive from it."""
+    """Show the target's distribution, and the row weights that the two models derive from it.
+
+    Defaults are rare, so both models weigh them up. `balanced_weight`, for the baseline, gives each
+    class the same total. `tree_weight` is negatives over positives for a default, else 1.
+    """
     target, size = F.col("target"), F.col("n_applicants")
     classes = (
         Catalog(spark, data)
@@ -67,7 +71,11 @@ def class_balance(spark: SparkSession, data: Folders) -> DataFrame:
 
 
 def applications_per_month(spark: SparkSession, data: Folders) -> DataFrame:
-    """Count applications and their default rate per month; a month without any gets a row too."""
+    """Count applications and their default rate per month; a month without any gets a row too.
+
+    Gaps in the deliveries thereby show as zeros. A month is labelled with its last day, and undated
+    applications count nowhere.
+    """
     counts = (
         Catalog(spark, data)
         .entities()

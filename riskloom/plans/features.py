@@ -23,19 +23,31 @@ from riskloom.sources.catalog import Catalog, Folders
 def application_features(
     spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Compute each application's amounts, employment and two income ratios."""
+    """Compute each application's amounts, employment and two income ratios.
+
+    There is one snapshot per application, stamped `as_of`. Values are copied as they are, nulls and
+    stand-ins included. A ratio is null if the income is 0 or either side is missing.
+    """
     return application_snapshots(Catalog(spark, data).read(APPLICATION.source), as_of)
 
 
 def bureau_features(spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Compute each applicant's loan counts, mean arrears and debt-to-credit ratio."""
+    """Compute each applicant's loan counts, mean arrears and debt-to-credit ratio.
+
+    There is one snapshot per applicant with bureau records, stamped `as_of`. All their records
+    count, repeated ones too, and only the exact status `Active` makes a loan active.
+    """
     return BUREAU_FEATURES.compute(Catalog(spark, data).read(BUREAU.source), as_of)
 
 
 def previous_loan_features(
     spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Compute each applicant's earlier outcomes, approval rate and mean amount asked for."""
+    """Compute each applicant's earlier outcomes, approval rate and mean amount asked for.
+
+    There is one snapshot per applicant who applied before, stamped `as_of`. Statuses other than
+    exactly `Approved` and `Refused` count only in the total.
+    """
     return PREVIOUS_FEATURES.compute(Catalog(spark, data).read(PREVIOUS.source), as_of)
 
 
@@ -55,5 +67,9 @@ def features_known_at_application(spark: SparkSession, data: Folders) -> DataFra
 
 
 def rule_based_risk_score(spark: SparkSession, data: Folders) -> DataFrame:
-    """Give every applicant a default probability by a fixed rule, which needs no trained model."""
+    """Give every applicant a default probability by a fixed rule, which needs no trained model.
+
+    The rule weighs leverage and arrears, both relative to all applicants, against the approval
+    history. It serves as a fallback, and as a yardstick for the models.
+    """
     return rule_scores(fresh_features(Catalog(spark, data).read))

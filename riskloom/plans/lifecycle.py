@@ -51,7 +51,11 @@ RETRAINING_RESULT = struct_of(
 
 
 def latest_run_vs_baseline(spark: SparkSession, data: Folders) -> DataFrame:
-    """Show each experiment's latest run and its gain over the baseline. Missing metrics are 0."""
+    """Show each experiment's latest run and its gain over the baseline. Missing metrics are 0.
+
+    The latest run counts whatever its status, so that a failure isn't hidden behind an older
+    success. Of runs that started together, the smallest id is shown.
+    """
     latest_first = Window.partitionBy("experiment").orderBy(F.desc("start_time"), "run_id")
     return (
         Catalog(spark, data)
@@ -67,7 +71,11 @@ def latest_run_vs_baseline(spark: SparkSession, data: Folders) -> DataFrame:
 def compare_runs_by_setting(
     spark: SparkSession, data: Folders, *, experiment: str = EXPERIMENT
 ) -> DataFrame:
-    """Compare an experiment's finished runs by each value of each tree setting."""
+    """Compare an experiment's finished runs by each value of each tree setting.
+
+    The mean and best validation AUC per value show where the search grid is worth narrowing or
+    widening. Of equally good runs, the latest is named as the best.
+    """
     kept = ["run_id", "start_time", "val_auc"]
     settings = (
         runs.finished_runs(Catalog(spark, data), experiment)
@@ -85,7 +93,11 @@ def compare_runs_by_setting(
 
 
 def stage_serving_history(spark: SparkSession, data: Folders) -> DataFrame:
-    """Tell from the registry's log which version served Staging and Production, and when."""
+    """Tell from the registry's log which version served Staging and Production, and when.
+
+    There is one row per unbroken period, by which a past score can be traced to its model.
+    `served_to` is exclusive, and null for the version that serves now.
+    """
     periods = registry.serving_periods(Catalog(spark, data).read("stage_events"))
     return periods.where(F.col("stage").isin(*SERVED_STAGES))
 
@@ -100,9 +112,11 @@ def register_and_stage_model(
     """
     tables = Workspace(spark, data, workspace)
     run_id = run_id or runs.latest_run_with_model(tables)
+    last_known = F.lit(registry.last_version(tables.origin))
     if run_id is not None:
         registry.register(tables, run_id, STAGING)
-    return _registry_state(tables)
+    is_new = last_known.isNull() | (F.col("model_version") > last_known)
+    return _registry_state(tables).withColumn("is_new", is_new)
 
 
 def move_model_version(
@@ -150,11 +164,13 @@ def promote_to_production(
 ) -> DataFrame:
     """Promote the Staging model if it ranks the late applicants at least as well as Production.
 
-    The verdict and its figures go to `promotion_decisions` under the name `decision`, by default
-    that of `as_of`, before the registry is changed. A retry carries out the recorded verdict; it
-    doesn't go on to assess whichever version is next in Staging.
+    The verdict and its figures go to `promotion_decisions` under the name `decision` before the
+    registry is changed. A retry carries out the recorded verdict; it doesn't go on to assess
+    whichever older version is next in Staging. By default, each `as_of` and each move to Staging
+    makes for a new decision. Note that a model which was fitted to late applicants has an edge.
     """
-    tables, decision = Workspace(spark, data, workspace), decision or as_of.isoformat()
+    tables = Workspace(spark, data, workspace)
+    decision = decision or f"{as_of.isoformat()} after event {registry.last_move(tables, STAGING)}"
     record, step = tables.table("promotion_decisions", PROMOTION_DECISIONS), Step(decision)
     if not record.includes(step):
         recent = period_features(tables, as_of, split_quantile).where(is_late() & is_labelled())
@@ -202,16 +218,12 @@ def retrain_on_drift(
 
 
 def _registry_state(tables: Workspace) -> DataFrame:
-    """Every version with its stage; `is_new` marks those that the data's own log lacks."""
-    events, origin = tables.continued("stage_events").read(), tables.origin
-    last_known = None
-    if origin.has("stage_events"):
-        (last_known,) = origin.read("stage_events").agg(F.max("model_version")).first()
+    """Every version with its stage, its run's ROC AUC, and whether it serves that stage."""
     version = F.col("model_version")
     highest = version == F.max(version).over(Window.partitionBy("stage"))
     quality = tables.read("training_runs").select("run_id", "metrics.val_auc")
     return (
-        registry.version_states(events)
+        registry.version_states(tables.read_or_empty("stage_events"))
         .join(quality, "run_id", "left")
         .select(
             version,
@@ -219,7 +231,6 @@ def _registry_state(tables: Workspace) -> DataFrame:
             "stage",
             "val_auc",
             (highest & F.col("stage").isin(*SERVED_STAGES)).alias("is_served"),
-            F.coalesce(version > F.lit(last_known), F.lit(True)).alias("is_new"),
         )
     )
 

@@ -43,7 +43,11 @@ def early_late_feature_frames(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Split the dated applicants into the early and the late period, with their model inputs."""
+    """Split the dated applicants into the early and the late period, with their model inputs.
+
+    These are the rows that all drift checks compare. `split_day` counts days since 1970 and can
+    fall between two of them. It is logged along with both periods' sizes.
+    """
     features = period_features(Catalog(spark, data), as_of, split_quantile)
     applicants = checkpoint(
         features.select(APPLICANT, "application_date", PERIOD, "split_day", *model_inputs())
@@ -87,7 +91,11 @@ def data_quality_profile(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Profile each feature in both periods, with exact counts, quartiles and most common value."""
+    """Profile each feature in both periods, with exact counts, quartiles and most common value.
+
+    `n_filled` counts the missing values that became 0. All other figures describe the values after
+    that, as the models see them.
+    """
     applicants = period_features(Catalog(spark, data), as_of, split_quantile)
     return drift.quality_table(drift.feature_summary(applicants))
 
@@ -99,7 +107,10 @@ def dataset_quality_summary(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Sum up each period as a whole: missing values, repeated rows and constant features."""
+    """Sum up each period as a whole: missing values, repeated rows and constant features.
+
+    A broken delivery often shows here before it moves any one feature's distribution.
+    """
     return drift.completeness(period_features(Catalog(spark, data), as_of, split_quantile))
 
 
@@ -110,7 +121,11 @@ def feature_correlations(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Correlate every two features in each period, to spot redundancy and changed relations."""
+    """Correlate every two features in each period, to spot redundancy and changed relations.
+
+    There is one row per period and pair, with Pearson's and Spearman's coefficient. Both are null
+    if either feature is constant in the period.
+    """
     applicants = period_inputs(Catalog(spark, data), as_of, split_quantile)
     return correlations(applicants, PERIOD, FEATURES)
 
@@ -122,7 +137,11 @@ def drift_ks_test(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Run the exact two-sample Kolmogorov-Smirnov test on every feature."""
+    """Run the exact two-sample Kolmogorov-Smirnov test on every feature.
+
+    `ks` is the greatest gap between the periods' distribution functions, and a feature has drifted
+    if the asymptotic p-value is below 0.05. Both are null if a period is empty.
+    """
     return drift.ks_tests(period_features(Catalog(spark, data), as_of, split_quantile))
 
 
@@ -134,7 +153,11 @@ def approximate_drift_ks(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Estimate every feature's Kolmogorov-Smirnov distance to within `error`, from sketches."""
+    """Estimate every feature's Kolmogorov-Smirnov distance to within `error`, from sketches.
+
+    Nothing is sorted, which makes it the cheapest drift check to run often. The bound also holds
+    for tied values and outliers.
+    """
     return drift.approximate_ks(period_features(Catalog(spark, data), as_of, split_quantile), error)
 
 
@@ -161,7 +184,11 @@ def drift_psi_bins(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Break each feature's population stability index down by bin, to show what moved."""
+    """Break each feature's population stability index down by bin, to show what moved.
+
+    The bins end at the early period's deciles, with an open one above the last. Tied deciles share
+    a bin. There are no rows if a period is empty.
+    """
     applicants = period_features(Catalog(spark, data), as_of, split_quantile)
     return drift.stability_bins(applicants).drop("ks")
 
@@ -185,7 +212,11 @@ def retrain_trigger(
 def monthly_feature_drift(
     spark: SparkSession, data: Folders, *, start: date = MONITORING_START, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Follow each feature's stability index by month, against the applicants before `start`."""
+    """Follow each feature's stability index by month, against the applicants before `start`.
+
+    This shows when a shift began, and whether it lasted. The bins end at the deciles of the earlier
+    applicants; without any of them, `psi` is null.
+    """
     tables = Catalog(spark, data)
     dated = tables.entities().where(F.col("application_date").isNotNull())
     applicants = checkpoint(
@@ -209,7 +240,11 @@ def monthly_feature_drift(
 def status_mix_drift(
     spark: SparkSession, data: Folders, *, split_quantile: float = SPLIT_QUANTILE
 ) -> DataFrame:
-    """Test whether late applicants' loan and application statuses are mixed differently."""
+    """Test whether late applicants' loan and application statuses are mixed differently.
+
+    Features count exact statuses, so a new spelling would change them unnoticed. Every distinct
+    text is a category, and so is null. A mix has drifted from a Jensen-Shannon distance of 0.1.
+    """
     tables = Catalog(spark, data)
     records = stack(
         tables.read(source).selectExpr(
@@ -230,7 +265,11 @@ def model_score_drift(
     as_of: datetime = AS_OF,
     split_quantile: float = SPLIT_QUANTILE,
 ) -> DataFrame:
-    """Check whether a stage's model scores late applicants differently. No outcomes are needed."""
+    """Check whether a stage's model scores late applicants differently. No outcomes are needed.
+
+    Outcomes take months to become known, so this is the earliest warning. There is one row per
+    period; `distance` is the Wasserstein distance between them, in early standard deviations.
+    """
     tables = Catalog(spark, data)
     scored = StageModel(tables, stage).score(period_features(tables, as_of, split_quantile))
     return drift.score_shift(scored, "model_version")

@@ -12,13 +12,16 @@ from riskloom.operators.as_of import feature_set, latest_snapshots, with_feature
 from riskloom.plans import frames
 from riskloom.schemas import APPLICANT, APPLICATION, FEATURES, GROUPS
 from riskloom.sources.catalog import Catalog, Folders
-from riskloom.sources.literals import Applicants, id_frame
+from riskloom.sources.literals import Applicants
 
 
 def applicant_snapshot_lookup(
     spark: SparkSession, data: Folders, *, applicant: int = 100002, table: str = APPLICATION.table
 ) -> DataFrame:
-    """Show all stored snapshots of one applicant. The id is pushed down to the Parquet reader."""
+    """Show all stored snapshots of one applicant. The id is pushed down to the Parquet reader.
+
+    Snapshots of any time count, future ones too. An unknown id gives no rows.
+    """
     return Catalog(spark, data).read(table).where(F.col(APPLICANT) == applicant)
 
 
@@ -34,8 +37,7 @@ def features_as_of(
 
     By default that is done for every applicant in the table.
     """
-    listed = None if applicants is None else id_frame(spark, applicants)
-    return latest_snapshots(Catalog(spark, data).read(table), as_of, listed)
+    return latest_snapshots(Catalog(spark, data).read(table), as_of, applicants)
 
 
 def feature_set_for_entities(
@@ -50,12 +52,17 @@ def feature_set_for_entities(
     Applicants without an application snapshot are left out; other missing groups give nulls.
     """
     tables = Catalog(spark, data)
-    listed = tables.read("score_requests") if applicants is None else id_frame(spark, applicants)
+    listed = tables.read("score_requests") if applicants is None else applicants
     return feature_set(tables.histories(), as_of, listed)
 
 
 def features_per_request(spark: SparkSession, data: Folders) -> DataFrame:
-    """Give every scoring request the features that its applicant had at the request's own time."""
+    """Give every scoring request the features that its applicant had at the request's own time.
+
+    There is one row per request, however often it was retried, with the time of each group's
+    snapshot. A group without a snapshot by then is null, as is everything for a request without an
+    id or a time.
+    """
     tables = Catalog(spark, data)
     requests = tables.read("score_requests").select("request_id", APPLICANT, "as_of").distinct()
     features = with_features_at(requests, F.col("as_of"), tables.histories())
@@ -63,10 +70,18 @@ def features_per_request(spark: SparkSession, data: Folders) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF) -> DataFrame:
-    """Load the labelled applicants with their features as of one time, missing values as 0."""
+    """Load the labelled applicants with their features as of one time, missing values as 0.
+
+    The features are doubles in the models' order. They may be newer than the application;
+    `training_set_at_application_date` rules that out, and `leakage_audit` shows the difference.
+    """
     return frames.labelled_inputs(Catalog(spark, data), as_of)
 
 
 def training_set_at_application_date(spark: SparkSession, data: Folders) -> DataFrame:
-    """Load a leakage-free training set: applicants with the features stored when they applied."""
+    """Load a leakage-free training set: applicants with the features stored when they applied.
+
+    Only snapshots up to the start of the application's day count, and `newest_snapshot` shows the
+    latest that was used. Undated and unlabelled applicants are left out.
+    """
     return frames.labelled_inputs_when_applying(Catalog(spark, data))

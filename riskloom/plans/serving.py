@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.defaults import AS_OF, SPLIT_QUANTILE
 from riskloom.models.registry import STAGING, StageModel, serving_periods
 from riskloom.models.runs import latest_run_with_model
 from riskloom.models.scoring import NoModelError, StoredModels, answer_requests
-from riskloom.operators.as_of import feature_set
+from riskloom.operators.as_of import feature_set, with_features
 from riskloom.operators.periods import is_late
 from riskloom.operators.skew import broadcast_if_small
 from riskloom.plans.frames import period_features
@@ -20,7 +20,7 @@ from riskloom.plans.monitoring import write_report
 from riskloom.schemas import APPLICANT
 from riskloom.session import checkpoint, concurrently
 from riskloom.sources.catalog import Catalog, Folders, Workspace
-from riskloom.sources.literals import Applicants, id_frame
+from riskloom.sources.literals import Applicants
 
 log = logging.getLogger(__name__)
 
@@ -40,16 +40,19 @@ def score_batch(
     """
     tables = Catalog(spark, data)
     model = StageModel(tables, stage)
-    batch = tables.entities() if applicants is None else id_frame(spark, applicants)
-    return model.score(feature_set(tables.histories(), as_of, batch)).selectExpr(
-        APPLICANT, "model_version", "score", "int(margin > 0) AS predicted_class"
-    )
+    scored = model.score(_features_of(tables, applicants, as_of))
+    return scored.select(APPLICANT, "model_version", "score", _predicted_class())
 
 
 def score_with_logged_run(
-    spark: SparkSession, data: Folders, *, run_id: str | None = None, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data: Folders,
+    *,
+    applicants: Applicants | None = None,
+    run_id: str | None = None,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Score all applicants with a run's model, to try it out before it is registered.
+    """Score applicants, by default all, with a run's model, to try it before it is registered.
 
     By default the run is the latest finished one that has a model.
     """
@@ -58,10 +61,8 @@ def score_with_logged_run(
     if run_id is None:
         raise NoModelError("no finished run has a stored model")
     model = StoredModels(tables.read("model_trees"), [run_id])
-    features = feature_set(tables.histories(), as_of, tables.entities())
-    return model.score(features.withColumn("run_id", F.lit(run_id))).selectExpr(
-        APPLICANT, "run_id", "score", "int(margin > 0) AS predicted_class"
-    )
+    features = _features_of(tables, applicants, as_of).withColumn("run_id", F.lit(run_id))
+    return model.score(features).select(APPLICANT, "run_id", "score", _predicted_class())
 
 
 def score_new_batch(
@@ -117,3 +118,13 @@ def replay_request_scores(spark: SparkSession, data: Folders) -> DataFrame:
     routed = requests.join(periods.alias("period"), in_force, "left")
     models = StoredModels(tables.read("model_trees"), run_ids)
     return answer_requests(routed, tables.histories(), models)
+
+
+def _features_of(tables: Catalog, applicants: Applicants | None, as_of: datetime) -> DataFrame:
+    if applicants is None:
+        return with_features(tables.entities(), tables.histories(), as_of)
+    return feature_set(tables.histories(), as_of, applicants)
+
+
+def _predicted_class() -> Column:
+    return (F.col("margin") > 0).cast("int").alias("predicted_class")

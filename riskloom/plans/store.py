@@ -21,7 +21,7 @@ from riskloom.operators.features import (
     BUREAU_FEATURES,
     PREVIOUS_FEATURES,
     all_snapshots,
-    application_snapshots,
+    snapshots_of,
 )
 from riskloom.operators.keys import require_unique_key
 from riskloom.schemas import (
@@ -35,6 +35,7 @@ from riskloom.schemas import (
     SNAPSHOT_KEY,
     SNAPSHOT_TIME,
     conform,
+    group_in,
     require_columns,
 )
 from riskloom.session import checkpoint, concurrently
@@ -71,21 +72,25 @@ def build_feature_store(
 
 
 def append_feature_snapshot(
-    spark: SparkSession, data: Folders, workspace: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data: Folders,
+    workspace: str | None = None,
+    *,
+    table: str = PREVIOUS.table,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Add a fresh snapshot of the previous-loan features to their history, and return the table.
+    """Add a fresh snapshot, stamped `as_of`, to a feature table's history, and return the table.
 
     A snapshot whose key is already stored is refused, and the stored one stays. What this run
-    refused is kept in `features_previous_loans_refused`.
+    refused is kept in `<table>_refused`.
     """
-    tables = Workspace(spark, data, workspace)
-    snapshots = PREVIOUS_FEATURES.compute(tables.read(PREVIOUS.source), as_of)
-    table = tables.continued(PREVIOUS.table)
-    refused = history.append_snapshots(table, snapshots)
-    n_refused = tables.save(f"{PREVIOUS.table}_refused", refused).count()
+    tables, group = Workspace(spark, data, workspace), group_in(table)
+    snapshots = snapshots_of(group, tables.read(group.source), as_of)
+    refused = history.append_snapshots(tables.continued(table), snapshots)
+    n_refused = tables.save(f"{table}_refused", refused).count()
     level = logging.WARNING if n_refused else logging.INFO
-    log.log(level, "%s: %d snapshots refused, as their keys are stored", PREVIOUS.table, n_refused)
-    return table.read()
+    log.log(level, "%s: %d snapshots refused, as their keys are stored", table, n_refused)
+    return tables.read(table)
 
 
 def backfill_bureau_snapshots(
@@ -138,18 +143,23 @@ def refresh_changed_applicants(
 
 
 def replace_snapshot_date(
-    spark: SparkSession, data: Folders, workspace: str | None = None, *, as_of: datetime = AS_OF
+    spark: SparkSession,
+    data: Folders,
+    workspace: str | None = None,
+    *,
+    table: str = APPLICATION.table,
+    as_of: datetime = AS_OF,
 ) -> DataFrame:
-    """Rebuild the application snapshots of the day of `as_of`, and return the whole table.
+    """Rebuild a feature table's snapshots of the day of `as_of`, as after a faulty build.
 
-    Only the folder of that day's month is written again.
+    All snapshots of that day make way for fresh ones, stamped `as_of`. Only the folder of that
+    day's month is written again. Returns the whole table, with each row's `snapshot_date`.
     """
-    tables = Workspace(spark, data, workspace)
-    snapshots = application_snapshots(tables.read(APPLICATION.source), as_of)
-    table = tables.continued(APPLICATION.table)
-    history.replace_day(table, as_of.date(), snapshots)
+    tables, group = Workspace(spark, data, workspace), group_in(table)
+    snapshots = snapshots_of(group, tables.read(group.source), as_of)
+    history.replace_day(tables.continued(table), as_of.date(), snapshots)
     day = F.col(SNAPSHOT_TIME).cast("date").alias("snapshot_date")
-    return table.read().select(*SNAPSHOT_KEY, day, *APPLICATION.columns)
+    return tables.read(table).select(*SNAPSHOT_KEY, day, *group.columns)
 
 
 def compact_snapshot_history(

@@ -122,6 +122,15 @@ PREVIOUS = FeatureGroup(
 )
 GROUPS = (APPLICATION, BUREAU, PREVIOUS)
 
+
+def group_in(table: str) -> FeatureGroup:
+    """The feature group that is stored in `table`."""
+    groups = {group.table: group for group in GROUPS}
+    if table not in groups:
+        raise ValueError(f"{table!r} is none of the feature tables {', '.join(groups)}")
+    return groups[table]
+
+
 # The models' inputs, in order.
 FEATURES = [name for group in GROUPS for name in group.columns]
 

@@ -9,10 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from riskloom.functions.times import month_label
-from riskloom.schemas import GROUPS, RAW_TABLES, SCHEMAS, SNAPSHOT_TIME, FeatureGroup, conform
+from riskloom.schemas import (
+    APPLICANT,
+    GROUPS,
+    RAW_TABLES,
+    SCHEMAS,
+    SNAPSHOT_TIME,
+    FeatureGroup,
+    conform,
+)
 from riskloom.session import shared_folder
 from riskloom.sources import csv_files
 from riskloom.sources.files import Files
+from riskloom.sources.literals import local_frame
 from riskloom.sources.table import Table, newest_version_file
 
 log = logging.getLogger(__name__)
@@ -54,6 +63,10 @@ class Catalog:
             rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
         return _declared_columns(rows, name) if name in RAW_TABLES else rows
 
+    def read_or_empty(self, name: str) -> DataFrame:
+        """A table that starts out empty, such as the run log: no rows if it doesn't exist yet."""
+        return self.read(name) if self.has(name) else local_frame(self.spark, [], SCHEMAS[name])
+
     def entities(self) -> DataFrame:
         """The store's entity table or, until one is built, the applications that it comes from."""
         name = "entities" if self.has("entities") else "application_train"
@@ -120,8 +133,10 @@ class Workspace(Catalog):
 
     def table(self, name: str, schema: T.StructType | None = None) -> Table:
         """The workspace's own table `name`, with its declared schema unless another is given."""
-        part = month_label(SNAPSHOT_TIME) if name in MONTHLY_TABLES else None
-        return Table(self.spark, self.path(name), schema or SCHEMAS.get(name), part)
+        path, schema = self.path(name), schema or SCHEMAS.get(name)
+        if name in MONTHLY_TABLES:
+            return Table(self.spark, path, schema, month_label(SNAPSHOT_TIME), [APPLICANT])
+        return Table(self.spark, path, schema)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its rows as they were written."""

@@ -66,7 +66,8 @@ class Table:
     """A table at `path`.
 
     Rows are matched to `schema` by name and converted before they are written. With `part`,
-    a text column, the rows of each of its values go to folders of their own.
+    a text column, the rows of each of its values go to folders of their own. The files in these
+    are sorted by `order`, which lets a search for a few of its values skip most of each file.
     """
 
     def __init__(
@@ -75,8 +76,10 @@ class Table:
         path: str,
         schema: T.StructType | None = None,
         part: Column | None = None,
+        order: Sequence[str] = (),
     ):
-        self.spark, self.path, self.schema, self.part = spark, path, schema, part
+        self.spark, self.path, self.schema = spark, path, schema
+        self.part, self.order = part, order
         self._files = Files(spark)
 
     def version(self) -> Version:
@@ -133,7 +136,7 @@ class Table:
         before = self.version()
         self._change(before, change(self.read(parts)), before.folders_of(parts), step)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Let `rows`, one per `key`, supersede the stored rows with the same key.
 
         Only the changed rows are written, so the cost follows the batch and not the table.
@@ -141,9 +144,9 @@ class Table:
         before = self.version()
         unstamped = before.folders and not before.upsert_key
         if unstamped or len(before.folders) >= MAX_UNMERGED_UPSERTS:
-            self._change(before, self.read(), before.folders, None, key)
+            self._change(before, self.read(), before.folders, upsert_key=key)
             before = self.version()
-        self._change(before, rows, [], step, key)
+        self._change(before, rows, [], upsert_key=key)
 
     def replace_files(self, write: Callable[[str], None]) -> str:
         """Publish a folder that `write` fills in some other format, and return its path."""
@@ -175,17 +178,20 @@ class Table:
         before: Version,
         rows: DataFrame,
         superseded: Collection[str],
-        step: Step | None,
+        step: Step | None = None,
         upsert_key: Sequence[str] = (),
     ) -> None:
+        """Write `rows`, and publish the version in which they replace the `superseded` folders."""
         if before.includes(step):
             return
+        kept = {name: part for name, part in before.folders.items() if name not in superseded}
+        if kept and before.upsert_key != list(upsert_key):
+            raise ValueError(f"{self.path} can only be replaced or upserted by {before.upsert_key}")
         if self.schema is not None:
             rows = conform(rows, self.schema, f"input of {self.path}")
         schema = self.schema or rows.schema
         if upsert_key:
             rows = rows.withColumn(WRITTEN_IN, F.lit(before.number + 1).cast("bigint"))
-        kept = {name: part for name, part in before.folders.items() if name not in superseded}
         self._publish(
             replace(
                 before,
@@ -202,7 +208,8 @@ class Table:
         if self.part is None:
             rows.write.parquet(path)
             return {folder: None}
-        rows.withColumn(PART, self.part).write.parquet(path, partitionBy=PART)
+        in_order = rows.withColumn(PART, self.part).sortWithinPartitions(PART, *self.order)
+        in_order.write.parquet(path, partitionBy=PART)
         names = self._files.names(f"{path}/{PART}=*")
         return {f"{folder}/{name}": name.removeprefix(f"{PART}=") for name in names}
 

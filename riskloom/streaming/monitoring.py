@@ -17,6 +17,7 @@ from riskloom.operators.drift import Limits
 from riskloom.operators.features import income_ratios
 from riskloom.operators.ranking import is_labelled
 from riskloom.operators.reports import stack
+from riskloom.operators.skew import narrowing
 from riskloom.operators.stability import Bins, bin_counts, fit_bins, stability_index
 from riskloom.schemas import APPLICANT, APPLICATION, BIGINT, BOOLEAN, DATE, STRING, struct_of
 from riskloom.session import checkpoint
@@ -78,7 +79,8 @@ def stream_scores_with_outcomes(
     """Match streamed scores with streamed outcomes in `live_confusion`, per scorer and month.
 
     Either may come first, by any length of time, so a stream-stream join would have to keep every
-    score for ever. Here only the scores that still wait are kept, as counts per applicant.
+    score for ever. Here only the scores that still wait are kept, as counts per applicant. An
+    applicant's outcome is expected to arrive once.
     """
     tables = Workspace(spark, data, workspace)
     confusion = tables.table("live_confusion", CONFUSION)
@@ -86,12 +88,13 @@ def stream_scores_with_outcomes(
 
     def update(batch: DataFrame, step: Step) -> None:
         known.append(batch.where(is_labelled()).select(APPLICANT, "target"), step)
-        unsettled = (
-            stack([waiting.read(), batch.where("flagged IS NOT NULL").withColumn("n", F.lit(1))])
-            .groupBy(APPLICANT, "scorer", "month_start", "flagged")
+        arrived = batch.where("flagged IS NOT NULL").withColumn("n", F.lit(1))
+        unsettled = stack([waiting.read(), arrived])
+        matched = checkpoint(
+            unsettled.groupBy(APPLICANT, "scorer", "month_start", "flagged")
             .agg(F.sum("n").alias("n"))
+            .join(known.read().transform(narrowing(unsettled, APPLICANT)), APPLICANT, "left")
         )
-        matched = checkpoint(unsettled.join(known.read(), APPLICANT, "left"))
         # `waiting` changes last, so a batch that is repeated after a stop matches the same scores.
         confusion.replace(_added_to(confusion.read(), matched), step)
         waiting.replace(matched.where("target IS NULL"), step)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from riskloom.models.registry import serving_versions
 from riskloom.models.scoring import StoredModels, answer_requests
+from riskloom.operators.as_of import narrowed
 from riskloom.schemas import BIGINT, STRING, struct_of
 from riskloom.sources.catalog import Folders, Workspace
 from riskloom.sources.literals import local_frame
@@ -36,7 +37,8 @@ def stream_score_requests(
 
     def answer(batch: DataFrame, step: Step) -> None:
         routed = _unanswered(batch, answers).join(one_row_per_stage, "stage", "left")
-        answers.append(answer_requests(routed, tables.histories(), models), step)
+        histories = narrowed(tables.histories(), batch)
+        answers.append(answer_requests(routed, histories, models), step)
 
     drain(tables.origin.stream("score_requests", files_per_batch), tables, "request_scores", answer)
     return answers.read()

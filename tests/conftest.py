@@ -6,8 +6,6 @@ from pathlib import Path
 
 import pytest
 
-from riskloom.models.scoring import NODES_SETTING
-from riskloom.operators.skew import BROADCAST_SETTING, HEAVY_KEY_SETTING
 from riskloom.session import build_session
 from riskloom.sources.files import Files
 from tests import made_up
@@ -19,6 +17,8 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "1500m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -82,17 +82,7 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make a few rows take the paths of many: split keys, several chunks and no broadcasts."""
-    configure(
-        {
-            HEAVY_KEY_SETTING: 20,
-            BROADCAST_SETTING: 0,
-            NODES_SETTING: 60,
-            "spark.sql.autoBroadcastJoinThreshold": -1,
-            "spark.sql.adaptive.coalescePartitions.enabled": False,
-            "spark.sql.shuffle.partitions": 4,
-        }
-    )
+    configure(made_up.AS_IF_LARGE)
 
 
 @pytest.fixture

@@ -12,10 +12,22 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from riskloom.models.scoring import NODES_SETTING
+from riskloom.operators.skew import BROADCAST_SETTING, HEAVY_KEY_SETTING
 from riskloom.schemas import FEATURES, GROUPS, INT, SCHEMAS, FeatureGroup
 
 Tables = dict[str, list[tuple]]
 
+# Settings that make a few rows take the paths of many: split keys, chunks and no broadcasts.
+AS_IF_LARGE = {
+    HEAVY_KEY_SETTING: 20,
+    BROADCAST_SETTING: 0,
+    NODES_SETTING: 60,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.shuffle.partitions": 4,
+}
+
 HOT = 100_000
 APPLICANTS = [HOT, -7, 2**40, *range(100_001, 100_078)]
 UNKNOWN = [900_001, 900_002]

@@ -1,12 +1,16 @@
 """Every job that SQL can state gives the same result as its DuckDB statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from riskloom.cli import jobs
-from tests.comparison import assert_matches_sql, statement_of
+from tests.comparison import assert_same_table, run_sql, statement_of
+from tests.made_up import AS_IF_LARGE
 
 WITH_SQL = [job for job in jobs().values() if statement_of(job)]
 
+# The jobs that set two periods or two classes against each other.
 COMPARISONS = [
     job
     for job in WITH_SQL
@@ -14,23 +18,37 @@ COMPARISONS = [
     or job.__name__ in ("class_balance", "score_new_batch", "promote_to_production")
 ]
 
+CASES = [
+    *(("small_data", job) for job in WITH_SQL),
+    *(("odd_data", job) for job in WITH_SQL),
+    *(("one_sided_data", job) for job in COMPARISONS),
+    *(("empty_data", job) for job in WITH_SQL),
+]
 
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_on_ordinary_tables(spark, small_data, job):
-    assert_matches_sql(job(spark, small_data), job, small_data)
+SETTINGS = {"odd_data": AS_IF_LARGE | {"spark.sql.session.timeZone": "America/New_York"}}
 
 
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_on_odd_rows_with_heavy_keys_split(spark, odd_data, as_if_large, configure, job):
-    configure({"spark.sql.session.timeZone": "America/New_York"})
-    assert_matches_sql(job(spark, odd_data), job, odd_data)
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected cases' results, computed side by side: one alone leaves most cores idle."""
 
+    def run(job, data, settings):
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return job(session, data).toArrow()
 
-@pytest.mark.parametrize("job", COMPARISONS)
-def test_with_one_period_and_one_class(spark, one_sided_data, job):
-    assert_matches_sql(job(spark, one_sided_data), job, one_sided_data)
+    pool, pending = ThreadPoolExecutor(4), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            tables, job = item.callspec.params["tables"], item.callspec.params["job"]
+            data = request.getfixturevalue(tables)
+            pending[tables, job] = pool.submit(run, job, data, SETTINGS.get(tables, {}))
+    yield pending
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("job", WITH_SQL)
-def test_on_empty_tables(spark, empty_data, job):
-    assert_matches_sql(job(spark, empty_data), job, empty_data)
+@pytest.mark.parametrize(("tables", "job"), CASES)
+def test_job_matches_its_sql(results, request, tables, job):
+    expected = run_sql(statement_of(job), request.getfixturevalue(tables))
+    assert_same_table(results[tables, job].result(), expected)

@@ -1,6 +1,7 @@
 """CSV files on their way in and out. The broken fields and lines are made up for the tests."""
 
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,7 @@ from riskloom.schemas import BIGINT, DATE, DOUBLE, SMALLINT, STRING
 from riskloom.sources import csv_files
 from riskloom.sources.catalog import Catalog
 from tests.comparison import assert_matches_sql, assert_same_table, rows_of
-from tests.made_up import DELIVERIES, write_deliveries
+from tests.made_up import DELIVERIES, write_deliveries, write_tables
 
 
 @pytest.mark.parametrize(
@@ -72,6 +73,15 @@ def test_a_new_export_takes_the_place_of_the_old_one(spark, odd_data, small_data
         assert Path(file.removeprefix("file:")).read_text("utf-8").startswith(header)
 
 
+def test_any_text_survives_an_export(spark, tmp_path):
+    awkward = [*',"\\\'# \t\r\n', "\0", "\x1a", "\x85", "\u2028", "\ufeff", "\U0001f4b3", "a"]
+    texts = ["".join(letters) for n in (1, 2, 3) for letters in product(awkward, repeat=n)]
+    rows = [(n, text, 0.1 + 0.2, -1e-320, 1e308) for n, text in enumerate([*texts, "x" * 10**6])]
+    rows.insert(0, (None,) * 5)
+    data = write_tables(tmp_path, {"bureau": rows})
+    assert rows_of(ingestion.export_raw_csv(spark, data)) == rows
+
+
 def test_clean_csv_is_typed_by_name_and_a_bad_value_fails(spark, tmp_path):
     file, tables = tmp_path / "previous_application.csv", Catalog(spark, str(tmp_path))
     file.write_text("AMT_CREDIT,EXTRA,SK_ID_CURR\n1.5,x,7\n")

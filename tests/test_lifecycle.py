@@ -143,6 +143,14 @@ def test_a_retried_promotion_adds_one_event(spark, tmp_path, workspace, stopped_
     assert_matches_sql(verdicts, lifecycle.promote_to_production, data)
 
 
+def test_a_newly_staged_version_gets_a_decision_of_its_own(spark, odd_data, workspace):
+    lifecycle.promote_to_production(spark, odd_data, workspace)
+    lifecycle.register_and_stage_model(spark, odd_data, workspace, run_id="run-d")
+    lifecycle.promote_to_production(spark, odd_data, workspace)
+    decisions = Catalog(spark, workspace).read("promotion_decisions")
+    assert rows_of(decisions.where("stage = 'Staging'"), "model_version") == [(3,), (4,)]
+
+
 def test_only_the_better_of_two_models_is_promoted(spark, tmp_path):
     outcomes = []
     for champion, challenger in [("run-a", "run-b"), ("run-b", "run-a")]:

@@ -43,12 +43,14 @@ def test_one_table_as_of_one_time(histories, as_of, expected):
 
 @pytest.mark.parametrize(("listed", "found"), [([], []), ([2, 2, 9, None], [(2,)])])
 def test_a_list_of_applicants_restricts_the_result(spark, histories, listed, found):
-    latest = latest_snapshots(histories[APPLICATION], DECEMBER, id_frame(spark, listed))
-    assert rows_of(latest, "sk_id_curr") == found
+    for applicants in (listed, id_frame(spark, listed)):
+        latest = latest_snapshots(histories[APPLICATION], DECEMBER, applicants)
+        assert rows_of(latest, "sk_id_curr") == found
+        assert rows_of(feature_set(histories, DECEMBER, applicants), "sk_id_curr") == found
 
 
 def test_a_feature_set_needs_only_an_application_snapshot(histories):
-    features = feature_set(histories, DECEMBER)
+    features = feature_set(histories, DECEMBER, [1, 2, 3])
     assert features.columns == ["sk_id_curr", "feature_timestamp", *FEATURES]
     assert rows_of(features, "sk_id_curr", "num_prior_loans", "num_approved") == [
         (1, 4, None),

@@ -60,6 +60,13 @@ def test_filters_and_columns_reach_the_scan(spark, small_data, plan_of):
     assert "received_at" not in plan_of(features.bureau_features(spark, small_data))
 
 
+def test_a_few_applicants_are_picked_out_before_any_shuffle(spark, small_data, plan_of):
+    listed = plan_of(serving.score_batch(spark, small_data, applicants=[100002, 100003]))
+    assert listed.count("In(sk_id_curr, [100002,100003])") == 3
+    framed = plan_of(retrieval.feature_set_for_entities(spark, small_data))
+    assert framed.count("BroadcastHashJoin LeftSemi") == 3
+
+
 @pytest.mark.parametrize(
     ("job", "expected"),
     [
@@ -84,6 +91,11 @@ def test_a_lookup_spreads_heavy_keys_and_loses_no_row(spark, many_tasks, skewed)
     assert rows_of(joined) == rows_of(skewed.join(table, "sk_id_curr", "left"))
 
 
+def test_keys_that_are_large_but_even_are_not_split(spark, configure):
+    configure({skew.HEAVY_KEY_SETTING: 20})
+    assert skew.heavy_keys(spark.range(N_ROWS).selectExpr("id % 100 AS key"), ["key"]) is None
+
+
 def test_requests_for_one_applicant_at_one_time_are_spread(spark, many_tasks, skewed):
     moment = datetime(2025, 1, 1)
     histories = {APPLICATION: frame(spark, APPLICATION.table, [(0, moment, 5.0)])}
@@ -109,3 +121,5 @@ def test_a_table_is_broadcast_only_up_to_the_limit(
     configure({skew.BROADCAST_SETTING: limit})
     joined = skew.lookup_small(skewed, spark.range(10).toDF("sk_id_curr"), ["sk_id_curr"])
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
+    thinned_out = skewed.transform(skew.narrowing(spark.range(10), "id"))
+    assert ("BroadcastHashJoin" in plan_of(thinned_out)) == is_broadcast

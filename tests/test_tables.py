@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 
 from riskloom.schemas import APPLICATION, MissingColumnError
@@ -65,6 +66,16 @@ def test_upserts_supersede_whole_rows_and_do_not_pile_up(spark, tables, monkeypa
         table.upsert(entities(spark, *ids, target=target), ["sk_id_curr"])
     assert rows_of(table.read(), "sk_id_curr", "target") == [(1, 0), (2, 1), (3, None), (4, None)]
     assert len(table.version().folders) == 2
+    with pytest.raises(ValueError, match="only be replaced or upserted"):
+        table.append(entities(spark, 1))
+
+
+def test_snapshots_are_filed_by_month_and_sorted_by_applicant(spark, tables):
+    snapshots = [(applicant, datetime(2024, 1 + applicant % 2, 5)) for applicant in (5, 2, 1, 4, 3)]
+    written = tables.save(APPLICATION.table, frame(spark, APPLICATION.table, snapshots))
+    files = [Path(file.removeprefix("file:")) for file in written.inputFiles()]
+    filed = {file.parent.name: list(pd.read_parquet(file).sk_id_curr) for file in files}
+    assert filed == {"part=2024-01": [2, 4], "part=2024-02": [1, 3, 5]}
 
 
 def test_a_writer_that_was_overtaken_fails(spark, tables):

@@ -44,7 +44,8 @@ def test_from_csv_files_to_scores_despite_a_stop(
     assert tables.read("training_runs").count() == 1
     assert tables.read("model_trees").where("tree_no = 0 AND node_no = 1").count() == 1
 
-    lifecycle.register_and_stage_model(spark, workspace, workspace)
+    registered = lifecycle.register_and_stage_model(spark, workspace, workspace)
+    assert rows_of(registered, "model_version", "stage", "is_new") == [(1, "Staging", True)]
     scored = serving.score_batch(spark, workspace).groupBy("model_version").count()
     assert rows_of(scored) == [(1, len(applications))]
 
