@@ -15,7 +15,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from riskloom.functions.times import utc_now
+from riskloom.models.scoring import NoModelError
 from riskloom.models.settings import TreeSettings
+from riskloom.operators.keys import KeyViolationError
 from riskloom.plans import (
     audits,
     evaluation,
@@ -30,6 +32,7 @@ from riskloom.plans import (
     training,
     workflow,
 )
+from riskloom.schemas import MissingColumnError
 from riskloom.session import build_session
 from riskloom.streaming import features as live_features
 from riskloom.streaming import ingestion as live_ingestion
@@ -114,7 +117,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     job, output, n_rows = jobs()[options.pop("job")], options.pop("output"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (FileNotFoundError, KeyViolationError, MissingColumnError, NoModelError) as error:
+        raise SystemExit(f"riskloom {job.__name__}: {error}") from error
     if output:
         result.write.parquet(output)
     else:

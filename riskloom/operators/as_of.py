@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import timestamp
 from riskloom.operators.chunks import carry, cut_heavy, within_chunk
-from riskloom.operators.skew import narrowing
+from riskloom.operators.skew import lookup, narrowing
 from riskloom.schemas import APPLICANT, APPLICATION, FEATURES, SNAPSHOT_TIME, FeatureGroup
 from riskloom.sources.literals import Applicants, id_frame
 
@@ -81,13 +81,25 @@ def narrowed(histories: Histories, applicants: Applicants) -> Histories:
     return {group: narrow(history) for group, history in histories.items()}
 
 
+def with_features_until(applicants: DataFrame, cutoff: Column, histories: Histories) -> DataFrame:
+    """Like `with_latest_features`, with a `cutoff` of each applicant's own in place of one time."""
+    cutoffs = applicants.select(APPLICANT, cutoff.alias("cutoff"))
+    in_time = F.col(SNAPSHOT_TIME) <= F.col("cutoff")
+    known = {
+        group: lookup(history, cutoffs, [APPLICANT]).where(in_time).drop("cutoff")
+        for group, history in histories.items()
+    }
+    return with_latest_features(applicants, known, datetime.max)
+
+
 def with_features_at(probes: DataFrame, time: Column, histories: Histories) -> DataFrame:
     """Add to every row each group's snapshot time and features as of the row's own `time`.
 
-    Rows and snapshots are merged into one timeline per applicant, in which each row takes over
-    the last snapshot of each group before it. That costs one shuffle however many groups there
-    are, and never pairs a row with more than one snapshot. Heavy applicants' timelines are cut
-    into chunks. A row without an id or a time gets nulls.
+    An applicant may have any number of rows, so a join would pair each with all their snapshots.
+    Instead, rows and snapshots are merged into one timeline per applicant, in which each row
+    takes over the last snapshot of each group before it. That costs one shuffle however many
+    groups there are. Heavy applicants' timelines are cut into chunks. A row without an id or a
+    time gets nulls.
     """
     timeline = probes.select(APPLICANT, time.alias("at"), F.struct(*probes.columns).alias("probe"))
     for group, history in histories.items():

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import heavy_keys
+from riskloom.operators.skew import heavy_key_rows, heavy_keys
 from riskloom.session import checkpoint
 
 CHUNK = "_chunk"
@@ -23,10 +23,14 @@ Summaries = Mapping[str, tuple[Callable[[Column], Column], Column]]
 
 
 def cut_all(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Add a chunk number that rises with `order` within each key; chunks are about task-sized."""
-    ranged = rows.repartitionByRange(*keys, *order)
+    """Add a chunk number that rises with `order` within each key.
+
+    Chunks are much smaller than a task's share, so hashing them spreads the rows evenly.
+    """
+    in_order = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    chunk = F.expr(f"monotonically_increasing_id() div {heavy_key_rows(rows.sparkSession)}")
     # Range bounds are drawn anew for each evaluation, so the numbering has to be stored.
-    return checkpoint(ranged.withColumn(CHUNK, F.spark_partition_id()))
+    return checkpoint(in_order.withColumn(CHUNK, chunk))
 
 
 def cut_heavy(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:

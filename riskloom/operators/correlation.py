@@ -38,7 +38,8 @@ def correlations(applicants: DataFrame, by: str, features: Sequence[str]) -> Dat
 def _offsets(applicants: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
     """Per applicant, both methods' offset of each feature, as `<method>_<feature's number>`."""
     numbered = F.posexplode(F.array(*features)).alias("number", VALUE)
-    values, key = applicants.select(APPLICANT, by, numbered), [by, "number", VALUE]
+    # The value leads the key, as sorting for the join is fastest if its first column varies most.
+    values, key = applicants.select(APPLICANT, by, numbered), [VALUE, "number", by]
     per_value = value_distribution(values, [by, "number"]).select(
         *key,
         # A constant can miss its own mean in the last digit.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.defaults import SEED
@@ -24,6 +24,10 @@ BROADCAST_ROWS = 200_000
 SALT = "_salt"
 
 
+def heavy_key_rows(spark: SparkSession) -> int:
+    return int_setting(spark, HEAVY_KEY_SETTING, HEAVY_KEY_ROWS)
+
+
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that picks the rows of heavy keys, or None if there are no such keys.
 
@@ -32,7 +36,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     random draw of the key columns. The estimate only decides how work is spread over tasks;
     results are the same whichever keys it picks.
     """
-    limit = int_setting(rows.sparkSession, HEAVY_KEY_SETTING, HEAVY_KEY_ROWS)
+    limit = heavy_key_rows(rows.sparkSession)
     fraction = min(1.0, SIGHTINGS / limit)
     fingerprint = F.xxhash64(*keys)
     half_shares = 2 * shuffle_partitions(rows.sparkSession)
@@ -45,6 +49,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .orderBy(F.desc("count"))
         .take(1 + half_shares)
     )
+    # The rollup's total is the one row without a fingerprint.
     n_drawn = sizes.pop(None, 0)
     heavy = [key for key, size in sizes.items() if size * half_shares > n_drawn]
     return fingerprint.isin(heavy) if heavy else None
@@ -62,7 +67,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return rows.join(table, list(keys), how)
     salts = shuffle_partitions(rows.sparkSession)
     # The partition id parts identical rows and, unlike rand(), is the same when a task is retried.
-    spread = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.lit(salts))
+    spread = F.spark_partition_id() % salts
     salted = rows.withColumn(SALT, F.when(heavy, spread).otherwise(0))
     last_salt = F.when(heavy, salts - 1).otherwise(0)
     copies = table.withColumn(SALT, F.explode(F.sequence(F.lit(0), last_salt)))

@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from riskloom.defaults import AS_OF
 from riskloom.functions.arithmetic import differs
 from riskloom.functions.times import days_between, midnight, timestamp
-from riskloom.operators.as_of import has_features, with_features_at, with_latest_features
+from riskloom.operators.as_of import has_features, with_latest_features
 from riskloom.operators.distribution import ALL, VALUE, value_distribution
 from riskloom.operators.features import PREVIOUS_FEATURES, fresh_features, income_ratios
 from riskloom.operators.keys import key_summary
-from riskloom.operators.reports import aggregate_rows, for_every, stack
+from riskloom.operators.reports import aggregate_rows, for_every, named, stack
+from riskloom.operators.skew import lookup
 from riskloom.schemas import (
     APPLICANT,
     APPLICATION,
@@ -184,27 +185,12 @@ def leakage_audit(spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF
     Per feature, each applicant's snapshot at `as_of` is compared with the safe one, which was
     stored when they applied.
     """
-    tables = Catalog(spark, data)
-    histories, applied = tables.histories(), midnight(F.col("application_date"))
-    applicants = tables.entities().select(APPLICANT, applied.alias("applied"))
-    retrieved = [*FEATURES, *(group.time_column for group in GROUPS)]
-    safe = with_features_at(
-        applicants.where(F.col("applied") <= timestamp(as_of)), F.col("applied"), histories
-    ).withColumnsRenamed({name: f"safe_{name}" for name in retrieved})
-
-    def figures(feature: str, time: str) -> dict[str, str]:
-        changed = f"{feature} IS DISTINCT FROM safe_{feature}"
-        return {
-            "n_applicants": f"count({time})",
-            "n_after_application": f"count_if({time} > applied)",
-            "n_no_safe_snapshot": f"count({time}) - count(safe_{time})",
-            "n_value_changed": f"count_if(safe_{time} < {time} AND {changed})",
-        }
-
-    return aggregate_rows(
-        with_latest_features(safe, histories, as_of),
-        "feature",
-        {name: figures(name, group.time_column) for group in GROUPS for name in group.columns},
+    tables, applied = Catalog(spark, data), midnight(F.col("application_date"))
+    applicants = tables.entities().where(applied <= timestamp(as_of))
+    cutoffs = applicants.select(APPLICANT, applied.alias("applied"))
+    return stack(
+        _leakage(group, history.where(F.col(SNAPSHOT_TIME) <= timestamp(as_of)), cutoffs)
+        for group, history in tables.histories().items()
     )
 
 
@@ -261,6 +247,29 @@ def _dictionary(spark: SparkSession) -> DataFrame:
     return local_frame(spark, entries, schema)
 
 
+def _leakage(group: FeatureGroup, history: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The audit of one group. One aggregation finds both the current and the safe snapshot."""
+    safe_time = f"if({SNAPSHOT_TIME} <= applied, {SNAPSHOT_TIME}, NULL)"
+    findings = {
+        "has_safe": f"max({safe_time}) IS NOT NULL",
+        "has_later": f"bool_or({SNAPSHOT_TIME} > applied)",
+    }
+    for name in group.columns:
+        current, safe = (f"max_by({name}, {time})" for time in (SNAPSHOT_TIME, safe_time))
+        findings[f"same_{name}"] = f"{current} <=> {safe}"
+    figures = {
+        name: {
+            "n_applicants": "count(*)",
+            "n_after_application": "count_if(has_later)",
+            "n_no_safe_snapshot": "count_if(NOT has_safe)",
+            "n_value_changed": f"count_if(has_safe AND NOT same_{name})",
+        }
+        for name in group.columns
+    }
+    per_applicant = lookup(history, cutoffs, [APPLICANT]).groupBy(APPLICANT).agg(*named(findings))
+    return aggregate_rows(per_applicant, "feature", figures)
+
+
 def _consistency_rules() -> dict[FeatureGroup, dict[str, Column]]:
     """Per group, the conditions under which a snapshot breaks each rule."""
 

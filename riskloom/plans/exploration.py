@@ -37,7 +37,7 @@ def explore_raw_tables(spark: SparkSession, data: Folders) -> DataFrame:
     for row in sorted(months):
         log.info("month ending %s: %d applications", row.month_end, row.n_applications)
     tables = Catalog(spark, data)
-    columns = stack(_missing_values(name, tables.read(name)) for name in RAW_TABLES)
+    columns = stack(_missing_values(name, tables.read_all_columns(name)) for name in RAW_TABLES)
     return columns.withColumn("missing_pct", percentage(F.col("n_missing"), F.col("n_rows")))
 
 
@@ -127,7 +127,7 @@ def run_sql(
 
 def _missing_values(name: str, rows: DataFrame) -> DataFrame:
     def figures(field: T.StructField) -> dict[str, str]:
-        value = f"nullif({field.name}, '')" if field.dataType == STRING else field.name
+        value = f"nullif(`{field.name}`, '')" if field.dataType == STRING else f"`{field.name}`"
         return {"n_rows": "count(*)", "n_missing": f"count(*) - count({value})"}
 
     per_column = aggregate_rows(rows, "column_name", {f.name: figures(f) for f in rows.schema})

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.times import midnight
-from riskloom.operators.as_of import has_features, model_inputs, with_features, with_features_at
+from riskloom.operators.as_of import has_features, model_inputs, with_features, with_features_until
 from riskloom.operators.periods import PERIOD, with_period
 from riskloom.operators.ranking import is_labelled
 from riskloom.schemas import APPLICANT, GROUPS
@@ -32,7 +32,7 @@ def labelled_inputs_when_applying(tables: Catalog) -> DataFrame:
     newest = F.greatest(*(group.time_column for group in GROUPS))
     leak = F.format_string("applicant %s got a snapshot from after their application", APPLICANT)
     return (
-        with_features_at(labelled, cutoff, tables.histories())
+        with_features_until(labelled, cutoff, tables.histories())
         .where(F.when(newest > cutoff, F.raise_error(leak)).otherwise(has_features()))
         .withColumn("newest_snapshot", newest)
         .select(APPLICANT, "target", "application_date", "newest_snapshot", *model_inputs())

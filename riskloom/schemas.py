@@ -38,6 +38,8 @@ def conform(rows: DataFrame, schema: T.StructType, what: str) -> DataFrame:
     """Pick the columns of `schema` by name, never by position, and convert them to its types."""
     require_columns(rows, schema.names, what)
     found = {field.name: field.dataType for field in rows.schema}
+    if rows.columns == schema.names and all(found[f.name] == f.dataType for f in schema):
+        return rows
     return rows.select(
         *(
             field.name

@@ -50,18 +50,21 @@ class Catalog:
         return self._find(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """A table, in its declared types if it has any."""
+        """A table; if it has a declared schema, only the declared columns, in their types."""
+        rows = self.read_all_columns(name)
+        return _declared_columns(rows, name) if name in SCHEMAS else rows
+
+    def read_all_columns(self, name: str) -> DataFrame:
+        """A table as it is found, which for a raw table may include undeclared columns."""
         path = self._locate(name)
         if path.endswith(".csv"):
-            return _declared_columns(csv_files.read_csv(self.spark, path, SCHEMAS[name]), name)
+            return csv_files.read_csv(self.spark, path, SCHEMAS.get(name, T.StructType()))
         if not path.endswith(".parquet"):
-            rows = Table(self.spark, path).read()
-        elif name in RAW_TABLES or name not in SCHEMAS:
+            return Table(self.spark, path).read()
+        if name in RAW_TABLES or name not in SCHEMAS:
             # Raw tables come from outside. Imposing a schema would hide a missing column as nulls.
-            rows = self.spark.read.parquet(path)
-        else:
-            rows = self.spark.read.schema(SCHEMAS[name]).parquet(path)
-        return _declared_columns(rows, name) if name in RAW_TABLES else rows
+            return self.spark.read.parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """A table that starts out empty, such as the run log: no rows if it doesn't exist yet."""

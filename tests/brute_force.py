@@ -46,11 +46,13 @@ class Logistic:
         weight = len(target) / (2 * np.bincount(target))[target]
         penalty = np.diag([1.0] * features.shape[1] + [0.0])
         self.terms = np.zeros(len(penalty))
-        for _ in range(50):
+        step = np.inf
+        while np.abs(step).max() > 1e-10:
             p = sigmoid(inputs @ self.terms)
             gradient = inputs.T @ (weight * (p - target)) + penalty @ self.terms
             curvature = (inputs.T * weight * p * (1 - p)) @ inputs + penalty
-            self.terms -= np.linalg.solve(curvature, gradient)
+            step = np.linalg.solve(curvature, gradient)
+            self.terms -= step
 
     def score(self, features) -> np.ndarray:
         return sigmoid(self._inputs(np.asarray(features, float)) @ self.terms)

@@ -53,3 +53,10 @@ def test_the_first_look_also_reports_classes_and_months(spark, odd_data, caplog)
         exploration.explore_raw_tables(spark, odd_data)
     assert "target 1: " in caplog.text
     assert "month ending 2024-03-31: 0 applications" in caplog.text
+
+
+def test_the_first_look_covers_undeclared_columns(spark, odd_data, tmp_path):
+    (tmp_path / "bureau.csv").write_text("SK_ID_CURR,CREDIT TYPE\n1,card\n2,\n")
+    report = exploration.explore_raw_tables(spark, [str(tmp_path), odd_data])
+    found = rows_of(report.where("table_name = 'bureau'"), "column_name", "missing_pct")
+    assert found == [("CREDIT TYPE", 50.0), ("SK_ID_CURR", 0.0)]

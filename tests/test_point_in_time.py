@@ -5,7 +5,12 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators.as_of import feature_set, latest_snapshots, with_features_at
+from riskloom.operators.as_of import (
+    feature_set,
+    latest_snapshots,
+    with_features_at,
+    with_features_until,
+)
 from riskloom.operators.history import validity_periods
 from riskloom.plans import audits, frames, retrieval
 from riskloom.schemas import APPLICATION, BUREAU, FEATURES, GROUPS
@@ -73,10 +78,10 @@ def test_each_row_gets_the_snapshots_of_its_own_time(spark, histories):
 
 
 def test_a_later_snapshot_fails_the_leakage_free_training_set(spark, odd_data, monkeypatch):
-    def a_year_late(probes, time, histories):
-        return with_features_at(probes, time + F.expr("INTERVAL 1 YEAR"), histories)
+    def a_year_late(applicants, cutoff, histories):
+        return with_features_until(applicants, cutoff + F.expr("INTERVAL 1 YEAR"), histories)
 
-    monkeypatch.setattr(frames, "with_features_at", a_year_late)
+    monkeypatch.setattr(frames, "with_features_until", a_year_late)
     with pytest.raises(Exception, match="snapshot from after their application"):
         retrieval.training_set_at_application_date(spark, odd_data).count()
 

@@ -39,7 +39,7 @@ def many_tasks(as_if_large, configure):
 def skewed(spark):
     """A third of the rows have the key 0, and a third have none."""
     key = "CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"
-    return spark.range(N_ROWS).selectExpr("id", f"{key} AS sk_id_curr")
+    return spark.range(0, N_ROWS, numPartitions=16).selectExpr("id", f"{key} AS sk_id_curr")
 
 
 def largest_task_share(rows) -> float:
@@ -73,12 +73,12 @@ def test_a_few_applicants_are_picked_out_before_any_shuffle(spark, small_data, p
         (features.application_features, 0),
         (features.bureau_features, 1),
         (retrieval.features_as_of, 1),
-        (retrieval.training_set_at_application_date, 1),
+        (retrieval.features_per_request, 2),
         (retrieval.training_set, 4),
         (serving.score_batch, 4),
     ],
 )
-def test_no_table_is_shuffled_twice(spark, small_data, plan_of, job, expected):
+def test_the_number_of_shuffles(spark, small_data, plan_of, job, expected):
     plan = plan_of(job(spark, small_data))
     assert n_shuffles(plan) == expected
     assert not re.search("SortAggregate|SinglePartition|NestedLoop|Cartesian|BatchEval", plan)

@@ -57,6 +57,8 @@ def test_a_step_is_applied_once(spark, tables):
     for number, step in enumerate(steps):
         table.append(entities(spark, number), step)
     assert rows_of(table.read(), "sk_id_curr") == [(0,), (1,), (3,)]
+    table.replace(table.read())
+    assert len(table.version().folders) == 1 and all(map(table.includes, steps))
 
 
 def test_upserts_supersede_whole_rows_and_do_not_pile_up(spark, tables, monkeypatch):

@@ -75,3 +75,8 @@ def test_the_command_line_runs_sql_with_parameters(spark, odd_data, tmp_path):
     cli.main(["run_sql", "--data", odd_data, *options, "--output", f"{tmp_path}/result"])
     n_rows = sum(row[0] == HOT for row in odd_tables()["bureau"])
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == [(n_rows,)]
+
+
+def test_the_command_line_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="bureau_features: there is no table named bureau"):
+        cli.main(["bureau_features", "--data", str(tmp_path)])
