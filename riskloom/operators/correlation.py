@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import ratio
-from riskloom.operators.distribution import ALL, VALUE, value_distribution
+from riskloom.operators.distribution import ALL, VALUE, numbered_values, value_distribution
 from riskloom.operators.reports import named
 from riskloom.operators.skew import lookup
 from riskloom.schemas import APPLICANT
@@ -37,17 +37,16 @@ def correlations(applicants: DataFrame, by: str, features: Sequence[str]) -> Dat
 
 def _offsets(applicants: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
     """Per applicant, both methods' offset of each feature, as `<method>_<feature's number>`."""
-    numbered = F.posexplode(F.array(*features)).alias("number", VALUE)
     # The value leads the key, as sorting for the join is fastest if its first column varies most.
-    values, key = applicants.select(APPLICANT, by, numbered), [VALUE, "number", by]
-    per_value = value_distribution(values, [by, "number"]).select(
+    values, key = numbered_values(applicants, features), [VALUE, "feature", by]
+    per_value = value_distribution(values, [by, "feature"]).select(
         *key,
         # A constant can miss its own mean in the last digit.
         F.when(ALL.at < ALL.total, ALL.offset).otherwise(0.0).alias("pearson"),
         (ALL.mean_rank - (ALL.total + 1) / 2).alias("spearman"),
     )
     side_by_side = {
-        f"{method}_{number}": f"max({method}) FILTER (WHERE number = {number})"
+        f"{method}_{number}": f"max({method}) FILTER (WHERE feature = {number})"
         for method in METHODS
         for number in range(len(features))
     }

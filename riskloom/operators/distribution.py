@@ -145,6 +145,28 @@ def value_distribution(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return distribution(rows, by, {ALL: F.lit(True)})
 
 
+def column_distributions(
+    rows: DataFrame, columns: Sequence[str], samples: dict[Sample, Column] | None = None
+) -> DataFrame:
+    """The `distribution` of each of several numeric `columns`, by its name in `feature`."""
+    values = numbered_values(rows, columns)
+    return with_names(distribution(values, ["feature"], samples or {ALL: F.lit(True)}), columns)
+
+
+def numbered_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each row once per column, with the column's `value` and, in `feature`, its number.
+
+    Numbers are cheaper than names to hash, shuffle and sort. `with_names` restores the names.
+    """
+    cells = F.posexplode(F.array(*columns).cast("array<double>"))
+    kept = [name for name in rows.columns if name not in (*columns, "feature", VALUE)]
+    return rows.select(*kept, cells.alias("feature", VALUE))
+
+
+def with_names(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.withColumn("feature", F.lit(list(columns))[F.col("feature")])
+
+
 def sketched_distribution(
     rows: DataFrame, by: Sequence[str], samples: dict[Sample, Column], error: float
 ) -> DataFrame:

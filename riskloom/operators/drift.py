@@ -20,8 +20,10 @@ from riskloom.operators.distribution import (
     Sample,
     distribution,
     kolmogorov_smirnov,
+    numbered_values,
     sketched_distribution,
     wasserstein,
+    with_names,
 )
 from riskloom.operators.periods import EARLY, LATE, PERIOD, is_early, is_late
 from riskloom.operators.reports import for_every, for_every_feature, named, with_overall
@@ -58,14 +60,17 @@ def periods() -> dict[Sample, Column]:
 
 
 def feature_values(applicants: DataFrame) -> DataFrame:
-    """One row per applicant and feature. A missing value becomes 0, and is marked as `filled`."""
-    return applicants.unpivot([PERIOD], FEATURES, "feature", "stored").selectExpr(
-        PERIOD, "feature", f"coalesce(double(stored), 0D) AS {VALUE}", "stored IS NULL AS filled"
-    )
+    """One row per applicant and numbered feature. A missing value is `filled` with 0."""
+    values = numbered_values(applicants, FEATURES)
+    return values.withColumns({"filled": F.isnull(VALUE), VALUE: or_zero(VALUE)})
 
 
-def feature_distribution(applicants: DataFrame) -> DataFrame:
-    return distribution(feature_values(applicants), ["feature"], periods())
+def feature_distribution(
+    applicants: DataFrame, tallies: dict[str, Column] | None = None
+) -> DataFrame:
+    """Each feature's distribution in both periods."""
+    numbered = distribution(feature_values(applicants), ["feature"], periods(), tallies)
+    return with_names(numbered, FEATURES)
 
 
 def scaled_distance() -> Column:
@@ -77,7 +82,7 @@ def feature_summary(applicants: DataFrame) -> DataFrame:
     """Per feature with values, what `drift_table` and `quality_table` are made of."""
     filled = {f"{sample.name}_filled": test & F.col("filled") for sample, test in periods().items()}
     return (
-        distribution(feature_values(applicants), ["feature"], periods(), filled)
+        feature_distribution(applicants, filled)
         .groupBy("feature")
         .agg(
             scaled_distance().alias("distance"),
@@ -161,7 +166,7 @@ def approximate_ks(applicants: DataFrame, error: float) -> DataFrame:
             kolmogorov_smirnov(early, late).alias("ks"),
         )
     )
-    return for_every_feature(distances, "n_early", "n_late")
+    return for_every_feature(with_names(distances, FEATURES), "n_early", "n_late")
 
 
 def stability_bins(applicants: DataFrame) -> DataFrame:

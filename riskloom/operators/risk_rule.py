@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import holds, ratio, sigmoid
-from riskloom.operators.distribution import ALL, VALUE, value_distribution
+from riskloom.operators.distribution import ALL, column_distributions
 from riskloom.schemas import APPLICANT
 from riskloom.session import checkpoint
 
@@ -61,9 +61,8 @@ def rule_scores(features: DataFrame) -> DataFrame:
 
 def _figures(inputs: DataFrame) -> dict[str, dict[str, float]]:
     """Mean, sample standard deviation and exact median of each input that has values."""
-    values = inputs.unpivot([], [LEVERAGE, BURDEN, ARREARS], "feature", VALUE)
     summary = (
-        value_distribution(values, ["feature"])
+        column_distributions(inputs, [LEVERAGE, BURDEN, ARREARS])
         .groupBy("feature")
         .agg(
             ALL.mean().alias("mean"),

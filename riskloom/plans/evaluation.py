@@ -11,7 +11,7 @@ from riskloom.defaults import AS_OF
 from riskloom.functions.arithmetic import ratio
 from riskloom.functions.times import month_start
 from riskloom.operators import ranking
-from riskloom.operators.distribution import ALL, VALUE, distribution
+from riskloom.operators.distribution import ALL, VALUE, column_distributions, distribution
 from riskloom.operators.ranking import NEGATIVE, POSITIVE
 from riskloom.operators.reports import for_every_feature
 from riskloom.operators.skew import lookup
@@ -102,9 +102,8 @@ def feature_auc_screen(spark: SparkSession, data: Folders, *, as_of: datetime =
     A ROC AUC below 0.5 means that higher values go with fewer defaults.
     """
     labelled = frames.labelled_inputs(Catalog(spark, data), as_of)
-    values = labelled.unpivot(["target"], FEATURES, "feature", "score")
     figures = (
-        ranking.score_distribution(values, ["feature"])
+        column_distributions(labelled, FEATURES, ranking.classes())
         .groupBy("feature")
         .agg(
             POSITIVE.size().alias("n_positive"),

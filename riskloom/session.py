@@ -18,12 +18,16 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Lets Spark remove its own checkpoints once no DataFrame needs them.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording where each column was written in Python slows down building wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A row of state per applicant is too much for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

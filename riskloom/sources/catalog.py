@@ -88,7 +88,12 @@ class Catalog:
         """The lines of delivered CSV files, from a `csv_lines` table or else from the files."""
         if self.has("csv_lines"):
             return self.read("csv_lines")
-        return csv_files.read_lines(self.spark, self.folders[-1])
+        return csv_files.read_lines(self.spark, self.inbox())
+
+    def inbox(self) -> str:
+        """The first folder with delivered CSV files or, while there are none, the last folder."""
+        filled = (folder for folder in self.folders if csv_files.deliveries_in(self.files, folder))
+        return next(filled, self.folders[-1])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The files that arrive in `name.parquet`, with the table's declared schema."""

@@ -54,11 +54,16 @@ def read_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataF
     return _strict_reader(spark, schema).options(multiLine="true", lineSep="\n").csv(folder)
 
 
+def deliveries_in(files: Files, root: str) -> list[str]:
+    """Those of the raw tables' patterns `<table>.csv` and `<table>/*.csv` that match any file."""
+    patterns = [f"{root}/{table}{tail}" for table in RAW_TABLES for tail in (".csv", "/*.csv")]
+    return [pattern for pattern in patterns if files.last_name(pattern)]
+
+
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """One row per line of the files `<table>.csv` and `<table>/*.csv` of the raw tables."""
+    """One row per line of the files that were delivered to `root`."""
     files = Files(spark)
-    patterns = [f"{root}/{table}{tail}" for table in RAW_TABLES for tail in (".csv", "/*.csv")]
-    found = [pattern for pattern in patterns if files.last_name(pattern)]
+    found = deliveries_in(files, root)
     if not found:
         raise FileNotFoundError(f"{root} holds no CSV files of {', '.join(RAW_TABLES)}")
     return number_lines(_located(spark.read.text(found), files.qualified(root)))

@@ -45,7 +45,7 @@ def stream_ingest_files(
     if numbered:
         arriving = tables.origin.stream("csv_lines", files_per_batch)
     else:
-        arriving = csv_files.stream_lines(spark, tables.folders[-1], files_per_batch)
+        arriving = csv_files.stream_lines(spark, tables.origin.inbox(), files_per_batch)
 
     def load(batch: DataFrame, step: Step) -> None:
         with cached(check_lines(batch if numbered else csv_files.number_lines(batch))) as checked:

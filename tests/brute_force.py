@@ -31,6 +31,30 @@ def wasserstein(a, b) -> float:
     return np.diff(values) @ gaps[:-1]
 
 
+def scaled_distance(a, b) -> float:
+    return wasserstein(a, b) / max(np.std(a), 0.001)
+
+
+def category_counts(a, b) -> np.ndarray:
+    """How often each value occurs, with one line per sample."""
+    return np.array([np.equal.outer(np.asarray(s), np.union1d(a, b)).sum(0) for s in (a, b)])
+
+
+def chi_square_p_value(a, b) -> float:
+    """Pearson's test of two samples' categories, by integrating the density of its root."""
+    counts = category_counts(a, b)
+    expected = np.outer(counts.sum(1), counts.sum(0)) / counts.sum()
+    root = np.linspace(0, 20, 2_000_001)[1:]
+    density = root ** (counts.shape[1] - 2) * np.exp(-(root**2) / 2)
+    return density[root**2 > ((counts - expected) ** 2 / expected).sum()].sum() / density.sum()
+
+
+def jensen_shannon(a, b) -> float:
+    p, q = (counts / counts.sum() for counts in category_counts(a, b))
+    entropy = [-(s[s > 0] * np.log(s[s > 0])).sum() for s in (p, q, (p + q) / 2)]
+    return np.sqrt(entropy[2] - (entropy[0] + entropy[1]) / 2)
+
+
 def sigmoid(logit):
     return (1 + np.tanh(logit / 2)) / 2
 

@@ -43,7 +43,7 @@ def test_a_rejected_line_gets_the_first_reason_that_applies(spark, odd_data):
 
 def test_every_line_of_real_files_is_loaded_rejected_or_no_data(spark, tmp_path, odd_data):
     inbox, workspace = write_deliveries(tmp_path / "in box+1"), str(tmp_path / "workspace")
-    loaded = ingestion.ingest_raw_files(spark, inbox, workspace)
+    loaded = ingestion.ingest_raw_files(spark, [inbox, str(tmp_path / "other")], workspace)
     assert_matches_sql(loaded, ingestion.ingest_raw_files, odd_data)
     n_data_lines = sum(line != "" for lines in DELIVERIES.values() for line in lines[1:])
     assert loaded.count() + Catalog(spark, workspace).read("quarantine").count() == n_data_lines

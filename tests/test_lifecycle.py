@@ -188,6 +188,10 @@ def test_retraining_stages_one_version_despite_a_stop(spark, odd_data, workspace
     assert checks.where("ks >= 0.1").count() == result.n_breached
 
 
+def test_a_retrained_model_ranks_held_out_applicants(spark, medium_data):
+    assert lifecycle.retrain_on_drift(spark, medium_data).first().val_auc >= 0.6
+
+
 def test_nothing_is_retrained_without_drift(spark, one_sided_data, workspace):
     result = lifecycle.retrain_on_drift(spark, one_sided_data, workspace)
     assert rows_of(result) == [(0, False, None, None, None)]

@@ -76,6 +76,8 @@ def test_a_few_applicants_are_picked_out_before_any_shuffle(spark, small_data, p
         (retrieval.features_per_request, 2),
         (retrieval.training_set, 4),
         (serving.score_batch, 4),
+        # The three shuffles of the cutoffs are equal, and run as one.
+        (retrieval.training_set_at_application_date, 7),
     ],
 )
 def test_the_number_of_shuffles(spark, small_data, plan_of, job, expected):

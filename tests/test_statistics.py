@@ -13,10 +13,10 @@ from riskloom.functions.arithmetic import percentage
 from riskloom.operators import drift, ranking
 from riskloom.operators.distribution import distribution, kolmogorov_smirnov, wasserstein
 from riskloom.operators.stability import Bins, fit_bins
-from riskloom.plans import audits, evaluation, monitoring
+from riskloom.plans import audits, evaluation, evaluation_sql, monitoring, monitoring_sql
 from riskloom.schemas import FEATURES, GROUPS
 from tests import brute_force
-from tests.comparison import rows_of
+from tests.comparison import rows_of, run_sql
 
 # Ways to turn standard normal draws into awkward samples.
 SHAPES = {
@@ -96,6 +96,16 @@ def test_the_approximate_ks_distance_keeps_its_bound(spark):
     assert estimated == [pytest.approx(row, abs=0.01) for row in exact]
 
 
+def test_the_approximate_jobs_keep_their_bounds_on_odd_rows(spark, odd_data):
+    for job, exact_sql, error in [
+        (evaluation.approximate_roc_auc, evaluation_sql.ROC_AUC_BY_SCORER, 0.005),
+        (monitoring.approximate_drift_ks, monitoring_sql.DRIFT_KS_TEST, 0.01),
+    ]:
+        estimated = job(spark, odd_data)
+        exact = rows_of(spark.createDataFrame(run_sql(exact_sql, odd_data)), *estimated.columns)
+        assert rows_of(estimated) == [pytest.approx(row, abs=error) for row in exact]
+
+
 def test_estimates_are_null_without_a_second_sample(spark, one_sided_data):
     aucs = evaluation.approximate_roc_auc(spark, one_sided_data)
     assert set(rows_of(aucs, "n_positive", "roc_auc")) == {(0, None)}
@@ -139,6 +149,31 @@ def test_the_drift_test_suits_the_sample(
     assert verdicts[FEATURES[-1]] == (for_one_value, False)
 
 
+def test_small_samples_get_true_p_values(spark, odd_data):
+    applicants = run_sql(monitoring_sql.EARLY_LATE_FEATURE_FRAMES, odd_data).to_pandas()
+    early, late = (rows for _, rows in applicants.groupby("period"))
+    ks_tests = run_sql(monitoring_sql.DRIFT_KS_TEST, odd_data).to_pandas().set_index("feature")
+    report = monitoring.drift_tests_by_feature_kind(spark, odd_data).collect()
+    assert {row.test_name for row in report} == {"chi_square", "kolmogorov_smirnov"}
+    for row in report:
+        if applicants[row.feature].nunique() > 5:
+            expected = ks_tests.p_value[row.feature]
+        else:
+            expected = brute_force.chi_square_p_value(early[row.feature], late[row.feature])
+        assert row.drift_score == pytest.approx(expected, abs=1e-4)
+        assert row.drifted == (expected < 0.05)
+
+
+def test_large_samples_get_true_distances(spark):
+    rows = two_samples(2_000)
+    report = drift.tests_by_kind(applicants_with(spark, rows))
+    scores = dict(rows_of(report, "feature", "drift_score"))
+    for feature, form in zip(FEATURES, SHAPES):
+        a, b = (sample.value for _, sample in rows[rows.form == form].groupby("period"))
+        distance = brute_force.scaled_distance if a.nunique() > 5 else brute_force.jensen_shannon
+        assert scores[feature] == pytest.approx(distance(a, b)), form
+
+
 def test_tied_deciles_share_a_bin(spark):
     rows = spark.range(10).selectExpr("double(id > 6) AS tied", "double(id) AS distinct_values")
     assert fit_bins(rows, rows.columns) == {

@@ -100,3 +100,7 @@ def test_arriving_files_are_loaded_once(spark, tmp_path, workspace, stopped_at):
     assert_matches_sql(tables.read("quarantine"), quarantine_bad_lines, as_table)
     loaded = rows_of(records.groupBy("source_table").sum("n_loaded"))
     assert loaded == [(name, tables.read(name).count()) for name in RAW_TABLES]
+
+
+def test_an_empty_inbox_loads_nothing(spark, tmp_path):
+    assert ingestion.stream_ingest_files(spark, str(tmp_path)).isEmpty()

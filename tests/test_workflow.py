@@ -9,9 +9,12 @@ import pytest
 from riskloom import cli
 from riskloom.models.settings import TreeSettings
 from riskloom.plans import lifecycle, serving, workflow
-from riskloom.schemas import CSV_SCHEMAS
+from riskloom.plans.features_sql import FRESH_FEATURES
+from riskloom.plans.frames_sql import PERIODS
+from riskloom.schemas import CSV_SCHEMAS, FEATURES
 from riskloom.sources.catalog import Catalog
-from tests.comparison import rows_of
+from tests import brute_force
+from tests.comparison import rows_of, run_sql
 from tests.made_up import HOT, odd_tables
 
 
@@ -50,6 +53,15 @@ def test_from_csv_files_to_scores_despite_a_stop(
     assert rows_of(scored) == [(1, len(applications))]
 
 
+def test_drift_is_reported_on_the_features_that_were_just_built(spark, odd_data):
+    statement = f"SELECT * FROM {PERIODS} JOIN {FRESH_FEATURES} USING (sk_id_curr)"
+    applicants = run_sql(statement, odd_data).to_pandas().fillna(0)
+    early, late = (rows for _, rows in applicants.groupby("period"))
+    n_drifted = sum(brute_force.scaled_distance(early[f], late[f]) >= 0.1 for f in FEATURES)
+    summary = workflow.run_all_stages(spark, odd_data, draws=1)
+    assert rows_of(summary, "n_early", "n_drifted") == [(len(early), n_drifted)]
+
+
 @pytest.mark.parametrize(
     ("arguments", "options"),
     [
