@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from riskloom.llm import word_table
 from riskloom.llm.blocks import (
     Words,
     blocks,
@@ -29,6 +28,7 @@ from riskloom.llm.blocks import (
 )
 from riskloom.llm.documents import ID, KEY, KEY_TYPE, TEXT, key_id, keyed
 from riskloom.llm.vocabularies import PIECE_MODEL, read_vocabulary
+from riskloom.llm.word_table import BROADCAST_BYTES, Lexicon, frequent_words, locate, rare_values
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -73,7 +73,7 @@ def encode(
     docs: DataFrame,
     model_path: str = PIECE_MODEL,
     with_ends: bool = True,
-    broadcast_bytes: int = word_table.BROADCAST_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Each row's `doc_id` and the `ids` that the SentencePiece library gives its whole text.
 
@@ -81,15 +81,15 @@ def encode(
     `broadcast_bytes` bounds the frequent part of the word table and never changes the result.
     """
     model = PieceModel(model_path)
-    lexicon = word_table.Lexicon(model.marked_words, model.segment, T.ArrayType(T.IntegerType()))
-    frequent = word_table.frequent_words(keyed(docs), lexicon, broadcast_bytes)
+    lexicon = Lexicon(model.marked_words, model.segment, T.ArrayType(T.IntegerType()))
+    frequent = frequent_words(keyed(docs), lexicon, broadcast_bytes)
     end_ids = (model.processor.bos_id(), model.processor.eos_id())
     ends = [[end] if with_ends and end >= 0 else [] for end in end_ids]
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, TEXT):
             words = model.marked_words(block[TEXT])
-            rows, rare_words = word_table.locate(words, frequent.value)
+            rows, rare_words = locate(words, frequent.value)
             packed = _pack(rows, words.offsets)
             yield pa.record_batch({KEY: block[KEY], "rows": packed, "rare_words": rare_words})
 
@@ -109,7 +109,7 @@ def encode(
     outlines = keyed(docs).mapInArrow(outline, f"{KEY_TYPE}, rows binary, rare_words array<binary>")
     return (
         outlines.select(KEY, "rows")
-        .join(word_table.rare_values(outlines, lexicon), KEY, "left")
+        .join(rare_values(outlines, lexicon), KEY, "left")
         .select(key_id(), "rows", "rare_values")
         .mapInArrow(fill_in, f"{ID} bigint, ids array<int>")
     )

@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.llm import word_table
 from riskloom.llm.blocks import blocks
 from riskloom.llm.documents import KEY, KEY_TYPE, TEXT, key_id, keyed
 from riskloom.llm.pieces import PieceModel
 from riskloom.llm.vocabularies import PIECE_MODEL
+from riskloom.llm.word_table import BROADCAST_BYTES, Lexicon, frequent_words, locate, rare_values
 from riskloom.session import checkpoint
 
 MEASURES = {"n_tokens": "bigint", "log_probability": "double"}
@@ -94,7 +94,7 @@ def count_tokens(
     docs: DataFrame,
     model_path: str = PIECE_MODEL,
     scores: Mapping[str, float] | None = None,
-    broadcast_bytes: int = word_table.BROADCAST_BYTES,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Each row's `doc_id`, `n_pretokens`, `n_tokens` and the `log_probability` of those tokens.
 
@@ -104,10 +104,10 @@ def count_tokens(
     model = PieceModel(model_path)
     unigrams = UnigramModel(scores or piece_scores(model), model.has_byte_pieces)
     fields = ", ".join(f"{name} {kind}" for name, kind in MEASURES.items())
-    lexicon = word_table.Lexicon(
+    lexicon = Lexicon(
         model.marked_words, unigrams.best_segmentations, T.StructType.fromDDL(fields)
     )
-    frequent = word_table.frequent_words(keyed(docs), lexicon, broadcast_bytes)
+    frequent = frequent_words(keyed(docs), lexicon, broadcast_bytes)
 
     def add_up_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = frequent.value["value"].combine_chunks()
@@ -115,7 +115,7 @@ def count_tokens(
         values = {name: np.append(known.field(name).to_numpy(), 0) for name in MEASURES}
         for block in blocks(batches, TEXT):
             words = model.marked_words(block[TEXT])
-            rows, rare_words = word_table.locate(words, frequent.value)
+            rows, rare_words = locate(words, frequent.value)
             n_words = np.diff(words.offsets)
             text_no = np.repeat(np.arange(len(block)), n_words)
             sums = {
@@ -131,5 +131,5 @@ def count_tokens(
         F.coalesce(F.aggregate(f"rare_values.{name}", name, lambda a, b: a + b), name).alias(name)
         for name in MEASURES
     ]
-    rare = word_table.rare_values(partial, lexicon)
+    rare = rare_values(partial, lexicon)
     return partial.join(rare, KEY, "left").select(key_id(), "n_pretokens", *totals)
