@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +33,10 @@ LONG_SUFFIXES = (
 # Words of an address that advertise gambling, pornography, drugs or link spam.
 SPAM_WORDS = ("adult", "bets", "betting", "casino", "pills", "porn", "spam", "viagra", "xxx")
 
-# The least and the most pages that a prior may be worth.
-STRENGTH_RANGE = (1.0, 1000.0)
+ANCESTORS = ("domain", "suffix", "corpus")
+
+# How many pages a prior is worth. The default is for a level whose units can't be compared.
+MIN_STRENGTH, DEFAULT_STRENGTH, MAX_STRENGTH = 1.0, 10.0, 1000.0
 
 
 class Policy(NamedTuple):
@@ -81,17 +84,22 @@ def host_reputation(hosts: DataFrame, outcomes: DataFrame, policy: Policy = Poli
     """The posterior mean `bad_share` and its `lower_bound`, for `hosts` and those of `outcomes`."""
     bad = F.col("bad").cast("boolean")
     evidence = outcomes.select(host_of(F.col("url")).alias("host"), bad).where(F.col("host") != "")
-    counts = checkpoint(
+    units = (
         evidence.unionByName(hosts.select("host"), allowMissingColumns=True)
         .groupBy("host")
         .agg(F.count("bad").alias("n"), F.count_if("bad").alias("n_bad"))
         .withColumns({"corpus": F.lit(""), **_ancestors(F.col("host"), policy.long_suffixes)})
     )
-    totals = [F.sum(name).alias(name) for name in ("n", "n_bad")]
-    uniform = {"alpha": F.lit(1.0), "beta": F.lit(1.0)}
-    units = counts.groupBy("corpus").agg(*totals).withColumns(uniform)
-    for parent, level in (("corpus", "suffix"), ("suffix", "domain"), ("domain", "host")):
-        units = _with_priors(counts.groupBy(parent, level).agg(*totals), units, parent)
+    levels = []
+    for depth, parent in enumerate(ANCESTORS):
+        children = checkpoint(units)
+        strength = _prior_strength(children, parent)
+        levels.append((children, parent, strength))
+        passed_up = [F.sum(_discounted(name, strength)).alias(name) for name in ("n", "n_bad")]
+        units = children.groupBy(*ANCESTORS[depth:]).agg(*passed_up)
+    units = units.withColumns({"alpha": F.lit(1.0), "beta": F.lit(1.0)})
+    for children, parent, strength in reversed(levels):
+        units = _with_priors(children, units, parent, strength)
     alpha = F.col("alpha") + F.col("n_bad")
     beta = F.col("beta") + F.col("n") - F.col("n_bad")
     return units.select(
@@ -127,11 +135,27 @@ def path_of(url: Column) -> Column:
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with this `confidence`, by Wilson's approximation."""
-    z = NormalDist().inv_cdf(confidence)
-    mean, weight = alpha / (alpha + beta), alpha + beta + 1
-    spread = z * F.sqrt(weight * mean * (1 - mean) + z * z / 4)
-    return (weight * mean + z * z / 2 - spread) / (weight + z * z)
+    """The value that a beta variable exceeds with this `confidence`.
+
+    The density of its log-odds is summed on a grid that is fine around the mode and ever coarser in
+    the tails, which serves a fraction of a page as well as billions.
+    """
+
+    def quantiles(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        steps = np.linspace(-14, 14, 1025)
+        odds = np.log(a / b) + np.minimum(np.sqrt(1 / a + 1 / b), 1) * np.sinh(steps)
+        log_density = a * odds - (a + b) * np.logaddexp(0, odds)
+        mass = np.exp(log_density - log_density.max(axis=1, keepdims=True)) * np.cosh(steps)
+        passed = mass.cumsum(axis=1) >= (1 - confidence) * mass.sum(axis=1, keepdims=True)
+        return 0.5 + 0.5 * np.tanh(odds[np.arange(len(a)), passed.argmax(axis=1)] / 2)
+
+    @F.arrow_udf("double")
+    def lower_bound(alphas: pa.Array, betas: pa.Array) -> pa.Array:
+        pairs = np.array([alphas.to_numpy(), betas.to_numpy()])[:, :, None]
+        slices = np.array_split(pairs, len(alphas) // 256 + 1, axis=1)
+        return pa.array(np.concatenate([quantiles(*some) for some in slices]))
+
+    return lower_bound(alpha, beta)
 
 
 def _ancestors(host: Column, long_suffixes: Sequence[str]) -> dict[str, Column]:
@@ -158,40 +182,52 @@ def _endings(host: Column) -> Column:
     )
 
 
-def _with_priors(children: DataFrame, parents: DataFrame, parent: str) -> DataFrame:
+def _discounted(count: str, strength: float) -> Column:
+    """What a unit's pages tell its parent: never more than `strength + 1` independent ones do."""
+    return F.col(count) * (strength + 1) / (F.col("n") + strength)
+
+
+def _with_priors(children: DataFrame, parents: DataFrame, parent: str, strength: float) -> DataFrame:
     """`children` with the `alpha` and `beta` of their priors.
 
-    A prior's mean is the parent's posterior without the child's own pages, which would otherwise
-    count twice.
+    A prior is centred on the parent's posterior without the child's own pages, which would
+    otherwise count twice. It is weaker than `strength` as far as that posterior is uncertain.
     """
     inherited = parents.select(
         parent,
         (F.col("alpha") + F.col("n_bad")).alias("parent_bad"),
         (F.col("alpha") + F.col("beta") + F.col("n")).alias("parent_n"),
     )
-    mean = (F.col("parent_bad") - F.col("n_bad")) / (F.col("parent_n") - F.col("n"))
-    rows = checkpoint(lookup_small(children, inherited, [parent]).withColumn("mean", mean))
-    strength = _prior_strength(rows)
-    return rows.withColumns(
-        {"alpha": strength * F.col("mean"), "beta": strength * (1 - F.col("mean"))}
-    )
+    n_others = F.col("parent_n") - _discounted("n", strength)
+    mean = (F.col("parent_bad") - _discounted("n_bad", strength)) / n_others
+    worth = strength * n_others / (strength + n_others + 1)
+    rows = lookup_small(children, inherited, [parent])
+    return rows.withColumns({"alpha": worth * mean, "beta": worth * (1 - mean)})
 
 
-def _prior_strength(units: DataFrame) -> float:
-    """The method of moments, with every unit of two pages or more weighing the same.
+def _prior_strength(units: DataFrame, parent: str) -> float:
+    """The method of moments, from how the shares of units with the same `parent` differ.
 
-    Around a prior mean m of strength s, the share among n pages has the variance
+    Around a mean m of strength s, the share among n pages has the variance
     m (1 - m) (1 / n + (1 - 1 / n) / (s + 1)).
     """
-    n, mean = F.col("n"), F.col("mean")
-    variance = mean * (1 - mean)
-    excess = F.sum((F.col("n_bad") / n - mean) ** 2 - variance / n)
-    correlation = F.try_divide(excess, F.sum(variance * (1 - 1 / n)))
-    weakest, strongest = STRENGTH_RANGE
-    estimate = units.where(n > 1).agg(correlation).first()[0]
-    if estimate is None:
-        return weakest
-    return max(weakest, 1 / max(estimate, 1 / (strongest + 1)) - 1)
+    families = (
+        units.where(F.col("n") > 1)
+        .groupBy(parent)
+        .agg(
+            F.count("*").alias("k"),
+            F.expr("avg(n_bad / n) AS m"),
+            F.expr("var_samp(n_bad / n) AS observed"),
+            F.expr("avg(1 / n) AS chance"),
+        )
+        .withColumn("greatest", F.expr("m * (1 - m) + observed / k"))
+    )
+    excess = F.expr("sum((k - 1) * (observed - greatest * chance))")
+    possible = F.expr("sum((k - 1) * greatest * (1 - chance))")
+    correlation = families.agg(F.try_divide(excess, possible)).first()[0]
+    if correlation is None:
+        return DEFAULT_STRENGTH
+    return max(MIN_STRENGTH, 1 / max(correlation, 1 / (MAX_STRENGTH + 1)) - 1)
 
 
 def _rules_by_host(hosts: DataFrame, rules: DataFrame) -> DataFrame:
