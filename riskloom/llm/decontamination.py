@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.documents import KEY, TEXT, key_id, keyed, whole_text, without
+from riskloom.llm.documents import KEY, TEXT, key_id, keyed, only, whole_text, without
 from riskloom.llm.expressions import each_window, let, words_of
 from riskloom.operators.skew import broadcast_if_small
 from riskloom.session import checkpoint
@@ -85,18 +85,25 @@ def _matches(docs: DataFrame, items: DataFrame, width: int, min_percent: int) ->
         )
     )
     hashed = keyed(docs).select(KEY, _shingles(width, F.xxhash64).alias("hashes"))
-    candidates = _candidates(hashed, _item_sketches(item_sets, min_percent))
-    suspects = keyed(docs).join(broadcast_if_small(candidates), KEY)
-    overlaps = suspects.join(item_sets, "item").select(
-        KEY,
-        "item.item_id",
-        F.size(F.array_intersect(shingles, "wanted")).cast("bigint").alias("n_found"),
-        F.size("wanted").cast("bigint").alias("n_wanted"),
+    candidates = checkpoint(_candidates(hashed, _item_sketches(item_sets, min_percent)))
+    wanted = checkpoint(
+        candidates.join(item_sets, "item").select(
+            KEY, "item", F.size("wanted").alias("n_wanted"), F.explode("wanted").alias("shingle")
+        )
     )
-    return (
-        checkpoint(overlaps)
-        .where(100 * F.col("n_found") >= min_percent * F.col("n_wanted"))
-        .select(KEY, "item_id", (F.col("n_found") / F.col("n_wanted")).alias("containment"))
+    # A document is shingled once, however many items it may contain.
+    asked = wanted.groupBy(KEY).agg(F.collect_set("shingle").alias("asked"))
+    present = (
+        keyed(only(docs, candidates))
+        .join(asked, KEY)
+        .select(KEY, F.explode(F.array_intersect(shingles, "asked")).alias("shingle"))
+    )
+    return checkpoint(
+        wanted.join(present, [KEY, "shingle"], "left_semi")
+        .groupBy(KEY, "item", "n_wanted")
+        .count()
+        .where(100 * F.col("count") >= F.col("n_wanted").cast("bigint") * min_percent)
+        .select(KEY, "item.item_id", (F.col("count") / F.col("n_wanted")).alias("containment"))
     )
 
 
