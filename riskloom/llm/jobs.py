@@ -6,9 +6,6 @@ The tables are `documents` (doc_id, text, lang, source), `labels` (doc_id, toxic
 
 from __future__ import annotations
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +22,6 @@ from riskloom.llm import (
     toxicity,
     url_filter,
 )
-from riskloom.llm.blocks import rows_of
 from riskloom.llm.documents import ID, TEXT, scratch_path
 from riskloom.sources.catalog import Catalog, Folders
 from riskloom.sources.literals import local_frame
@@ -46,12 +42,11 @@ def deduplicated_lines(spark: SparkSession, data: Folders) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data: Folders) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of these and of their decoding."""
-    ids = F.col("ids")
-    return pieces.encode(_documents(spark, data)).select(
+    return pieces.encode(_documents(spark, data), with_text=True, as_bytes=True).select(
         ID,
-        F.size(ids).cast("bigint").alias("n_tokens"),
-        _sha256_of_ids(ids).alias("ids_sha256"),
-        F.sha2(pieces.decoded(ids), 256).alias("decoded_sha256"),
+        (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(TEXT, 256).alias("decoded_sha256"),
     )
 
 
@@ -130,12 +125,3 @@ def secret_findings(spark: SparkSession, data: Folders, ledger: str | None = Non
 
 def _documents(spark: SparkSession, data: Folders) -> DataFrame:
     return Catalog(spark, data).read("documents")
-
-
-def _sha256_of_ids(ids: Column) -> Column:
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        digests = [hashlib.sha256(row.astype("<u4")).hexdigest() for row in rows_of(lists)]
-        return pa.array(digests, pa.string())
-
-    return digest(ids)

@@ -48,10 +48,17 @@ class PieceModel:
         if any(MARKER in piece.lstrip(MARKER) for piece in self.pieces):
             raise ValueError(f"{path} has pieces that reach across words")
         self.has_byte_pieces = self.processor.is_byte(self.processor.piece_to_id("<0x0A>"))
-        self._splits_lines = self.has_byte_pieces and "\n" not in "".join(self.pieces)
+        pairs = [_byte_pairs(np.frombuffer(piece.encode(), np.uint8)) for piece in self.pieces]
+        # A byte of the form 10xxxxxx continues a character.
+        self._is_gap = np.arange(1 << 16) & 0xC0 != 0x80
+        self._is_gap[np.concatenate(pairs)] = False
 
     def marked_words(self, texts: pa.Array) -> Words:
-        """Normalized `texts`, cut before each run of markers and around line feeds in no piece."""
+        """Normalized `texts`, cut before each run of markers.
+
+        They are also cut between characters that no piece has side by side, such as a letter and a
+        comma, unless the model would merge unknown characters into one id.
+        """
         raw = texts.cast(pa.large_binary()).to_pylist()
         normalized = [self.processor.normalize(text) for text in raw]
         data, offsets = flat_bytes(pa.array(normalized, pa.large_binary()))
@@ -59,9 +66,8 @@ class PieceModel:
         leads = np.flatnonzero(data[:-2] == first)
         markers = leads[(data[leads + 1] == second) & (data[leads + 2] == third)]
         cuts = markers[np.diff(markers, prepend=-4) > 3]
-        if self._splits_lines:
-            line_feeds = np.flatnonzero(data == ord("\n"))
-            cuts = np.concatenate([cuts, line_feeds, line_feeds + 1])
+        if self.has_byte_pieces:
+            cuts = np.append(cuts, np.flatnonzero(self._is_gap[_byte_pairs(data)]) + 1)
         return cut_at(data, offsets, cuts)
 
     def segment(self, words: pa.Array) -> pa.ListArray:
@@ -72,12 +78,17 @@ class PieceModel:
 def encode(
     docs: DataFrame,
     model_path: str = PIECE_MODEL,
+    *,
     with_ends: bool = True,
+    with_text: bool = False,
+    as_bytes: bool = False,
     broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Each row's `doc_id` and the `ids` that the SentencePiece library gives its whole text.
 
     `with_ends` adds the model's begin and end ids, which are all that a null or empty text has.
+    `with_text` adds the `text` that the ids decode to, while they are at hand. `as_bytes` gives the
+    ids as little-endian unsigned 32-bit integers instead of an array.
     `broadcast_bytes` bounds the frequent part of the word table and never changes the result.
     """
     model = PieceModel(model_path)
@@ -103,15 +114,19 @@ def encode(
             places = np.column_stack([offsets[:-1], offsets[1:]]).ravel()
             rows = np.insert(rows, places, [len(table) - 2, len(table) - 1] * len(block))
             ids = joined_by_position(table, rows, offsets + 2 * np.arange(len(offsets)))
-            yield pa.record_batch({ID: block[ID], "ids": ids})
+            text = {TEXT: _decode(model.processor, ids)} if with_text else {}
+            if as_bytes:
+                ids = pa.array([row.astype("<u4").tobytes() for row in rows_of(ids)], pa.binary())
+            yield pa.record_batch({ID: block[ID], "ids": ids, **text})
 
     # Both sides of the join outline the texts anew, which costs less than storing the outlines.
     outlines = keyed(docs).mapInArrow(outline, f"{KEY_TYPE}, rows binary, rare_words array<binary>")
+    columns = f"{ID} bigint, ids {'binary' if as_bytes else 'array<int>'}"
     return (
         outlines.select(KEY, "rows")
         .join(rare_values(outlines, lexicon), KEY, "left")
         .select(key_id(), "rows", "rare_values")
-        .mapInArrow(fill_in, f"{ID} bigint, ids array<int>")
+        .mapInArrow(fill_in, f"{columns}, {TEXT} string" if with_text else columns)
     )
 
 
@@ -121,12 +136,20 @@ def decoded(ids: Column, model_path: str = PIECE_MODEL) -> Column:
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        texts = (processor.decode(row.tolist()) if len(row) else "" for row in rows_of(lists))
-        return pa.array(texts, pa.string())
+        return _decode(processor, lists)
 
     return decode(ids)
 
 
+def _decode(processor: SentencePieceProcessor, lists: pa.Array) -> pa.Array:
+    texts = (processor.decode(row.tolist()) if len(row) else "" for row in rows_of(lists))
+    return pa.array(texts, pa.string())
+
+
+def _byte_pairs(data: np.ndarray) -> np.ndarray:
+    return data[:-1].astype(np.uint16) << 8 | data[1:]
+
+
 def _pack(rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Each text's rows of the word table, compressed byte plane by byte plane for the shuffle."""
     planes, compress = rows.view(np.uint8).reshape(-1, 4), zstandard.ZstdCompressor(1).compress

@@ -40,12 +40,19 @@ class Lexicon(NamedTuple):
 
 
 def frequent_words(texts: DataFrame, lexicon: Lexicon, max_bytes: int) -> Broadcast[pa.Table]:
-    """The `word` and `value` of the most frequent words of all `texts` that fit `max_bytes`."""
+    """The `word` and `value` of the most frequent words of all `texts` that fit `max_bytes`.
+
+    A word is counted in the batches of rows that have it more than once, which keeps most rare ones
+    out of the shuffle. The most frequent come first, so that most row numbers in a text are small.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, TEXT):
-            words = lexicon.split(block[TEXT])
-            yield pa.record_batch({"word": words.distinct, "n": np.bincount(words.codes)})
+        for batch in filter(len, batches):
+            split = (lexicon.split(block[TEXT]) for block in blocks([batch], TEXT))
+            tallies = [pa.table({"word": own.distinct, "n": np.bincount(own.codes)}) for own in split]
+            by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
+            totals = by_word.aggregate([("n", "sum")]).rename_columns(["word", "n"])
+            yield from totals.filter(pc.greater(totals["n"], 1)).to_batches()
 
     counts = (
         texts.select(TEXT)
@@ -53,16 +60,15 @@ def frequent_words(texts: DataFrame, lexicon: Lexicon, max_bytes: int) -> Broadc
         .where(F.length("word") <= LONG_WORD_BYTES)
         .groupBy("word")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > 1)
         # Words are ranked in at most 500 tiers, of which as many are taken as fit.
         .select("word", F.floor(8 * F.log2("n")).alias("tier"))
     )
     with cached(counts):
         sizes = counts.groupBy("tier").agg(F.sum(F.length("word") + ENTRY_BYTES)).collect()
         tiers = [t for t, _ in sizes if sum(n for other, n in sizes if other >= t) <= max_bytes]
-        chosen = counts.where(F.col("tier").isin(tiers)).select("word")
-        table = _with_values(chosen.orderBy("word"), lexicon).toArrow()
-    return texts.sparkSession.sparkContext.broadcast(table.combine_chunks())
+        chosen = counts.where(F.col("tier").isin(tiers)).orderBy("word")
+        table = _with_values(chosen, lexicon).toArrow().sort_by([("tier", "descending")])
+    return texts.sparkSession.sparkContext.broadcast(table.drop_columns("tier").combine_chunks())
 
 
 def locate(words: Words, frequent: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
