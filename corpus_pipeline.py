@@ -62,9 +62,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null text has the begin and end ids alone, which decode to an empty text.
     """
-    ids = F.col("ids")
-    added = {"n_tokens": F.size(ids).cast("bigint"), TEXT: pieces.decoded(ids)}
-    return pieces.encode(docs).withColumns(added)
+    return pieces.encode(docs, with_text=True).withColumn("n_tokens", F.size("ids").cast("bigint"))
 
 
 STAGES = [
