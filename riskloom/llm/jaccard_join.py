@@ -5,7 +5,10 @@
    form a block, so similar sets always meet in a block, and most sets are in none.
 3. Blocks are cut into tiles of bounded size, in which a count-vector R-tree finds the candidates
    and their shingles are compared.
-4. A tile returns a link count and one link per set, never its pairs; these are joined up.
+4. A tile returns one link per set, never its pairs, and these links are joined into components.
+
+A large group of near copies is a large block. Its slices are first searched one by one, which
+already connects most of it; only the sets that remain outside are then compared with all others.
 """
 
 from __future__ import annotations
@@ -18,92 +21,116 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm import count_tree
+from riskloom.llm import tiles
 from riskloom.llm.blocks import blocks
 from riskloom.llm.components import smallest_reachable
 from riskloom.llm.documents import ID, KEY, KEY_TYPE, TEXT, key_id, keyed, only, without
 from riskloom.llm.shingles import shingle_sets, signatures
 from riskloom.operators.skew import heavy_keys, lookup_small, narrowing
-from riskloom.session import checkpoint, shuffle_partitions
+from riskloom.session import checkpoint
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-# A tile compares two slices of a block. A slice has about this many shingles, or sets.
-SLICE_SHINGLES = 250_000
-SLICE_SETS = 1_000
-
 
-def similar_documents(
-    docs: DataFrame,
-    width: int = SHINGLE_WORDS,
-    min_percent: int = MIN_PERCENT,
-    slice_sets: int = SLICE_SETS,
-) -> DataFrame:
-    """Each row's `doc_id`, `n_shingles`, `component_id` and `n_links`.
+class JaccardJoin:
+    """Links the documents that share at least `min_percent` of the union of their shingles.
 
-    Two documents are linked if they share at least `min_percent` of the union of their shingles,
-    which are compared as 64-bit hashes. `component_id` is the smallest id that links lead to, and
-    `n_links` counts the other rows that a row is linked with, repeats included. A row without words
-    or without an id has no links, and its own id as the component. Texts under one id are in one
-    component. `slice_sets` only sets how finely the work is spread.
+    Shingles are the distinct runs of `width` words, compared as 64-bit hashes; a shorter text is
+    one shingle. A row without words or without an id has no links. Repeated rows are linked with
+    each other. `slice_sets` only sets how finely the work is spread.
     """
-    linked = _linked(docs, width, min_percent, slice_sets)
-    return linked.select(key_id(), "n_shingles", "component_id", "n_links")
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        width: int = SHINGLE_WORDS,
+        min_percent: int = MIN_PERCENT,
+        slice_sets: int = tiles.SLICE_SETS,
+    ):
+        if width < 1 or not 0 < min_percent <= 100:
+            raise ValueError("width must be positive, and min_percent from 1 to 100")
+        self._docs, self._percent, self._slice_sets = docs, min_percent, slice_sets
+        profiles = checkpoint(_profiles(keyed(docs), width, min_percent))
+        linkable = profiles.where(F.col("fingerprint").isNotNull())
+        per_set = F.min(KEY).alias("original"), F.count("*").alias("n_copies")
+        sets = checkpoint(linkable.groupBy("fingerprint").agg(*per_set))
+        rows = profiles.select(KEY, key_id().alias("node"), "n_shingles", "fingerprint")
+        copied = sets.where(F.col("n_copies") > 1)
+        self._rows = checkpoint(lookup_small(rows, copied, ["fingerprint"], "left"))
+        members = checkpoint(
+            sets.join(_anchors(linkable), F.xxhash64("fingerprint") == F.col("holder")).select(
+                F.col("original").alias(KEY), "n_copies", "anchors"
+            )
+        )
+        shingled = checkpoint(_with_shingles(members, keyed(docs), width))
+        placed = shingled.withColumn("anchor", F.explode("anchors"))
+        self._placed = tiles.with_slice_counts(placed, slice_sets)
+
+    def components(self) -> DataFrame:
+        """Each row's `doc_id`, `n_shingles` and `component_id`, the smallest id that links reach.
+
+        Without links, that is the row's own id. Texts under one id are in one component.
+        """
+        return self._with_components().select(key_id(), "n_shingles", "component_id")
+
+    def link_counts(self) -> DataFrame:
+        """Each row's `doc_id` and `n_links`, the number of other rows that it is linked with.
+
+        Unlike the components, this has to compare all pairs in a group of near copies.
+        """
+        all_pairs = tiles.facing_slices(self._placed, F.lit(False), self._slice_sets)
+        partners = (
+            tiles.search_tiles(all_pairs, self._percent)
+            .groupBy(F.col(KEY).alias("original"))
+            .agg(F.sum("n_partners").alias("n_partners"))
+        )
+        rows = self._rows.withColumn("original", F.coalesce("original", KEY))
+        return (
+            lookup_small(rows, partners, ["original"], "left")
+            .fillna({"n_copies": 1, "n_partners": 0})
+            .select(key_id(), (F.col("n_copies") - 1 + F.col("n_partners")).alias("n_links"))
+        )
+
+    def one_of_each(self) -> DataFrame:
+        """The documents with the smallest id of their component, unchanged; of repeated rows, one.
+
+        Rows without an id or without words are similar to nothing, and stay.
+        """
+        surplus = checkpoint(
+            self._with_components()
+            .withColumn("is_first", F.col("node") == F.col("component_id"))
+            .where((F.col("n_copies") > 1) | (~F.col("is_first") & (F.col("n_shingles") > 0)))
+            .groupBy(KEY, "is_first")
+            .count()
+            .where(~F.col("is_first") | (F.col("count") > 1))
+        )
+        kept, repeated = without(self._docs, surplus), surplus.where("is_first")
+        if repeated.isEmpty():
+            return kept
+        return kept.union(only(self._docs, repeated).dropDuplicates([ID, TEXT]))
+
+    def _with_components(self) -> DataFrame:
+        copies = self._rows.select("node", F.col("original")[ID].alias("other"))
+        roots = smallest_reachable(copies.union(self._links(tiles.single_slices(self._placed))))
+        large = self._placed.where(F.col("n_slices") > 1).withColumn("node", key_id())
+        if large.count():
+            open_pairs = tiles.facing_slices(
+                _with_main_component(large, roots), F.col("root") == F.col("main"), self._slice_sets
+            )
+            roots = smallest_reachable(self._links(open_pairs).union(roots))
+        rows = self._rows.join(roots, "node", "left")
+        return rows.withColumn("component_id", F.coalesce("root", "node"))
+
+    def _links(self, tiled: DataFrame) -> DataFrame:
+        return tiles.search_tiles(tiled, self._percent).select(key_id().alias("node"), "other")
 
 
 def keep_one_of_each(
     docs: DataFrame, width: int = SHINGLE_WORDS, min_percent: int = MIN_PERCENT
 ) -> DataFrame:
-    """The rows of `docs` with the smallest id of their component; of repeated rows, one.
-
-    Rows without an id or without words are similar to nothing, and stay.
-    """
-    is_first = key_id() == F.col("component_id")
-    surplus = checkpoint(
-        _linked(docs, width, min_percent, SLICE_SETS)
-        .where(F.col("n_links") > 0)
-        .groupBy(KEY, is_first.alias("is_first"))
-        .count()
-        .where(~F.col("is_first") | (F.col("count") > 1))
-    )
-    repeated = surplus.where("is_first")
-    if repeated.isEmpty():
-        return without(docs, surplus)
-    return without(docs, surplus).union(only(docs, repeated).dropDuplicates([ID, TEXT]))
-
-
-def _linked(docs: DataFrame, width: int, percent: int, slice_sets: int) -> DataFrame:
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive, and min_percent from 1 to 100")
-    profiles = checkpoint(_profiles(keyed(docs), width, percent))
-    linkable = profiles.where(F.col("fingerprint").isNotNull())
-    sets = checkpoint(
-        linkable.groupBy("fingerprint").agg(F.min(KEY).alias(KEY), F.count("*").alias("n_copies"))
-    )
-    members = checkpoint(
-        sets.withColumn("holder", F.xxhash64("fingerprint"))
-        .join(_anchors(linkable), "holder")
-        .select(KEY, "n_copies", "anchors")
-    )
-    found = checkpoint(_search_tiles(keyed(docs), members, width, percent, slice_sets))
-
-    counted = found.groupBy(KEY).agg(F.sum("n_partners").alias("n_partners"))
-    n_links = F.col("n_copies") - 1 + F.coalesce("n_partners", F.lit(0))
-    linked_sets = (
-        sets.join(counted, KEY, "left")
-        .select("fingerprint", key_id().alias("other"), n_links.alias("n_links"))
-        .where(F.col("n_links") > 0)
-    )
-    rows = profiles.select(KEY, key_id().alias("node"), "n_shingles", "fingerprint")
-    rows = checkpoint(lookup_small(rows, linked_sets, ["fingerprint"], "left").drop("fingerprint"))
-    roots = smallest_reachable(rows.select("node", "other").union(found.select(key_id(), "other")))
-    return rows.join(roots, "node", "left").select(
-        KEY,
-        "n_shingles",
-        F.coalesce("root", "node").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
-    )
+    """`docs` without near duplicates, as `JaccardJoin.one_of_each` describes."""
+    return JaccardJoin(docs, width, min_percent).one_of_each()
 
 
 def _profiles(texts: DataFrame, width: int, percent: int) -> DataFrame:
@@ -150,88 +177,21 @@ def _anchors(profiles: DataFrame) -> DataFrame:
     return pairs.groupBy("holder").agg(F.collect_list("anchor").alias("anchors"))
 
 
-def _search_tiles(
-    texts: DataFrame, members: DataFrame, width: int, percent: int, slice_sets: int
-) -> DataFrame:
-    """Per tile and set with links there: `n_partners`, and an `other` id that they lead to."""
-
+def _with_shingles(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     def shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, TEXT):
             sets = [shingles.view(np.int64) for shingles in shingle_sets(block[TEXT], width)]
             yield block.drop_columns(TEXT).append_column("shingles", pa.array(sets))
 
-    sets = checkpoint(
-        narrowing(members, KEY)(texts)
-        .dropDuplicates([KEY])
-        .join(members, KEY)
-        .mapInArrow(
-            shingled, f"{KEY_TYPE}, n_copies bigint, anchors array<bigint>, shingles array<bigint>"
-        )
-    ).withColumn("anchor", F.explode("anchors"))
-    n_sets = F.count("*")
-    needed = F.ceil(F.greatest(n_sets / slice_sets, F.sum(F.size("shingles")) / SLICE_SHINGLES))
-    large_blocks = (
-        sets.groupBy("anchor")
-        .agg(F.least(needed, n_sets).alias("n_slices"))
-        .where(F.col("n_slices") > 1)
-    )
-    n_slices = F.coalesce("n_slices", F.lit(1))
-    return (
-        lookup_small(sets, large_blocks, ["anchor"], "left")
-        .withColumn("slice", F.pmod(F.xxhash64(KEY), n_slices))
-        .withColumn("facing", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-        .select(
-            "anchor",
-            F.least("slice", "facing").alias("low"),
-            F.greatest("slice", "facing").alias("high"),
-            "slice",
-            KEY,
-            "n_copies",
-            "shingles",
-            F.filter("anchors", lambda other: other < F.col("anchor")).alias("earlier"),
-        )
-        # A tile is much work for its bytes, so Spark isn't left to merge partitions by size.
-        .repartition(shuffle_partitions(texts.sparkSession), "anchor", "low", "high")
-        .groupBy("anchor", "low", "high")
-        .applyInArrow(
-            lambda tile, rows: _search_tile(rows, tile[1].as_py(), tile[2].as_py(), percent),
-            f"{KEY_TYPE}, n_partners bigint, other bigint",
-        )
-    )
-
+    schema = f"{KEY_TYPE}, n_copies bigint, anchors array<bigint>, shingles array<bigint>"
+    own_texts = narrowing(members, KEY)(texts).dropDuplicates([KEY])
+    return own_texts.join(members, KEY).mapInArrow(shingled, schema)
 
-def _search_tile(rows: pa.Table, low: int, high: int, percent: int) -> pa.Table:
-    """Index the sets of slice `low`, and probe with those of slice `high`.
 
-    A pair that meets in several blocks belongs to that of its lowest common anchor.
-    """
-    sets, earlier = (_token_sets(rows[name]) for name in ("shingles", "earlier"))
-    slices, n_copies = rows["slice"].to_numpy(), rows["n_copies"].to_numpy()
-    keys = rows[KEY].combine_chunks()
-    roots, n_partners = keys.field(ID).to_numpy().copy(), np.zeros(len(rows), np.int64)
-    indexed, probing = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-    points, sizes = sets.count_vectors(), sets.sizes
-    tree = count_tree.build_tree(points, sizes, indexed) if len(indexed) else None
-    reached = count_tree.search(tree, points, sizes, probing, percent) if tree else ()
-    for probes, leaf, links in reached:
-        if low == high:
-            links &= probes[:, None] > leaf
-        if earlier.sizes[leaf].any():
-            links &= earlier.overlaps(probes, leaf) == 0
-        probes, links = probes[links.any(axis=1)], links[links.any(axis=1)]
-        if not len(probes):
-            continue
-        overlaps = sets.overlaps(probes, leaf)
-        links &= count_tree.reaches(overlaps, sizes[probes, None], sizes[leaf], percent)
-        n_partners[probes] += links @ n_copies[leaf]
-        n_partners[leaf] += n_copies[probes] @ links
-        for member, is_partner in zip(leaf, links.T):
-            merging = np.append(roots[probes[is_partner]], roots[member])
-            if merging.min() != merging.max():
-                roots[np.isin(roots, merging)] = merging.min()
-    return pa.table({KEY: keys, "n_partners": n_partners, "other": roots}).filter(n_partners > 0)
-
-
-def _token_sets(column: pa.ChunkedArray) -> count_tree.TokenSets:
-    lists = column.combine_chunks()
-    return count_tree.TokenSets(lists.flatten().to_numpy(), lists.value_lengths().to_numpy())
+def _with_main_component(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each set's `root` so far, and the `main` one that most sets of its block have."""
+    rooted = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = checkpoint(rooted)
+    sizes = rooted.groupBy("anchor", "root").count()
+    main = sizes.groupBy("anchor").agg(F.max_by("root", "count").alias("main"))
+    return lookup_small(rooted, main, ["anchor"])

@@ -51,7 +51,7 @@ def piece_round_trip(spark: SparkSession, data: Folders) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data: Folders, cutoff: float = 0.3) -> DataFrame:
-    """Each document's toxicity, from a model that never saw the labels of the `held_out` quarter."""
+    """Each document's toxicity, from a model that never saw the `held_out` quarter's labels."""
     held_out = F.crc32(F.col(ID).cast("string")) % 4 == 2
     docs = _documents(spark, data)
     model = toxicity.fit_toxicity(docs, Catalog(spark, data).read("labels").where(~held_out))
@@ -64,8 +64,8 @@ def toxicity_scores(spark: SparkSession, data: Folders, cutoff: float = 0.3) ->
 def near_duplicate_groups(
     spark: SparkSession, data: Folders, width: int = 4, min_percent: int = 85
 ) -> DataFrame:
-    """Each document's group of near duplicates, and the number of documents that it resembles."""
-    return jaccard_join.similar_documents(_documents(spark, data), width, min_percent)
+    """Each document's group of near duplicates, named after the smallest id in it."""
+    return jaccard_join.JaccardJoin(_documents(spark, data), width, min_percent).components()
 
 
 def unigram_token_counts(spark: SparkSession, data: Folders) -> DataFrame:

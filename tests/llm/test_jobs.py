@@ -30,12 +30,15 @@ def test_deduplicated_lines(spark, medium_data, docs):
 def test_piece_round_trip(spark, medium_data, docs):
     library = SentencePieceProcessor(model_proto=read_vocabulary(PIECE_MODEL))
     encoded = [(doc_id, library.encode(text, add_bos=True, add_eos=True)) for doc_id, text in docs]
-    expected = [(i, len(ids), sha256(packed(ids)), sha256(library.decode(ids))) for i, ids in encoded]
+    expected = [
+        (doc_id, len(ids), sha256(packed(ids)), sha256(library.decode(ids)))
+        for doc_id, ids in encoded
+    ]
     assert bag(jobs.piece_round_trip(spark, medium_data)) == bag(expected)
 
 
 def test_near_duplicate_groups(spark, medium_data, docs):
-    expected = brute_force.similar_documents(docs, 4, 85)
+    expected = [row[:3] for row in brute_force.similar_documents(docs, 4, 85)]
     assert bag(jobs.near_duplicate_groups(spark, medium_data)) == bag(expected)
 
 
