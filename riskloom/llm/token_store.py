@@ -38,6 +38,7 @@ from riskloom.sources.files import Files
 from riskloom.sources.literals import local_frame
 
 MAGIC = b"RLTOKEN1"
+ENTRY_COLUMNS = f"{ID} bigint, start bigint, n_tokens bigint"
 MANIFEST_COLUMNS = (
     "dictionary binary, dictionary_sha256 string, id_type string, end_id bigint, "
     "tokenizer_sha256 string"
@@ -92,7 +93,7 @@ def write_tokens(
         .orderBy(f"{KEY}.{ID}", f"{KEY}.text_hash")
         .mapInArrow(
             lambda batches: _write_shard(serialized(batches), folder, dictionary, id_type),
-            f"{ID} bigint, start bigint, n_tokens bigint, shard string, offset bigint, length bigint",
+            f"{ENTRY_COLUMNS}, shard string, offset bigint, length bigint",
         )
     )
     _with_overall_starts(entries).write.parquet(f"{path}/index")
@@ -139,7 +140,7 @@ def read_tokens(
     return (
         wanted.repartitionByRange(n_shards, "start")
         .sortWithinPartitions("start")
-        .mapInArrow(read, f"{ID} bigint, start bigint, n_tokens bigint, ids {kind}")
+        .mapInArrow(read, f"{ENTRY_COLUMNS}, ids {kind}")
     )
 
 

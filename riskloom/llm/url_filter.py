@@ -187,10 +187,10 @@ def _discounted(count: str, strength: float) -> Column:
     return F.col(count) * (strength + 1) / (F.col("n") + strength)
 
 
-def _with_priors(children: DataFrame, parents: DataFrame, parent: str, strength: float) -> DataFrame:
-    """`children` with the `alpha` and `beta` of their priors.
+def _with_priors(units: DataFrame, parents: DataFrame, parent: str, strength: float) -> DataFrame:
+    """`units` with the `alpha` and `beta` of their priors.
 
-    A prior is centred on the parent's posterior without the child's own pages, which would
+    A prior is centred on the parent's posterior without the unit's own pages, which would
     otherwise count twice. It is weaker than `strength` as far as that posterior is uncertain.
     """
     inherited = parents.select(
@@ -201,7 +201,7 @@ def _with_priors(children: DataFrame, parents: DataFrame, parent: str, strength:
     n_others = F.col("parent_n") - _discounted("n", strength)
     mean = (F.col("parent_bad") - _discounted("n_bad", strength)) / n_others
     worth = strength * n_others / (strength + n_others + 1)
-    rows = lookup_small(children, inherited, [parent])
+    rows = lookup_small(units, inherited, [parent])
     return rows.withColumns({"alpha": worth * mean, "beta": worth * (1 - mean)})
 
 

@@ -112,7 +112,11 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
     assignment = (
         r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     )
-    rules = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
+    rules = [
+        ("assign", assignment, 2, 8),
+        ("access", "AKIA[A-Z0-9]+", 0, 16),
+        ("hex", "[0-9a-f]+", 0, 32),
+    ]
     spans = [
         (kind, *match.span(group))
         for kind, pattern, group, length in rules

@@ -74,11 +74,12 @@ def test_the_order_of_words_can_decide(spark):
     ids=["no labels", "empty texts", "one class", "odd labels"],
 )
 def test_every_odd_row_gets_a_score(spark, given):
-    docs = documents(spark, odd_rows())
-    model = fit_toxicity(docs, labels(spark, given), max_fit_bytes=9_000, schedule=Schedule(steps=3))
+    docs, schedule = documents(spark, odd_rows()), Schedule(steps=3)
+    model = fit_toxicity(docs, labels(spark, given), max_fit_bytes=9_000, schedule=schedule)
     scored = score_toxicity(docs, model).collect()
     assert bag(row[:1] for row in scored) == bag(row[:1] for row in odd_rows())
-    assert all(0 <= row.score <= (1 if (4, 1) in given or (0, 1) in given else 0.1) for row in scored)
+    highest = 1 if any(toxic == 1 for _, toxic in given) else 0.1
+    assert all(0 <= row.score <= highest for row in scored)
     assert {row.score for row in scored if row.doc_id in (0, 1, 2, 3)} == {0}
 
 

@@ -65,7 +65,7 @@ def test_a_host_with_much_evidence_is_judged_by_it_unless_a_rule_fits(spark):
     outcomes = outcomes_of("hacked.example.net", 300, 0)
     for n in range(12):
         outcomes += outcomes_of(f"h{n}.example.net", 0, 200)
-    urls = ["https://hacked.example.net", "https://hacked.example.net/en/", "https://h1.example.net"]
+    urls = ["http://hacked.example.net", "http://hacked.example.net/en/", "http://h1.example.net"]
     verdicts = judged(spark, urls, outcomes).select("url", "verdict")
     assert bag(verdicts) == bag(zip(urls, ["block", "allow", "allow"]))
 
@@ -74,7 +74,8 @@ def test_the_prior_strength_is_learned_from_the_hosts(spark):
     random = np.random.default_rng(0)
     means = np.repeat(random.uniform(0.1, 0.6, 1_000), 4)
     n_bad = random.binomial(30, random.beta(10 * means, 10 * (1 - means))).tolist()
-    hosts = frame(spark, [(n // 4, 30, k) for n, k in enumerate(n_bad)], "domain int, n int, n_bad int")
+    rows = [(number // 4, 30, own) for number, own in enumerate(n_bad)]
+    hosts = frame(spark, rows, "domain int, n int, n_bad int")
     assert url_filter._prior_strength(hosts, "domain") == pytest.approx(10, rel=0.1)
 
 
