@@ -15,7 +15,7 @@ from riskloom.functions.times import utc_now
 from riskloom.models.baseline import baseline_score
 from riskloom.models.boosting import TreeTrainer
 from riskloom.models.scoring import tree_score
-from riskloom.models.settings import TreeSettings
+from riskloom.models.settings import MAX_FIT_ROWS, TreeSettings
 from riskloom.models.tuning import best_candidate, cross_validate
 from riskloom.operators.ranking import ranking_metrics
 from riskloom.operators.splits import FOLDS, TRAIN, VALIDATION, with_holdout
@@ -54,6 +54,7 @@ def train(
     run_id: str,
     run_name: str,
     folds: int = FOLDS,
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> Run:
     """Fit the baseline and the best of `candidates`, validate both, and log the run.
 
@@ -67,7 +68,7 @@ def train(
         spark,
         [
             lambda: baseline_score(train_rows),
-            lambda: _tuned_trees(train_rows, candidates),
+            lambda: _tuned_trees(train_rows, candidates, max_fit_rows),
             lambda: workspace.continued("model_trees"),
             lambda: workspace.continued("training_runs"),
         ],
@@ -118,10 +119,11 @@ def latest_run_with_model(tables: Catalog, experiment: str = EXPERIMENT) -> str
 
 
 def _tuned_trees(
-    rows: DataFrame, candidates: Sequence[TreeSettings]
+    rows: DataFrame, candidates: Sequence[TreeSettings], max_fit_rows: int
 ) -> tuple[TreeSettings, pa.Table]:
-    trainer = TreeTrainer(rows)
-    best = best_candidate(cross_validate(trainer, candidates)) if len(candidates) > 1 else 0
+    trainer, best = TreeTrainer(rows), 0
+    if len(candidates) > 1:
+        best = best_candidate(cross_validate(trainer, candidates, max_fit_rows))
     return candidates[best], trainer.fit(candidates[best])
 
 

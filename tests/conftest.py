@@ -33,13 +33,25 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small_data() -> str:
     """300 applicants."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """3,000 applicants, enough for a model to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """30,000 applicants."""
+    return _given_tables("sf0.1")
+
+
+def _given_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
 
 
 @pytest.fixture(scope="session")
