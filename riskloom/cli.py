@@ -1,6 +1,7 @@
 """The command line: `python -m riskloom JOB --data FOLDER [options]`.
 
-Every job is a subcommand, and its keyword parameters are the subcommand's options.
+Every job is a subcommand, and its keyword parameters are the subcommand's options. Here `--as-of`
+defaults to the clock, so that a command sees the latest snapshots.
 """
 
 from __future__ import annotations
@@ -58,6 +59,15 @@ JOB_MODULES = (
     live_monitoring,
 )
 
+# Faults in what was asked for, which need a message and no traceback.
+USER_ERRORS = (
+    FileNotFoundError,
+    KeyViolationError,
+    MissingColumnError,
+    NoModelError,
+    exploration.NotAQueryError,
+)
+
 
 def moment(text: str) -> datetime:
     return utc_now() if text == "now" else datetime.fromisoformat(text)
@@ -99,12 +109,13 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             required = parameter.default is parameter.empty
+            by_clock = parameter.name == "as_of"
             kind = parameter.annotation.removesuffix(" | None")
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=required,
-                default=argparse.SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
+                default="now" if by_clock else argparse.SUPPRESS,
+                help=None if required else f"default: {'now' if by_clock else parameter.default}",
                 **OPTION_TYPES.get(kind, {"type": json.loads, "metavar": "JSON"}),
             )
         command.add_argument("--output", help="write the result to this new Parquet folder")
@@ -119,7 +130,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("riskloom").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except (FileNotFoundError, KeyViolationError, MissingColumnError, NoModelError) as error:
+    except USER_ERRORS as error:
         raise SystemExit(f"riskloom {job.__name__}: {error}") from error
     if output:
         result.write.parquet(output)

@@ -13,6 +13,9 @@ WHOLE_NUMBER = r"-?[0-9]+"
 DECIMAL_NUMBER = r"-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# How data frame libraries and databases write a missing value.
+MISSING = ("", "NA", "N/A", "NaN", "nan", "NULL", "null")
+
 
 def ascii_lower(text: Column) -> Column:
     """Lower case for A to Z only; `lower` would also turn look-alikes into plain letters."""
@@ -29,5 +32,14 @@ def parse_field(text: Column, data_type: T.DataType) -> Column:
     return F.when(_spelt(text, DAY if isinstance(data_type, T.DateType) else WHOLE_NUMBER), value)
 
 
+def unless_missing(text: Column) -> Column:
+    return F.when(~text.isin(*MISSING), text)
+
+
+def whole_number(text: Column, data_type: T.DataType) -> Column:
+    """`parse_field` that also takes `-100.0`, as an integer column with gaps is often written."""
+    return parse_field(F.regexp_replace(text, r"\.0\z", ""), data_type)
+
+
 def _spelt(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")

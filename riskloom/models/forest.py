@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -58,13 +59,18 @@ class Forest(NamedTuple):
 
         Trees are added one by one, so a row's result never depends on the others in its batch.
         """
+        total = np.zeros(features.shape[1])
+        for leaves in self.leaves(features):
+            total += self.value[leaves]
+        return total
+
+    def leaves(self, features: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf that each column of `features` reaches."""
         n_rows = features.shape[1]
         flat, row, start = features.ravel(), np.arange(n_rows), self.feature * n_rows
-        total, stride = np.zeros(n_rows), max(1, PAIRS_PER_WALK // max(n_rows, 1))
+        stride = max(1, PAIRS_PER_WALK // max(n_rows, 1))
         for first in range(0, len(self.roots), stride):
             node = self.roots[first : first + stride, None]
             for _ in range(self.depth):
                 node = self.left[node] + (flat[start[node] + row] >= self.threshold[node])
-            for values in self.value[node]:
-                total += values
-        return total
+            yield from node

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import utc_now
 from riskloom.models.scoring import NoModelError, StoredModels
-from riskloom.operators.reports import stack
 from riskloom.sources.catalog import Catalog, Workspace
 from riskloom.sources.literals import local_frame
 from riskloom.sources.table import Step, Table
@@ -43,10 +43,9 @@ def last_version(tables: Catalog) -> int | None:
     return tables.read_or_empty("stage_events").agg(F.max("model_version")).first()[0]
 
 
-def last_move(tables: Catalog, stage: str) -> int | None:
-    """The id of the last event that moved a version to `stage`."""
-    moves = tables.read_or_empty("stage_events").where(F.col("stage") == stage)
-    return moves.agg(F.max("event_id")).first()[0]
+def last_event(tables: Catalog) -> int:
+    """The id of the log's last event, or 0."""
+    return tables.read_or_empty("stage_events").agg(F.max("event_id")).first()[0] or 0
 
 
 def serving_versions(
@@ -66,18 +65,12 @@ def serving_periods(events: DataFrame, model: Sequence[str] = ("model_version",)
     """Per stage, each longest period in which the `model` columns of its server stay the same.
 
     `served_to` is exclusive, and null for a period that still lasts. Events with equal times
-    take effect together. The log holds a few events per version, however much data there is.
+    take effect together.
     """
-    stays, stay = _stays(events), F.struct("model_version", "run_id", "since")
-    arrivals = stays.select("stage", F.col("since").alias("at"), stay.alias("came"))
-    departures = stays.select("stage", F.col("until").alias("at"), stay.alias("went"))
-    changes = stack([arrivals, departures]).where("at IS NOT NULL")
-
     by_stage = Window.partitionBy("stage").orderBy("at")
-    present = F.array_except(*(F.collect_list(name).over(by_stage) for name in ("came", "went")))
     server = F.struct(*(F.col("highest")[name].alias(name) for name in model))
     return (
-        changes.withColumn("highest", F.array_max(present))
+        _highest_present(_stays(events))
         .withColumn("takes_over", ~server.eqNullSafe(F.lag(server).over(by_stage)))
         .where("takes_over")
         .withColumn("served_to", F.lead("at").over(by_stage))
@@ -94,7 +87,7 @@ class StageModel:
         self.version = serving_versions(tables, [stage]).get(stage)
         if self.version is None:
             raise NoModelError(f"the registry has no model version in stage {stage!r}")
-        self._models = StoredModels(tables.read("model_trees"), [self.version.run_id])
+        self.stored = StoredModels(tables.read("model_trees"), [self.version.run_id])
 
     def score(self, features: DataFrame) -> DataFrame:
         """Add `model_version`, the log-odds `margin` and the probability `score`."""
@@ -102,7 +95,7 @@ class StageModel:
             "model_version": F.lit(self.version.number).cast("bigint"),
             "run_id": F.lit(self.version.run_id),
         }
-        return self._models.score(features.withColumns(model))
+        return self.stored.score(features.withColumns(model))
 
 
 def register(workspace: Workspace, run_id: str, stage: str = UNSTAGED) -> int:
@@ -110,29 +103,73 @@ def register(workspace: Workspace, run_id: str, stage: str = UNSTAGED) -> int:
 
     Returns the version. A run that the log already names keeps its version and its stage.
     """
+    _require_stage(stage)
     is_run = F.col("run_id") == run_id
     if workspace.read_or_empty("model_trees").where(is_run).isEmpty():
         raise NoModelError(f"run {run_id} can't be registered: it has no stored model")
     events = workspace.continued("stage_events")
     own_version = F.max(F.when(is_run, F.col("model_version")))
-    last_event, highest, known = (
+    last_id, highest, known = (
         events.read().agg(F.max("event_id"), F.max("model_version"), own_version).first()
     )
     if known is not None:
         return known
     version = ModelVersion((highest or 0) + 1, run_id)
-    _append(events, last_event or 0, version, list(dict.fromkeys([UNSTAGED, stage])))
+    _append(events, last_id or 0, version, list(dict.fromkeys([UNSTAGED, stage])))
     return version.number
 
 
-def move(workspace: Workspace, version: int, stage: str, step: Step | None = None) -> None:
-    """Move a registered version to `stage`. Given the same `step` again, nothing happens."""
-    events = workspace.continued("stage_events")
-    own_event = F.when(F.col("model_version") == version, F.col("event_id"))
-    last_event, run_id = events.read().agg(F.max("event_id"), F.max_by("run_id", own_event)).first()
-    if run_id is None:
+def move(
+    workspace: Workspace,
+    version: int,
+    stage: str,
+    step: Step | None = None,
+    changed_at: datetime | None = None,
+) -> None:
+    """Move a registered version to `stage`, unless it is there or `step` has been applied."""
+    _require_stage(stage)
+    states = version_states(workspace.read_or_empty("stage_events"))
+    state = states.where(F.col("model_version") == version).first()
+    if state is None:
         raise NoModelError(f"the registry has no version {version}")
-    _append(events, last_event, ModelVersion(version, run_id), [stage], step)
+    if state.stage != stage:
+        events, moved = workspace.continued("stage_events"), ModelVersion(version, state.run_id)
+        _append(events, last_event(workspace), moved, [stage], step, changed_at)
+
+
+def _require_stage(stage: str) -> None:
+    if stage not in STAGES:
+        raise ValueError(f"{stage!r} is none of the stages {', '.join(STAGES)}")
+
+
+def _highest_present(stays: DataFrame) -> DataFrame:
+    """For each time `at` which a stage gains or loses a version, the `highest` one in it then.
+
+    A stage's times are numbered, and grouped into aligned blocks of 1, 2, 4 and so on. A stay is
+    covered by two blocks of each size at most, and a time lies in one block of each size. So they
+    meet in a few blocks, however many times a stay spans.
+    """
+    ends = stays.select("*", F.explode(F.array_compact(F.array("since", "until"))).alias("at"))
+    numbered = ends.withColumn("no", F.dense_rank().over(Window.partitionBy("stage").orderBy("at")))
+    level = F.explode(F.sequence(F.lit(0), F.lit(30))).alias("level")
+    outermost_blocks = "array(shiftright(first - 1, level) + 1, shiftright(beyond, level) - 1)"
+    covered = (
+        numbered.groupBy("stage", "since", F.struct("model_version", "run_id").alias("version"))
+        .agg(F.min("no").alias("first"), F.expr(f"max(if(until IS NULL, {2**30}, no)) AS beyond"))
+        .select("*", level)
+        .withColumn("blocks", F.expr(outermost_blocks))
+        .where("blocks[0] <= blocks[1]")
+        .withColumn("block", F.explode("blocks"))
+        .groupBy("stage", "level", "block")
+        .agg(F.max("version").alias("version"))
+    )
+    return (
+        numbered.select("stage", "at", "no", level)
+        .withColumn("block", F.expr("shiftright(no, level)"))
+        .join(covered, ["stage", "level", "block"], "left")
+        .groupBy("stage", "at")
+        .agg(F.max("version").alias("highest"))
+    )
 
 
 def _stays(events: DataFrame) -> DataFrame:
@@ -149,17 +186,17 @@ def _stays(events: DataFrame) -> DataFrame:
 
 def _append(
     events: Table,
-    last_event: int,
+    last_id: int,
     version: ModelVersion,
     stages: list[str],
     step: Step | None = None,
+    changed_at: datetime | None = None,
 ) -> None:
-    if stages[-1] not in STAGES:
-        raise ValueError(f"{stages[-1]!r} is none of the stages {', '.join(STAGES)}")
-    common = {"model_version": version.number, "run_id": version.run_id, "changed_at": utc_now()}
+    changed_at = changed_at or utc_now()
+    common = {"model_version": version.number, "run_id": version.run_id}
     rows = [
-        {"event_id": event_id, "stage": stage, **common}
-        for event_id, stage in enumerate(stages, last_event + 1)
+        {"event_id": event_id, "stage": stage, "changed_at": changed_at, **common}
+        for event_id, stage in enumerate(stages, last_id + 1)
     ]
     events.append(local_frame(events.spark, rows, events.schema).coalesce(1), step)
     log.info("version %d (run %s) is in stage %s", *version, stages[-1])

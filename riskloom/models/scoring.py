@@ -52,20 +52,26 @@ class StoredModels:
             rows = checkpoint(rows).withColumn("margin", margin)
         return rows.withColumn("score", sigmoid(F.col("margin")))
 
-    def _slice_margin(self, number: int) -> Column:
+    def slice_nodes(self, number: int) -> pa.Table:
         in_slice = F.pmod(F.xxhash64("run_id", "tree_no"), F.lit(self.n_slices)) == number
-        nodes = self.nodes.where(in_slice).toArrow()
+        return self.nodes.where(in_slice).toArrow()
+
+    def _slice_margin(self, number: int) -> Column:
+        nodes = self.slice_nodes(number)
         models = {run_id: nodes.filter(pc.field("run_id") == run_id) for run_id in self.run_ids}
         return _margin(self.nodes.sparkSession, models, F.col("run_id"))
 
 
-def answer_requests(requests: DataFrame, histories: Histories, models: StoredModels) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, histories: Histories, models: StoredModels, heavy: list[int]
+) -> DataFrame:
     """Score each request with its `model_version` and `run_id`, and features as of its `as_of`.
 
-    Every request gets an `outcome`: `no_model`, `no_features` or `scored`.
+    Every request gets an `outcome`: `no_model`, `no_features` or `scored`. `heavy` are the
+    `heavy_applicants` of the requests and histories.
     """
     probes = requests.select("request_id", APPLICANT, "as_of", "model_version", "run_id")
-    features = with_features_at(probes, F.col("as_of"), histories)
+    features = with_features_at(probes, F.col("as_of"), histories, heavy)
     outcome = (
         F.when(F.col("model_version").isNull(), "no_model")
         .when(has_features(), "scored")

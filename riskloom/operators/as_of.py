@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.times import timestamp
 from riskloom.operators.chunks import carry, cut_heavy, within_chunk
-from riskloom.operators.skew import lookup, narrowing
+from riskloom.operators.skew import heavy_fingerprints, lookup, narrowing
 from riskloom.schemas import APPLICANT, APPLICATION, FEATURES, SNAPSHOT_TIME, FeatureGroup
 from riskloom.sources.literals import Applicants, id_frame
 
@@ -35,7 +35,7 @@ def latest_snapshots(
     `applicants` restricts the result to the ids that it lists, however often.
     """
     if applicants is not None:
-        latest = latest_snapshots(history.transform(_narrowing(applicants)), as_of)
+        latest = latest_snapshots(history.transform(narrowing_to(applicants)), as_of)
         return latest.join(id_frame(history.sparkSession, applicants).distinct(), APPLICANT)
     features = [name for name in history.columns if name not in (APPLICANT, SNAPSHOT_TIME)]
     return (
@@ -77,7 +77,7 @@ def feature_set(histories: Histories, as_of: datetime, applicants: Applicants) -
 
 def narrowed(histories: Histories, applicants: Applicants) -> Histories:
     """`histories` for use with only these applicants: if they are few, little else is read."""
-    narrow = _narrowing(applicants)
+    narrow = narrowing_to(applicants)
     return {group: narrow(history) for group, history in histories.items()}
 
 
@@ -92,14 +92,22 @@ def with_features_until(applicants: DataFrame, cutoff: Column, histories: Histor
     return with_latest_features(applicants, known, datetime.max)
 
 
-def with_features_at(probes: DataFrame, time: Column, histories: Histories) -> DataFrame:
+def heavy_applicants(tables: Iterable[DataFrame]) -> list[int]:
+    """The fingerprints of the applicants who are heavy in `tables` together, from the ids alone."""
+    ids = [rows.select(F.col(APPLICANT).cast("bigint")) for rows in tables]
+    return heavy_fingerprints(reduce(DataFrame.union, ids), [APPLICANT])
+
+
+def with_features_at(
+    probes: DataFrame, time: Column, histories: Histories, heavy: list[int] | None = None
+) -> DataFrame:
     """Add to every row each group's snapshot time and features as of the row's own `time`.
 
     An applicant may have any number of rows, so a join would pair each with all their snapshots.
     Instead, rows and snapshots are merged into one timeline per applicant, in which each row
     takes over the last snapshot of each group before it. That costs one shuffle however many
-    groups there are. Heavy applicants' timelines are cut into chunks. A row without an id or a
-    time gets nulls.
+    groups there are. Heavy applicants' timelines are cut into chunks; where `probes` is costly to
+    compute, pass the `heavy_applicants` of its source. A row without an id or a time gets nulls.
     """
     timeline = probes.select(APPLICANT, time.alias("at"), F.struct(*probes.columns).alias("probe"))
     for group, history in histories.items():
@@ -111,7 +119,7 @@ def with_features_at(probes: DataFrame, time: Column, histories: Histories) -> D
 
     # A snapshot sorts before the rows with the very same time, which makes the bound inclusive.
     order = ["at", F.col("probe").isNotNull()]
-    chunked = cut_heavy(timeline, [APPLICANT], [*order, F.xxhash64("probe")])
+    chunked = cut_heavy(timeline, [APPLICANT], [*order, F.xxhash64("probe")], heavy)
     # Snapshots start with their time, so the greatest is the newest.
     inherited = {f"earlier_{group.name}": (F.max, F.col(group.name)) for group in histories}
     so_far = within_chunk([APPLICANT], order).rowsBetween(Window.unboundedPreceding, 0)
@@ -137,7 +145,8 @@ def _latest_of(group: FeatureGroup, histories: Histories, as_of: datetime) -> Da
     return latest.withColumnRenamed(SNAPSHOT_TIME, group.time_column)
 
 
-def _narrowing(applicants: Applicants) -> Callable[[DataFrame], DataFrame]:
+def narrowing_to(applicants: Applicants) -> Callable[[DataFrame], DataFrame]:
+    """A function that thins out a table, ahead of a join with these applicants."""
     if isinstance(applicants, DataFrame):
         return narrowing(id_frame(applicants.sparkSession, applicants), APPLICANT)
     # A list of ids becomes a filter, by which the Parquet reader skips row groups.

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import heavy_key_rows, heavy_keys
+from riskloom.operators.skew import heavy_fingerprints, heavy_key_rows
 from riskloom.session import checkpoint
 
 CHUNK = "_chunk"
@@ -33,15 +33,27 @@ def cut_all(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column])
     return checkpoint(in_order.withColumn(CHUNK, chunk))
 
 
-def cut_heavy(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """Like `cut_all` for heavy keys. All other keys stay whole and cost no extra shuffle."""
-    heavy = heavy_keys(rows, keys)
-    if heavy is None:
+def cut_heavy(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str | Column],
+    fingerprints: list[int] | None = None,
+) -> DataFrame:
+    """Like `cut_all` for heavy keys. All other keys stay whole and cost no extra shuffle.
+
+    Pass the keys' `heavy_fingerprints` if they can be had more cheaply than from `rows`.
+    """
+    if fingerprints is None:
+        fingerprints = heavy_fingerprints(rows, keys)
+    if not fingerprints:
         return rows.withColumn(CHUNK, F.lit(UNCUT))
+    heavy = F.xxhash64(*keys).isin(fingerprints)
     light = rows.where(~heavy).withColumn(CHUNK, F.lit(UNCUT))
+    # Partitioning by range reads its input twice, so the heavy rows are stored first.
+    stored = checkpoint(rows.where(heavy))
     # The filter keeps every row. Spark 4.1 fails to optimize a self-join of a union that has a
     # checkpoint as its direct child, because the checkpoint's constraints go stale.
-    cut = cut_all(rows.where(heavy), keys, order).where(F.col(CHUNK) != UNCUT)
+    cut = cut_all(stored, keys, order).where(F.col(CHUNK) != UNCUT)
     return light.unionByName(cut)
 
 

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from riskloom.functions.arithmetic import holds
 from riskloom.functions.csv_fields import ascii_lower, parse_field
+from riskloom.functions.times import timestamp
 from riskloom.operators.skew import lookup_small
-from riskloom.schemas import APPLICANT, BIGINT, CSV_SCHEMAS, SCHEMAS, STRING, struct_of
+from riskloom.schemas import APPLICANT, CSV_SCHEMAS, SCHEMAS, TIMESTAMP
 
 # The CSV columns of all sources together, with their types.
 COLUMN_TYPES = {field.name: field.dataType for schema in CSV_SCHEMAS.values() for field in schema}
@@ -22,6 +23,7 @@ COLUMN_TYPES = {field.name: field.dataType for schema in CSV_SCHEMAS.values() fo
 MANDATORY = (APPLICANT, "target")
 
 FILE = ["file_name", "source_table"]
+ORIGIN = ["file_name", "line_no"]
 
 # The verdicts on lines that aren't rejected. Headers and empty lines are not data.
 SOUND, NOT_DATA = "sound", "not_data"
@@ -63,12 +65,31 @@ def is_rejected() -> Column:
 def sound_lines(checked: DataFrame, source: str) -> DataFrame:
     """The loadable lines of one source: where each came from, and its typed values."""
     loadable = checked.where(is_sound() & (F.col("source_table") == source))
-    return loadable.select(*typed_schema(source).names)
+    return loadable.select(*CSV_SCHEMAS[source].names, *ORIGIN)
 
 
-def typed_schema(source: str) -> T.StructType:
-    """The schema of `sound_lines`."""
-    return T.StructType([*CSV_SCHEMAS[source], *struct_of(file_name=STRING, line_no=BIGINT)])
+def arrived_rows(checked: DataFrame, source: str, arrival: datetime) -> DataFrame:
+    """`sound_lines` as rows of the raw table, with their arrival time in `received_at`.
+
+    Deliveries carry no times. The table's other times get the arrival too, as the latest that they
+    can be, so that no feature of an earlier date ever rests on these rows.
+    """
+    times = [field.name for field in SCHEMAS[source] if field.dataType == TIMESTAMP]
+    stamps = dict.fromkeys([*times, "received_at"], timestamp(arrival))
+    return sound_lines(checked, source).withColumns(stamps)
+
+
+def with_corrections_applied(applications: DataFrame) -> DataFrame:
+    """Each applicant's last line in their last file, in place of all their other rows.
+
+    Rows that no file brought stay as they are, unless a delivered one replaces them.
+    """
+    if not set(ORIGIN) <= set(applications.columns):
+        return applications
+    delivered = applications.where("file_name IS NOT NULL").groupBy(APPLICANT)
+    last = delivered.agg(F.max_by(F.struct("*"), F.struct(*ORIGIN)).alias("last"))
+    others = applications.where("file_name IS NULL").join(last, APPLICANT, "left_anti")
+    return last.select("last.*").unionByName(others)
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

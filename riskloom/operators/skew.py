@@ -29,7 +29,13 @@ def heavy_key_rows(spark: SparkSession) -> int:
 
 
 def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that picks the rows of heavy keys, or None if there are no such keys.
+    """A condition that picks the rows of heavy keys, or None if there are no such keys."""
+    heavy = heavy_fingerprints(rows, keys)
+    return F.xxhash64(*keys).isin(heavy) if heavy else None
+
+
+def heavy_fingerprints(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The `xxhash64` of each heavy key.
 
     A key is heavy if it passes the row limit and alone makes up more than half of a task's fair
     share, so there are fewer such keys than twice the tasks. Sizes are estimated from a thin
@@ -51,8 +57,7 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     )
     # The rollup's total is the one row without a fingerprint.
     n_drawn = sizes.pop(None, 0)
-    heavy = [key for key, size in sizes.items() if size * half_shares > n_drawn]
-    return fingerprint.isin(heavy) if heavy else None
+    return [key for key, size in sizes.items() if size * half_shares > n_drawn]
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

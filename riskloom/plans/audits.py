@@ -81,7 +81,7 @@ def feature_freshness(
     """
     tables = Catalog(spark, data)
     applicants, names = tables.entities(), [group.table for group in GROUPS]
-    ages = with_latest_features(applicants, tables.histories(), as_of).select(
+    ages = with_latest_features(applicants, tables.histories(as_of), as_of).select(
         *(days_between(F.col(g.time_column), timestamp(as_of)).alias(g.table) for g in GROUPS)
     )
     figures = (
@@ -150,7 +150,7 @@ def store_vs_raw_skew(spark: SparkSession, data: Folders, *, as_of: datetime = A
             "mean_abs_diff": f"try_divide(sum(abs(double({stored}) - {fresh})), {n_both})",
         }
 
-    both = with_latest_features(fresh, tables.histories(), as_of)
+    both = with_latest_features(fresh, tables.histories(as_of), as_of)
     return aggregate_rows(both, "feature", {f: figures(f, f"fresh_{f}") for f in FEATURES})
 
 
@@ -190,7 +190,7 @@ def leakage_audit(spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF
     cutoffs = applicants.select(APPLICANT, applied.alias("applied"))
     return stack(
         _leakage(group, history.where(F.col(SNAPSHOT_TIME) <= timestamp(as_of)), cutoffs)
-        for group, history in tables.histories().items()
+        for group, history in tables.histories(as_of).items()
     )
 
 

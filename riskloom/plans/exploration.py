@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import logging
+from datetime import datetime
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.defaults import AS_OF
 from riskloom.functions.arithmetic import or_zero, percentage, ratio
 from riskloom.functions.times import month_start
 from riskloom.operators.ranking import is_labelled
@@ -18,6 +21,40 @@ from riskloom.sources.catalog import Catalog, Folders
 
 log = logging.getLogger(__name__)
 
+YEARLY_COVERAGE = """
+WITH application AS (
+    SELECT sk_id_curr, max_by(credit_income_ratio, feature_timestamp) AS credit_income_ratio
+    FROM features_application
+    WHERE feature_timestamp <= CAST(:as_of AS TIMESTAMP_NTZ)
+    GROUP BY sk_id_curr
+), bureau_history AS (
+    SELECT DISTINCT sk_id_curr
+    FROM features_bureau_history
+    WHERE feature_timestamp <= CAST(:as_of AS TIMESTAMP_NTZ)
+), previous_loans AS (
+    SELECT DISTINCT sk_id_curr
+    FROM features_previous_loans
+    WHERE feature_timestamp <= CAST(:as_of AS TIMESTAMP_NTZ)
+)
+SELECT year(application_date) AS application_year,
+    count(*) AS n_applicants,
+    count_if(target = 1) AS n_defaults,
+    count(application.sk_id_curr) AS n_with_application,
+    count(bureau_history.sk_id_curr) AS n_with_bureau,
+    count(previous_loans.sk_id_curr) AS n_with_previous,
+    avg(credit_income_ratio) AS mean_credit_income_ratio
+FROM entities
+LEFT JOIN application ON application.sk_id_curr = entities.sk_id_curr
+LEFT JOIN bureau_history ON bureau_history.sk_id_curr = entities.sk_id_curr
+LEFT JOIN previous_loans ON previous_loans.sk_id_curr = entities.sk_id_curr
+WHERE application_date IS NOT NULL
+GROUP BY application_year
+"""
+
+
+class NotAQueryError(ValueError):
+    """A statement is malformed, or would do more than read."""
+
 
 def explore_raw_tables(spark: SparkSession, data: Folders) -> DataFrame:
     """Show each raw table's shape and the share of missing values in each of its columns.
@@ -120,9 +157,24 @@ def key_coverage_report(spark: SparkSession, data: Folders) -> DataFrame:
 def run_sql(
     spark: SparkSession, data: Folders, *, statement: str, parameters: dict | None = None
 ) -> DataFrame:
-    """Run a Spark SQL statement on the tables. `parameters` fill its markers, such as `:id`."""
+    """Answer a Spark SQL query over the tables. `parameters` fill its markers, such as `:id`.
+
+    A parameter is bound as a value and never read as SQL. Anything but a query is refused.
+    """
     Catalog(spark, data).create_views()
-    return spark.sql(statement, parameters)
+    try:
+        # Only a query can stand in parentheses, so a command never gets as far as running.
+        return spark.sql(f"(\n{statement.rstrip().rstrip(';')}\n)", parameters)
+    except ParseException as error:
+        raise NotAQueryError(f"this isn't a single read-only query: {error}") from error
+
+
+def yearly_store_coverage(
+    spark: SparkSession, data: Folders, *, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Ask `run_sql` how many of each year's applicants the feature tables serve."""
+    parameters = {"as_of": as_of.isoformat()}
+    return run_sql(spark, data, statement=YEARLY_COVERAGE, parameters=parameters)
 
 
 def _missing_values(name: str, rows: DataFrame) -> DataFrame:

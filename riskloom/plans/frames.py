@@ -18,7 +18,7 @@ from riskloom.sources.catalog import Catalog
 def labelled_inputs(tables: Catalog, as_of: datetime) -> DataFrame:
     """Applicants with a known outcome, and their model inputs as of one time."""
     labelled = tables.entities().where(is_labelled())
-    features = with_features(labelled, tables.histories(), as_of)
+    features = with_features(labelled, tables.histories(as_of), as_of)
     return features.select(APPLICANT, "target", *model_inputs())
 
 
@@ -41,7 +41,8 @@ def labelled_inputs_when_applying(tables: Catalog) -> DataFrame:
 
 def period_features(tables: Catalog, as_of: datetime, split_quantile: float) -> DataFrame:
     """Early and late applicants with their features as stored, nulls included."""
-    return with_features(with_period(tables.entities(), split_quantile), tables.histories(), as_of)
+    applicants = with_period(tables.entities(), split_quantile)
+    return with_features(applicants, tables.histories(as_of), as_of)
 
 
 def period_inputs(tables: Catalog, as_of: datetime, split_quantile: float) -> DataFrame:

@@ -120,12 +120,37 @@ def register_and_stage_model(
 
 
 def move_model_version(
-    spark: SparkSession, data: Folders, workspace: str | None = None, *, version: int, stage: str
+    spark: SparkSession,
+    data: Folders,
+    workspace: str | None = None,
+    *,
+    version: int,
+    stage: str,
+    changed_at: datetime | None = None,
+) -> DataFrame:
+    """Move a version to a stage without any check: a promotion, a rollback or a retirement.
+
+    The move is one new event, at `changed_at` or now; a retry finds the version there and adds
+    none. Returns the log, marking the events that are new and those whose version now serves.
+    """
+    tables = Workspace(spark, data, workspace)
+    given = tables.origin.read_or_empty("stage_events")
+    registry.move(tables, version, stage, changed_at=changed_at)
+    return _registry_log(tables, given)
+
+
+def release_staging_model(
+    spark: SparkSession, data: Folders, workspace: str | None = None, *, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Move a version to a stage without any check, as for a rollback, and show the registry."""
+    """`move_model_version` to Production at `as_of`, for the version that serves Staging in `data`.
+
+    Without such a version nothing moves, and there is at most one release per `as_of`.
+    """
     tables = Workspace(spark, data, workspace)
-    registry.move(tables, version, stage)
-    return _registry_state(tables)
+    given = tables.origin.read_or_empty("stage_events")
+    for version in registry.serving_versions(tables.origin, [STAGING]).values():
+        registry.move(tables, version.number, PRODUCTION, Step(f"release at {as_of}"), as_of)
+    return _registry_log(tables, given)
 
 
 def stage_swap_sets(
@@ -166,11 +191,12 @@ def promote_to_production(
 
     The verdict and its figures go to `promotion_decisions` under the name `decision` before the
     registry is changed. A retry carries out the recorded verdict; it doesn't go on to assess
-    whichever older version is next in Staging. By default, each `as_of` and each move to Staging
-    makes for a new decision. Note that a model which was fitted to late applicants has an edge.
+    whichever older version is next in Staging. By default, each `as_of` makes for a new decision,
+    and so does each event in the registry that isn't the decision's own. Note that a model which
+    was fitted to late applicants has an edge.
     """
     tables = Workspace(spark, data, workspace)
-    decision = decision or f"{as_of.isoformat()} after event {registry.last_move(tables, STAGING)}"
+    decision = decision or _decision_name(tables, as_of)
     record, step = tables.table("promotion_decisions", PROMOTION_DECISIONS), Step(decision)
     if not record.includes(step):
         recent = period_features(tables, as_of, split_quantile).where(is_late() & is_labelled())
@@ -217,6 +243,25 @@ def retrain_on_drift(
     return local_frame(spark, [result], RETRAINING_RESULT)
 
 
+def _decision_name(tables: Workspace, as_of: datetime) -> str:
+    """Names the log's last event or, if that is this decision's own, the one before."""
+    last = registry.last_event(tables)
+    earlier, current = (f"{as_of.isoformat()} after event {event}" for event in (last - 1, last))
+    return earlier if tables.table("stage_events").includes(Step(earlier)) else current
+
+
+def _registry_log(tables: Workspace, given: DataFrame) -> DataFrame:
+    """The written log, with the events that `given` lacks and those that put a server in place."""
+    events = tables.continued("stage_events").read()
+    servers = [version.number for version in registry.serving_versions(tables).values()]
+    is_last = F.col("event_id") == F.max("event_id").over(Window.partitionBy("model_version"))
+    return (
+        events.join(given.select("event_id", F.lit(False).alias("is_new")), "event_id", "left")
+        .fillna({"is_new": True})
+        .withColumn("is_served", is_last & F.col("model_version").isin(servers))
+    )
+
+
 def _registry_state(tables: Workspace) -> DataFrame:
     """Every version with its stage, its run's ROC AUC, and whether it serves that stage."""
     version = F.col("model_version")

@@ -77,11 +77,28 @@ def drift_report(
     return write_report(tables, version, period_features(tables, as_of, split_quantile))
 
 
-def stored_report(
+def stored_report(spark: SparkSession, data: Folders, *, version: str = "v1") -> DataFrame:
+    """Open a stored report: each feature's figures per period, beside its drift between them.
+
+    Nothing is computed again, and no table is read but the report's own.
+    """
+    drift_part, quality = (
+        stored_report_part(spark, data, version=version, part=part) for part in ("drift", "quality")
+    )
+    figures = ("feature", PERIOD, "n_rows", "mean_value", "min_value", "max_value")
+    return quality.join(drift_part, "feature").select(
+        F.lit(version).alias("report_version"), *figures, "distance", "drifted"
+    )
+
+
+def stored_report_part(
     spark: SparkSession, data: Folders, *, version: str = "v1", part: str = "drift"
 ) -> DataFrame:
-    """Read the `drift` or the `quality` part of a report that was stored earlier."""
-    return Catalog(spark, data).read(_report_table(version, part))
+    """Read all of the `drift` or the `quality` part of a report that was stored earlier."""
+    tables, name = Catalog(spark, data), _report_table(version, part)
+    if not tables.has(name):
+        raise FileNotFoundError(f"no {part} report of version {version} is stored in {data}")
+    return tables.read(name)
 
 
 def data_quality_profile(
@@ -220,7 +237,7 @@ def monthly_feature_drift(
     tables = Catalog(spark, data)
     dated = tables.entities().where(F.col("application_date").isNotNull())
     applicants = checkpoint(
-        with_features(dated, tables.histories(), as_of).select(
+        with_features(dated, tables.histories(as_of), as_of).select(
             (F.col("application_date") >= F.lit(start)).alias("monitored"),
             month_start("application_date").alias("month_start"),
             *model_inputs(),

@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.defaults import AS_OF
-from riskloom.operators.as_of import feature_set, latest_snapshots, with_features_at
+from riskloom.operators.as_of import (
+    feature_set,
+    heavy_applicants,
+    latest_snapshots,
+    with_features_at,
+)
 from riskloom.plans import frames
 from riskloom.schemas import APPLICANT, APPLICATION, FEATURES, GROUPS
 from riskloom.sources.catalog import Catalog, Folders
@@ -37,7 +42,7 @@ def features_as_of(
 
     By default that is done for every applicant in the table.
     """
-    return latest_snapshots(Catalog(spark, data).read(table), as_of, applicants)
+    return latest_snapshots(Catalog(spark, data).history(table, as_of), as_of, applicants)
 
 
 def feature_set_for_entities(
@@ -53,7 +58,7 @@ def feature_set_for_entities(
     """
     tables = Catalog(spark, data)
     listed = tables.read("score_requests") if applicants is None else applicants
-    return feature_set(tables.histories(), as_of, listed)
+    return feature_set(tables.histories(as_of), as_of, listed)
 
 
 def features_per_request(spark: SparkSession, data: Folders) -> DataFrame:
@@ -64,8 +69,10 @@ def features_per_request(spark: SparkSession, data: Folders) -> DataFrame:
     id or a time.
     """
     tables = Catalog(spark, data)
-    requests = tables.read("score_requests").select("request_id", APPLICANT, "as_of").distinct()
-    features = with_features_at(requests, F.col("as_of"), tables.histories())
+    requests = tables.read("score_requests").select("request_id", APPLICANT, "as_of")
+    histories = tables.histories()
+    heavy = heavy_applicants([requests, *histories.values()])
+    features = with_features_at(requests.distinct(), F.col("as_of"), histories, heavy)
     return features.select(*requests.columns, *(group.time_column for group in GROUPS), *FEATURES)
 
 

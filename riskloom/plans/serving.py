@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.defaults import AS_OF, SPLIT_QUANTILE
+from riskloom.models.calibration import fit_calibration, with_probability
+from riskloom.models.explanation import explained
 from riskloom.models.registry import STAGING, StageModel, serving_periods
 from riskloom.models.runs import latest_run_with_model
 from riskloom.models.scoring import NoModelError, StoredModels, answer_requests
-from riskloom.operators.as_of import feature_set, with_features
-from riskloom.operators.periods import is_late
+from riskloom.operators.as_of import feature_set, heavy_applicants, with_features
+from riskloom.operators.periods import PERIOD, is_early, is_late
+from riskloom.operators.ranking import is_labelled
 from riskloom.operators.skew import broadcast_if_small
 from riskloom.plans.frames import period_features
 from riskloom.plans.monitoring import write_report
@@ -101,6 +104,42 @@ def score_new_batch(
     return scores.withColumn("n_drifted", F.lit(n_drifted))
 
 
+def calibrate_model_scores(
+    spark: SparkSession,
+    data: Folders,
+    *,
+    stage: str = STAGING,
+    as_of: datetime = AS_OF,
+    split_quantile: float = SPLIT_QUANTILE,
+) -> DataFrame:
+    """Turn the late applicants' scores into probabilities of default, by the early ones' outcomes.
+
+    Training weights the classes equally, so a score overstates the risk. The correction is the
+    isotonic regression of outcome on score, linear between the early scores and constant beyond
+    them. Without labelled early applicants, `probability` is null.
+    """
+    tables = Catalog(spark, data)
+    scored = StageModel(tables, stage).score(period_features(tables, as_of, split_quantile))
+    scored = checkpoint(scored.select(APPLICANT, "model_version", "score", "target", PERIOD))
+    early = scored.where(is_early() & is_labelled())
+    late = scored.where(is_late()).select(APPLICANT, "model_version", "score")
+    return with_probability(late, fit_calibration(early))
+
+
+def explain_scores(
+    spark: SparkSession, data: Folders, *, stage: str = STAGING, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Split each applicant's log-odds into the average `base_value` and a part from each feature.
+
+    `main_reason` is the feature that raises their risk most, and null if none raises it.
+    """
+    tables = Catalog(spark, data)
+    model = StageModel(tables, stage)
+    parts = explained(_features_of(tables, None, as_of), model.stored)
+    version = F.lit(model.version.number).cast("bigint").alias("model_version")
+    return parts.select(APPLICANT, version, *parts.columns[1:])
+
+
 def replay_request_scores(spark: SparkSession, data: Folders) -> DataFrame:
     """Score every past request again, with the features and the model version of its own time.
 
@@ -114,16 +153,17 @@ def replay_request_scores(spark: SparkSession, data: Folders) -> DataFrame:
         "request.stage = period.stage AND as_of >= served_from"
         " AND (as_of < served_to OR served_to IS NULL)"
     )
-    requests = tables.read("score_requests").distinct().alias("request")
-    routed = requests.join(periods.alias("period"), in_force, "left")
+    requests, histories = tables.read("score_requests"), tables.histories()
+    routed = requests.distinct().alias("request").join(periods.alias("period"), in_force, "left")
     models = StoredModels(tables.read("model_trees"), run_ids)
-    return answer_requests(routed, tables.histories(), models)
+    heavy = heavy_applicants([requests, *histories.values()])
+    return answer_requests(routed, histories, models, heavy)
 
 
 def _features_of(tables: Catalog, applicants: Applicants | None, as_of: datetime) -> DataFrame:
     if applicants is None:
-        return with_features(tables.entities(), tables.histories(), as_of)
-    return feature_set(tables.histories(), as_of, applicants)
+        return with_features(tables.entities(), tables.histories(as_of), as_of)
+    return feature_set(tables.histories(as_of), as_of, applicants)
 
 
 def _predicted_class() -> Column:

@@ -65,7 +65,7 @@ def build_feature_store(
     writes = [partial(tables.table(name).replace, rows) for name, rows in contents.items()]
     concurrently(spark, writes)
 
-    retrieved = with_latest_features(tables.entities(), tables.histories(), as_of)
+    retrieved = with_latest_features(tables.entities(), tables.histories(as_of), as_of)
     _check_retrieval(retrieved, as_of)
     snapshot_time = F.col(APPLICATION.time_column).alias(SNAPSHOT_TIME)
     return retrieved.select(*SCHEMAS["entities"].names, snapshot_time, *FEATURES)
@@ -127,7 +127,7 @@ def refresh_changed_applicants(
     records = tables.read(BUREAU.source)
     require_columns(records, ["received_at"], BUREAU.source)
     table = tables.continued(BUREAU.table)
-    stored = table.read()
+    stored = tables.history(BUREAU.table, as_of)
     totals = BUREAU_FEATURES.add_up(
         records.where(F.col("received_at") <= timestamp(as_of)), last_received=F.max("received_at")
     )

@@ -1,4 +1,4 @@
-"""The whole way from raw tables to a logged model and a drift report, as one resumable job."""
+"""Resumable jobs that go the whole way: to a model and a report, or from files to scores."""
 
 from __future__ import annotations
 
@@ -8,18 +8,34 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.defaults import AS_OF
 from riskloom.functions.times import utc_now
+from riskloom.models.registry import STAGING, StageModel
 from riskloom.models.runs import logged_metrics
+from riskloom.operators import deliveries
 from riskloom.operators.reports import stack
-from riskloom.plans.monitoring import drift_report, stored_report
+from riskloom.plans.monitoring import drift_report, stored_report_part
 from riskloom.plans.store import build_feature_store
 from riskloom.plans.training import train_and_log_model
-from riskloom.schemas import BIGINT, BUREAU, DOUBLE, INT, PREVIOUS, RAW_TABLES, struct_of
-from riskloom.session import concurrently
+from riskloom.schemas import (
+    APPLICANT,
+    APPLICATION,
+    BIGINT,
+    BUREAU,
+    DOUBLE,
+    FEATURES,
+    INT,
+    PREVIOUS,
+    RAW_TABLES,
+    SCHEMAS,
+    struct_of,
+)
+from riskloom.session import cached, checkpoint, concurrently
 from riskloom.sources.catalog import Folders, Workspace
 from riskloom.sources.literals import local_frame
+from riskloom.streaming.features import stream_online_feature_view
 
 log = logging.getLogger(__name__)
 
@@ -37,12 +53,14 @@ SUMMARY = struct_of(
 
 
 def store_raw_tables(spark: SparkSession, data: Folders, workspace: str | None = None) -> DataFrame:
-    """Copy the three raw tables, from Parquet or clean CSV, to typed tables; return their sizes."""
+    """Copy the three raw tables, from Parquet or clean CSV, to typed tables; return their sizes.
+
+    Columns that aren't declared are kept too: as they are or, from CSV, as text.
+    """
     tables = Workspace(spark, data, workspace)
 
     def copy(name: str) -> DataFrame:
-        rows = tables.origin.read(name)
-        tables.table(name, rows.schema).replace(rows)
+        tables.table(name).replace(tables.origin.read_raw(name))
         return tables.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS n_rows")
 
     return stack(concurrently(spark, [partial(copy, name) for name in RAW_TABLES]))
@@ -84,6 +102,57 @@ def run_all_stages(
     return _summary(tables, label)
 
 
+def load_and_score(
+    spark: SparkSession,
+    data: Folders,
+    workspace: str | None = None,
+    *,
+    as_of: datetime | None = None,
+    stage: str = STAGING,
+) -> DataFrame:
+    """Take delivered CSV files all the way to a score for every applicant.
+
+    Sound lines are merged into the raw tables and the others quarantined. The store is rebuilt with
+    snapshots stamped `as_of`, by default now; it feeds `online_features`, and these are scored. A
+    line is known by its file and number, so a rerun or a restart loads none twice. Returns each
+    application with its features, its score, and whether any line was `delivered` for it.
+    """
+    tables = Workspace(spark, data, workspace)
+    model, home, now = StageModel(tables, stage), tables.folders[0], utc_now()
+    with cached(deliveries.check_lines(tables.delivered_lines())) as checked:
+        tables.save("quarantine", deliveries.rejected_lines(checked))
+        merges = [partial(_merge_lines, tables, checked, name, now) for name in RAW_TABLES]
+        concurrently(spark, merges)
+        sound = checked.where(deliveries.is_sound())
+        delivered = checkpoint(sound.select(APPLICANT, F.lit(True).alias("delivered")).distinct())
+    build_feature_store(spark, home, home, as_of=as_of or now)
+    online = stream_online_feature_view(spark, home, home)
+    applicants = tables.entities().join(online, APPLICANT).join(delivered, APPLICANT, "left")
+    return model.score(applicants.fillna({"delivered": False})).select(
+        *SCHEMAS["entities"].names, "delivered", *FEATURES, "model_version", "score"
+    )
+
+
+def deliveries_to_scores(
+    spark: SparkSession, data: Folders, workspace: str | None = None
+) -> DataFrame:
+    """`load_and_score` at the default business time, at which the other jobs read the store."""
+    return load_and_score(spark, data, workspace, as_of=AS_OF)
+
+
+def _merge_lines(tables: Workspace, checked: DataFrame, name: str, arrival: datetime) -> None:
+    table, rows = tables.table(name), deliveries.arrived_rows(checked, name, arrival)
+    if not table.exists():
+        table.replace(tables.read_raw(name) if tables.has(name) else rows.limit(0))
+    stored = table.read()
+    if set(deliveries.ORIGIN) <= set(stored.columns):
+        rows = rows.join(stored.dropna(subset=deliveries.ORIGIN), deliveries.ORIGIN, "left_anti")
+    if name == APPLICATION.source:
+        table.replace(deliveries.with_corrections_applied(stack([stored, rows])))
+    else:
+        table.append(rows)
+
+
 def _summary(tables: Workspace, run_id: str) -> DataFrame:
     counts = [
         tables.entities().selectExpr(
@@ -91,7 +160,7 @@ def _summary(tables: Workspace, run_id: str) -> DataFrame:
         ),
         tables.read(BUREAU.table).selectExpr("count(*) AS n_bureau_snapshots"),
         tables.read(PREVIOUS.table).selectExpr("count(*) AS n_previous_snapshots"),
-        stored_report(tables.spark, tables.folders).selectExpr(
+        stored_report_part(tables.spark, tables.folders).selectExpr(
             "max(n_early) AS n_early", "max(n_late) AS n_late", "count_if(drifted) AS n_drifted"
         ),
     ]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +26,11 @@ def struct_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def column_named(name: str) -> Column:
+    """A column whose name comes from outside, and so may hold dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def require_columns(rows: DataFrame, columns: Iterable[str], what: str) -> None:
     """Fail before any work starts if `rows` lacks one of `columns`, in whatever case."""
     present = {name.lower() for name in rows.columns}

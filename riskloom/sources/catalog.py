@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.functions.times import month_label
+from riskloom.operators.deliveries import with_corrections_applied
 from riskloom.schemas import (
     APPLICANT,
+    APPLICATION,
     GROUPS,
     RAW_TABLES,
     SCHEMAS,
@@ -45,6 +50,7 @@ class Catalog:
         listed = folders if isinstance(folders, list) else [folders]
         self.spark, self.folders = spark, [str(folder).rstrip("/") for folder in listed]
         self.files = Files(spark)
+        self._followed: dict[str, int] = {}
 
     def has(self, name: str) -> bool:
         return self._find(name) is not None
@@ -55,17 +61,24 @@ class Catalog:
         return _declared_columns(rows, name) if name in SCHEMAS else rows
 
     def read_all_columns(self, name: str) -> DataFrame:
-        """A table as it is found, which for a raw table may include undeclared columns."""
+        """A table with its undeclared columns too. Of corrected applications, the last counts."""
         path = self._locate(name)
         if path.endswith(".csv"):
             return csv_files.read_csv(self.spark, path, SCHEMAS.get(name, T.StructType()))
         if not path.endswith(".parquet"):
-            return Table(self.spark, path).read()
+            rows = Table(self.spark, path).read()
+            return with_corrections_applied(rows) if name == APPLICATION.source else rows
         if name in RAW_TABLES or name not in SCHEMAS:
             # Raw tables come from outside. Imposing a schema would hide a missing column as nulls.
             return self.spark.read.parquet(path)
         return self.spark.read.schema(SCHEMAS[name]).parquet(path)
 
+    def read_raw(self, name: str) -> DataFrame:
+        """A raw table with all its columns, the declared ones under their own names and types."""
+        rows, declared = self.read_all_columns(name), {f.name: f.dataType for f in SCHEMAS[name]}
+        present = [column.lower() for column in rows.columns if column.lower() in declared]
+        return rows.withColumns({own: F.col(own).cast(declared[own]) for own in present})
+
     def read_or_empty(self, name: str) -> DataFrame:
         """A table that starts out empty, such as the run log: no rows if it doesn't exist yet."""
         return self.read(name) if self.has(name) else local_frame(self.spark, [], SCHEMAS[name])
@@ -75,14 +88,25 @@ class Catalog:
         name = "entities" if self.has("entities") else "application_train"
         return conform(self.read(name), SCHEMAS["entities"], name)
 
-    def histories(self) -> dict[FeatureGroup, DataFrame]:
-        """All snapshots of each feature group."""
-        return {group: self.read(group.table) for group in GROUPS}
+    def history(self, name: str, until: datetime | None = None) -> DataFrame:
+        """A table of snapshots. Where it is laid out by month, none after `until` is opened."""
+        path = self._locate(name)
+        if until is None or path.endswith((".csv", ".parquet")):
+            return self.read(name)
+        table, last_month = Table(self.spark, path), until.isoformat()[:7]
+        months = filter(None, table.version().folders.values())
+        return table.read({month for month in months if month <= last_month})
+
+    def histories(self, until: datetime | None = None) -> dict[FeatureGroup, DataFrame]:
+        """The `history` of each feature group."""
+        return {group: self.history(group.table, until) for group in GROUPS}
 
     def create_views(self) -> None:
         """Make each declared table that exists a temporary view of the same name, for Spark SQL."""
         for name in filter(self.has, SCHEMAS):
             self.read(name).createOrReplaceTempView(name)
+        if self.has(APPLICATION.source):
+            self.entities().createOrReplaceTempView("entities")
 
     def delivered_lines(self) -> DataFrame:
         """The lines of delivered CSV files, from a `csv_lines` table or else from the files."""
@@ -96,15 +120,26 @@ class Catalog:
         return next(filled, self.folders[-1])
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The files that arrive in `name.parquet`, with the table's declared schema."""
-        folder, _, file = self._locate(name).rpartition("/")
-        if not file.endswith(".parquet"):
-            raise ValueError(f"{folder}/{file} can't be streamed; {name}.parquet could")
+        """The files that arrive in `name.parquet`, or that the `Table` `name` has published."""
+        path = self._locate(name)
+        if path.endswith(".csv"):
+            raise ValueError(f"{path} can't be streamed; store it as a table first")
+        if path.endswith(".parquet"):
+            folder, _, names = path.rpartition("/")
+        else:
+            version = Table(self.spark, path).version()
+            self._followed[self.files.qualified(path)] = version.rewritten_in
+            folder, names = path, ",".join(version.folders) or "nothing"
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # As a glob pattern, the path may be a single file as well as a folder.
-        return reader.parquet(f"{folder}/{{{file}}}")
+        # As a glob pattern, the path may be a single file as well as one or more folders.
+        return reader.parquet(f"{folder}/{{{names}}}")
+
+    def stream_epoch(self) -> str:
+        """A name that changes when a streamed table is rewritten, but not when it is added to."""
+        state = repr(sorted(self._followed.items())).encode()
+        return hashlib.sha256(state).hexdigest()[:12] if self._followed else ""
 
     def _locate(self, name: str) -> str:
         path = self._find(name)
@@ -140,8 +175,13 @@ class Workspace(Catalog):
         return f"{self.folders[0]}/{name}"
 
     def table(self, name: str, schema: T.StructType | None = None) -> Table:
-        """The workspace's own table `name`, with its declared schema unless another is given."""
+        """The workspace's own table `name`, with its declared schema unless another is given.
+
+        Raw tables come from outside, and take whatever columns they are given.
+        """
         path, schema = self.path(name), schema or SCHEMAS.get(name)
+        if name in RAW_TABLES:
+            return Table(self.spark, path)
         if name in MONTHLY_TABLES:
             return Table(self.spark, path, schema, month_label(SNAPSHOT_TIME), [APPLICANT])
         return Table(self.spark, path, schema)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.functions.csv_fields import unless_missing, whole_number
 from riskloom.operators.skew import lookup_small
-from riskloom.schemas import RAW_TABLES, SCHEMAS
+from riskloom.schemas import DOUBLE, RAW_TABLES, SCHEMAS, STRING, column_named, struct_of
 from riskloom.session import checkpoint
 from riskloom.sources.files import Files
 
@@ -28,15 +29,14 @@ ROWS_PER_EXPORT_FILE = 2_000_000
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Clean CSV files with one common header, typed by name as `schema` declares.
 
-    Other columns are read as text. A value of the wrong type or a file with a different header
-    fails the job; `read_lines` is the way in for deliveries that may hold bad lines.
+    Other columns are read as text. The usual spellings of a missing value, such as `NA` and `NaN`,
+    are null, and an integer may end in `.0`. A value of the wrong type, an infinity or a file with
+    a different header fails the job; `read_lines` is the way in for files that may hold bad lines.
     """
     declared = {field.name: field.dataType for field in schema}
     header = spark.read.options(**DIALECT).csv(path).columns
-    layout = T.StructType(
-        [T.StructField(name, declared.get(name.lower(), T.StringType())) for name in header]
-    )
-    return _strict_reader(spark, layout).csv(path)
+    texts = _strict_reader(spark, struct_of(**dict.fromkeys(header, STRING))).csv(path)
+    return texts.select(*(_typed(name, declared.get(name.lower(), STRING)) for name in header))
 
 
 def write_export(rows: DataFrame, folder: str) -> None:
@@ -110,5 +110,16 @@ def _located(text: DataFrame, root: str) -> DataFrame:
     )
 
 
+def _typed(name: str, data_type: T.DataType) -> Column:
+    text = unless_missing(column_named(name))
+    value = text.try_cast(data_type)
+    if isinstance(data_type, T.IntegralType):
+        value = F.coalesce(value, whole_number(text, data_type))
+    elif data_type == DOUBLE:
+        value = F.when(F.abs(value) < float("inf"), value)
+    fault = F.concat(F.lit(f"{name} has a value that is no {data_type.simpleString()}: "), text)
+    return F.coalesce(value, F.when(text.isNotNull(), F.raise_error(fault))).alias(name)
+
+
 def _strict_reader(spark: SparkSession, schema: T.StructType) -> DataFrameReader:
     return spark.read.schema(schema).options(**DIALECT, mode="FAILFAST", enforceSchema="false")

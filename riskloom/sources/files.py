@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """Lists folders and reads or publishes small text files. It never deletes anything."""
+    """Lists and renames folders, and reads or publishes small text files. It deletes nothing."""
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -51,6 +51,13 @@ class Files:
         if system.exists(final) or not system.rename(draft, final):
             raise FileExistsError(f"another writer has already published {path}")
 
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a folder another name, which must be free."""
+        (system, old), (_, new) = self._resolve(path), self._resolve(new_path)
+        system.mkdirs(new.getParent())
+        if system.exists(new) or not system.rename(old, new):
+            raise OSError(f"{path} can't be renamed to {new_path}")
+
     def _resolve(self, path: str):
         location = self._path_class(path)
         return location.getFileSystem(self._settings), location

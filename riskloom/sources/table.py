@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
@@ -24,7 +25,7 @@ from riskloom.sources.literals import local_frame
 PART = "part"
 WRITTEN_IN = "_written_in_version"
 
-# Upserts are merged while reading, until this many have piled up.
+# Upserts are merged while reading, until this many have piled up in one part.
 MAX_UNMERGED_UPSERTS = 16
 
 
@@ -37,13 +38,17 @@ class Step(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. `folders` maps each data folder to the part that it holds."""
+    """One state of a table. `folders` maps each data folder to the part that it holds.
+
+    Since version `rewritten_in`, rows have only been added.
+    """
 
     number: int = 0
     schema: dict | None = None
     folders: dict[str, str | None] = field(default_factory=dict)
     upsert_key: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    rewritten_in: int = 0
 
     def includes(self, step: Step | None) -> bool:
         return step is not None and self.steps.get(step.writer, -1) >= step.number
@@ -105,7 +110,7 @@ class Table:
         if not folders:
             return local_frame(self.spark, [], schema)
         key = version.upsert_key
-        if not key or len(folders) == 1:
+        if not key or len(version.folders) == len(set(version.folders.values())):
             return self.spark.read.schema(schema).parquet(*folders)
         stamped = T.StructType([*schema, T.StructField(WRITTEN_IN, T.LongType())])
         values = [name for name in schema.names if name not in key]
@@ -123,7 +128,11 @@ class Table:
         self._change(before, rows, before.folders, step)
 
     def append(self, rows: DataFrame, step: Step | None = None) -> None:
-        """Add `rows`, unless `step` has already been applied."""
+        """Add `rows`, unless `step` has already been applied.
+
+        The stored columns stay. A column that the old or the new rows lack is null in them, and one
+        that would change its type is refused.
+        """
         self._change(self.version(), rows, [], step)
 
     def rewrite(
@@ -136,24 +145,19 @@ class Table:
         before = self.version()
         self._change(before, change(self.read(parts)), before.folders_of(parts), step)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str], step: Step | None = None) -> None:
         """Let `rows`, one per `key`, supersede the stored rows with the same key.
 
         Only the changed rows are written, so the cost follows the batch and not the table.
         """
         before = self.version()
-        unstamped = before.folders and not before.upsert_key
-        if unstamped or len(before.folders) >= MAX_UNMERGED_UPSERTS:
-            self._change(before, self.read(), before.folders, upsert_key=key)
+        # Rows that weren't upserted have to be written once more, to get their version's stamp.
+        limit = MAX_UNMERGED_UPSERTS if before.upsert_key else 1
+        due = [part for part, n in Counter(before.folders.values()).items() if n >= limit]
+        if due:
+            self._change(before, self.read(due), before.folders_of(due), upsert_key=key)
             before = self.version()
-        self._change(before, rows, [], upsert_key=key)
-
-    def replace_files(self, write: Callable[[str], None]) -> str:
-        """Publish a folder that `write` fills in some other format, and return its path."""
-        folder = _new_folder()
-        write(f"{self.path}/{folder}")
-        self._publish(replace(self.version(), folders={folder: None}))
-        return f"{self.path}/{folder}"
+        self._change(before, rows, [], step, key)
 
     def unused_folders(self) -> list[str]:
         """Folders that only older versions or stopped jobs refer to, for a retention policy."""
@@ -189,19 +193,30 @@ class Table:
             raise ValueError(f"{self.path} can only be replaced or upserted by {before.upsert_key}")
         if self.schema is not None:
             rows = conform(rows, self.schema, f"input of {self.path}")
-        schema = self.schema or rows.schema
+        schema = (self.schema or rows.schema).toNullable()
+        if kept:
+            schema = self._widened(T.StructType.fromJson(before.schema), schema)
+        only_adds = len(kept) == len(before.folders) and not upsert_key
         if upsert_key:
             rows = rows.withColumn(WRITTEN_IN, F.lit(before.number + 1).cast("bigint"))
         self._publish(
             replace(
                 before,
-                schema=schema.toNullable().jsonValue(),
+                schema=schema.jsonValue(),
                 folders=kept | self._write(rows),
                 upsert_key=list(upsert_key),
                 steps=before.steps | ({step.writer: step.number} if step else {}),
+                rewritten_in=before.rewritten_in if only_adds else before.number + 1,
             )
         )
 
+    def _widened(self, stored: T.StructType, added: T.StructType) -> T.StructType:
+        types = {column.name.lower(): column.dataType for column in stored}
+        for column in added:
+            if (kind := types.get(column.name.lower(), column.dataType)) != column.dataType:
+                raise ValueError(f"{self.path} stores {column.name} as {kind.simpleString()}")
+        return T.StructType([*stored, *(new for new in added if new.name.lower() not in types)])
+
     def _write(self, rows: DataFrame) -> dict[str, str | None]:
         folder = _new_folder()
         path = f"{self.path}/{folder}"

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import holds, or_zero
 from riskloom.functions.times import midnight
-from riskloom.operators.as_of import newest
+from riskloom.operators.as_of import narrowing_to, newest
 from riskloom.operators.features import ACTIVE, BUREAU_FEATURES
 from riskloom.operators.reports import stack
 from riskloom.schemas import APPLICANT, BUREAU, FEATURES, GROUPS, SNAPSHOT_KEY, SNAPSHOT_TIME
 from riskloom.session import concurrently
 from riskloom.sources.catalog import Folders, Workspace
 from riskloom.sources.table import Step, Table
-from riskloom.streaming.runner import drain, keep_current
+from riskloom.streaming.runner import applicants_of, drain, keep_current
 
 
 def stream_bureau_features(
@@ -30,7 +30,7 @@ def stream_bureau_features(
     running totals per applicant, and each task adds up its records before they are shuffled.
     """
     tables = Workspace(spark, data, workspace)
-    records = tables.origin.stream(BUREAU.source, files_per_batch)
+    records = tables.stream(BUREAU.source, files_per_batch)
     totals = BUREAU_FEATURES.add_up(records, last_received=F.max("received_at"))
     features = BUREAU_FEATURES.snapshots(totals, F.col("last_received"))
     return keep_current(features, tables, "live_bureau_features", [APPLICANT])
@@ -49,7 +49,7 @@ def stream_online_feature_view(
     """
     tables = Workspace(spark, data, workspace)
     snapshots = stack(
-        tables.origin.stream(group.table, files_per_batch).withColumnRenamed(
+        tables.stream(group.table, files_per_batch).withColumnRenamed(
             SNAPSHOT_TIME, group.time_column
         )
         for group in GROUPS
@@ -74,16 +74,18 @@ def stream_daily_bureau_snapshots(
 
     Records without an id or a reporting time, and those received more than the allowed delay
     after it, go to `bureau_set_aside`. Unlike a watermark, that rule doesn't depend on the order
-    of reading. The job keeps no state: a batch is merged into the months that it touches.
+    of reading. The job keeps no state: it looks up and writes only the days that a batch touches.
     """
     tables = Workspace(spark, data, workspace)
-    snapshots, set_aside = tables.table("bureau_daily"), tables.table("bureau_set_aside")
+    snapshots = tables.table("bureau_daily")
     deadline = F.col("reported_at") + F.make_dt_interval(F.lit(allowed_delay_days))
     reason = (
         F.when(F.col(APPLICANT).isNull(), "no_applicant")
         .when(F.col("reported_at").isNull(), "no_reporting_time")
         .when(F.col("received_at") > deadline, "late")
     )
+    records = tables.stream(BUREAU.source, files_per_batch).withColumn("reason", reason)
+    set_aside = tables.table("bureau_set_aside", records.schema)
 
     def update(batch: DataFrame, step: Step) -> None:
         concurrently(
@@ -94,8 +96,7 @@ def stream_daily_bureau_snapshots(
             ],
         )
 
-    records = tables.origin.stream(BUREAU.source, files_per_batch)
-    drain(records.withColumn("reason", reason), tables, "bureau_daily", update)
+    drain(records, tables, "bureau_daily", update, results=[snapshots, set_aside])
     return snapshots.read()
 
 
@@ -109,16 +110,16 @@ def _merge_days(table: Table, records: DataFrame, step: Step) -> None:
         F.col("days_credit_overdue").alias("max_days_overdue"),
         or_zero("amt_credit_sum_debt").alias("sum_debt"),
     )
-
-    def merged(stored: DataFrame) -> DataFrame:
-        days = (
-            stored.unionByName(single_records)
-            .groupBy(*SNAPSHOT_KEY)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("n_records", "n_active", "sum_debt")),
-                F.max("max_days_overdue").alias("max_days_overdue"),
-            )
+    stored = table.read(table.parts_of(single_records))
+    touched = stored.transform(narrowing_to(applicants_of(records))).join(
+        single_records.select(*SNAPSHOT_KEY).distinct(), list(SNAPSHOT_KEY)
+    )
+    days = (
+        touched.unionByName(single_records)
+        .groupBy(*SNAPSHOT_KEY)
+        .agg(
+            *(F.sum(name).alias(name) for name in ("n_records", "n_active", "sum_debt")),
+            F.max("max_days_overdue").alias("max_days_overdue"),
         )
-        return table.grouped_by_part(days)
-
-    table.rewrite(table.parts_of(single_records), merged, step)
+    )
+    table.upsert(table.grouped_by_part(days), SNAPSHOT_KEY, step)

@@ -10,20 +10,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.defaults import MONITORING_START
-from riskloom.functions.arithmetic import holds
+from riskloom.functions.arithmetic import holds, or_zero
 from riskloom.functions.times import month_start
-from riskloom.operators.as_of import model_inputs
+from riskloom.operators.as_of import model_inputs, narrowing_to
 from riskloom.operators.drift import Limits
 from riskloom.operators.features import income_ratios
 from riskloom.operators.ranking import is_labelled
 from riskloom.operators.reports import stack
-from riskloom.operators.skew import narrowing
 from riskloom.operators.stability import Bins, bin_counts, fit_bins, stability_index
-from riskloom.schemas import APPLICANT, APPLICATION, BIGINT, BOOLEAN, DATE, STRING, struct_of
+from riskloom.schemas import (
+    APPLICANT,
+    APPLICATION,
+    BIGINT,
+    BOOLEAN,
+    DATE,
+    SMALLINT,
+    STRING,
+    struct_of,
+)
 from riskloom.session import checkpoint
 from riskloom.sources.catalog import Folders, Workspace
 from riskloom.sources.table import Step
-from riskloom.streaming.runner import drain, keep_current
+from riskloom.streaming.runner import applicants_of, drain, keep_current
 
 # The cells of the confusion table, and the scores that each of them counts.
 CELLS = {
@@ -35,6 +43,8 @@ CELLS = {
 }
 CONFUSION = struct_of(scorer=STRING, month_start=DATE, **dict.fromkeys(CELLS, BIGINT))
 WAITING = struct_of(sk_id_curr=BIGINT, scorer=STRING, month_start=DATE, flagged=BOOLEAN, n=BIGINT)
+WAITING_KEY = (APPLICANT, "scorer", "month_start", "flagged")
+OUTCOMES = struct_of(sk_id_curr=BIGINT, target=SMALLINT)
 
 
 def stream_drift_monitor(
@@ -53,8 +63,8 @@ def stream_drift_monitor(
     """
     tables = Workspace(spark, data, workspace)
     monitored = F.col("application_date") >= F.lit(start)
-    bins = _fixed_bins(tables, tables.origin.read(APPLICATION.source).where(~monitored))
-    arriving = tables.origin.stream(APPLICATION.source, files_per_batch).where(monitored)
+    bins = _fixed_bins(tables, tables.read(APPLICATION.source).where(~monitored))
+    arriving = tables.stream(APPLICATION.source, files_per_batch).where(monitored)
     months = (
         bin_counts(_application_inputs(arriving), "month_start", APPLICATION.columns, bins)
         .select(
@@ -79,34 +89,36 @@ def stream_scores_with_outcomes(
     """Match streamed scores with streamed outcomes in `live_confusion`, per scorer and month.
 
     Either may come first, by any length of time, so a stream-stream join would have to keep every
-    score for ever. Here only the scores that still wait are kept, as counts per applicant. An
-    applicant's outcome is expected to arrive once.
+    score for ever. Here the scores that still wait are kept as counts per applicant, and a batch
+    looks up and writes only its own applicants. An applicant's first outcome stands; of several
+    that arrive together, a default does.
     """
     tables = Workspace(spark, data, workspace)
     confusion = tables.table("live_confusion", CONFUSION)
-    waiting, known = tables.table("waiting_scores", WAITING), tables.table("known_outcomes")
+    waiting = tables.table("waiting_scores", WAITING)
+    known = tables.table("known_outcomes", OUTCOMES)
 
     def update(batch: DataFrame, step: Step) -> None:
-        known.append(batch.where(is_labelled()).select(APPLICANT, "target"), step)
-        arrived = batch.where("flagged IS NOT NULL").withColumn("n", F.lit(1))
-        unsettled = stack([waiting.read(), arrived])
-        matched = checkpoint(
-            unsettled.groupBy(APPLICANT, "scorer", "month_start", "flagged")
-            .agg(F.sum("n").alias("n"))
-            .join(known.read().transform(narrowing(unsettled, APPLICANT)), APPLICANT, "left")
-        )
-        # `waiting` changes last, so a batch that is repeated after a stop matches the same scores.
+        own = narrowing_to(applicants_of(batch))
+        earlier = own(known.read())
+        outcomes = batch.where(is_labelled()).groupBy(APPLICANT).max("target").toDF(*OUTCOMES.names)
+        new_outcomes = outcomes.join(earlier, APPLICANT, "left_anti")
+        counts = _with_waiting(batch, own(waiting.read()))
+        matched = checkpoint(counts.join(earlier.unionByName(new_outcomes), APPLICANT, "left"))
+        # In this order, a batch that is repeated after a stop writes the same to what it has left.
         confusion.replace(_added_to(confusion.read(), matched), step)
-        waiting.replace(matched.where("target IS NULL"), step)
+        waiting.upsert(_still_waiting(matched), WAITING_KEY, step)
+        known.append(new_outcomes.sortWithinPartitions(APPLICANT), step)
 
-    scores = tables.origin.stream("served_scores", files_per_batch).select(
+    scores = tables.stream("served_scores", files_per_batch).select(
         APPLICANT,
         "scorer",
         month_start("scored_at").alias("month_start"),
         (F.col("score") > cutoff).alias("flagged"),
     )
-    outcomes = tables.origin.stream(APPLICATION.source, files_per_batch).select(APPLICANT, "target")
-    drain(stack([scores, outcomes]), tables, "live_confusion", update)
+    outcomes = tables.stream(APPLICATION.source, files_per_batch).select(APPLICANT, "target")
+    results = [confusion, waiting, known]
+    drain(stack([scores, outcomes]), tables, "live_confusion", update, results=results)
     return confusion.read()
 
 
@@ -124,13 +136,30 @@ def _fixed_bins(tables: Workspace, applications: DataFrame) -> dict[str, Bins]:
     return {name: Bins(**found) for name, found in json.loads(tables.files.read_text(path)).items()}
 
 
-def _added_to(confusion: DataFrame, matched: DataFrame) -> DataFrame:
-    """The table with the `matched` scores counted in; they include all that were waiting."""
-    counted = matched.selectExpr(
-        "scorer", "month_start", *(f"if({test}, n, 0) AS {cell}" for cell, test in CELLS.items())
+def _with_waiting(batch: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Counts `n` of the scores of a batch's applicants, of which `n_before` were waiting."""
+    arrived = batch.where("flagged IS NOT NULL").withColumn("n", F.lit(1))
+    before = waiting.where("n > 0").join(batch.select(APPLICANT).distinct(), APPLICANT)
+    return (
+        stack([before.withColumn("n_before", F.col("n")), arrived])
+        .groupBy(*WAITING_KEY)
+        .agg(F.sum("n").alias("n"), or_zero(F.sum("n_before")).alias("n_before"))
     )
+
+
+def _still_waiting(matched: DataFrame) -> DataFrame:
+    """The counts that have changed. Scores without an id wait for ever, and needn't be kept."""
+    changed = matched.where(f"{APPLICANT} IS NOT NULL AND (target IS NULL OR n_before > 0)")
+    remaining = changed.withColumn("n", F.expr("if(target IS NULL, n, 0)"))
+    return remaining.sortWithinPartitions(APPLICANT)
+
+
+def _added_to(confusion: DataFrame, matched: DataFrame) -> DataFrame:
+    """The table with the `matched` scores counted in, in place of those that were waiting."""
+    cells = {cell: F.expr(f"if({test}, n, 0)") for cell, test in CELLS.items()}
+    cells["n_waiting"] -= F.col("n_before")
     return (
-        counted.unionByName(confusion.withColumn("n_waiting", F.lit(0)))
+        confusion.unionByName(matched.withColumns(cells).select(*CONFUSION.names))
         .groupBy("scorer", "month_start")
         .agg(*(F.sum(cell).alias(cell) for cell in CELLS))
     )

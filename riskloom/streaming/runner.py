@@ -6,8 +6,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from riskloom.schemas import APPLICANT
 from riskloom.sources.catalog import Workspace
-from riskloom.sources.table import Step
+from riskloom.sources.literals import Applicants
+from riskloom.sources.table import Step, Table
+
+LISTED_IDS = 200
 
 
 def drain(
@@ -16,12 +20,20 @@ def drain(
     name: str,
     handle: Callable[[DataFrame, Step], None],
     output_mode: str = "append",
+    results: Sequence[Table] = (),
 ) -> None:
     """Pass each new micro-batch to `handle`.
 
     After a stop, Spark repeats the unfinished batch with the same rows and the same `Step`, by
     which each table knows whether it has already taken the batch in.
+
+    A source that was rewritten, as by a rebuild of the store, can't be followed from where the
+    stream left off. The stream then empties its `results` and starts over.
     """
+    if epoch := tables.stream_epoch():
+        name = f"{name}-{epoch}"
+        for table in results:
+            table.replace(table.read().limit(0), Step(f"start of {name}"))
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(lambda batch, number: handle(batch, Step(name, number)))
@@ -44,5 +56,11 @@ def keep_current(
     computed in order to commit its state.
     """
     table = tables.table(name, aggregate.schema)
-    drain(aggregate, tables, name, lambda changed, _: table.upsert(changed, key), "update")
+    drain(aggregate, tables, name, lambda changed, _: table.upsert(changed, key), "update", [table])
     return table.read()
+
+
+def applicants_of(batch: DataFrame) -> Applicants:
+    """A batch's applicants. A few come as a list, by which Parquet skips the others' rows."""
+    ids = [row[0] for row in batch.select(APPLICANT).dropna().distinct().take(LISTED_IDS + 1)]
+    return ids if len(ids) <= LISTED_IDS else batch

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from functools import cache
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.models.registry import serving_versions
 from riskloom.models.scoring import StoredModels, answer_requests
-from riskloom.operators.as_of import narrowed
+from riskloom.operators.as_of import heavy_applicants, narrowed
 from riskloom.schemas import BIGINT, STRING, struct_of
 from riskloom.sources.catalog import Folders, Workspace
 from riskloom.sources.literals import local_frame
 from riskloom.sources.table import Step, Table
-from riskloom.streaming.runner import drain
+from riskloom.streaming.runner import applicants_of, drain
 
 ROUTES = struct_of(stage=STRING, model_version=BIGINT, run_id=STRING)
 
@@ -27,20 +30,27 @@ def stream_score_requests(
     """Answer each scoring request exactly once, in the table `request_scores`.
 
     A request gets the features of its own as-of time, and the model that served its stage when
-    the job started. Retries are recognised from the table itself, however late they come.
+    the job started. Retries are recognised from the table itself, however late they come. A batch
+    opens no month of the store after its requests, and a small one skips other applicants' rows.
     """
     tables = Workspace(spark, data, workspace)
     answers, versions = tables.table("request_scores"), serving_versions(tables)
     models = StoredModels(tables.read("model_trees"), [v.run_id for v in versions.values()])
     served = [dict(zip(ROUTES.names, (stage, *version))) for stage, version in versions.items()]
     one_row_per_stage = F.broadcast(local_frame(spark, served, ROUTES))
+    heavy_in_store = cache(lambda: heavy_applicants(tables.histories().values()))
 
     def answer(batch: DataFrame, step: Step) -> None:
         routed = _unanswered(batch, answers).join(one_row_per_stage, "stage", "left")
-        histories = narrowed(tables.histories(), batch)
-        answers.append(answer_requests(routed, histories, models), step)
-
-    drain(tables.origin.stream("score_requests", files_per_batch), tables, "request_scores", answer)
+        applicants, latest = applicants_of(batch), batch.agg(F.max("as_of")).first()[0]
+        histories = narrowed(tables.histories(latest or datetime.min), applicants)
+        if isinstance(applicants, list):
+            heavy = heavy_applicants([batch, *histories.values()])
+        else:
+            heavy = heavy_applicants([batch]) + heavy_in_store()
+        answers.append(answer_requests(routed, histories, models, heavy), step)
+
+    drain(tables.stream("score_requests", files_per_batch), tables, "request_scores", answer)
     return answers.read()
 
 

@@ -1,5 +1,6 @@
 """CSV files on their way in and out. The broken fields and lines are made up for the tests."""
 
+import csv
 from datetime import date
 from itertools import product
 from pathlib import Path
@@ -8,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv_fields import parse_field
-from riskloom.plans import ingestion
+from riskloom.plans import features, ingestion, workflow
 from riskloom.schemas import BIGINT, DATE, DOUBLE, SMALLINT, STRING
 from riskloom.sources import csv_files
 from riskloom.sources.catalog import Catalog
 from tests.comparison import assert_matches_sql, assert_same_table, rows_of
-from tests.made_up import DELIVERIES, write_deliveries, write_tables
+from tests.made_up import DELIVERIES, odd_tables, write_deliveries, write_tables
 
 
 @pytest.mark.parametrize(
@@ -60,17 +61,21 @@ def test_merging_the_same_files_again_changes_nothing(spark, odd_data, workspace
     first = ingestion.upsert_entities(spark, odd_data, workspace).toArrow()
     second = ingestion.upsert_entities(spark, odd_data, workspace).toArrow()
     assert set(first["merge_result"].to_pylist()) == {"inserted", "updated", "unchanged"}
-    assert set(second["merge_result"].to_pylist()) == {"unchanged"}
-    assert_same_table(second.drop("merge_result"), first.drop("merge_result"))
+    assert_same_table(second, first)
 
 
 def test_a_new_export_takes_the_place_of_the_old_one(spark, odd_data, small_data, workspace):
     ingestion.export_raw_csv(spark, small_data, workspace)
     exported = ingestion.export_raw_csv(spark, odd_data, workspace)
     assert_matches_sql(exported, ingestion.export_raw_csv, odd_data)
-    header = "SK_ID_CURR,CREDIT_ACTIVE,DAYS_CREDIT_OVERDUE,AMT_CREDIT_SUM,AMT_CREDIT_SUM_DEBT\n"
-    for file in exported.inputFiles():
-        assert Path(file.removeprefix("file:")).read_text("utf-8").startswith(header)
+    header = "SK_ID_CURR,CREDIT_ACTIVE,DAYS_CREDIT_OVERDUE,AMT_CREDIT_SUM,AMT_CREDIT_SUM_DEBT"
+    n_rows = 0
+    for file in Path(workspace, "exports/bureau").rglob("*.csv"):
+        with file.open(encoding="utf-8", newline="") as text:
+            first, *rest = csv.reader(text)
+        assert first == header.split(",")
+        n_rows += len(rest)
+    assert n_rows == len(odd_tables()["bureau"])
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
@@ -86,6 +91,52 @@ def test_clean_csv_is_typed_by_name_and_a_bad_value_fails(spark, tmp_path):
     file, tables = tmp_path / "previous_application.csv", Catalog(spark, str(tmp_path))
     file.write_text("AMT_CREDIT,EXTRA,SK_ID_CURR\n1.5,x,7\n")
     assert rows_of(tables.read("previous_application")) == [(7, 1.5)]
-    file.write_text("AMT_CREDIT,EXTRA,SK_ID_CURR\n1.5,x,seven\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):
-        tables.read("previous_application").collect()
+    for line, fault in [("1,x,seven", "bigint"), ("1,x,7.5", "bigint"), ("inf,x,7", "double")]:
+        file.write_text(f"AMT_CREDIT,EXTRA,SK_ID_CURR\n{line}\n")
+        with pytest.raises(Exception, match=f"is no {fault}"):
+            tables.read("previous_application").collect()
+
+
+def test_clean_csv_is_read_the_way_data_frame_libraries_write_it(spark, tmp_path, workspace):
+    files = {
+        "application_train": "SK_ID_CURR,DAYS_EMPLOYED,Town.Name\n1,-100.0,Ulm\n2,NA,null\n",
+        "previous_application": "SK_ID_CURR\n1\n",
+        "bureau": "SK_ID_CURR,CREDIT_ACTIVE,DAYS_CREDIT_OVERDUE,AMT_CREDIT_SUM,AMT_CREDIT_SUM_DEBT"
+        "\n1,Active,4,100,25\n1,Closed,NaN,nan,N/A\n",
+    }
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    computed = features.bureau_features(spark, str(tmp_path))
+    assert rows_of(computed, "avg_days_credit_overdue", "total_debt_to_credit_ratio") == [(4, 0.25)]
+    workflow.store_raw_tables(spark, str(tmp_path), workspace)
+    stored = Catalog(spark, workspace).read_all_columns("application_train")
+    assert stored.dtypes[1:] == [("days_employed", "int"), ("Town.Name", "string")]
+    assert sorted(map(tuple, stored.collect())) == [(1, -100, "Ulm"), (2, None, None)]
+
+
+def test_files_with_unknown_columns_are_converted_whole(spark, tmp_path, workspace):
+    files = {
+        ("bureau", "1"): ["SK_ID_CURR,Days,a.b,blank,code", "1,-100.0,0,NA,7", "2.0,4,-0.0,,07"],
+        ("bureau", "2"): ["code,sk_id_curr,a.b", " 7,1,9223372036854775808", "x,NA,1", "x,3", ""],
+        ("bureau", "3"): ["sk_id_curr,twice,TWICE", "1,1,1"],
+        ("bureau", "4"): ["sk_id_curr,unnamed,", "1,1,1"],
+        ("application_train", "5"): ["sk_id_curr,target", "1,1.0", "1,1", "2,", "3,0.5"],
+        ("application_train", "6"): ["sk_id_curr,no_target", "4,1"],
+    }
+    lines = [
+        (name, number, source, text)
+        for (source, name), texts in files.items()
+        for number, text in enumerate(texts, 1)
+    ]
+    data = write_tables(tmp_path, {"csv_lines": lines})
+    ingestion.convert_csv_all_columns(spark, data, workspace)
+    assert rows_of(ingestion.convert_csv_all_columns(spark, data, workspace)) == [
+        ("application_train", "sk_id_curr", "bigint", 2, 0, 1, 1.0),
+        ("application_train", "target", "bigint", 2, 0, 1, 1.0),
+        ("bureau", "a.b", "double", 3, 0, 2, 2.0**63 / 3),
+        ("bureau", "blank", "string", 3, 3, 0, None),
+        ("bureau", "code", "string", 3, 0, 3, None),
+        ("bureau", "days", "bigint", 3, 1, 2, -48.0),
+        ("bureau", "sk_id_curr", "bigint", 3, 0, 2, 4 / 3),
+    ]
+    assert Catalog(spark, workspace).read("previous_application").isEmpty()

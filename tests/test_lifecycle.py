@@ -1,17 +1,18 @@
 """A model's way from a training run through the registry to scoring."""
 
-from datetime import datetime
+import random
+from datetime import datetime, timedelta
 
 import pytest
 
 from riskloom.models.forest import Forest
 from riskloom.models.registry import serving_periods
-from riskloom.models.scoring import NoModelError
+from riskloom.models.scoring import NODES_SETTING, NoModelError
 from riskloom.models.settings import TreeSettings
 from riskloom.plans import lifecycle, retrieval, serving, training
 from riskloom.sources.catalog import Catalog
 from tests import brute_force
-from tests.comparison import assert_matches_sql, rows_of
+from tests.comparison import assert_matches_sql, assert_same_table, rows_of
 from tests.made_up import NOW, arrow_table, frame, odd_tables, write_tables
 
 SMALL_SEARCH = {"draws": 2, "folds": 2, "grid": {"n_estimators": (2, 80)}}
@@ -196,3 +197,68 @@ def test_nothing_is_retrained_without_drift(spark, one_sided_data, workspace):
     result = lifecycle.retrain_on_drift(spark, one_sided_data, workspace)
     assert rows_of(result) == [(0, False, None, None, None)]
     assert not Catalog(spark, workspace).has("stage_events")
+
+
+def test_a_promotion_after_a_rollback_assesses_the_current_versions(spark, tmp_path, workspace):
+    tables = with_registry(("run-a", "Production"), ("run-a", "Staging"), ("run-a", "Staging"))
+    data = write_tables(tmp_path, tables)
+    lifecycle.promote_to_production(spark, data, workspace)
+    for version in (1, 3):
+        lifecycle.move_model_version(spark, data, workspace, version=version, stage="Archived")
+    verdicts = lifecycle.promote_to_production(spark, data, workspace)
+    assert rows_of(verdicts, "model_version", "stage_after") == [(2, "Production")]
+    assert new_events(spark, workspace, tables)[-1] == (2, "Production")
+
+
+def test_a_release_is_one_event_however_often_it_is_run(spark, tmp_path, workspace):
+    tables = with_registry(("run-a", "Staging"), ("run-b", "Staging"), ("run-c", "Production"))
+    data = write_tables(tmp_path, tables)
+    expected = [
+        (1, 1, "run-a", "Staging", NOW, False, True),
+        (2, 2, "run-b", "Staging", NOW, False, False),
+        (3, 3, "run-c", "Production", NOW, False, True),
+        (4, 2, "run-b", "Production", NOW, True, False),
+    ]
+    for _ in range(2):
+        assert rows_of(lifecycle.release_staging_model(spark, data, workspace)) == expected
+    by_hand = lifecycle.move_model_version(spark, data, workspace, version=2, stage="Production")
+    assert rows_of(by_hand) == expected
+
+
+def test_without_a_staged_version_nothing_is_released(spark, tmp_path):
+    data = write_tables(tmp_path, with_registry(("run-a", "Archived")))
+    log = lifecycle.release_staging_model(spark, data)
+    assert rows_of(log) == [(1, 1, "run-a", "Archived", NOW, False, False)]
+
+
+def test_serving_periods_of_a_long_random_log(spark):
+    dice, stages = random.Random(3), ["Staging", "Production", "Archived"]
+    days = [NOW + timedelta(days=day) for day in range(150)]
+    events = [
+        (number, dice.randrange(6), "run", dice.choice(stages), day)
+        for number, day in enumerate(sorted(dice.choices(days, k=300)))
+    ]
+    periods = serving_periods(frame(spark, "stage_events", events)).collect()
+    for day in days:
+        stage_of = {version: stage for _, version, _, stage, at in events if at <= day}
+        serving = [p for p in periods if p.served_from <= day < (p.served_to or datetime.max)]
+        expected = {stage: version for version, stage in sorted(stage_of.items())}
+        assert sorted((p.stage, p.model_version) for p in serving) == sorted(expected.items())
+
+
+def test_a_model_in_slices_explains_the_same(spark, odd_data, configure):
+    whole = serving.explain_scores(spark, odd_data).toArrow()
+    configure({NODES_SETTING: 40})
+    assert_same_table(serving.explain_scores(spark, odd_data).toArrow(), whole)
+
+
+@pytest.mark.parametrize("job", [serving.explain_scores, serving.calibrate_model_scores])
+def test_without_applicants_there_is_nothing_to_explain_or_calibrate(spark, empty_data, job):
+    assert job(spark, empty_data).isEmpty()
+
+
+def test_without_early_outcomes_there_is_no_probability(spark, tmp_path):
+    tables = odd_tables()
+    tables["application_train"] = [(row[0], None, *row[2:]) for row in tables["application_train"]]
+    calibrated = serving.calibrate_model_scores(spark, write_tables(tmp_path, tables))
+    assert set(rows_of(calibrated, "probability")) == {(None,)}

@@ -16,7 +16,7 @@ def test_a_report_replaces_only_its_own_version(spark, odd_data, one_sided_data,
     monitoring.drift_report(spark, one_sided_data, workspace)
 
     def stored(version, part):
-        return monitoring.stored_report(spark, workspace, version=version, part=part)
+        return monitoring.stored_report_part(spark, workspace, version=version, part=part)
 
     assert_matches_sql(stored("v1", "drift"), monitoring.drift_report, one_sided_data)
     assert_matches_sql(stored("latest_batch", "drift"), monitoring.drift_report, odd_data)
@@ -60,3 +60,15 @@ def test_the_first_look_covers_undeclared_columns(spark, odd_data, tmp_path):
     report = exploration.explore_raw_tables(spark, [str(tmp_path), odd_data])
     found = rows_of(report.where("table_name = 'bureau'"), "column_name", "missing_pct")
     assert found == [("CREDIT TYPE", 50.0), ("SK_ID_CURR", 0.0)]
+
+
+def test_a_stored_report_opens_without_the_tables_behind_it(spark, odd_data, workspace):
+    drifts = rows_of(monitoring.drift_report(spark, odd_data, workspace), "feature", "distance")
+    monitoring.drift_report(spark, odd_data, workspace, version="v2", split_quantile=0.5)
+    opened = monitoring.stored_report(spark, workspace)
+    figures = ("feature", "period", "n_rows", "min_value", "max_value")
+    profile = monitoring.data_quality_profile(spark, odd_data)
+    assert rows_of(opened, *figures) == rows_of(profile, *figures)
+    assert rows_of(opened, "feature", "distance") == sorted(2 * drifts)
+    with pytest.raises(FileNotFoundError, match="report of version v3"):
+        monitoring.stored_report(spark, workspace, version="v3")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskloom.operators import skew
-from riskloom.operators.as_of import with_features_at
+from riskloom.operators.as_of import heavy_applicants, with_features_at
 from riskloom.operators.distribution import value_distribution
 from riskloom.operators.splits import with_folds
 from riskloom.plans import features, retrieval, serving
@@ -125,3 +125,22 @@ def test_a_table_is_broadcast_only_up_to_the_limit(
     assert ("BroadcastHashJoin" in plan_of(joined)) == is_broadcast
     thinned_out = skewed.transform(skew.narrowing(spark.range(10), "id"))
     assert ("BroadcastHashJoin" in plan_of(thinned_out)) == is_broadcast
+
+
+@pytest.mark.parametrize(("limit", "most_passes"), [(N_ROWS, 1), (500, 2)])
+def test_requests_are_not_computed_again_to_size_their_keys(
+    spark, many_tasks, configure, skewed, limit, most_passes
+):
+    configure({skew.HEAVY_KEY_SETTING: limit})
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    histories = {APPLICATION: frame(spark, APPLICATION.table, [(0, datetime(2025, 1, 1), 5.0)])}
+    heavy = heavy_applicants([skewed, *histories.values()])
+    requests, time = skewed.mapInArrow(counted, skewed.schema), F.expr("TIMESTAMP_NTZ '2025-06-01'")
+    assert len(with_features_at(requests.distinct(), time, histories, heavy).toArrow()) == N_ROWS
+    assert n_read.value <= most_passes * N_ROWS

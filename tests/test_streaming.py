@@ -1,15 +1,18 @@
 """Streams end with the batch result, whatever the batch boundaries, arrival order or restarts."""
 
 import random
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from riskloom.plans.ingestion import quarantine_bad_lines
 from riskloom.schemas import GROUPS, RAW_TABLES
 from riskloom.sources.catalog import Catalog
+from riskloom.sources.table import Table
 from riskloom.streaming import features, ingestion, monitoring, serving
 from tests.comparison import assert_matches_sql, rows_of
-from tests.made_up import DELIVERIES, NOW, odd_tables, write_deliveries, write_tables
+from tests.made_up import DELIVERIES, HOT, NOW, odd_tables, write_deliveries, write_tables
 
 HISTORIES = [group.table for group in GROUPS]
 SCORES_AND_OUTCOMES = ["served_scores", "application_train"]
@@ -99,8 +102,31 @@ def test_arriving_files_are_loaded_once(spark, tmp_path, workspace, stopped_at):
     assert_matches_sql(records, job, as_table)
     assert_matches_sql(tables.read("quarantine"), quarantine_bad_lines, as_table)
     loaded = rows_of(records.groupBy("source_table").sum("n_loaded"))
-    assert loaded == [(name, tables.read(name).count()) for name in RAW_TABLES]
+    written = [Table(spark, f"{workspace}/{name}").read().count() for name in RAW_TABLES]
+    assert loaded == list(zip(RAW_TABLES, written))
 
 
 def test_an_empty_inbox_loads_nothing(spark, tmp_path):
     assert ingestion.stream_ingest_files(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "record"),
+    [
+        (features.stream_daily_bureau_snapshots, "bureau", (HOT, "Active", 1, 1, 1, NOW, NOW)),
+        (monitoring.stream_scores_with_outcomes, "served_scores", (900_001, "tied", NOW, 0.9)),
+        (monitoring.stream_scores_with_outcomes, "application_train", (900_001, 1)),
+        (serving.stream_score_requests, "score_requests", (999, HOT, NOW, "Staging")),
+    ],
+)
+def test_one_more_record_rewrites_no_history(spark, tmp_path, workspace, job, table, record):
+    def written() -> set[Path]:
+        files = Path(workspace).rglob("*.parquet")
+        return {file for file in files if "live_confusion" not in file.parts}
+
+    data = write_tables(tmp_path, odd_tables())
+    job(spark, data, workspace)
+    before = written()
+    write_tables(tmp_path, {table: [record]}, "1")
+    assert_matches_sql(job(spark, data, workspace), job, data)
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in written() - before) <= 5

@@ -11,7 +11,7 @@ from riskloom.schemas import APPLICATION, MissingColumnError
 from riskloom.session import shared_folder
 from riskloom.sources import table as table_module
 from riskloom.sources.catalog import Catalog, Workspace
-from riskloom.sources.table import Step
+from riskloom.sources.table import Step, Table
 from tests.comparison import rows_of
 from tests.made_up import frame
 
@@ -116,3 +116,13 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_an_append_keeps_all_columns_and_refuses_another_type(spark, workspace):
+    table = Table(spark, workspace)
+    table.replace(spark.sql("SELECT 1 AS id, 'a' AS old"))
+    table.append(spark.sql("SELECT 2 AS id, 'b' AS new"))
+    with pytest.raises(ValueError, match="stores id as int"):
+        table.append(spark.sql("SELECT 'three' AS id"))
+    assert rows_of(table.read()) == [(1, "a", None), (2, None, "b")]
+    assert not table.unused_folders()

@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from riskloom import cli
+from riskloom.functions.times import utc_now
 from riskloom.models.settings import TreeSettings
-from riskloom.plans import lifecycle, serving, workflow
+from riskloom.plans import exploration, lifecycle, serving, workflow
 from riskloom.plans.features_sql import FRESH_FEATURES
 from riskloom.plans.frames_sql import PERIODS
 from riskloom.schemas import CSV_SCHEMAS, FEATURES
@@ -77,7 +78,10 @@ def test_drift_is_reported_on_the_features_that_were_just_built(spark, odd_data)
 )
 def test_keyword_parameters_are_options(arguments, options):
     job, *rest = arguments.split()
+    started = utc_now()
     parsed = vars(cli.build_parser().parse_args([job, *rest, "--data", "a", "b"]))
+    if "as_of" not in options and job != "rolling_backtest":
+        assert started <= parsed.pop("as_of") <= utc_now()
     assert parsed == {"job": job, "data": ["a", "b"], "output": None, "show": 20, **options}
 
 
@@ -92,3 +96,24 @@ def test_the_command_line_runs_sql_with_parameters(spark, odd_data, tmp_path):
 def test_the_command_line_names_a_missing_table(spark, tmp_path):
     with pytest.raises(SystemExit, match="bureau_features: there is no table named bureau"):
         cli.main(["bureau_features", "--data", str(tmp_path)])
+
+
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "DROP VIEW bureau",
+        "INSERT INTO bureau SELECT * FROM bureau",
+        "WITH old AS (SELECT * FROM bureau) INSERT OVERWRITE bureau SELECT * FROM old",
+        "FROM bureau INSERT INTO bureau SELECT *",
+        "SELECT 1; DROP VIEW bureau",
+    ],
+)
+def test_sql_that_would_change_something_is_refused(spark, odd_data, statement):
+    with pytest.raises(exploration.NotAQueryError):
+        exploration.run_sql(spark, odd_data, statement=statement)
+
+
+def test_a_parameter_is_never_read_as_sql(spark, odd_data):
+    statement, text = "SELECT DISTINCT :text FROM entities ORDER BY 1;", "' OR 1 = 1) --"
+    answer = exploration.run_sql(spark, odd_data, statement=statement, parameters={"text": text})
+    assert rows_of(answer.toDF("text")) == [(text,)]
