@@ -22,6 +22,9 @@ EMBEDDING_SIZE, HIDDEN_SIZE = 4, 8
 GRAM_BYTES, GRAM_BITS = 5, 18
 WINDOWS_PER_PASS = 1_024
 
+# However long a word is, its spelling weighs no more than this many n-grams.
+FULL_WEIGHT_GRAMS = 16
+
 PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 OTHER_PUNCTUATION = "¡¿«»–—‘’‚“”„…"
 
@@ -135,7 +138,12 @@ def _grams_of(inputs: Inputs, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _embedded(weights: recurrent.Weights, inputs: Inputs, codes: np.ndarray) -> np.ndarray:
     grams, n_grams = _grams_of(inputs, codes)
     spelling = np.add.reduceat(weights["grams"].take(grams, axis=0), offsets_of(n_grams)[:-1])
-    return np.hstack([weights["words"].take(inputs.rows[codes], axis=0), spelling])
+    own = weights["words"].take(inputs.rows[codes], axis=0)
+    return np.hstack([own, _damped(spelling, n_grams)])
+
+
+def _damped(vectors: np.ndarray, n_grams: np.ndarray) -> np.ndarray:
+    return vectors * np.minimum(1, FULL_WEIGHT_GRAMS / n_grams, dtype=np.float32)[:, None]
 
 
 def _windows(firsts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -175,10 +183,11 @@ def _gradients(
     dense, d_inputs = backward(((recurrent.sigmoid(odds) - labels) / len(batch)).astype(np.float32))
     _, d_vectors = _summed(codes.ravel(), d_inputs.reshape(codes.size, -1))
     grams, n_grams = _grams_of(inputs, used)
+    d_spellings = _damped(d_vectors[:, EMBEDDING_SIZE:], n_grams)
     return {
         **{name: (slice(None), gradient) for name, gradient in dense.items()},
         "words": _summed(inputs.rows[used], d_vectors[:, :EMBEDDING_SIZE]),
-        "grams": _summed(grams, np.repeat(d_vectors[:, EMBEDDING_SIZE:], n_grams, axis=0)),
+        "grams": _summed(grams, np.repeat(d_spellings, n_grams, axis=0)),
     }
 
 
