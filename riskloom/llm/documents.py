@@ -57,12 +57,11 @@ def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:
     """At most `size` of the keyed `rows`, drawn by hash and so the same however they are laid out.
 
-    The cutoff is found from the hashes alone, so that only the drawn rows ever leave their tasks.
+    Hashes are uniform, so a count tells which are within reach; no other row leaves its task.
     """
     draw = F.xxhash64(KEY)
-    lowest = rows.select(draw.alias("draw")).orderBy("draw").limit(size)
-    cutoff = lowest.agg(F.max("draw")).first()[0]
-    return rows.where(draw <= F.lit(cutoff)).orderBy(draw).limit(size)
+    within_reach = draw / 2.0**64 + 0.5 <= (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(within_reach).orderBy(draw).limit(size)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm import window_classifier
 from riskloom.llm.blocks import blocks
-from riskloom.llm.documents import ID, KEY, TEXT, key_id, keyed
+from riskloom.llm.documents import ID, KEY, TEXT, bounded_sample, key_id, keyed
 from riskloom.llm.recurrent import sigmoid
 from riskloom.llm.window_classifier import Schedule, WindowClassifier
 from riskloom.session import checkpoint
@@ -73,7 +73,6 @@ def score_toxicity(docs: DataFrame, model: WindowClassifier) -> DataFrame:
 
 def _drawn(labelled: DataFrame, n_documents: int, n_bytes: int) -> DataFrame:
     """The keys and labels of as many documents, in the order of a hash, as both bounds allow."""
-    draw = F.xxhash64(KEY)
-    so_far = F.sum("n_bytes").over(Window.partitionBy("label").orderBy(draw))
-    first = labelled.where(F.col("n_bytes") <= n_bytes).orderBy(draw).limit(n_documents)
+    so_far = F.sum("n_bytes").over(Window.partitionBy("label").orderBy(F.xxhash64(KEY)))
+    first = bounded_sample(labelled.where(F.col("n_bytes") <= n_bytes), n_documents)
     return first.withColumn("so_far", so_far).where(F.col("so_far") <= n_bytes).select(KEY, "label")
