@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from riskloom.functions.arithmetic import sigmoid
 from riskloom.operators.ranking import ranking_metrics
 from riskloom.operators.reports import stack
-from riskloom.operators.scaling import Scaler
+from riskloom.operators.scaling import Scaler, summary
 from riskloom.schemas import FEATURES
 from riskloom.session import checkpoint, concurrently
 
@@ -60,17 +60,12 @@ def fit_baseline(labelled: DataFrame, features: Sequence[str] = FEATURES) -> Bas
     The fit minimises half the summed squares of the standardised features' coefficients plus
     the summed log loss, with both classes weighing the same.
     """
-    class_sizes, scaler = concurrently(
-        labelled.sparkSession,
-        [
-            lambda: dict(labelled.groupBy("target").count().collect()),
-            lambda: Scaler.fit(labelled, features),
-        ],
-    )
-    if set(class_sizes) != {0, 1}:
+    class_sizes = ("count_if(target = 0)", "count_if(target = 1)")
+    negatives, positives, figures = labelled.selectExpr(*class_sizes, summary(features)).first()
+    if not negatives or not positives:
         return None
-    n_rows = sum(class_sizes.values())
-    own_class = F.when(F.col("target") == 1, class_sizes[1]).otherwise(class_sizes[0])
+    n_rows, scaler = negatives + positives, Scaler.from_summary(figures)
+    own_class = F.when(F.col("target") == 1, positives).otherwise(negatives)
     examples = labelled.select(
         array_to_vector(F.array(*scaler.scaled())).alias("features"),
         F.col("target").alias("label"),

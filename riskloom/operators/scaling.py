@@ -5,12 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import double_literal
 
 
+def summary(columns: Sequence[str]) -> str:
+    """The aggregate that a scaler is fitted from, which can share a pass with others."""
+    figures = (f"array(min({c}), max({c}), avg({c}), stddev_pop({c})) AS {c}" for c in columns)
+    return f"struct({', '.join(figures)})"
+
+
 @dataclass(frozen=True)
 class Scaler:
     """Each column's mean and population standard deviation; 1 stands in for a deviation of 0."""
@@ -20,16 +26,17 @@ class Scaler:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler | None:
         """The scaler for non-null `columns` of `rows`, or None if there are no rows."""
-        summary = rows.selectExpr(
-            *(f"array(min({c}), max({c}), avg({c}), stddev_pop({c})) AS {c}" for c in columns)
-        ).first()
-        if summary[0][0] is None:
+        return cls.from_summary(rows.selectExpr(summary(columns)).first()[0])
+
+    @classmethod
+    def from_summary(cls, figures: Row) -> Scaler | None:
+        if figures[0][0] is None:
             return None
         # The mean of equal values can miss them in the last digit, so a constant is its own mean.
         return cls(
             {
                 name: (least, 1.0) if least == most else (mean, deviation or 1.0)
-                for name, (least, most, mean, deviation) in summary.asDict().items()
+                for name, (least, most, mean, deviation) in figures.asDict().items()
             }
         )
 
