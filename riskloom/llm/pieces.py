@@ -24,11 +24,12 @@ from riskloom.llm.blocks import (
     flat_bytes,
     joined_by_position,
     offsets_of,
+    ranges,
     rows_of,
 )
 from riskloom.llm.documents import ID, KEY, KEY_TYPE, TEXT, key_id, keyed
 from riskloom.llm.vocabularies import PIECE_MODEL, read_vocabulary
-from riskloom.llm.word_table import BROADCAST_BYTES, Lexicon, frequent_words, locate, rare_values
+from riskloom.llm.word_table import BROADCAST_BYTES, Lexicon, frequent_words, located, rare_values
 
 MARKER = "\N{LOWER ONE EIGHTH BLOCK}"
 
@@ -98,14 +99,12 @@ def encode(
     ends = [[end] if with_ends and end >= 0 else [] for end in end_ids]
 
     def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, TEXT):
-            words = model.marked_words(block[TEXT])
-            rows, rare_words = locate(words, frequent.value)
-            packed = _pack(rows, words.offsets)
+        for block, rows, offsets, rare_words in located(batches, lexicon, frequent):
+            packed = _pack(rows, offsets)
             yield pa.record_batch({KEY: block[KEY], "rows": packed, "rare_words": rare_words})
 
     def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value["value"].combine_chunks()
+        known = frequent.column("value").cast(pa.list_(pa.int32()))
         for block in blocks(batches, "rows", 1 << 19):
             rows, offsets = _unpack(block["rows"])
             rare = block["rare_values"].flatten().cast(known.type)
@@ -151,14 +150,18 @@ def _byte_pairs(data: np.ndarray) -> np.ndarray:
 
 
 def _pack(rows: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Each text's rows of the word table, compressed byte plane by byte plane for the shuffle."""
-    planes, compress = rows.view(np.uint8).reshape(-1, 4), zstandard.ZstdCompressor(1).compress
-    packed = [compress(planes[first:last].T.tobytes()) for first, last in pairwise(offsets)]
-    return pa.array(packed, pa.binary())
+    """Each text's rows of the word table, made small for the shuffle as compressed varints."""
+    numbers = rows + 1
+    lengths = 1 + np.searchsorted([1 << 7, 1 << 14, 1 << 21, 1 << 28], numbers, side="right")
+    digits = np.repeat(numbers, lengths) >> 7 * ranges(0, lengths)
+    data = (digits & 0x7F | (digits > 0x7F) << 7).astype(np.uint8).tobytes()
+    compress, ends = zstandard.ZstdCompressor(1).compress, offsets_of(lengths)[offsets]
+    return pa.array([compress(data[first:last]) for first, last in pairwise(ends)], pa.binary())
 
 
 def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    planes = [np.frombuffer(decompress(p), np.uint8).reshape(4, -1) for p in packed.to_pylist()]
-    rows = np.hstack(planes).T.ravel().view(np.int32)
-    return rows, offsets_of([plane.shape[1] for plane in planes])
+    frames = map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())
+    data, offsets = flat_bytes(pa.array(frames, pa.binary()))
+    starts = np.append(0, np.flatnonzero(data <= 0x7F) + 1)
+    digits = (data & 0x7F) << 7 * ranges(0, np.diff(starts))
+    return np.diff(offsets_of(digits)[starts]) - 1, starts.searchsorted(offsets)

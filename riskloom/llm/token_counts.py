@@ -15,11 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.llm.blocks import blocks
-from riskloom.llm.documents import KEY, KEY_TYPE, TEXT, key_id, keyed
+from riskloom.llm.documents import KEY, KEY_TYPE, key_id, keyed
 from riskloom.llm.pieces import PieceModel
 from riskloom.llm.vocabularies import PIECE_MODEL
-from riskloom.llm.word_table import BROADCAST_BYTES, Lexicon, frequent_words, locate, rare_values
+from riskloom.llm.word_table import BROADCAST_BYTES, Lexicon, frequent_words, located, rare_values
 from riskloom.session import checkpoint
 
 MEASURES = {"n_tokens": "bigint", "log_probability": "double"}
@@ -110,13 +109,11 @@ def count_tokens(
     frequent = frequent_words(keyed(docs), lexicon, broadcast_bytes)
 
     def add_up_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = frequent.value["value"].combine_chunks()
+        known = frequent.column("value")
         # The appended zero is the row -1, of the rare words.
         values = {name: np.append(known.field(name).to_numpy(), 0) for name in MEASURES}
-        for block in blocks(batches, TEXT):
-            words = model.marked_words(block[TEXT])
-            rows, rare_words = locate(words, frequent.value)
-            n_words = np.diff(words.offsets)
+        for block, rows, offsets, rare_words in located(batches, lexicon, frequent):
+            n_words = np.diff(offsets)
             text_no = np.repeat(np.arange(len(block)), n_words)
             sums = {
                 name: np.bincount(text_no, column[rows], len(block)).astype(column.dtype)

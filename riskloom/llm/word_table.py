@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,8 +40,18 @@ class Lexicon(NamedTuple):
     value_type: T.DataType
 
 
-def frequent_words(texts: DataFrame, lexicon: Lexicon, max_bytes: int) -> Broadcast[pa.Table]:
-    """The `word` and `value` of the most frequent words of all `texts` that fit `max_bytes`.
+class FrequentWords(NamedTuple):
+    """A table of `word` and `value`, which is broadcast as a compressed Parquet file."""
+
+    file: Broadcast[bytes]
+
+    def column(self, name: str) -> pa.Array:
+        stored = pq.ParquetFile(pa.BufferReader(self.file.value))
+        return stored.read([name], use_threads=False)[name].combine_chunks()
+
+
+def frequent_words(texts: DataFrame, lexicon: Lexicon, max_bytes: int) -> FrequentWords:
+    """The most frequent words of all `texts` that fit `max_bytes`.
 
     A word is counted in the batches of rows that have it more than once, which keeps most rare ones
     out of the shuffle. The most frequent come first, so that most row numbers in a text are small.
@@ -49,7 +60,7 @@ def frequent_words(texts: DataFrame, lexicon: Lexicon, max_bytes: int) -> Broadc
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             split = (lexicon.split(block[TEXT]) for block in blocks([batch], TEXT))
-            tallies = [pa.table({"word": own.distinct, "n": np.bincount(own.codes)}) for own in split]
+            tallies = [pa.table({"word": w.distinct, "n": np.bincount(w.codes)}) for w in split]
             by_word = pa.concat_tables(tallies).group_by("word", use_threads=False)
             totals = by_word.aggregate([("n", "sum")]).rename_columns(["word", "n"])
             yield from totals.filter(pc.greater(totals["n"], 1)).to_batches()
@@ -68,25 +79,36 @@ def frequent_words(texts: DataFrame, lexicon: Lexicon, max_bytes: int) -> Broadc
         tiers = [t for t, _ in sizes if sum(n for other, n in sizes if other >= t) <= max_bytes]
         chosen = counts.where(F.col("tier").isin(tiers)).orderBy("word")
         table = _with_values(chosen, lexicon).toArrow().sort_by([("tier", "descending")])
-    return texts.sparkSession.sparkContext.broadcast(table.drop_columns("tier").combine_chunks())
-
+    file = pa.BufferOutputStream()
+    pq.write_table(table.drop_columns("tier"), file, compression="zstd")
+    return FrequentWords(texts.sparkSession.sparkContext.broadcast(file.getvalue().to_pybytes()))
 
-def locate(words: Words, frequent: pa.Table) -> tuple[np.ndarray, pa.ListArray]:
-    """The row of each word in `frequent`, or -1 if it is rare; and each text's rare words."""
-    found = pc.index_in(frequent["word"], words.distinct).fill_null(-1).to_numpy()
-    rows = np.full(len(words.distinct), -1, np.int32)
-    rows[found[found >= 0]] = np.flatnonzero(found >= 0)
-    rows = rows[words.codes]
-    rare = np.flatnonzero(rows < 0)
-    offsets = rare.searchsorted(words.offsets).astype(np.int32)
-    return rows, pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes[rare]))
 
+def located(
+    batches: Iterator[pa.RecordBatch], lexicon: Lexicon, frequent: FrequentWords
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, pa.ListArray]]:
+    """Blocks of texts, each with its words' rows, the texts' offsets, and their rare words.
 
-def rare_values(located: DataFrame, lexicon: Lexicon) -> DataFrame:
+    A word's row is that in `frequent`, or -1 if it is rare.
+    """
+    known = frequent.column("word")
+    for batch in filter(len, batches):
+        split = [(block, lexicon.split(block[TEXT])) for block in blocks([batch], TEXT)]
+        distinct = pa.concat_arrays([words.distinct for _, words in split])
+        found = pc.index_in(distinct, known).fill_null(-1).to_numpy()
+        for block, words in split:
+            rows, found = found[words.codes], found[len(words.distinct) :]
+            rare = np.flatnonzero(rows < 0)
+            ends = rare.searchsorted(words.offsets).astype(np.int32)
+            rare_words = pa.ListArray.from_arrays(ends, words.distinct.take(words.codes[rare]))
+            yield block, rows, words.offsets, rare_words
+
+
+def rare_values(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """For each key with `rare_words`, their `rare_values` in the same order."""
     spread = F.when(F.length("word") > LONG_WORD_BYTES, F.col(KEY))
     occurrences = (
-        located.select(KEY, F.posexplode("rare_words").alias("position", "word"))
+        texts.select(KEY, F.posexplode("rare_words").alias("position", "word"))
         .repartition("word", spread)
         .sortWithinPartitions("word")
     )
