@@ -1,43 +1,43 @@
-"""Token ids from a `tokenizers` model, which is asked about each word only once per task."""
+"""Token ids from a `tokenizers` model, which is asked about each word only once per batch."""
 
 from __future__ import annotations
 
+import codecs
 import json
-from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from riskloom.llm.blocks import blocks, cut_at, flat_bytes, joined_by_position, offsets_of
+from riskloom.llm.blocks import Words, blocks, cut_at, flat_bytes, joined_by_position
 from riskloom.llm.documents import TEXT
 
-REMEMBERED_WORDS = 400_000
-WORDS_PER_CALL = 2_000
+# A space and Latin, Greek or Cyrillic letters: text that byte-level splitting leaves in one piece.
+PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ȯΑ-ΡΣ-ώЀ-џ]+$"
 
 
 def encoded_blocks(
     batches: Iterable[pa.RecordBatch], tokenizer: Tokenizer, by_word: bool
 ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
     """Blocks of rows, each with the ids of its texts. See `encodes_by_word` for `by_word`."""
-    remembered: dict[bytes, bytes] = {}
-    for block in blocks(batches, TEXT):
-        if not by_word or len(remembered) > REMEMBERED_WORDS:
-            remembered.clear()
+
+    def words_of(block: pa.RecordBatch) -> Words:
         data, offsets = flat_bytes(block[TEXT])
-        words = cut_at(data, offsets, _word_starts(data) if by_word else offsets)
-        distinct = words.distinct.to_pylist()
-        new = [word for word in distinct if word not in remembered]
-        for first in range(0, len(new), WORDS_PER_CALL):
-            asked = new[first : first + WORDS_PER_CALL]
-            texts = [word.decode(errors="replace") for word in asked]
-            answers = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            remembered.update(zip(asked, (array("i", a.ids).tobytes() for a in answers)))
-        packed = [remembered[word] for word in distinct]
-        ends = offsets_of(np.fromiter(map(len, packed), np.int64) // 4).astype(np.int32)
-        ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), np.int32))
-        yield block, joined_by_position(ids, words.codes, words.offsets)
+        return cut_at(data, offsets, _word_starts(data) if by_word else offsets)
+
+    for batch in filter(len, batches):
+        split = [(block, words_of(block)) for block in blocks([batch], TEXT)]
+        coded = pa.concat_arrays([words.distinct for _, words in split]).dictionary_encode()
+        slices = blocks([pa.record_batch({"word": coded.dictionary})], "word", 1 << 16)
+        lists = (_ids(some["word"], tokenizer, by_word) for some in slices)
+        ids = pa.chunked_array(map(list, lists), pa.list_(pa.int32())).combine_chunks()
+        rows = coded.indices.to_numpy()
+        for block, words in split:
+            yield block, joined_by_position(ids, rows[words.codes], words.offsets)
+            rows = rows[len(words.distinct) :]
 
 
 def encodes_by_word(definition: bytes) -> bool:
@@ -50,13 +50,28 @@ def encodes_by_word(definition: bytes) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"]
+            any(token[flag] for flag in ("lstrip", "rstrip", "single_word"))
+            or token["content"].isalpha()
             or set(token["content"]) & set(" \n.,")
             for token in parts["added_tokens"]
         )
     )
 
 
+def _ids(words: pa.Array, tokenizer: Tokenizer, by_word: bool) -> Iterator[list[int]]:
+    """Plain words go straight to the tokenizer's model, which is five times as fast."""
+    # A byte is spelt as itself if the model's alphabet has it, and else by the next spare letter.
+    letters, tokenize = ByteLevel.alphabet(), tokenizer.model.tokenize
+    spare = (letter for letter in sorted(letters) if ord(letter) > 0xFF)
+    spelling = "".join(chr(byte) if chr(byte) in letters else next(spare) for byte in range(256))
+    plain = pc.match_substring_regex(words.view(pa.string()), PLAIN_WORD)
+    for word, is_plain in zip(np.asarray(words), np.asarray(plain) & by_word):
+        if is_plain:
+            yield [token.id for token in tokenize(codecs.charmap_decode(word, None, spelling)[0])]
+        else:
+            yield tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Spaces and line feeds that start a run of white space, and stops and commas after letters."""
     padded = np.concatenate([np.zeros(3, np.uint8), data])
