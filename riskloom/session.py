@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -30,6 +31,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Saves each Python task about 40 ms, which is most of a short one. A socket's path is limited to
+# about 100 bytes, which a cluster's container folders may exceed, so there it is left to the user.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": sys.platform == "linux"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -37,7 +42,7 @@ def build_session(
     """A session with the recommended settings. The jobs also run in any other session."""
     builder = SparkSession.builder.appName("riskloom")
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if _is_local(master) else {})
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
@@ -47,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if context.master.partition("[")[0] != "local":
+    if not _is_local(context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="riskloom-"))
     return context.getCheckpointDir()
@@ -86,3 +91,7 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -
     with ThreadPoolExecutor(max_workers=8) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"
