@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -48,13 +49,13 @@ class Fences(NamedTuple):
 
     Unlike a cut at a fixed quantile, this rejects nothing from a group that is all clean. A source
     with fewer than `min_documents` in a language takes the language's limits, and a language with
-    fewer takes those of the corpus.
+    fewer takes those of the corpus. A quartile is off by at most `sketch_error` of its value.
     """
 
     signals: Sequence[Signal] = SIGNALS
     reach: float = 3.0
     min_documents: int = 100
-    sketch_accuracy: int = 10_000
+    sketch_error: float = 0.002
 
 
 def assess(docs: DataFrame, fences: Fences = Fences()) -> DataFrame:
@@ -91,27 +92,52 @@ def measure(docs: DataFrame) -> DataFrame:
     return rows.select(KEY, "group", *(n.cast("bigint").alias(name) for name, n in counts.items()))
 
 
-def group_limits(measures: DataFrame, fences: Fences = Fences()) -> DataFrame:
-    """One row per `group`, with the `low` and `high` limit of each signal in `limits`.
+def sketch(measures: DataFrame, fences: Fences = Fences()) -> DataFrame:
+    """A quantile sketch of each signal per `lang` and `source` (DDSketch; Masson et al., 2019).
 
-    Tasks sketch their own rows and only the sketches are shuffled and merged, so a source may be
-    of any size.
+    A sketch has a row per `bucket` of values, with their count. Buckets widen by a constant factor,
+    so there are at most a few thousand, and a large source is spread over as many keys. Sketches
+    merge by union: those of earlier deliveries can be stored and added to a new one's.
     """
+    if not 0 < fences.sketch_error < 1:
+        raise ValueError("sketch_error must lie between 0 and 1")
+    growth, value = (1 + fences.sketch_error) / (1 - fences.sketch_error), F.col("value")
+    middle = (1 - fences.sketch_error) * F.pow(growth, F.ceil(F.log(value) / math.log(growth)))
+    values = F.array(*(signal.value() for signal in fences.signals))
+    return (
+        measures.select("group.*", "n_words", F.posexplode(values).alias("signal_no", "value"))
+        .withColumn("bucket", F.when(value > 0, middle).otherwise(value))
+        .groupBy("lang", "source", "signal_no", "bucket")
+        .agg(F.count_if(F.col("n_words") > 0).alias("n"))
+    )
+
+
+def group_limits(sketches: DataFrame, fences: Fences = Fences()) -> DataFrame:
+    """One row per `group` of `sketches`, with the `low` and `high` of each signal in `limits`.
+
+    Sketches are merged by adding counts, so no order or layout of the documents changes a limit.
+    """
+    cell, scopes = ["signal_no", "bucket"], (["lang", "source"], ["lang"], [])
+    merged = sketches.groupingSets([[*scope, *cell] for scope in scopes], *scopes[0], *cell).agg(
+        (F.grouping("lang") + F.grouping("source")).alias("level"), F.sum("n").alias("n")
+    )
+
+    def of_signal(number: int, column: str) -> Column:
+        return F.when(F.col("signal_no") == number, F.col(column))
+
     sketched = [
-        F.percentile_approx(signal.value(), [0.25, 0.75], fences.sketch_accuracy).alias(signal.name)
-        for signal in fences.signals
+        F.percentile(of_signal(number, "bucket"), [0.25, 0.75], F.col("n")).alias(signal.name)
+        for number, signal in enumerate(fences.signals)
     ]
     levels = checkpoint(
-        measures.select("group.*", "*")
-        .rollup("lang", "source")
+        merged.groupBy("level", "lang", "source")
         .agg(
-            F.grouping_id().alias("level"),
-            (F.count_if(F.col("n_words") > 0) >= fences.min_documents).alias("is_large"),
+            (F.sum(of_signal(0, "n")) >= fences.min_documents).alias("is_large"),
             F.struct(*sketched).alias("quartiles"),
         )
         .withColumn("language", F.struct("lang"))
     )
-    sources, languages, corpus = (levels.where(F.col("level") == level) for level in (0, 1, 3))
+    sources, languages, corpus = (levels.where(F.col("level") == level) for level in range(3))
     inherited = languages.where("is_large").select("language", F.col("quartiles").alias("wider"))
     quartiles = F.coalesce(
         F.when(F.col("is_large"), F.col("quartiles")), "wider", corpus.select("quartiles").scalar()
@@ -130,7 +156,8 @@ def _verdicts(docs: DataFrame, fences: Fences) -> DataFrame:
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words
     base_failed = (n_words < MIN_WORDS) | too_repetitive
     outliers = F.array_compact(F.array(*map(_name_if_outlier, fences.signals)))
-    return lookup_small(measures, group_limits(measures, fences), ["group"]).select(
+    limits = group_limits(sketch(measures, fences), fences)
+    return lookup_small(measures, limits, ["group"]).select(
         *(name for name in measures.columns if name != "group"),
         base_failed.alias("base_failed"),
         outliers.alias("outliers"),

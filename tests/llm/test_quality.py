@@ -1,5 +1,8 @@
 """Quality rules. The documents, junk included, are made up for the tests."""
 
+import numpy as np
+import pytest
+
 from riskloom.llm import quality
 from tests.llm import brute_force
 from tests.llm.corpus import bag, documents, odd_rows, prose
@@ -43,6 +46,23 @@ def test_limits_follow_the_source_then_the_language_then_the_corpus(spark, as_if
     assert bag(rejected) == bag((doc_id, ["symbols"]) for doc_id in (1_000, 1_002, 1_004))
 
 
+def test_merged_sketches_give_the_quartiles_of_all_documents(spark):
+    rows = [(n, prose(n, 3 + n % 40), "en", "news") for n in range(400)] + [(-1, "", "en", "news")]
+    word_length = quality.Signal("word_length", "word_chars", "n_words", 0.0, two_sided=True)
+    fences = quality.Fences([word_length], reach=0.0)
+    whole, first, second = (
+        quality.sketch(quality.measure(documents(spark, part)), fences)
+        for part in (rows, rows[:70], rows[:69:-1])
+    )
+    (at_once,), (merged,) = (
+        quality.group_limits(sketches, fences).select("limits.word_length.*").collect()
+        for sketches in (whole, first.union(second))
+    )
+    lengths = [np.mean([len(word) for word in text.split()]) for _, text, _, _ in rows if text]
+    assert merged == at_once
+    assert list(merged) == pytest.approx(np.quantile(lengths, [0.25, 0.75]), fences.sketch_error)
+
+
 def test_good_rows_are_kept_as_they_are(spark):
     good = [(n, prose(n, 80)) for n in range(20)] + [(0, prose(0, 80)), (None, prose(1, 80))]
     junk = [(0, prose(0, 80).upper()), (None, with_symbols(1)), (30, None), (31, "too short")]
@@ -51,5 +71,10 @@ def test_good_rows_are_kept_as_they_are(spark):
     assert kept.columns == docs.columns and bag(kept) == bag(documents(spark, good))
 
 
+def test_documents_that_all_lack_words_are_rejected(spark):
+    verdicts = quality.assess(documents(spark, [(1, None), (2, " ", "en", "news")]))
+    assert bag(verdicts.select("doc_id", "kept")) == bag([(1, False), (2, False)])
+
+
 def test_no_documents(spark):
     assert not bag(quality.assess(documents(spark, [])))
