@@ -21,6 +21,11 @@ SIGHTINGS = 100
 BROADCAST_SETTING = "spark.riskloom.broadcastRows"
 BROADCAST_ROWS = 200_000
 
+# A row of a Bloom filter has this many 64-bit words. With the most keys that it is given, it lets
+# about 3% of other keys pass; with half as many, 0.1%.
+BLOOM_WORDS = 8
+BLOOM_KEYS = 64
+
 SALT = "_salt"
 
 
@@ -92,15 +97,59 @@ def lookup_small(
     return lookup(rows, stored, keys, how)
 
 
+class Sieve:
+    """Sorts rows, without shuffling them, by whether their key may be in a one-column table.
+
+    The `keys` are counted. Up to the broadcast limit they are broadcast, and the sieve `is_exact`.
+    Up to `BLOOM_KEYS` times as many become a blocked Bloom filter whose rows stay within that
+    limit. With still more, every row passes. As in a join, null is no key.
+    """
+
+    def __init__(self, keys: DataFrame):
+        n_keys, limit = keys.count(), _broadcast_rows(keys.sparkSession)
+        self.is_exact, self._type = n_keys <= limit, keys.schema[0].dataType.simpleString()
+        self._n_blocks = min(limit, 2 * n_keys // BLOOM_KEYS + 1)
+        self._table = keys.toDF("_key") if n_keys <= limit * BLOOM_KEYS else None
+        if self._table is not None and not self.is_exact:
+            block, bits = self._place_of(F.col("_key"))
+            words = F.array(*map(F.bit_or, bits)).alias("_words")
+            self._table = checkpoint(self._table.groupBy(block.alias("_block")).agg(words))
+
+    def passing(self, rows: DataFrame, key: Column) -> DataFrame:
+        """All `rows` with one of the keys and, unless the sieve is exact, some others."""
+        return rows if self._table is None else self._probe(rows, key, "left_semi")
+
+    def failing(self, rows: DataFrame, key: Column) -> DataFrame:
+        """The rest of `rows`, of which none has one of the keys."""
+        if self._table is None:
+            return rows.where(F.lit(False))
+        return self._probe(rows, key, "left_anti")
+
+    def _probe(self, rows: DataFrame, key: Column, how: str) -> DataFrame:
+        if self.is_exact:
+            found = [key == F.col("sieve._key")]
+        else:
+            block, bits = self._place_of(key.try_cast(self._type))
+            is_set = (F.col("sieve._words")[at].bitwiseAND(bit) != 0 for at, bit in enumerate(bits))
+            found = [block == F.col("sieve._block"), *is_set]
+        return rows.join(F.broadcast(self._table.alias("sieve")), found, how)
+
+    def _place_of(self, key: Column) -> tuple[Column, list[Column]]:
+        """A key's row of the filter, and its bit in each word."""
+        draw, one = F.xxhash64(key, F.lit(SEED)), F.lit(1).cast("bigint")
+        shifts = (F.shiftright(draw, 6 * at).bitwiseAND(63) for at in range(BLOOM_WORDS))
+        bits = [F.call_function("shiftleft", one, shift.cast("int")) for shift in shifts]
+        return F.pmod(F.xxhash64(key), self._n_blocks), bits
+
+
 def narrowing(wanted: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
     """A function that thins out a large table, ahead of a join with the `wanted` rows on `key`.
 
-    If a count shows these to be few, their keys are broadcast, and rows with other keys never
-    reach a shuffle. Otherwise the table stays whole; the join's result is the same either way.
+    Rows that a `Sieve` of their keys holds back never reach the join's shuffle, and its result is
+    the same without them.
     """
-    if not _fits_broadcast(wanted):
-        return lambda table: table
-    return lambda table: table.join(F.broadcast(wanted.select(key)), key, "left_semi")
+    sieve = Sieve(wanted.select(key))
+    return lambda table: sieve.passing(table, F.col(key))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -113,4 +162,8 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
-    return table.count() <= int_setting(table.sparkSession, BROADCAST_SETTING, BROADCAST_ROWS)
+    return table.count() <= _broadcast_rows(table.sparkSession)
+
+
+def _broadcast_rows(spark: SparkSession) -> int:
+    return int_setting(spark, BROADCAST_SETTING, BROADCAST_ROWS)
