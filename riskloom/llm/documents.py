@@ -7,8 +7,8 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.operators.skew import broadcast_if_small
-from riskloom.session import shared_folder
+from riskloom.operators.skew import Sieve
+from riskloom.session import checkpoint, shared_folder
 
 ID = "doc_id"
 TEXT = "text"
@@ -45,13 +45,19 @@ def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
 
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows of `docs` with one of the `keys`. No text is shuffled if a count finds these few."""
-    return _join(docs, broadcast_if_small(keys.select(KEY)), "left_semi")
+    """The rows of `docs` with one of the `keys`. Texts that a `Sieve` decides aren't shuffled."""
+    stored = checkpoint(keys.select(KEY))
+    sieve = Sieve(stored)
+    likely = sieve.passing(docs, row_key())
+    return likely if sieve.is_exact else _join(likely, stored, "left_semi")
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows of `docs` that `only` leaves out."""
-    return _join(docs, broadcast_if_small(keys.select(KEY)), "left_anti")
+    stored = checkpoint(keys.select(KEY))
+    sieve = Sieve(stored)
+    cleared, likely = sieve.failing(docs, row_key()), sieve.passing(docs, row_key())
+    return cleared if sieve.is_exact else cleared.union(_join(likely, stored, "left_anti"))
 
 
 def bounded_sample(rows: DataFrame, size: int) -> DataFrame:

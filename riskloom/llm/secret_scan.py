@@ -99,9 +99,9 @@ def update_ledger(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     )
     n_pairs = pending.agg(F.sum(F.size("rules"))).first()[0] or 0
     if n_pairs:
+        unseen = narrowing(pending, "blob")(contents) if ledger.exists() else contents
         # Each task drops its own copies of a content first, so no content is a heavy key.
-        unseen = narrowing(pending, "blob")(contents).dropDuplicates(["blob"])
-        findings = _findings(unseen.join(pending, "blob"), rules)
+        findings = _findings(unseen.dropDuplicates(["blob"]).join(pending, "blob"), rules)
         ledger.append(pending.join(findings, "blob", "left"))
     return n_pairs
 

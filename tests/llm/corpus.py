@@ -17,7 +17,7 @@ from riskloom.sources.literals import local_frame
 CLASHING_NAMES = (
     "key", "docs", "facts", "group", "count", "hash", "word", "words", "ids", "position", "line",
     "given", "row", "kept", "n_lines", "n_dropped", "dropped_lines", "blob", "spans", "score",
-    "label", "item", "rule", "host", "page", "a.b",
+    "label", "item", "rule", "host", "page", "sieve", "_key", "_block", "_words", "a.b",
 )
 
 
