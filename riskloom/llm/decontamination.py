@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.documents import KEY, TEXT, key_id, keyed, only, whole_text, without
 from riskloom.llm.expressions import each_window, let, words_of
-from riskloom.operators.skew import broadcast_if_small, narrowing
+from riskloom.operators.skew import Sieve, broadcast_if_small
 from riskloom.session import checkpoint
 
 SHINGLE_WORDS = 5
@@ -154,7 +154,7 @@ def _candidates(hashed: DataFrame, sketches: DataFrame) -> DataFrame:
         # A plain explode would add a filter for empty arrays that hashes the text once more.
         .select(KEY, "ceiling", F.explode_outer("hashes").alias("hash"))
         .where(F.col("hash") <= F.col("ceiling"))
-        .transform(narrowing(sketches, "hash"))
+        .transform(Sieve(sketches.select("hash")).passing, F.col("hash"))
         .join(broadcast_if_small(sketches.select("hash", "item", "min_hits")), "hash")
         .groupBy(KEY, "item", "min_hits")
         .count()

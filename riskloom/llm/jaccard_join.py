@@ -26,7 +26,7 @@ from riskloom.llm.blocks import blocks
 from riskloom.llm.components import smallest_reachable
 from riskloom.llm.documents import ID, KEY, KEY_TYPE, TEXT, key_id, keyed, only, without
 from riskloom.llm.shingles import shingle_sets, signatures
-from riskloom.operators.skew import heavy_keys, lookup_small, narrowing
+from riskloom.operators.skew import Sieve, heavy_keys, lookup_small
 from riskloom.session import checkpoint
 
 SHINGLE_WORDS = 5
@@ -184,7 +184,7 @@ def _with_shingles(members: DataFrame, texts: DataFrame, width: int) -> DataFram
             yield block.drop_columns(TEXT).append_column("shingles", pa.array(sets))
 
     schema = f"{KEY_TYPE}, n_copies bigint, anchors array<bigint>, shingles array<bigint>"
-    own_texts = narrowing(members, KEY)(texts).dropDuplicates([KEY])
+    own_texts = Sieve(members.select(KEY)).passing(texts, F.col(KEY)).dropDuplicates([KEY])
     return own_texts.join(members, KEY).mapInArrow(shingled, schema)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom.llm.documents import TEXT, whole_text
-from riskloom.operators.skew import broadcast_if_small, narrowing
+from riskloom.operators.skew import Sieve, broadcast_if_small
 from riskloom.session import checkpoint
 from riskloom.sources.table import Table
 
@@ -99,9 +99,10 @@ def update_ledger(versions: DataFrame, ledger_path: str, rules: Sequence[Rule] =
     )
     n_pairs = pending.agg(F.sum(F.size("rules"))).first()[0] or 0
     if n_pairs:
-        unseen = narrowing(pending, "blob")(contents) if ledger.exists() else contents
+        if ledger.exists():
+            contents = Sieve(pending.select("blob")).passing(contents, F.col("blob"))
         # Each task drops its own copies of a content first, so no content is a heavy key.
-        findings = _findings(unseen.dropDuplicates(["blob"]).join(pending, "blob"), rules)
+        findings = _findings(contents.dropDuplicates(["blob"]).join(pending, "blob"), rules)
         ledger.append(pending.join(findings, "blob", "left"))
     return n_pairs
 
