@@ -26,13 +26,15 @@ class Rule(NamedTuple):
     """Leftmost matches of a Java `pattern`, which can't be empty and don't overlap.
 
     The secret is the match's `group`, which has to reach to the match's end. A match whose secret
-    is shorter than `min_length` is passed over.
+    is shorter than `min_length` is passed over. The span is that of the secret or, `with_context`,
+    of the whole match.
     """
 
     kind: str
     pattern: str
     group: int = 0
     min_length: int = 1
+    with_context: bool = False
 
     @property
     def version(self) -> str:
@@ -46,6 +48,7 @@ BASE_RULES = (
         r"([A-Za-z0-9+/_.=-]+)",
         group=2,
         min_length=8,
+        with_context=True,
     ),
     Rule("access", r"AKIA[A-Z0-9]{12,}"),
     Rule("hex", r"[0-9a-f]{32,}"),
@@ -143,7 +146,8 @@ def _findings(contents: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 
     part = F.col("part")
     so_far = Window.partitionBy("blob", "rule").orderBy("match_no")
-    finding = F.struct("rule", (F.col("end") - part["secret"]).alias("start"), "end")
+    width = by_rule(lambda rule: part["match" if rule.with_context else "secret"])
+    finding = F.struct("rule", (F.col("end") - width).alias("start"), "end")
     return (
         contents.select("blob", TEXT, F.explode("rules").alias("rule"))
         .select("blob", "rule", F.posexplode(by_rule(lengths)).alias("match_no", "part"))

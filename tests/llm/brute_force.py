@@ -118,7 +118,7 @@ def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
         ("hex", "[0-9a-f]+", 0, 32),
     ]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, pattern, group, length in rules
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= length
