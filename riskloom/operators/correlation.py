@@ -7,6 +7,7 @@ applicants share is ranked once, and is joined back to them as a heavy key.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,9 @@ from riskloom.session import checkpoint
 
 METHODS = ("pearson", "spearman")
 
+# Values compress so well that their size in a shuffle says little about the memory they need.
+VALUES_PER_TASK = 1_000_000
+
 
 def correlations(applicants: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
     """Both coefficients per group and pair of non-null features; null if either is constant."""
@@ -37,8 +41,11 @@ def correlations(applicants: DataFrame, by: str, features: Sequence[str]) -> Dat
 
 def _offsets(applicants: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
     """Per applicant, both methods' offset of each feature, as `<method>_<feature's number>`."""
+    n_cores = applicants.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_cores, math.ceil(applicants.count() * len(features) / VALUES_PER_TASK))
+    values = numbered_values(applicants.repartition(n_tasks, APPLICANT), features)
     # The value leads the key, as sorting for the join is fastest if its first column varies most.
-    values, key = numbered_values(applicants, features), [VALUE, "feature", by]
+    key = [VALUE, "feature", by]
     per_value = value_distribution(values, [by, "feature"]).select(
         *key,
         # A constant can miss its own mean in the last digit.
@@ -50,7 +57,10 @@ def _offsets(applicants: DataFrame, by: str, features: Sequence[str]) -> DataFra
         for method in METHODS
         for number in range(len(features))
     }
-    return lookup(values, per_value, key).groupBy(by, APPLICANT).agg(*named(side_by_side))
+    # A task of the join sees a few values each of very many applicants. Aggregating there would
+    # hold a wide, nearly empty row for all of them, so their values are brought together first.
+    offsets = lookup(values, per_value, key, min_tasks=n_tasks).repartition(n_tasks, APPLICANT)
+    return offsets.groupBy(by, APPLICANT).agg(*named(side_by_side))
 
 
 def _summed_products(offsets: DataFrame, by: str, n_features: int) -> DataFrame:

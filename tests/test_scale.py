@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import skew
+from riskloom.operators import correlation, skew
 from riskloom.operators.as_of import heavy_applicants, with_features_at
 from riskloom.operators.distribution import value_distribution
 from riskloom.operators.splits import with_folds
@@ -111,6 +111,25 @@ def test_one_group_is_ranked_by_many_tasks(many_tasks, skewed):
     assert largest_task_share(value_distribution(values, ["scorer"])) < 0.15
 
 
+@pytest.mark.parametrize("partitions", [2, 64])
+def test_a_lookup_keeps_the_tasks_that_it_is_asked_for(spark, configure, skewed, partitions):
+    configure({"spark.sql.shuffle.partitions": partitions, skew.HEAVY_KEY_SETTING: 500})
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    rows = skewed.selectExpr("id", "-double(sk_id_curr) AS key")
+    table = spark.range(N_ROWS // 2).selectExpr("double(-id) AS key", "id AS found")
+    joined = skew.lookup(rows, table, ["key"], "left", min_tasks=32)
+    assert largest_task_share(joined) < 0.15
+    assert rows_of(joined, "id", "found") == rows_of(rows.join(table, "key", "left"), "id", "found")
+
+
+def test_correlations_take_more_tasks_for_more_values(spark, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": 2})
+    monkeypatch.setattr(correlation, "VALUES_PER_TASK", 500)
+    columns = ["id AS sk_id_curr", "'only' AS period", "sin(id) AS x", "double(id % 2) AS y"]
+    offsets = correlation._offsets(spark.range(N_ROWS).selectExpr(*columns), "period", ["x", "y"])
+    assert largest_task_share(offsets) < 0.06
+
+
 def test_one_class_is_dealt_into_folds_by_many_tasks(many_tasks, skewed):
     labelled = skewed.selectExpr("id AS sk_id_curr", "int(id = 0) AS target")
     assert largest_task_share(with_folds(labelled)) < 0.15
