Shuffle only rare values to rank them in feature_correlations

Symptom: feature_correlations wrote 325 MB of shuffle and read 346 MB for 0.04 GB of tables.
Evidence: Looking up ranks took 234 MB of that. All 4.3 million feature values went to the join with a hash and came back with two offsets, even counts that most applicants share, and the applicants were shuffled three times to feed it.
Fix: Means and the ranks of common values are broadcast. A common value needs a fixed share of all rows, so they stay within the broadcast limit at any size. Only the other values go to the join, without the hash, and only their rank comes back.
Effect: at 1 GB of input CPU 475 -> 425 s, shuffle 3.14 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 327 -> 327 MB; at 6 GB of input CPU 1507 -> 1388 s, shuffle 18.39 -> 11.71 GB, spill 0.00 -> 0.00 GB, read 1.93 -> 1.93 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 570 -> 352 MB; with hot keys, at 1 GB of input CPU 482 -> 444 s, shuffle 3.14 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 327 -> 327 MB.

@@ -2,7 +2,8 @@
 
 Both are the cosine between two features' offsets from their means: offsets of the values for
 Pearson, of the ranks for Spearman. Ranks come from the exact distribution, so a value that most
-applicants share is ranked once, and is joined back to them as a heavy key.
+applicants share is ranked once. There can only be few such common values, so their ranks are
+broadcast, as are the means. Only the other values are shuffled to meet their ranks.
 """
 
 from __future__ import annotations
@@ -14,11 +15,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.arithmetic import ratio
-from riskloom.operators.distribution import ALL, VALUE, numbered_values, value_distribution
+from riskloom.operators.distribution import (
+    ALL,
+    PREVIOUS_VALUE,
+    VALUE,
+    numbered_values,
+    value_distribution,
+)
 from riskloom.operators.reports import named
-from riskloom.operators.skew import lookup
+from riskloom.operators.skew import BROADCAST_ROWS, BROADCAST_SETTING, broadcast_if_small, lookup
 from riskloom.schemas import APPLICANT
-from riskloom.session import checkpoint
+from riskloom.session import checkpoint, int_setting
 
 METHODS = ("pearson", "spearman")
 
@@ -42,27 +49,54 @@ def correlations(applicants: DataFrame, by: str, features: Sequence[str]) -> Dat
 def _offsets(applicants: DataFrame, by: str, features: Sequence[str]) -> DataFrame:
     """Per applicant, both methods' offset of each feature, as `<method>_<feature's number>`."""
     n_cores = applicants.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_cores, math.ceil(applicants.count() * len(features) / VALUES_PER_TASK))
-    values = numbered_values(applicants.repartition(n_tasks, APPLICANT), features)
-    # The value leads the key, as sorting for the join is fastest if its first column varies most.
-    key = [VALUE, "feature", by]
-    per_value = value_distribution(values, [by, "feature"]).select(
-        *key,
-        # A constant can miss its own mean in the last digit.
-        F.when(ALL.at < ALL.total, ALL.offset).otherwise(0.0).alias("pearson"),
-        (ALL.mean_rank - (ALL.total + 1) / 2).alias("spearman"),
+    n_values = applicants.count() * len(features)
+    n_tasks = max(n_cores, math.ceil(n_values / VALUES_PER_TASK))
+    by_applicant = applicants.repartition(n_tasks, APPLICANT)
+    # Counting holds a task's distinct values, so it needs small partitions, but no particular ones.
+    counted = applicants if applicants.rdd.getNumPartitions() >= n_tasks else by_applicant
+    common, rare = _common_and_rare(numbered_values(counted, features), by, n_values)
+
+    key, lowest = [VALUE, "feature", by], common.where(ALL.below == 0).drop(VALUE)
+    # A constant can miss its own mean in the last digit.
+    pearson = F.when(ALL.at < ALL.total, ALL.offset).otherwise(0.0).alias("pearson")
+    spearman = (ALL.mean_rank - (ALL.total + 1) / 2).alias("spearman")
+    in_place = (
+        numbered_values(by_applicant, features)
+        .where(F.col(VALUE).isNotNull())
+        .join(lowest, ["feature", by])
+        .join(common.select(*key, spearman), key, "left")
+        .select(APPLICANT, by, "feature", "spearman", pearson)
+    )
+    rare_values = numbered_values(applicants, features).join(common, key, "left_anti")
+    # A task of the join sees a few values each of very many applicants. Aggregating there would
+    # hold a wide, nearly empty row for all of them, so their values are brought together first.
+    looked_up = (
+        lookup(rare_values, rare.select(*key, spearman), key, min_tasks=n_tasks)
+        .select(APPLICANT, by, "feature", "spearman")
+        .repartition(n_tasks, APPLICANT)
     )
     side_by_side = {
         f"{method}_{number}": f"max({method}) FILTER (WHERE feature = {number})"
         for method in METHODS
         for number in range(len(features))
     }
-    # A task of the join sees a few values each of very many applicants. Aggregating there would
-    # hold a wide, nearly empty row for all of them, so their values are brought together first.
-    offsets = lookup(values, per_value, key, min_tasks=n_tasks).repartition(n_tasks, APPLICANT)
+    # Both parts are partitioned alike, so their union is aggregated without another shuffle.
+    offsets = in_place.unionByName(looked_up, allowMissingColumns=True)
     return offsets.groupBy(by, APPLICANT).agg(*named(side_by_side))
 
 
+def _common_and_rare(values: DataFrame, by: str, n_values: int) -> tuple[DataFrame, DataFrame]:
+    """The distribution of `values`: a part that is small enough to broadcast, and the rest.
+
+    A value is common if it has so large a share of all `n_values` that such values can fill at most
+    half of the broadcast limit. Each feature's lowest value is added, for the totals in its row.
+    """
+    per_value = checkpoint(value_distribution(values, [by, "feature"]).drop(PREVIOUS_VALUE))
+    max_common = int_setting(values.sparkSession, BROADCAST_SETTING, BROADCAST_ROWS) // 2
+    is_common = (ALL.at * max_common >= n_values) | (ALL.below == 0)
+    return broadcast_if_small(per_value.where(is_common)), per_value.where(~is_common)
+
+
 def _summed_products(offsets: DataFrame, by: str, n_features: int) -> DataFrame:
     """Per group and features `a` and `b`, each method's summed product of their offsets."""
     numbers = range(n_features)

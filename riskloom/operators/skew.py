@@ -180,16 +180,15 @@ def _join_in(n_tasks: int, rows: DataFrame, table: DataFrame, on: list[str], how
     """A join that keeps its number of tasks.
 
     Spark normalises floating-point keys, and so shuffles them anew however they are partitioned.
-    The only equality that it gets to see is therefore that of the keys' hash.
+    The only equality that it gets to see is therefore that of the keys' hash. A hash doesn't
+    compress, so it is worked out again after the shuffle rather than sent along.
     """
-    left, right = (
-        side.withColumn("_hash", F.xxhash64(*on)).repartition(n_tasks, "_hash")
-        for side in (rows, table)
-    )
-    twin = {name: f"_table_{name}" for name in ("_hash", *on)}
+    twin = {name: f"_table_{name}" for name in on}
+    left_hash, right_hash = F.xxhash64(*on), F.xxhash64(*twin.values())
+    left = rows.repartition(n_tasks, left_hash)
+    right = table.withColumnsRenamed(twin).repartition(n_tasks, right_hash)
     same_keys = [F.col(name).between(F.col(twin[name]), F.col(twin[name])) for name in on]
-    condition = [F.col("_hash") == F.col(twin["_hash"]), *same_keys]
-    return left.join(right.withColumnsRenamed(twin), condition, how).drop("_hash", *twin.values())
+    return left.join(right, [left_hash == right_hash, *same_keys], how).drop(*twin.values())
 
 
 def _fits_broadcast(table: DataFrame) -> bool:
