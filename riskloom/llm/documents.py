@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.operators.skew import Sieve
-from riskloom.session import checkpoint, shared_folder
+from riskloom.session import checkpoint, shared_folder, shuffle_partitions
 
 ID = "doc_id"
 TEXT = "text"
@@ -37,6 +37,17 @@ def keyed(docs: DataFrame, *columns: str | Column) -> DataFrame:
     return docs.select(row_key().alias(KEY), whole_text().alias(TEXT), *columns)
 
 
+def with_short_keys(rows: DataFrame) -> DataFrame:
+    """The `keyed` rows, without the text's hash in their keys if a count finds no id twice.
+
+    Counting reads only the ids. It pays where a key is shuffled many times per row.
+    """
+    # Ids compress so well that Spark would otherwise count millions of them in one task.
+    ids = rows.select(key_id()).repartition(shuffle_partitions(rows.sparkSession), ID)
+    repeated = ids.groupBy(ID).count().where(F.col("count") > 1)
+    return rows.withColumn(KEY, F.struct(key_id())) if repeated.isEmpty() else rows
+
+
 def with_facts(docs: DataFrame, facts: DataFrame) -> DataFrame:
     """`docs` with the columns of `facts`, which has at most one row per key; else with nulls."""
     names = [name for name in facts.columns if name != KEY]

@@ -15,6 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 from sentencepiece import SentencePieceProcessor
 
 from riskloom.llm.blocks import (
@@ -27,7 +28,7 @@ from riskloom.llm.blocks import (
     ranges,
     rows_of,
 )
-from riskloom.llm.documents import ID, KEY, KEY_TYPE, TEXT, key_id, keyed
+from riskloom.llm.documents import ID, KEY, TEXT, key_id, keyed, with_short_keys
 from riskloom.llm.vocabularies import PIECE_MODEL, read_vocabulary
 from riskloom.llm.word_table import BROADCAST_BYTES, Lexicon, frequent_words, located, rare_values
 
@@ -48,6 +49,8 @@ class PieceModel:
         self.pieces = self.processor.id_to_piece(list(range(len(self.processor))))
         if any(MARKER in piece.lstrip(MARKER) for piece in self.pieces):
             raise ValueError(f"{path} has pieces that reach across words")
+        # The ids of words are shuffled, so they get the narrowest type that holds the vocabulary.
+        self.ids_type = T.ArrayType(T.ShortType() if len(self.pieces) <= 2**15 else T.IntegerType())
         self.has_byte_pieces = self.processor.is_byte(self.processor.piece_to_id("<0x0A>"))
         pairs = [_byte_pairs(np.frombuffer(piece.encode(), np.uint8)) for piece in self.pieces]
         # A byte of the form 10xxxxxx continues a character.
@@ -73,7 +76,7 @@ class PieceModel:
 
     def segment(self, words: pa.Array) -> pa.ListArray:
         ids = self._segmenter.encode(words.to_pylist(), num_threads=1)
-        return pa.array(ids, pa.list_(pa.int32()))
+        return pa.array(ids, to_arrow_type(self.ids_type))
 
 
 def encode(
@@ -93,8 +96,9 @@ def encode(
     `broadcast_bytes` bounds the frequent part of the word table and never changes the result.
     """
     model = PieceModel(model_path)
-    lexicon = Lexicon(model.marked_words, model.segment, T.ArrayType(T.IntegerType()))
-    frequent = frequent_words(keyed(docs), lexicon, broadcast_bytes)
+    lexicon = Lexicon(model.marked_words, model.segment, model.ids_type)
+    texts = with_short_keys(keyed(docs))
+    frequent = frequent_words(texts, lexicon, broadcast_bytes)
     end_ids = (model.processor.bos_id(), model.processor.eos_id())
     ends = [[end] if with_ends and end >= 0 else [] for end in end_ids]
 
@@ -118,8 +122,9 @@ def encode(
                 ids = pa.array([row.astype("<u4").tobytes() for row in rows_of(ids)], pa.binary())
             yield pa.record_batch({ID: block[ID], "ids": ids, **text})
 
+    key_type = f"{KEY} {texts.schema[KEY].dataType.simpleString()}"
     # Both sides of the join outline the texts anew, which costs less than storing the outlines.
-    outlines = keyed(docs).mapInArrow(outline, f"{KEY_TYPE}, rows binary, rare_words array<binary>")
+    outlines = texts.mapInArrow(outline, f"{key_type}, rows binary, rare_words array<binary>")
     columns = f"{ID} bigint, ids {'binary' if as_bytes else 'array<int>'}"
     return (
         outlines.select(KEY, "rows")

@@ -106,14 +106,19 @@ def located(
 
 def rare_values(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """For each key with `rare_words`, their `rare_values` in the same order."""
-    spread = F.when(F.length("word") > LONG_WORD_BYTES, F.col(KEY))
+    # The key travels as plain columns, which take less room than a struct.
+    key = F.struct(*texts.schema[KEY].dataType.names)
+    spread = F.when(F.length("word") > LONG_WORD_BYTES, key)
     occurrences = (
-        texts.select(KEY, F.posexplode("rare_words").alias("position", "word"))
+        texts.select(f"{KEY}.*", F.posexplode("rare_words").alias("position", "word"))
         .repartition("word", spread)
         .sortWithinPartitions("word")
     )
+    # A text's words are scattered over the tasks. Collecting them there would wrap nearly every
+    # value in a list of its own, so they are brought together first.
+    values = _with_values(occurrences, lexicon).drop("word").repartition(key)
     in_order = F.sort_array(F.collect_set(F.struct("position", "value")))["value"]
-    return _with_values(occurrences, lexicon).groupBy(KEY).agg(in_order.alias("rare_values"))
+    return values.groupBy(key.alias(KEY)).agg(in_order.alias("rare_values"))
 
 
 def _with_values(rows: DataFrame, lexicon: Lexicon) -> DataFrame:

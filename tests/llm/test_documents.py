@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.llm.documents import keyed, only, without
+from riskloom.llm.documents import KEY, keyed, only, with_short_keys, without
 from riskloom.operators.skew import BROADCAST_SETTING
 from tests.llm.corpus import bag, documents, odd_rows, prose
 
@@ -15,3 +15,13 @@ def test_rows_are_parted_exactly_however_many_the_keys(spark, configure, limit):
     docs, keys = documents(spark, rows), keyed(documents(spark, chosen))
     assert bag(only(docs, keys)) == bag(documents(spark, [r for r in rows if r in chosen]))
     assert bag(without(docs, keys)) == bag(documents(spark, [r for r in rows if r not in chosen]))
+
+
+@pytest.mark.parametrize(
+    ("ids", "n_fields"), [([], 1), ([1, 2, None], 1), ([1, 2, 1], 2), ([1, None, None], 2)]
+)
+def test_keys_keep_the_hash_only_if_an_id_comes_twice(spark, ids, n_fields):
+    docs = documents(spark, [(doc_id, prose(n, 3)) for n, doc_id in enumerate(ids)])
+    keys = with_short_keys(keyed(docs)).select(f"{KEY}.*")
+    assert len(keys.columns) == n_fields
+    assert keys.distinct().count() == len(ids)
